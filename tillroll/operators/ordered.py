@@ -14,14 +14,15 @@ from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from itertools import groupby, islice
+from operator import itemgetter
 from typing import Literal
 
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, StructType
+from pyspark.sql.types import IntegerType
 from pyspark.sql.window import WindowSpec
 
-from tillroll.operators.skew import PROBES_PER_SHARE, array_literal, probe, with_bisection
+from tillroll.operators.skew import PROBES_PER_SHARE, array_literal, count_at_most, probe
 
 # Slices ascend with the order, and odd numbers are kept for hot ties. `_split` marks the rows of cut groups.
 _SLICE, _LANE, _SPLIT = "_slice", "_lane", "_split"
@@ -81,7 +82,7 @@ class OrderedGroups:
         `spread` names a column that tells tied rows apart. It is read only if a tie is hot, and can be
         omitted if the order is unique. Passing a known `row_count` saves a job.
         """
-        cuts = _choose_cuts(probe(rows.select(*keys, *order), row_count, min_slice), len(keys))
+        cuts = _choose_cuts(probe(rows.selectExpr(_group_hash(keys), *order), row_count, min_slice))
         if not cuts:
             return cls.bounded(rows, keys, order)
         return cls(_assign_slices(rows, keys, order, cuts, spread), keys, order, has_cuts=True)
@@ -151,13 +152,21 @@ class OrderedGroups:
         return replace(self, sliced=kept.drop("_length"))
 
     def _within_slice(self) -> WindowSpec:
-        return Window.partitionBy(*self.keys, _SLICE, _LANE, _SPLIT).orderBy(*self.order)
+        return Window.partitionBy(*self._whole_group(self.order[0]), _SLICE, _LANE).orderBy(*self.order)
 
     def _across_slices(self, *finer: str) -> WindowSpec:
-        return Window.partitionBy(*self.keys, _SPLIT).orderBy(_SLICE, *finer)
+        return Window.partitionBy(*self._whole_group(_SLICE)).orderBy(_SLICE, *finer)
+
+    def _whole_group(self, any_column: str) -> Sequence[Column | str]:
+        """The keys or, for a single group, a computed zero.
+
+        A single group meets a window whole only if it was counted and found small, or is the list of slices.
+        Spark's warning about a window without partitions would be a false alarm there.
+        """
+        return self.keys or [F.expr(f"hash({any_column}) & 0")]
 
     def _per_slice(self, aggregates: list[Column], *finer: str) -> DataFrame:
-        return self.sliced.where(_SPLIT).groupBy(*self.keys, _SPLIT, _SLICE, *finer).agg(*aggregates)
+        return self.sliced.where(_SPLIT).groupBy(*self.keys, _SLICE, *finer).agg(*aggregates)
 
     def _combine(
         self, rows: DataFrame, per_slice: DataFrame, carried: dict[str, Column], results: dict[str, str], *finer: str
@@ -179,11 +188,16 @@ def _frames(window: WindowSpec) -> dict[str, WindowSpec]:
     }
 
 
-def _choose_cuts(probes: list[Row], key_count: int) -> Counter[tuple]:
+def _group_hash(keys: Sequence[str]) -> str:
+    """Cuts know a group by this hash. Two groups with one hash would merely be cut at the same places."""
+    return f"xxhash64({', '.join(keys)})" if keys else "0L"
+
+
+def _choose_cuts(probes: list[Row]) -> Counter[tuple]:
     """Cut each group after every full share. Cuts ascend, and one that is chosen several times is a hot tie."""
     ascending = sorted(map(tuple, probes), key=lambda values: [(value is not None, value) for value in values])
     cuts = Counter()
-    for _, group in groupby(ascending, key=lambda values: values[:key_count]):
+    for _, group in groupby(ascending, key=itemgetter(0)):
         cuts.update(islice(group, PROBES_PER_SHARE, None, PROBES_PER_SHARE))
     return cuts
 
@@ -191,19 +205,21 @@ def _choose_cuts(probes: list[Row], key_count: int) -> Counter[tuple]:
 def _assign_slices(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], cuts: Counter[tuple], spread: str | None
 ) -> DataFrame:
-    positions = [dict(zip([*keys, *order], cut)) for cut in cuts]
-    placed = rows.withColumn("_position", F.struct(*keys, *order))
-    position_type = placed.schema["_position"].dataType
-    placed = with_bisection(placed, "_passed", "_position", positions)
-    last_cut, next_cut = F.expr("_passed - 1"), F.expr("_passed")
-
-    columns = {_SLICE: F.expr("2 * _passed"), _LANE: F.lit(0), _SPLIT: F.expr("_passed >= 0")}
-    if keys:
-        cut_groups, group = array_literal(positions, StructType(position_type.fields[: len(keys)])), F.struct(*keys)
-        columns[_SPLIT] = group.eqNullSafe(F.get(cut_groups, last_cut)) | group.eqNullSafe(F.get(cut_groups, next_cut))
+    cut_groups = ", ".join(sorted({f"{cut[0]}L" for cut in cuts}))
+    placed = rows.selectExpr(
+        "*",
+        f"{_group_hash(keys)} IN ({cut_groups}) AS {_SPLIT}",
+        f"struct({_group_hash(keys)} AS _group, {', '.join(order)}) AS _position",
+    )
+    position, position_type = F.col("_position"), placed.schema["_position"].dataType
+    positions = [dict(zip(position_type.names, cut)) for cut in cuts]
+    passed = F.when(F.col(_SPLIT), count_at_most(position, positions, position_type)).otherwise(0)
+
+    columns = {_SLICE: F.expr("2 * _passed"), _LANE: F.lit(0)}
     if spread and max(cuts.values()) > 1:
+        last_cut = F.expr("_passed - 1")
         lanes = F.get(array_literal(cuts.values(), IntegerType()), last_cut)
-        on_cut = F.get(array_literal(positions, position_type), last_cut).eqNullSafe(F.col("_position"))
+        on_cut = F.get(array_literal(positions, position_type), last_cut).eqNullSafe(position)
         columns[_SLICE] -= on_cut.cast("int")
         columns[_LANE] = F.when(on_cut, F.pmod(F.xxhash64(spread), lanes)).otherwise(0)
-    return placed.withColumns(columns).drop("_position", "_passed")
+    return placed.withColumn("_passed", passed).withColumns(columns).drop("_position", "_passed")

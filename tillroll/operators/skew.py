@@ -9,7 +9,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType
+from pyspark.sql.types import ArrayType, DataType, IntegerType
 
 from tillroll.session import parallelism
 
@@ -17,6 +17,10 @@ SHARES_PER_TASK = 4
 MAX_SHARES = 32_768
 PROBES_PER_SHARE = 24
 
+# Splitting a key with fewer rows than this session setting would take longer than leaving it to one task.
+MIN_SHARE_SETTING = "spark.tillroll.minShareRows"
+_DEFAULT_MIN_SHARE = "32768"
+
 
 def share_count(spark: SparkSession) -> int:
     """Into how many even shares a table is divided. A key that holds more than one share is hot."""
@@ -30,7 +34,9 @@ def probe(rows: DataFrame, row_count: int | None = None, min_share: int = 0) ->
     """
     if row_count is None:
         row_count = rows.count()
-    share = max(math.ceil(row_count / share_count(rows.sparkSession)), min_share, PROBES_PER_SHARE)
+    spark = rows.sparkSession
+    worth_splitting = int(spark.conf.get(MIN_SHARE_SETTING, _DEFAULT_MIN_SHARE))
+    share = max(math.ceil(row_count / share_count(spark)), min_share, worth_splitting, PROBES_PER_SHARE)
     if row_count <= share:
         return []
     return rows.sample(PROBES_PER_SHARE / share, seed=0).collect()
@@ -41,17 +47,16 @@ def array_literal(values: Sequence, element_type: DataType) -> Column:
     return F.from_json(F.lit(json.dumps(list(values), default=str)), ArrayType(element_type))
 
 
-def with_bisection(rows: DataFrame, name: str, column: str, boundaries: Sequence) -> DataFrame:
-    """Add column `name`: how many of the ascending `boundaries` are at most the row's value of `column`.
+def count_at_most(value: Column, boundaries: Sequence, element_type: DataType) -> Column:
+    """How many of the ascending `boundaries` are at most `value`, by binary search.
 
-    This is a binary search with one projection per step, so it stays in generated code and, unlike
-    `Bucketizer`, is exact for any ordered type, structs included.
+    Unlike `Bucketizer`, this is exact for any ordered type, structs included.
     """
-    element_type = rows.schema[column].dataType
-    passed, value = F.col(name), F.col(column)
-    lower, upper = F.expr(f"2 * {name}"), F.expr(f"2 * {name} + 1")
-    rows = rows.withColumn(name, F.lit(0))
-    for depth in reversed(range(len(boundaries).bit_length())):
-        pivots = array_literal(boundaries[2**depth - 1 :: 2 ** (depth + 1)], element_type)
-        rows = rows.withColumn(name, F.when(F.get(pivots, passed) <= value, upper).otherwise(lower))
-    return rows
+    ascending = array_literal(boundaries, element_type)
+    strides = array_literal([2**n for n in reversed(range(len(boundaries).bit_length()))], IntegerType())
+
+    def advance(passed: Column, stride: Column) -> Column:
+        further = passed + stride
+        return F.when(F.try_element_at(ascending, further) <= value, further).otherwise(passed)
+
+    return F.aggregate(strides, F.lit(0), advance)

@@ -2,10 +2,11 @@
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType
 
 from tillroll.functions.money import from_cents, to_cents
 from tillroll.functions.times import day_of
-from tillroll.operators.skew import with_bisection
+from tillroll.operators.skew import count_at_most
 from tillroll.plans.reports.trend import dated
 from tillroll.workspace import materialize
 
@@ -54,8 +55,8 @@ def spend_percentiles(payments: DataFrame) -> DataFrame:
     totals = totals.withColumn("level", F.expr("double(total_spend)"))
     middles = [(step + 0.5) / _PERCENTILE_STEPS for step in range(_PERCENTILE_STEPS)]
     boundaries = totals.approxQuantile("level", middles, 1 / _QUANTILE_ACCURACY)
-    placed = with_bisection(totals, "steps", "level", sorted(boundaries))
-    return placed.selectExpr("user_id", "total_spend", f"steps / {_PERCENTILE_STEPS}D AS spend_percentile")
+    steps = count_at_most(F.col("level"), sorted(boundaries), DoubleType())
+    return totals.select("user_id", "total_spend", (steps / _PERCENTILE_STEPS).alias("spend_percentile"))
 
 
 def heavy_hitters(payments: DataFrame, one_in: int = 200) -> DataFrame:

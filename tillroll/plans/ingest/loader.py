@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tillroll.operators.joins import lookup_join
 from tillroll.plans.ingest import parsing
 from tillroll.retry import with_retries
-from tillroll.schema import KEY, PAYMENT_COLUMNS
+from tillroll.schema import CSV_NAMES, PAYMENT_COLUMNS, TEXT_COLUMNS
 from tillroll.sources import landing
 from tillroll.sources.payment_table import PaymentTable
 from tillroll.sources.store import Commit, Dataset
@@ -128,16 +128,18 @@ def _typed_rows(uploads: DataFrame, lines: DataFrame, file_count: int, infer_tim
         row_bytes=_FILE_ROW_BYTES,
     )
     typed = parsing.with_payment_columns(parsing.with_field_texts(admitted), infer_times)
-    return typed.selectExpr(*_LINE_ORDER, *PAYMENT_COLUMNS, "faults", f"key_text <=> '{KEY}' AS is_header")
+    is_header = " AND ".join(f"{text} <=> '{name}'" for text, name in zip(TEXT_COLUMNS, CSV_NAMES))
+    return typed.selectExpr(*_LINE_ORDER, *PAYMENT_COLUMNS, "faults", f"{is_header} AS is_header")
 
 
 def _verdicts(uploads: DataFrame, rows: DataFrame) -> DataFrame:
-    """Each upload's `status`, `error` and `rows_read`. A header repeated among the rows is a line with a bad key."""
+    """Each upload's `status`, `error` and `rows_read`. A header repeated among the rows is an invalid line."""
     counts = rows.groupBy("upload_no").agg(
         F.expr("count_if(NOT is_header) AS data_lines"),
         F.expr("count_if(is_header) AS header_lines"),
         F.expr("count_if(faults != 0) AS faulty_or_header_lines"),
         F.expr("bit_or(IF(is_header, 0, faults)) AS data_faults"),
+        F.expr("bit_or(faults) AS all_faults"),
     )
     status = """CASE
         WHEN NOT has_suffix THEN 'wrong_suffix'
@@ -157,7 +159,7 @@ def _verdicts(uploads: DataFrame, rows: DataFrame) -> DataFrame:
         .selectExpr(
             "*",
             "faulty_or_header_lines - size(files) AS bad_lines",
-            f"data_faults | IF(header_lines > size(files), {parsing.fault_bit(KEY)}, 0) AS faults",
+            "IF(header_lines > size(files), all_faults, data_faults) AS faults",
         )
         .withColumn("fault_names", parsing.fault_names())
         .selectExpr(
