@@ -16,7 +16,7 @@ _KEY_GROUPS = r"(.{8})(.{4})(.{4})(.{4})(.{12})"
 
 _MANTISSA = r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)"
 _PLAIN_NUMBER = rf"\A *+{_MANTISSA} *+\z"
-_SCIENTIFIC_NUMBER = rf"\A *+{_MANTISSA}[eE]([+-]?[0-9]++) *+\z"
+_SCIENTIFIC_NUMBER = rf"\A *+{_MANTISSA}[eE][+-]?([0-9]++) *+\z"
 _ZERO_MANTISSA = r"\A[ +.0-]*+[eE]"
 
 
@@ -50,12 +50,11 @@ def _parse_decimal(text: str, sql_type: str) -> Column:
 
     An exponent far beyond the number of digits is settled without a cast, which would try to expand it.
     """
-    exponent = f"double(regexp_extract({text}, r'{_SCIENTIFIC_NUMBER}'))"
-    zero = f"CAST(0 AS {sql_type})"
-    return F.expr(f"""CASE
-        WHEN {text} RLIKE r'{_PLAIN_NUMBER}' THEN try_cast({text} AS {sql_type})
-        WHEN {text} RLIKE r'{_SCIENTIFIC_NUMBER}' THEN CASE
-            WHEN {text} RLIKE r'{_ZERO_MANTISSA}' OR {exponent} < -length({text}) - 3 THEN {zero}
-            WHEN {exponent} <= length({text}) + 10 THEN try_cast({text} AS {sql_type})
-            END
-        END""")
+    castable = f"""CASE
+        WHEN {text} RLIKE r'{_PLAIN_NUMBER}' THEN {text}
+        WHEN {text} NOT RLIKE r'{_SCIENTIFIC_NUMBER}' THEN NULL
+        WHEN {text} RLIKE r'{_ZERO_MANTISSA}' THEN '0'
+        WHEN double(regexp_extract({text}, r'{_SCIENTIFIC_NUMBER}')) <= length({text}) + 10 THEN {text}
+        WHEN {text} RLIKE '[eE]-' THEN '0'
+        END"""
+    return F.expr(f"try_cast({castable} AS {sql_type})")

@@ -64,7 +64,13 @@ def rounded_volatility() -> Column:
     return F.expr(f"int(sign(total_spend)) * (floor({hundredths}) + int({goes_up})) / 100D")
 
 
-def beyond_three_deviations(amount: str) -> Column:
+def maybe_beyond_three_deviations(amount: str = "transaction_amount") -> Column:
+    """A cheap test in doubles, with a margin far above their error, that every true outlier passes."""
+    mean, mean_square = "(double(total_spend) / amount_count)", "(double(sum_squares) / amount_count)"
+    return F.expr(f"pow(double({amount}) - {mean}, 2) >= 9 * ({mean_square} * (1 - 1e-12) - pow({mean}, 2))")
+
+
+def beyond_three_deviations(amount: str = "transaction_amount") -> Column:
     """After `with_dispersion`: is `amount` strictly more than three deviations from the mean? Exact.
 
     With n amounts, centred sums r and c, and the centred amount d, the test (nd - r)^2 > 9(nc - r^2)

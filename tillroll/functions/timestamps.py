@@ -1,5 +1,9 @@
 """Timestamps whose format changes from row to row."""
 
+import re
+import warnings
+from collections import defaultdict
+
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,57 +27,66 @@ _CLOCK = (
     r"(?: (?<half>[AaPp])[Mm]|Z|(?<offsetHours>[+-]\d\d):(?<offsetMinutes>[0-5]\d))?"
 )
 _PLAIN_ISO = r"\A\d{4}-\d\d-\d\d[ T](?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d(?:\.\d{1,6})?\z"
+_EAST_ASIAN_DATE = r"(\d{4})\s*[年년]\s*(\d+)\s*[月월]\s*(\d+)\s*[日일]"
+_ANY_CLOCK = r"[+-]?\d{1,2}(?::\d\d)+(?:[.,]\d+)?(?:\s*[+-]\d{2,4}\b(?!:))?"
 
 
-def with_timestamp(rows: DataFrame, text: str, name: str) -> DataFrame:
-    """Add column `name`: the time written in column `text`, or null if it fits no accepted form.
+def parse_timestamp(text: str) -> Column:
+    """The time written in a column, or null if it fits no accepted form.
 
     A date from `DATE_FORMS` may be followed by a 24-hour or AM/PM time; alone it means midnight. `Z` or an
     offset converts the time to UTC. Plain ISO text, by far the most common, is cast directly. Other text
     passes once through a pattern that lays out its parts in a fixed order.
     """
     pattern, layout = _pattern_and_layout()
-    is_iso = F.expr(f"{text} RLIKE r'{_PLAIN_ISO}' AND left({text}, 4) BETWEEN '{FIRST_YEAR}' AND '{LAST_YEAR}'")
-    month_names = ", ".join(f"'{month}'" for month in MONTH_NAMES)
-    parts = {
-        "_date": f"""CASE WHEN _parts[0] BETWEEN '{FIRST_YEAR}' AND '{LAST_YEAR}' THEN try_cast(concat_ws('-',
-            _parts[0],
-            IF(length(_parts[1]) = 3, string(array_position(array({month_names}), lower(_parts[1]))), _parts[1]),
-            _parts[2]) AS DATE) END""",
-        "_hour": """CASE
-            WHEN _parts[6] = '' THEN int(_parts[3])
-            WHEN int(_parts[3]) BETWEEN 1 AND 12 THEN int(_parts[3]) % 12 + IF(_parts[6] IN ('P', 'p'), 12, 0)
-            END""",
-        "_offset": "IF(_parts[7] = '', 0, int(_parts[7]))",
-    }
-    time = f"""CASE
-        WHEN _parts IS NULL THEN try_cast({text} AS TIMESTAMP_NTZ)
-        WHEN abs(_offset) <= 1800 THEN CAST(_date AS TIMESTAMP_NTZ) + make_dt_interval(
-            0, _hour - int(_offset DIV 100), int(_parts[4]) - _offset % 100, CAST(_parts[5] AS DECIMAL(8,6)))
+    year, month, day, hour, minute, second, half, offset = (f"part[{n}]" for n in range(8))
+    years = f"BETWEEN '{FIRST_YEAR}' AND '{LAST_YEAR}'"
+    month_number = f"IF(length({month}) = 3, string(find_in_set(lower({month}), '{','.join(MONTH_NAMES)}')), {month})"
+    hour_of_day = f"""CASE
+        WHEN {half} = '' THEN int({hour})
+        WHEN int({hour}) BETWEEN 1 AND 12 THEN int({hour}) % 12 + IF({half} IN ('P', 'p'), 12, 0)
         END"""
-    return (
-        rows.withColumn("_parts", F.when(~is_iso, F.split(F.regexp_replace(text, pattern, layout), ",")))
-        .withColumns({part: F.expr(sql) for part, sql in parts.items()})
-        .withColumn(name, F.expr(time))
-        .drop("_parts", *parts)
-    )
+    hhmm_ahead = f"IF({offset} = '', 0, int({offset}))"
+    from_parts = f"""CASE WHEN {year} {years} AND abs({hhmm_ahead}) <= 1800 THEN
+        try_cast(concat_ws('-', {year}, {month_number}, {day}) AS TIMESTAMP_NTZ)
+        + make_dt_interval(0, {hour_of_day}, int({minute}), CAST({second} AS DECIMAL(8,6)))
+        - make_dt_interval(0, int({hhmm_ahead} DIV 100), {hhmm_ahead} % 100)
+        END"""
+    # The lambda names the parts once. It also has Spark compile the projection as many small methods: fused
+    # with the other field rules, it would pass the size up to which the JVM compiles a method to machine code.
+    return F.expr(f"""CASE
+        WHEN {text} RLIKE r'{_PLAIN_ISO}' AND left({text}, 4) {years} THEN try_cast({text} AS TIMESTAMP_NTZ)
+        ELSE transform(array(split(regexp_replace({text}, r'{pattern}', '{layout}'), ',')), part -> {from_parts})[0]
+        END""")
 
 
 def infer_timestamp(text: Column) -> Column:
     """Guess the format of each value, such as `14-Mar-25` or `15 January 2026 3pm`; null if that fails.
 
-    This runs pandas on Arrow batches, so pass it only the text that `with_timestamp` could not read.
+    This runs pandas on Arrow batches, so pass it only the text that `parse_timestamp` could not read.
     """
     return F.pandas_udf(_infer, "timestamp_ntz")(text)
 
 
 def _infer(texts: pd.Series) -> pd.Series:
-    candidates = texts.dropna().str.replace(r"(\d{4})\s*[年년]\s*(\d+)\s*[月월]\s*(\d+)\s*[日일]", r"\1-\2-\3 ", regex=True)
+    candidates = texts.dropna().str.replace(_EAST_ASIAN_DATE, r"\1-\2-\3 ", regex=True).str.strip()
     # Without digits outside the clock time ("now", "10:30"), pandas would fill in the day of the run.
-    outside_clock = candidates.str.replace(r"[+-]?\d{1,2}(?::\d\d)+(?:[.,]\d+)?(?:\s*[+-]\d{2,4}\b(?!:))?", "", regex=True)
-    dated = candidates[outside_clock.str.contains(r"\d")].str.strip()
-    times = pd.to_datetime(dated, format="mixed", errors="coerce", utc=True).dt.tz_localize(None)
-    return times[times.dt.year.between(FIRST_YEAR, LAST_YEAR)].dt.floor("us").reindex(texts.index)
+    dated = candidates[candidates.str.replace(_ANY_CLOCK, "", regex=True).str.contains(r"\d")]
+    times = pd.to_datetime(dated.map({text: _infer_one(text) for text in dated.unique()}))
+    return times.reindex(texts.index)
+
+
+def _infer_one(text: str) -> pd.Timestamp | None:
+    with warnings.catch_warnings():
+        # A zone name that pandas does not know is only a warning there, and would give a wrong time.
+        warnings.simplefilter("error", FutureWarning)
+        try:
+            time = pd.Timestamp(text)
+        except (ValueError, ArithmeticError, FutureWarning):
+            return None
+    if not FIRST_YEAR <= time.year <= LAST_YEAR:
+        return None
+    return (time.tz_convert(None) if time.tz else time).floor("us")
 
 
 def _pattern_and_layout() -> tuple[str, str]:
@@ -82,9 +95,8 @@ def _pattern_and_layout() -> tuple[str, str]:
     Groups that took no part in a match are empty, so those of all forms can be written side by side.
     Text that fits no form matches the last alternative and gets an empty year.
     """
-    forms = range(len(DATE_FORMS))
     dates = "|".join(
-        DATE_FORMS[form].format(
+        template.format(
             yyyy=rf"(?<year{form}>\d{{4}})",
             MM=rf"(?<month{form}>\d\d)",
             M=rf"(?<month{form}>0?[1-9]|1[0-2])",
@@ -92,8 +104,12 @@ def _pattern_and_layout() -> tuple[str, str]:
             dd=rf"(?<day{form}>\d\d)",
             d=rf"(?<day{form}>\d\d?)",
         )
-        for form in forms
+        for form, template in enumerate(DATE_FORMS)
     )
-    date_parts = ["".join(f"${{{part}{form}}}" for form in forms) for part in ("year", "month", "day")]
-    clock_parts = ["0${hour}", "0${minute}", "0${second}", "${half}", "${offsetHours}${offsetMinutes}"]
-    return rf"\A(?: *+(?:{dates})(?:{_CLOCK})? *+\z|(?s:.*+))", ",".join(date_parts + clock_parts)
+    pattern = rf"\A(?: *+(?:{dates})(?:{_CLOCK})? *+\z|(?s:.*+))"
+
+    groups = defaultdict(str)
+    for number, name in enumerate(re.findall(r"\(\?<([A-Za-z]+)", pattern), start=1):
+        groups[name] += f"${number}"
+    layout = "{year},{month},{day},0{hour},0{minute},0{second},{half},{offsetHours}{offsetMinutes}"
+    return pattern, layout.format_map(groups)

@@ -12,22 +12,32 @@ from pyspark.sql import functions as F
 KEYS_PER_BLOCK = 16
 
 _WORDS = range(4)
+_ALL_BITS_SET = " AND ".join(f"word{n} & _mask{n} = _mask{n}" for n in _WORDS)
 
 
-def build_filter(rows: DataFrame, key: str) -> DataFrame:
-    """The filter of a column without repeats: one row per `block` in use, with its words and the `block_count`."""
-    block_count = max(math.ceil(rows.count() / KEYS_PER_BLOCK), 1)
+def build_filter(rows: DataFrame, key: str, row_count: int) -> DataFrame:
+    """The filter of a column's values: one row per `block` in use, with its words and the `block_count`."""
     words = (F.bit_or(f"_mask{n}").alias(f"word{n}") for n in _WORDS)
-    blocks = _with_masks(rows, key, block_count).groupBy("block").agg(*words)
-    return blocks.withColumn("block_count", F.expr(f"{block_count}L"))
+    blocks = _with_masks(rows, key, _block_count(row_count)).groupBy("block").agg(*words)
+    return blocks.withColumn("block_count", F.expr(f"{_block_count(row_count)}L"))
 
 
 def with_membership(rows: DataFrame, key: str, bloom_filter: DataFrame, name: str) -> DataFrame:
     """Add column `name` to rows with distinct keys: false if the key is certainly not in the filter."""
     any_block = bloom_filter.select("block_count").first()
     masked = _with_masks(rows, key, any_block.block_count if any_block else 1)
-    all_set = " AND ".join(f"word{n} & _mask{n} = _mask{n}" for n in _WORDS)
-    return masked.join(bloom_filter, "block", "left").selectExpr(*rows.columns, f"({all_set}) IS TRUE AS {name}")
+    return masked.join(bloom_filter, "block", "left").selectExpr(*rows.columns, f"({_ALL_BITS_SET}) IS TRUE AS {name}")
+
+
+def possibly_among(rows: DataFrame, wanted: DataFrame, key: str, wanted_count: int) -> DataFrame:
+    """Drop nearly all rows whose key is not `wanted`, without shuffling them. The caller bounds the broadcast."""
+    bloom_filter = F.broadcast(build_filter(wanted, key, wanted_count))
+    masked = _with_masks(rows, key, _block_count(wanted_count))
+    return masked.join(bloom_filter, "block").where(_ALL_BITS_SET).select(rows.columns)
+
+
+def _block_count(row_count: int) -> int:
+    return max(math.ceil(row_count / KEYS_PER_BLOCK), 1)
 
 
 def _with_masks(rows: DataFrame, key: str, block_count: int) -> DataFrame:

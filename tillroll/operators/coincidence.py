@@ -120,21 +120,25 @@ def _meetings(visits: DataFrame, frame: Sequence[str], crowd_size: int) -> DataF
 
 def _partial_matches(meetings: DataFrame, shared: DataFrame, frame: Sequence[str], distance: int) -> DataFrame:
     """Matches between visits of neighbouring cells: for each early instant, the late rows that it still reaches."""
-    visit = [*frame, "late", "user_id"]
-    sides = meetings.selectExpr(
-        *frame, "user_a", "user_b", "inline(array(struct(a.late, a.user_id, b AS other), struct(b.late, b.user_id, a AS other)))"
+    visit, meeting = [*frame, "late", "user_id"], [*frame, "user_a", "user_b", "early_user"]
+    sides = meetings.withColumn("early_user", F.expr("IF(a.late, b.user_id, a.user_id)")).selectExpr(
+        *meeting, "stack(2, a.late, a.user_id, b, b.late, b.user_id, a) AS (late, user_id, other)"
     )
     instants = shared.groupBy(*visit, "micros").agg(F.count("*").alias("weight"))
     involved = materialize(
         salted_join(instants, sides, visit, spread=["micros"])
         .where(f"IF(late, micros - other.last, other.first - micros) <= {distance}")
-        .selectExpr(*frame, "user_a", "user_b", "late", "micros", "weight", f"micros + IF(late, 0, {distance}) AS reach")
+        .selectExpr(*meeting, "late", "micros", "weight", f"micros + IF(late, 0, {distance}) AS reach")
     )
-    counted = OrderedGroups.of(involved, [*frame, "user_a", "user_b"], ["reach"]).running(
+    counted = OrderedGroups.of(involved, meeting, ["reach"]).running(
         reached=through("sum", F.expr("IF(late, weight, 0)"))
     )
     return counted.rows.selectExpr(
-        "user_a", "user_b", "IF(late, 0, weight * reached) AS match_count", "micros AS first_micros", "micros AS last_micros"
+        "user_a",
+        "user_b",
+        "IF(late, 0, weight * reached) AS match_count",
+        "micros AS first_micros",
+        "micros AS last_micros",
     )
 
 

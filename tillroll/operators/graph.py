@@ -47,7 +47,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
             merged.where("node != root").selectExpr("least(node, root) AS a", "greatest(node, root) AS b").distinct()
         )
         if edges.isEmpty():
-            return labels
+            return labels.select("node", "component")
 
 
 def nearest_sources(edges: DataFrame, sources: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:

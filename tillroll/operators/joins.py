@@ -4,7 +4,7 @@ import re
 from collections import Counter, defaultdict
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, StringType, StructType
 
@@ -14,17 +14,22 @@ from tillroll.operators.skew import PROBES_PER_SHARE, probe
 _FIXED_BYTES, _SHORT_VALUE_BYTES = 8, 48
 
 
+def broadcast_limit(spark: SparkSession) -> int:
+    """The session's `spark.sql.autoBroadcastJoinThreshold` in bytes; negative if broadcasts are switched off."""
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", threshold.strip().lower()).groups()
+    return int(number) * 1024 ** ("", "k", "m", "g", "t", "p").index(unit)
+
+
 def fits_broadcast(rows: DataFrame, row_count: int, row_bytes: int | None = None) -> bool:
-    """Do `row_count` such rows stay within `spark.sql.autoBroadcastJoinThreshold`?
+    """Do `row_count` such rows stay within the `broadcast_limit`?
 
     Give `row_bytes` for rows with values longer than a payment key.
     """
     if row_bytes is None:
         variable = (StringType, BinaryType, ArrayType, StructType)
         row_bytes = sum(_SHORT_VALUE_BYTES if isinstance(f.dataType, variable) else _FIXED_BYTES for f in rows.schema)
-    threshold = rows.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold")
-    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", threshold.strip().lower()).groups()
-    return row_count * row_bytes <= int(number) * 1024 ** ("", "k", "m", "g", "t", "p").index(unit)
+    return row_count * row_bytes <= broadcast_limit(rows.sparkSession)
 
 
 def broadcast_if_small(rows: DataFrame, row_count: int) -> DataFrame:
@@ -45,7 +50,7 @@ def lookup_join(
     lookup_rows: int | None = None,
     row_bytes: int | None = None,
 ) -> DataFrame:
-    """Attach a table with one row per key to facts: by broadcast if it is small, else by `salted_join`.
+    """Attach a table with one or a few rows per key to facts: by broadcast if it is small, else by `salted_join`.
 
     `lookup` is counted unless `lookup_rows` gives an upper bound.
     """

@@ -5,9 +5,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.operators.joins import broadcast_if_small, fits_broadcast
+from tillroll.operators.bloom import possibly_among
+from tillroll.operators.joins import broadcast_if_small, broadcast_limit, fits_broadcast
 from tillroll.schema import KEY
 
+# The Bloom filter of this many keys takes 250 MB.
+MAX_FILTERED_OFFER = 100_000_000
+
 
 def first_per_key(rows: DataFrame, order: Sequence[str], *aggregates: Column) -> DataFrame:
     """The whole first row of every key by the unique `order`, with any further aggregates of the key's rows.
@@ -22,13 +26,16 @@ def first_per_key(rows: DataFrame, order: Sequence[str], *aggregates: Column) ->
 def stored_counterparts(stored: DataFrame, offered: DataFrame, offered_count: int) -> DataFrame:
     """`stored`, whose keys are unique, prepared for a join with the `offered` rows on the key.
 
-    For a small offer the history is scanned but not shuffled: it is narrowed to the offered keys, which
-    leaves at most `offered_count` rows. For a large one, both sides are shuffled.
+    The history is usually far larger than the offer, so it is narrowed before it could be shuffled. A small offer
+    is broadcast, which leaves at most `offered_count` rows. For a larger one, a Bloom filter of its keys is.
+    Only beyond that is the whole history shuffled.
     """
     keys = offered.select(KEY)
-    if not fits_broadcast(keys, offered_count):
-        return stored
-    return broadcast_if_small(stored.join(F.broadcast(keys), KEY, "left_semi"), offered_count)
+    if fits_broadcast(keys, offered_count):
+        return broadcast_if_small(stored.join(F.broadcast(keys), KEY, "left_semi"), offered_count)
+    if offered_count <= MAX_FILTERED_OFFER and broadcast_limit(stored.sparkSession) > 0:
+        return possibly_among(stored, keys, KEY, offered_count)
+    return stored
 
 
 def new_rows(

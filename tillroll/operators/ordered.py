@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType
 from pyspark.sql.window import WindowSpec
 
-from tillroll.operators.skew import PROBES_PER_SHARE, array_literal, count_at_most, probe
+from tillroll.operators.skew import PROBES_PER_SHARE, array_literal, probe, with_bisection
 
 # Slices ascend with the order, and odd numbers are kept for hot ties. `_split` marks the rows of cut groups.
 _SLICE, _LANE, _SPLIT = "_slice", "_lane", "_split"
@@ -100,13 +100,15 @@ class OrderedGroups:
         """Add a number that is equal within a slice and rises by one at each cut."""
         return replace(self, sliced=self.sliced.withColumn(name, F.expr(f"{_SLICE} DIV 2")))
 
-    def previous(self, name: str, *columns: str) -> "OrderedGroups":
-        """Add struct `name` with the given columns of the row just before; null for a group's first row."""
-        value = F.struct(*columns)
+    def previous(self, name: str) -> "OrderedGroups":
+        """Add struct `name` with the order columns of the row just before; null for a group's first row."""
+        value = F.struct(*self.order)
         rows = self.sliced.withColumn(name, F.lag(value).over(self._within_slice()))
         if not self.has_cuts:
             return replace(self, sliced=rows)
-        last_rows = self._per_slice([F.max_by(value, F.struct(*self.order)).alias(name)], _LANE)
+        # The maximum of a plain column is found by hashing; that of a struct needs a local sort.
+        last = F.max(value) if len(self.order) > 1 else F.struct(F.max(*self.order).alias(*self.order))
+        last_rows = self._per_slice([last.alias(name)], _LANE)
         carried = {name: F.lag(name).over(self._across_slices(_LANE))}
         return self._combine(rows, last_rows, carried, {name: f"coalesce({name}, _carry.{name})"}, _LANE)
 
@@ -142,17 +144,21 @@ class OrderedGroups:
         totals = self._per_slice([value.alias(name) for name, value in values.items()])
         return self._combine(rows, totals, carried, results)
 
-    def without_short_runs(self, run: str, min_rows: int) -> "OrderedGroups":
-        """Drop, without a shuffle, rows whose value of `run` surely has fewer than `min_rows` rows in its group.
+    def isolation(self, name: str) -> "OrderedGroups":
+        """Add a lower bound on the distance to the nearest other row, in a one-column order; null if there is none.
 
-        Rows of cut groups all stay, since their runs may go on in another slice.
+        It is exact except at the ends of a cut group's slices, so it needs nothing from other slices.
         """
-        length = F.count("*").over(Window.partitionBy(*self.keys, _SLICE, _LANE, run))
-        kept = self.sliced.withColumn("_length", length).where(f"{_SPLIT} OR _length >= {min_rows}")
-        return replace(self, sliced=kept.drop("_length"))
+        place, window = F.col(*self.order), self._within_slice()
+        distances = place - F.lag(place).over(window), F.lead(place).over(window) - place
+        bound = F.least(*(F.coalesce(distance, F.expr(f"CASE WHEN {_SPLIT} THEN 0 END")) for distance in distances))
+        return replace(self, sliced=self.sliced.withColumn(name, bound))
+
+    def where(self, condition: str) -> "OrderedGroups":
+        return replace(self, sliced=self.sliced.where(condition))
 
     def _within_slice(self) -> WindowSpec:
-        return Window.partitionBy(*self._whole_group(self.order[0]), _SLICE, _LANE).orderBy(*self.order)
+        return Window.partitionBy(*self._whole_group(self.order[0]), _SLICE, _LANE, _SPLIT).orderBy(*self.order)
 
     def _across_slices(self, *finer: str) -> WindowSpec:
         return Window.partitionBy(*self._whole_group(_SLICE)).orderBy(_SLICE, *finer)
@@ -209,11 +215,11 @@ def _assign_slices(
     placed = rows.selectExpr(
         "*",
         f"{_group_hash(keys)} IN ({cut_groups}) AS {_SPLIT}",
-        f"struct({_group_hash(keys)} AS _group, {', '.join(order)}) AS _position",
+        f"CASE WHEN {_SPLIT} THEN struct({_group_hash(keys)} AS _group, {', '.join(order)}) END AS _position",
     )
     position, position_type = F.col("_position"), placed.schema["_position"].dataType
     positions = [dict(zip(position_type.names, cut)) for cut in cuts]
-    passed = F.when(F.col(_SPLIT), count_at_most(position, positions, position_type)).otherwise(0)
+    placed = with_bisection(placed, "_passed", "_position", positions)
 
     columns = {_SLICE: F.expr("2 * _passed"), _LANE: F.lit(0)}
     if spread and max(cuts.values()) > 1:
@@ -222,4 +228,4 @@ def _assign_slices(
         on_cut = F.get(array_literal(positions, position_type), last_cut).eqNullSafe(position)
         columns[_SLICE] -= on_cut.cast("int")
         columns[_LANE] = F.when(on_cut, F.pmod(F.xxhash64(spread), lanes)).otherwise(0)
-    return placed.withColumn("_passed", passed).withColumns(columns).drop("_position", "_passed")
+    return placed.withColumns(columns).drop("_position", "_passed")

@@ -1,15 +1,23 @@
-"""Cutting activity into sessions wherever it pauses."""
+"""Cutting activity into sessions: longest runs with no pause above `max_gap` microseconds."""
 
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.operators.ordered import OrderedGroups, before, through
 
 
-def with_session(groups: OrderedGroups, end: str, max_gap: int) -> OrderedGroups:
-    """Add `session`: the start of the longest run around the row that has no pause above `max_gap`.
+def sessions_of_spans(spans: OrderedGroups, end: str, max_gap: int) -> DataFrame:
+    """Add to spans that are ordered by their start the column `session`, the start of the session around them."""
+    return _label(spans.running(_reach=before("max", end)), max_gap)
 
-    Rows are spans in microseconds, ordered by their start; for single instants, `end` is the start again.
-    """
+
+def sessions_of_company(instants: OrderedGroups, max_gap: int) -> DataFrame:
+    """`sessions_of_spans` for instants, when lone ones are of no interest. Most of those are dropped early."""
+    measured = instants.isolation("_isolation").running(_reach=before("max", *instants.order))
+    return _label(measured.where(f"_isolation <= {max_gap}"), max_gap).drop("_isolation")
+
+
+def _label(groups: OrderedGroups, max_gap: int) -> DataFrame:
     (start,) = groups.order
     opening = F.expr(f"CASE WHEN _reach IS NULL OR {start} - _reach > {max_gap} THEN {start} END")
-    return groups.running(_reach=before("max", end)).running(session=through("max", opening))
+    return groups.running(session=through("max", opening)).rows.drop("_reach")

@@ -9,7 +9,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, IntegerType
+from pyspark.sql.types import ArrayType, DataType
 
 from tillroll.session import parallelism
 
@@ -47,16 +47,18 @@ def array_literal(values: Sequence, element_type: DataType) -> Column:
     return F.from_json(F.lit(json.dumps(list(values), default=str)), ArrayType(element_type))
 
 
-def count_at_most(value: Column, boundaries: Sequence, element_type: DataType) -> Column:
-    """How many of the ascending `boundaries` are at most `value`, by binary search.
+def with_bisection(rows: DataFrame, name: str, column: str, boundaries: Sequence) -> DataFrame:
+    """Add column `name`: how many of the ascending `boundaries` are at most the row's `column`; 0 for null.
 
-    Unlike `Bucketizer`, this is exact for any ordered type, structs included.
+    This is a binary search with one projection per step, so it stays in generated code and, unlike
+    `Bucketizer`, is exact for any ordered type, structs included.
     """
-    ascending = array_literal(boundaries, element_type)
-    strides = array_literal([2**n for n in reversed(range(len(boundaries).bit_length()))], IntegerType())
-
-    def advance(passed: Column, stride: Column) -> Column:
-        further = passed + stride
-        return F.when(F.try_element_at(ascending, further) <= value, further).otherwise(passed)
-
-    return F.aggregate(strides, F.lit(0), advance)
+    element_type = rows.schema[column].dataType
+    passed, value = F.col(name), F.col(column)
+    lower, upper = F.expr(f"2 * {name}"), F.expr(f"2 * {name} + 1")
+    rows = rows.withColumn(name, F.lit(0))
+    for depth in reversed(range(len(boundaries).bit_length())):
+        pivots = array_literal(boundaries[2**depth - 1 :: 2 ** (depth + 1)], element_type)
+        rows = rows.withColumn(name, F.when(F.get(pivots, passed) <= value, upper).otherwise(lower))
+    # No filter is pushed below a generator. One that went through the steps would triple in size at each.
+    return rows.withColumn(name, F.explode(F.array(name)))

@@ -33,6 +33,7 @@ def approx_heavy_hitters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_known_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write a Bloom filter of the stored keys, and judge from it alone which incoming keys may be stored."""
-    summary = write_table(bloom.build_filter(inputs.stored(spark, data_dir), KEY), f"{scratch_folder(spark, 'keys')}/filter")
+    stored = inputs.stored(spark, data_dir)
+    summary = write_table(bloom.build_filter(stored, KEY, stored.count()), f"{scratch_folder(spark, 'keys')}/filter")
     arriving = inputs.incoming(spark, data_dir).groupBy(KEY).agg(F.count("*").alias("copies"))
     return bloom.with_membership(arriving, KEY, summary, "maybe_stored")

@@ -100,10 +100,8 @@ class Loader:
 
 def _screen(files: DataFrame, lines: DataFrame) -> DataFrame:
     """One written row per upload, numbered by `upload_no` in order of arrival, with what its header says."""
-    first_blocks = landing.with_position(lines.where("block = 0"))
-    headers = first_blocks.groupBy("path").agg(F.min_by("line_text", "position").alias("header"))
     uploads = (
-        landing.describe_files(files.join(headers, "path", "left"))
+        landing.describe_files(files.join(_headers(lines), "path", "left"))
         .groupBy("received", "given_id", "upload", "file_id")
         .agg(F.min("header").alias("header"), F.collect_list(F.struct("path", "modified_at", "piece")).alias("files"))
         .orderBy("received", "given_id", "upload")
@@ -112,6 +110,18 @@ def _screen(files: DataFrame, lines: DataFrame) -> DataFrame:
     return materialize(parsing.with_header_layout(uploads, "header").drop("header"))
 
 
+def _headers(lines: DataFrame) -> DataFrame:
+    """Each file's first line, from its first block. Lines without any column name all count as one null line."""
+    may_have_a_name = "contains(line_text, '_') OR contains(line_text, 'timestamp')"
+    return (
+        landing.with_position(lines.where("block = 0"))
+        .groupBy("path", F.expr(f"CASE WHEN {may_have_a_name} THEN line_text END").alias("line"))
+        .agg(F.min("position").alias("position"))
+        .groupBy("path")
+        .agg(F.min_by("line", "position").alias("header"))
+    )
+
+
 def _typed_rows(uploads: DataFrame, lines: DataFrame, file_count: int, infer_times: bool) -> DataFrame:
     """The lines of the admitted uploads, each parsed once. Header lines are kept, and marked."""
     layouts = (

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.csv_text import is_blank, split_fields, unquote_sql
 from tillroll.functions.fields import parse_amount, parse_id, parse_key, unless_missing
-from tillroll.functions.timestamps import infer_timestamp, with_timestamp
+from tillroll.functions.timestamps import infer_timestamp, parse_timestamp
 from tillroll.schema import CSV_NAMES, KEY, PAYMENT_COLUMNS, TEXT_COLUMNS
 
 # What can be wrong with a line: one of its fields, or its quoting and length. Column `faults` has a bit for each.
@@ -63,11 +63,12 @@ def with_payment_columns(texts: DataFrame, infer_times: bool = False) -> DataFra
     A field is at fault if it has text that gives no value; the key also if it has none. `infer_times` accepts
     times in any form that `infer_timestamp` can make out.
     """
-    typed = with_timestamp(texts, "time_text", "transaction_time").withColumns(
+    typed = texts.withColumns(
         {
             KEY: parse_key("key_text"),
             "user_id": parse_id("user_text"),
             "product_id": parse_id("product_text"),
+            "transaction_time": parse_timestamp("time_text"),
             "transaction_amount": parse_amount("amount_text"),
         }
     )
@@ -78,7 +79,7 @@ def with_payment_columns(texts: DataFrame, infer_times: bool = False) -> DataFra
     conditions += [f"{value} IS NULL AND {text} IS NOT NULL" for value, text in zip(PAYMENT_COLUMNS[1:], given)]
     faults = " + ".join(f"IF({condition}, {1 << bit}, 0)" for bit, condition in enumerate(conditions))
     if "malformed" in texts.columns:
-        faults = f"IF(malformed, {fault_bit('malformed')}, {faults})"
+        faults = f"IF(malformed, {1 << FAULTS.index('malformed')}, {faults})"
     return typed.withColumns(given).withColumn("faults", F.expr(faults)).drop(*given, "inferred_time")
 
 
@@ -93,10 +94,6 @@ def field_status(text: str, value: str) -> Column:
     return F.when(F.isnotnull(value), "ok").when(F.isnull(unless_missing(text)), "missing").otherwise("invalid")
 
 
-def fault_bit(name: str) -> int:
-    return 1 << FAULTS.index(name)
-
-
 def fault_names(faults: str = "faults") -> Column:
     return F.expr(f"filter({_sql_array(FAULTS)}, (name, bit) -> getbit({faults}, bit) = 1)")
 

@@ -4,15 +4,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions.fields import parse_amount, parse_id, parse_key
-from tillroll.functions.timestamps import with_timestamp
+from tillroll.functions.timestamps import parse_timestamp
 from tillroll.operators.keys import first_per_key
 from tillroll.plans.ingest import deliveries, parsing, uploads
 from tillroll.plans.ingest.loader import UPLOAD, Loader
 from tillroll.retry import FailOnce
 from tillroll.schema import PAYMENT_COLUMNS
 from tillroll.sources import inputs
+from tillroll.sources.csv_files import write_csv
 from tillroll.sources.landing import LandingZone
-from tillroll.sources.working_copy import working_copy
+from tillroll.sources.working_copy import empty_table, working_copy
+from tillroll.workspace import scratch_folder
 
 
 def ingest_csv_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,6 +29,20 @@ def ingest_load_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return report.select("file_id", "file_name", "status", "rows_read", "rows_inserted", "rows_skipped", "error")
 
 
+def ingest_free_form_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """As `ingest_csv_files`, but an upload also loads if some of its times are in forms that have to be inferred."""
+    return _loaded_uploads(spark, data_dir, infer_times=True).table.read()
+
+
+def csv_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Move the stored payments to a new table by way of CSV: export them, and put the files through the full load."""
+    folder = f"{scratch_folder(spark, 'export')}/csv"
+    write_csv(inputs.stored(spark, data_dir), folder)
+    loader = Loader(folder, empty_table(spark))
+    loader.run()
+    return loader.table.read()
+
+
 def ingest_retry_after_failure(spark: SparkSession, data_dir: str) -> DataFrame:
     """A recovery drill: the load fails before its commit, then before its clean-up, and finishes on the third try.
 
@@ -67,13 +83,13 @@ def resent_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def parse_timestamps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the staged times by the fixed list of forms, telling missing from invalid ones."""
-    rows = with_timestamp(inputs.staged(spark, data_dir), "time_text", "transaction_time")
+    rows = _staged_times(spark, data_dir)
     return rows.select("row_id", parsing.field_status("time_text", "transaction_time").alias("status"), "transaction_time")
 
 
 def parse_free_form_timestamps(spark: SparkSession, data_dir: str) -> DataFrame:
     """As `parse_timestamps`, but a time in another human format is recovered, with the status `inferred`."""
-    rows = parsing.with_inferred_time(with_timestamp(inputs.staged(spark, data_dir), "time_text", "transaction_time"))
+    rows = parsing.with_inferred_time(_staged_times(spark, data_dir))
     status = F.when(F.isnotnull("inferred_time"), "inferred").otherwise(parsing.field_status("time_text", "transaction_time"))
     return rows.select(
         "row_id", status.alias("status"), F.coalesce("transaction_time", "inferred_time").alias("transaction_time")
@@ -124,8 +140,12 @@ def delivery_health(spark: SparkSession, data_dir: str) -> DataFrame:
     return deliveries.health(inputs.incoming(spark, data_dir), inputs.stored(spark, data_dir))
 
 
-def _loaded_uploads(spark: SparkSession, data_dir: str) -> Loader:
+def _staged_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    return inputs.staged(spark, data_dir).withColumn("transaction_time", parse_timestamp("time_text"))
+
+
+def _loaded_uploads(spark: SparkSession, data_dir: str, infer_times: bool = False) -> Loader:
     zone = LandingZone(spark).receive(*inputs.uploads(spark, data_dir))
-    loader = Loader(zone.path, working_copy(inputs.stored(spark, data_dir)), after_commit=zone.remove)
+    loader = Loader(zone.path, working_copy(inputs.stored(spark, data_dir)), infer_times, after_commit=zone.remove)
     loader.run()
     return loader

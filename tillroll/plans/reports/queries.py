@@ -132,6 +132,11 @@ def trend_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return requests.answer_trends(inputs.requests(spark, data_dir), inputs.stored(spark, data_dir))
 
 
+def request_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the logged requests per day and endpoint by how they end: answered, not found or refused."""
+    return requests.daily_outcomes(inputs.requests(spark, data_dir), inputs.stored(spark, data_dir))
+
+
 def summary_as_of_request(spark: SparkSession, data_dir: str) -> DataFrame:
     """The summary that each request saw when it was made, beside the answer after all late rows arrived."""
     return requests.summaries_then_and_now(inputs.requests(spark, data_dir), *_stored_and_added(spark, data_dir))

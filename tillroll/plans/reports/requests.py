@@ -83,6 +83,32 @@ def summaries_then_and_now(requests: DataFrame, stored: DataFrame, added: DataFr
     )
 
 
+def daily_outcomes(requests: DataFrame, payments: DataFrame) -> DataFrame:
+    """Per `request_date` and `endpoint`: how many requests end in each status, and how many retries came on top.
+
+    Requests to an endpoint that does not exist are `not_found`.
+    """
+    asked = materialize(requests.groupBy("request_id", "endpoint", "user_id", day_of("requested_at").alias("request_date")).count())
+    users = summary.of_users(payments).groupBy("user_id").agg(F.expr("count(transaction_time) > 0 AS has_trend"))
+    status = """CASE
+        WHEN endpoint = 'summary' THEN status
+        WHEN endpoint = 'risk-profile' AND has_trend IS NOT NULL THEN 'ok'
+        WHEN endpoint IN ('spend-trend', 'dashboard') AND has_trend THEN 'ok'
+        ELSE 'not_found'
+        END"""
+    return (
+        salted_join(asked, users, ["user_id"], "left", spread=["request_id"])
+        .join(answer_summaries(requests, payments).select("request_id", "status"), "request_id", "left")
+        .withColumn("status", F.expr(status))
+        .groupBy("request_date", "endpoint")
+        .agg(
+            F.count("*").alias("requests"),
+            *(F.expr(f"count_if(status = '{name}') AS {name}") for name in ("ok", "not_found", "bad_request")),
+            F.expr("sum(count - 1) AS retries"),
+        )
+    )
+
+
 def _distinct_requests(requests: DataFrame, *endpoints: str) -> tuple[DataFrame, DataFrame]:
     """The requests to some endpoints without their retries, and the users whom they ask for."""
     asked = materialize(requests.where(F.col("endpoint").isin(*endpoints)).drop("endpoint").distinct())

@@ -38,7 +38,7 @@ def risk_profile(payments: DataFrame, users: Users = None) -> DataFrame:
 def with_gaps(payments: DataFrame) -> DataFrame:
     """Add `gap`: the microseconds since the user's previous dated payment. It is null for undated rows."""
     timed = OrderedGroups.of(payments.withColumn("micros", epoch_micros()), ["user_id"], ["micros"], spread=KEY)
-    return timed.previous("earlier", "micros").rows.withColumn("gap", F.expr("micros - earlier.micros"))
+    return timed.previous("earlier").rows.withColumn("gap", F.expr("micros - earlier.micros"))
 
 
 def user_facts(payments: DataFrame, *finer: Column) -> DataFrame:

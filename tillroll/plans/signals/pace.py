@@ -7,7 +7,7 @@ from tillroll.functions.money import from_cents, to_cents, total_or_zero
 from tillroll.functions.times import DAY, HOUR, MINUTE, epoch_micros, from_epoch_micros
 from tillroll.operators.ordered import OrderedGroups, through
 from tillroll.operators.quantiles import histogram, value_at, with_places
-from tillroll.operators.sessions import with_session
+from tillroll.operators.sessions import sessions_of_company
 from tillroll.plans.reports.risk import with_gaps
 from tillroll.plans.reports.summary import of_users
 from tillroll.plans.reports.trend import dated
@@ -19,7 +19,7 @@ TRAILING_WINDOWS = {"1h": HOUR, "24h": DAY}
 def transaction_gaps(payments: DataFrame) -> DataFrame:
     """For each payment, the user's previous one by time and key, and the minutes since; null if either is undated."""
     timed = OrderedGroups.of(of_users(payments).withColumn("micros", epoch_micros()), ["user_id"], ["micros", KEY])
-    return timed.previous("earlier", "micros", KEY).rows.select(
+    return timed.previous("earlier").rows.select(
         KEY,
         "user_id",
         from_epoch_micros("micros").alias("transaction_time"),
@@ -73,8 +73,10 @@ def velocity_windows(payments: DataFrame) -> DataFrame:
 
 def bursts(payments: DataFrame, max_gap: int = MINUTE, min_payments: int = 3) -> DataFrame:
     """The runs of at least `min_payments` payments of one user with no gap above `max_gap` microseconds."""
+    if min_payments < 2:
+        raise ValueError("a burst has at least two payments")
     timed = OrderedGroups.of(dated(payments).withColumn("micros", epoch_micros()), ["user_id"], ["micros"], spread=KEY)
-    runs = with_session(timed, "micros", max_gap).without_short_runs("session", min_payments).rows
+    runs = sessions_of_company(timed, max_gap)
     return (
         runs.groupBy("user_id", from_epoch_micros("session").alias("burst_start"))
         .agg(

@@ -20,7 +20,7 @@ def double_charges(payments: DataFrame, within: int = MINUTE) -> DataFrame:
     """The purchases that repeat the one before them, under another key, `within` so many microseconds."""
     ordered = OrderedGroups.of(purchases(payments), _SAME_PURCHASE, ["micros", KEY])
     return (
-        ordered.previous("earlier", "micros", KEY)
+        ordered.previous("earlier")
         .rows.selectExpr(KEY, f"earlier.{KEY} AS previous_id", *_SAME_PURCHASE, "micros - earlier.micros AS gap_micros")
         .where(f"gap_micros <= {within}")
     )

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.functions.moments import beyond_three_deviations, square_of, with_dispersion
+from tillroll.functions.moments import beyond_three_deviations, maybe_beyond_three_deviations, square_of, with_dispersion
 from tillroll.functions.money import mean_of
 from tillroll.functions.times import epoch_micros
 from tillroll.operators.calendar import BY_USER_AND_DAY, WEEK, by_user
@@ -21,10 +21,10 @@ def amount_spikes(payments: DataFrame, min_history: int = 10) -> DataFrame:
         total_spend=before("sum", "transaction_amount"),
         sum_squares=before("sum", square_of()),
     )
-    above_mean = histories.rows.where(f"amount_count >= {min_history} AND transaction_amount * amount_count > total_spend")
+    candidates = histories.rows.where(f"amount_count >= {min_history}").where(maybe_beyond_three_deviations())
     return (
-        with_dispersion(above_mean)
-        .where(beyond_three_deviations("transaction_amount"))
+        with_dispersion(candidates.where("transaction_amount * amount_count > total_spend"))
+        .where(beyond_three_deviations())
         .selectExpr(
             KEY, "user_id", "transaction_amount", "amount_count AS prior_count", "mean AS prior_mean", "stddev AS prior_stddev"
         )

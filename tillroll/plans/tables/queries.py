@@ -89,8 +89,7 @@ def compact_table(spark: SparkSession, data_dir: str) -> DataFrame:
 def table_migration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rehearse a migration in a new database: create, fill, drop, create and fill a named table. Returns its scan."""
     database = f"tillroll_{uuid.uuid4().hex}"
-    location = scratch_folder(spark, "catalog").replace("'", r"\'")
-    spark.sql(f"CREATE DATABASE {database} LOCATION '{location}'")
+    catalog.create_database(spark, database, scratch_folder(spark, "catalog"))
     name, stored = f"{database}.payments", inputs.stored(spark, data_dir)
 
     catalog.create_table(spark, name)

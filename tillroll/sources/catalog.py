@@ -1,21 +1,40 @@
-"""The payment table as a managed table in Spark's catalog, for users who reach it by name and in SQL."""
+"""The payment table in Spark's catalog, for users who reach it by name and in SQL."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.schema import PAYMENT_COLUMNS, PAYMENT_SCHEMA
 from tillroll.sources.payment_table import checked_payments
 
+_CREATED_BY = "tillroll.created_by"
 
-def create_table(spark: SparkSession, name: str) -> None:
-    """Create an empty payment table, unless the name is taken."""
-    spark.sql(f"CREATE TABLE IF NOT EXISTS IDENTIFIER(:name) ({PAYMENT_SCHEMA}) USING parquet", args={"name": name})
+
+def create_database(spark: SparkSession, name: str, location: str) -> None:
+    spark.sql("CREATE DATABASE IDENTIFIER(:name) LOCATION :location", args={"name": name, "location": location})
+
+
+def create_table(spark: SparkSession, name: str, location: str | None = None) -> None:
+    """Create a payment table, unless the name is taken. Without a `location`, the catalog manages its files."""
+    spark.sql(
+        f"CREATE TABLE IF NOT EXISTS IDENTIFIER(:name) ({PAYMENT_SCHEMA}) USING parquet "
+        f"{'LOCATION :location' if location else ''} TBLPROPERTIES ('{_CREATED_BY}' = :application)",
+        args={"name": name, "location": location, "application": spark.sparkContext.applicationId},
+    )
 
 
 def drop_table(spark: SparkSession, name: str) -> None:
-    """Have the catalog drop a payment table, with the data that it manages for it. Any other table is refused."""
-    if spark.catalog.tableExists(name):
-        _require_payment_columns(spark.table(name))
-        spark.sql("DROP TABLE IF EXISTS IDENTIFIER(:name)", args={"name": name})
+    """Drop a payment table, if it exists.
+
+    A managed table goes together with its data, so only the run that created it may drop it here. A table with a
+    location of its own can be dropped by any run, and its files stay.
+    """
+    if not spark.catalog.tableExists(name):
+        return
+    _require_payment_columns(spark.table(name))
+    properties = dict(spark.sql("SHOW TBLPROPERTIES IDENTIFIER(:name)", args={"name": name}).collect())
+    is_own = properties.get(_CREATED_BY) == spark.sparkContext.applicationId
+    if not is_own and spark.catalog.getTable(name).tableType != "EXTERNAL":
+        raise PermissionError(f"{name} holds data from another run; use DROP TABLE if it is really to be deleted")
+    spark.sql("DROP TABLE IF EXISTS IDENTIFIER(:name)", args={"name": name})
 
 
 def fill_table(name: str, payments: DataFrame) -> None:

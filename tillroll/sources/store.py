@@ -107,6 +107,9 @@ class Store:
     def _merged(self, dataset: Dataset, folders: list[str], among: DataFrame | None = None) -> DataFrame:
         rows = self.spark.read.schema(dataset.file_schema).option("recursiveFileLookup", True).parquet(*folders)
         columns = [name for name in rows.columns if name not in (_VERSION, DELETED)]
+        if not folders:
+            # Known to be empty, the dataset drops out of every plan together with the joins on it.
+            return rows.select(columns).limit(0)
         if among is not None:
             rows = rows.join(among, among.columns, "left_semi")
         if dataset.key and len(folders) > 1:

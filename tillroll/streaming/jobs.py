@@ -33,6 +33,8 @@ VELOCITY_ALERTS = Dataset(
     key=("user_id", "window_start"),
 )
 
+ROWS_PER_STATE_PARTITION = 20_000_000
+
 # State that never expires must live off the heap, and be saved as changes rather than whole.
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
@@ -43,16 +45,25 @@ _STATE_SETTINGS = {
 
 @dataclass(frozen=True)
 class StreamJob:
-    """A stream, and what is done with each of its micro-batches, one at a time."""
+    """A stream, and what is done with each of its micro-batches, one at a time.
+
+    A stream with state keeps the number of partitions of its first start for life, and adaptive execution cannot
+    adjust it. If `expected_rows` is given, the number follows from that rather than from the session's setting.
+    """
 
     stream: DataFrame
     sink: Callable[[DataFrame], object]
+    expected_rows: int | None = None
 
     def start(self, checkpoint: str, interval: str | None = None) -> StreamingQuery:
         """Look for input every `interval`, such as "30 seconds", or else take what is there and stop."""
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         writer = self.stream.writeStream.outputMode("update").option("checkpointLocation", checkpoint).trigger(**trigger)
-        with settings(self.stream.sparkSession, _STATE_SETTINGS):
+        spark, sizing = self.stream.sparkSession, {}
+        if self.expected_rows is not None:
+            partitions = max(self.expected_rows // ROWS_PER_STATE_PARTITION, spark.sparkContext.defaultParallelism)
+            sizing = {"spark.sql.shuffle.partitions": str(partitions)}
+        with settings(spark, _STATE_SETTINGS | sizing):
             return writer.foreachBatch(lambda batch, _: self.sink(batch)).start()
 
     def catch_up(self, checkpoint: str) -> None:
@@ -79,13 +90,15 @@ def append_payments(feed: DataFrame, table: PaymentTable, after_append: Callable
     return StreamJob(feed, append)
 
 
-def summarize_months(payments: DataFrame, store: Store) -> StreamJob:
+def summarize_months(payments: DataFrame, store: Store, expected_rows: int | None = None) -> StreamJob:
     """Keep `MONTHLY_SUMMARIES` current from a stream of distinct payments, in any order."""
     summaries = summary.monthly_tally(payments).select("user_id", "month_start", "txn_count", *summary.summary_columns())
-    return StreamJob(summaries, _upsert_into(store, MONTHLY_SUMMARIES))
+    return StreamJob(summaries, _upsert_into(store, MONTHLY_SUMMARIES), expected_rows)
 
 
-def alert_on_velocity(feed: DataFrame, store: Store, min_payments: int = 5) -> StreamJob:
+def alert_on_velocity(
+    feed: DataFrame, store: Store, expected_rows: int | None = None, min_payments: int = 5
+) -> StreamJob:
     """Keep `VELOCITY_ALERTS` current: the ten-minute windows, one starting every five, with many keys of one user."""
     sightings = trend.dated(feed).select("user_id", F.window("transaction_time", "10 minutes", "5 minutes"), KEY)
     counts = (
@@ -94,7 +107,7 @@ def alert_on_velocity(feed: DataFrame, store: Store, min_payments: int = 5) -> S
         .groupBy("user_id", "window_start", "window_end")
         .agg(F.count("*").alias("txn_count"))
     )
-    return StreamJob(counts.where(f"txn_count >= {min_payments}"), _upsert_into(store, VELOCITY_ALERTS))
+    return StreamJob(counts.where(f"txn_count >= {min_payments}"), _upsert_into(store, VELOCITY_ALERTS), expected_rows)
 
 
 def _upsert_into(store: Store, dataset: Dataset) -> Callable[[DataFrame], None]:

@@ -69,15 +69,17 @@ def stream_replay_late(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_user_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep every user's monthly largest, smallest and mean payment current from a stream."""
-    store, replay = Store(spark, scratch_folder(spark, "summaries")), Replay(inputs.stored(spark, data_dir), in_any_order())
-    replay.through(jobs.summarize_months(replay.stream, store))
+    payments, store = inputs.stored(spark, data_dir), Store(spark, scratch_folder(spark, "summaries"))
+    replay = Replay(payments, in_any_order())
+    replay.through(jobs.summarize_months(replay.stream, store, payments.count()))
     return store.read(jobs.MONTHLY_SUMMARIES)
 
 
 def stream_velocity_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raise an alert from the feed when a user makes five or more payments within a ten-minute window."""
-    store, replay = Store(spark, scratch_folder(spark, "alerts")), _incoming_feed(spark, data_dir)
-    replay.through(jobs.alert_on_velocity(replay.stream, store))
+    incoming, store = inputs.incoming(spark, data_dir), Store(spark, scratch_folder(spark, "alerts"))
+    replay = Replay(incoming, in_arrival_order(incoming))
+    replay.through(jobs.alert_on_velocity(replay.stream, store, incoming.count()))
     return store.read(jobs.VELOCITY_ALERTS)
 
 

@@ -12,7 +12,7 @@ from tillroll.functions.money import total_or_zero
 from tillroll.functions.times import MINUTE, epoch_micros, from_epoch_micros, period_number
 from tillroll.operators.joins import broadcast_if_small, lookup_join
 from tillroll.operators.ordered import OrderedGroups, before
-from tillroll.operators.sessions import with_session
+from tillroll.operators.sessions import sessions_of_spans
 from tillroll.plans.reports import risk, trend
 from tillroll.schema import KEY, TOTAL_TYPE
 from tillroll.sources.payment_table import SEED, Increment, PaymentTable
@@ -127,7 +127,7 @@ class Sessions:
             )
         )
         spans = arrived.unionByName(commit.store.read(self.sessions, among=_touched_users(increment)), True)
-        placed = with_session(OrderedGroups.bounded(spans, ["user_id"], ["start"]), "end", self.max_gap).rows
+        placed = sessions_of_spans(OrderedGroups.bounded(spans, ["user_id"], ["start"]), "end", self.max_gap)
         # Every span counts toward its session. A stored session that now starts earlier also retires its old key.
         keys = "IF(period IS NULL AND start != session, array(session, start), array(session))"
         changes = (
