@@ -17,6 +17,7 @@ from tillroll.sources.inputs import INPUT_SCHEMAS
 
 HOT_USER = 7
 RESET_CLOCK = datetime(2020, 1, 1)
+ENDPOINT_WEIGHTS = {"summary": 12, "risk-profile": 4, "spend-trend": 1, "dashboard": 1, "Summary": 1}
 
 # Instants that an hour skipped or repeated by daylight saving, or a month's or year's end, would disturb.
 EDGE_TIMES = [
@@ -30,27 +31,29 @@ EDGE_TIMES = [
 EDGE_GAPS = [0, 0.299999, 0.3, 1, 30, 59.999999, 60, 60.000001, 1800, 1800.000001, 3600, 86400]
 
 ODD_NUMBERS = [
-    "12.0", "+12", "0012", " 7 ", "7.", ".5", "-.5", "1.005", "-1.005", "1e2", "1.5E-01", "12.5e0", "-0", "2147483647.4",
-    "2147483647.5", "-2147483648.4", "99999999.994", "99999999.995", "0e999999999999", "1e-999999999999", "1e999999999",
-    "0." + "0" * 60 + "5e61", "0.004" + "9" * 60, "0" * 70 + "3", "1" + "0" * 50 + "e-49", "1e+0000000000000002", ".",
-    "e5", "1e", "1,000.5", "1 2", "\t5", "inf", "0x10", "5d", "１２", "−5", " ", " NA", "NA", "#N/A N/A", "", None,
+    "12.0", "+12", "0012", " 7 ", "7.", ".5", "-.5", "1.005", "-1.005", "1e2", "1.5E-01", "12.5e0", "-0",
+    "2147483647.4", "2147483647.5", "-2147483648.4", "99999999.994", "99999999.995", "0e999999999999",
+    "1e-999999999999", "1e999999999", "0." + "0" * 60 + "5e61", "0.004" + "9" * 60, "0" * 70 + "3",
+    "1" + "0" * 50 + "e-49", "1e+0000000000000002", ".", "e5", "1e", "1,000.5", "1 2", "\t5", "inf", "0x10", "5d",
+    "１２", "−5", " ", " NA", "NA", "#N/A N/A", "", None,
 ]
 ODD_TIMES = [
-    "2025-03-09 02:30:00", "2025-03-04T10:00:00+02:00", "2025-03-04 0:10-00:30", "2025-03-04 10:00+18:00", "03/04/2025",
-    "13/04/2025", "2025/3/4 1:05 pm", "20250304T12:00:01.5 AM", "fEB 29, 2024 12:00 PM", "May 1, 2025T9:00Z",
-    "  2025-01-01 23:59:59.999999  ", "1678-01-01 00:00+01:00", "2261-12-31", "1677-12-31 23:00:00", "2262-01-01",
-    "2025-02-30", "2025-02-30 10:00:00", "2025-3-4", "31/04/2025", "13/13/2025", "00/10/2025", "20251301", "Foo 1, 2025",
-    "2025-01-01 24:00:00", "2025-01-01 10:60", "2025-01-01 10:00:60", "2025-01-01 0:30 AM", "2025-01-01 13:00 PM",
-    "2025-01-01 10:00+18:01", "2025-01-01 10:00+01:60", "2025-01-01 10:00:00.1234567", "2025-01-01  10:00",
-    "2025-01-01t10:00", "2025-01-01Z", "2025-01-01 10:00 PMZ", "２０２５-01-01", "now", "a,b,c,d,e,f,g,h,i", "null", " ", "", None,
+    "2025-03-09 02:30:00", "2025-03-04T10:00:00+02:00", "2025-03-04 0:10-00:30", "2025-03-04 10:00+18:00",
+    "03/04/2025", "13/04/2025", "2025/3/4 1:05 pm", "20250304T12:00:01.5 AM", "fEB 29, 2024 12:00 PM",
+    "May 1, 2025T9:00Z", "  2025-01-01 23:59:59.999999  ", "1678-01-01 00:00+01:00", "2261-12-31",
+    "1677-12-31 23:00:00", "2262-01-01", "2025-02-30", "2025-02-30 10:00:00", "2025-3-4", "31/04/2025", "13/13/2025",
+    "00/10/2025", "20251301", "Foo 1, 2025", "2025-01-01 24:00:00", "2025-01-01 10:60", "2025-01-01 10:00:60",
+    "2025-01-01 0:30 AM", "2025-01-01 13:00 PM", "2025-01-01 10:00+18:01", "2025-01-01 10:00+01:60",
+    "2025-01-01 10:00:00.1234567", "2025-01-01  10:00", "2025-01-01t10:00", "2025-01-01Z", "2025-01-01 10:00 PMZ",
+    "２０２５-01-01", "now", "a,b,c,d,e,f,g,h,i", "null", " ", "", None,
 ]
 ODD_HEADERS = [
-    None, "", "  ", "﻿", '"transaction_id,user_id', ",".join(CSV_NAMES[:4]), ",".join(CSV_NAMES).upper(),
-    ",".join(CSV_NAMES) + ",", ",".join(CSV_NAMES) + ',user_id,"a ""note"""', "﻿﻿" + ",".join(CSV_NAMES),
+    None, "", "  ", "\ufeff", '"transaction_id,user_id', ",".join(CSV_NAMES[:4]), ",".join(CSV_NAMES).upper(),
+    ",".join(CSV_NAMES) + ",", ",".join(CSV_NAMES) + ',user_id,"a ""note"""', "\ufeff\ufeff" + ",".join(CSV_NAMES),
 ]
 ODD_NAMES = [
-    "_hidden.csv", ".csv", "a/b:c*[1]{2}%20.csv", "ü" * 300 + ".csv", "../up.csv", "data.csv.gz", "data.CSV", "data.csv ",
-    "", "upload_1_2_3_x.csv", "x._COPYING_",
+    "_hidden.csv", ".csv", "a/b:c*[1]{2}%20.csv", "ü" * 300 + ".csv", "../up.csv", "data.csv.gz", "data.CSV",
+    "data.csv ", "", "upload_1_2_3_x.csv", "x._COPYING_",
 ]
 
 
@@ -102,7 +105,8 @@ class _Maker(random.Random):
             ]
         )
         cents = self.choices(
-            [10_00, -10_00, 0, round(self.lognormvariate(8, 1.5)), 99_999_999_99, -99_999_999_99], [40, 8, 2, 50, 0.5, 0.5]
+            [10_00, -10_00, 0, round(self.lognormvariate(8, 1.5)), 99_999_999_99, -99_999_999_99],
+            [40, 8, 2, 50, 0.5, 0.5],
         )[0]
         values = user, self.choice([1, 1, self.randrange(40)]), time, Decimal(cents) / 100
         return self.key(), *map(self.or_null, values)
@@ -139,7 +143,9 @@ class _Maker(random.Random):
             repeats = [self.choice(stored), self.choice(payments), (self.choice(stored)[0], *fresh[1:])]
             payments += self.choices([fresh, early, (hot_key, *fresh[1:]), *repeats], [50, 1, 35, 5, 5, 5])
         start = datetime(2026, 1, 1)
-        rows = [(n * 10**9 - 5, n // 100, start + timedelta(hours=n // 50 * 12), *row) for n, row in enumerate(payments)]
+        rows = [
+            (n * 10**9 - 5, n // 100, start + timedelta(hours=n // 50 * 12), *row) for n, row in enumerate(payments)
+        ]
         self.shuffle(rows)
         return rows
 
@@ -148,7 +154,9 @@ class _Maker(random.Random):
         key = self.choice([key, key, keys[0], self.choice(keys)])
         spellings = [key, key.upper(), key.replace("-", ""), f"{{{key}}}"]
         clean = [self.choice(spellings), *("NA" if value is None else str(value) for value in values)]
-        odd = [[f"{{{key}", f" {key}", key + "-", key[1:], "NULL", None], ODD_NUMBERS, ODD_NUMBERS, ODD_TIMES, ODD_NUMBERS]
+        odd = [
+            [f"{{{key}", f" {key}", key + "-", key[1:], "NULL", None], ODD_NUMBERS, ODD_NUMBERS, ODD_TIMES, ODD_NUMBERS
+        ]
         return [self.choice(choices) if self.random() < odd_share else text for text, choices in zip(clean, odd)]
 
     def keys_to_repeat(self, stored: list[tuple]) -> list[str]:
@@ -162,7 +170,7 @@ class _Maker(random.Random):
         keys, files, lines = self.keys_to_repeat(stored), [], [(999, "a line of no upload")]
         for file_id in range(-2, 70):
             order = self.sample(range(5), 5)
-            header = self.choice(["", "﻿"]) + ",".join(self.field(CSV_NAMES[n]) for n in order)
+            header = self.choice(["", "\ufeff"]) + ",".join(self.field(CSV_NAMES[n]) for n in order)
             size, odd_share = (900, 0) if file_id == 9 else (self.randrange(25), self.choice([0, 0, 0.03]))
             rows = (self.texts(keys, odd_share) for _ in range(size))
             body = [",".join(self.field(row[n]) for n in order) for row in rows] + self.choice([[], ["", "  "]])
@@ -191,7 +199,7 @@ class _Maker(random.Random):
             usual = start, start + timedelta(self.choice([-1, 0, 1, 31, 32, 33, self.randrange(400)]))
             span = self.choice([usual, usual, (date.min, date.max), (date(1969, 12, 31), start)])
             user = self.choice([HOT_USER, self.randrange(-5, 70), self.randrange(498, 508)])
-            endpoint = self.choices(["summary", "risk-profile", "spend-trend", "dashboard", "Summary"], [12, 4, 1, 1, 1])[0]
+            (endpoint,) = self.choices(list(ENDPOINT_WEIGHTS), ENDPOINT_WEIGHTS.values())
             asked_at = datetime(2025, 12, 31) + timedelta(hours=12 * self.randrange(35))
             rows += [(request_id, asked_at, endpoint, user, *map(self.or_null, span))] * self.choice([1, 1, 3])
         return rows

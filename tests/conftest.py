@@ -9,6 +9,9 @@ from tillroll.operators.skew import MIN_SHARE_SETTING
 from tillroll.session import settings
 from tillroll.workspace import scratch_scope
 
+# Settings under which small tables take the paths of large ones: hot keys are split, and no table is broadcast.
+AS_IF_LARGE = {MIN_SHARE_SETTING: "0", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
@@ -34,8 +37,7 @@ def own_scratch_space() -> Iterator[None]:
 
 @pytest.fixture
 def as_if_large(spark: SparkSession) -> Iterator[None]:
-    """Make small tables take the paths of large ones: hot keys are split, and no table is broadcast for its size."""
-    with settings(spark, {MIN_SHARE_SETTING: "0", "spark.sql.autoBroadcastJoinThreshold": "-1"}):
+    with settings(spark, AS_IF_LARGE):
         yield
 
 

@@ -18,8 +18,11 @@ def frame(spark: SparkSession, schema: str, rows: list[tuple]) -> DataFrame:
     return spark.createDataFrame(arrow_table(rows, schema), schema)
 
 
-def payment(number: int, user: int | None, time: str | None, amount: str | int | None, product: int | None = 1) -> tuple:
-    return key(number), user, product, time and datetime.fromisoformat(time), None if amount is None else Decimal(amount)
+def payment(
+    number: int, user: int | None, time: str | None, amount: str | int | None, product: int | None = 1
+) -> tuple:
+    exact_amount = None if amount is None else Decimal(amount)
+    return key(number), user, product, time and datetime.fromisoformat(time), exact_amount
 
 
 def payments(spark: SparkSession, *rows: tuple) -> DataFrame:

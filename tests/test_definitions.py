@@ -1,21 +1,50 @@
-"""Every query with an exact result gives the rows of its SQL definition."""
+"""Every query with an exact result gives the rows of its SQL definition.
 
+Each runs on the sample tables as they are, and on the awkward tables with the plans that large tables get.
+"""
+
+from collections.abc import Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
+
+import pyarrow as pa
 import pytest
+from pyspark.java_gateway import ensure_callback_server_started
 
 from tests.comparison import assert_same_rows, run_sql
+from tests.conftest import AS_IF_LARGE
 from tillroll.cli import named_queries
 from tillroll.definitions import sql_definitions
+from tillroll.session import settings
+from tillroll.workspace import scratch_scope
 
 QUERIES, DEFINITIONS = named_queries(), sql_definitions()
 
 
-@pytest.mark.parametrize("name", DEFINITIONS)
-def test_on_sample_tables(spark, sample_dir, name):
-    assert_same_rows(QUERIES[name](spark, sample_dir), run_sql(sample_dir, DEFINITIONS[name]))
+@pytest.fixture(scope="module")
+def folders(sample_dir, awkward_dir) -> dict[str, str]:
+    return {"sample": sample_dir, "awkward": awkward_dir}
+
+
+@pytest.fixture(scope="module")
+def results(request, spark, folders) -> Iterator[dict[tuple[str, str], Future]]:
+    """Small jobs leave most cores idle, so the selected cases run a few at a time, each in its own session."""
+
+    def run(name: str, tables: str) -> pa.Table:
+        session = spark.newSession()
+        with settings(session, AS_IF_LARGE if tables == "awkward" else {}), scratch_scope():
+            return QUERIES[name](session, folders[tables]).toArrow()
+
+    # The first stream would do this, but two that start together could race.
+    ensure_callback_server_started(spark.sparkContext._gateway)
+    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
+    with ThreadPoolExecutor(4) as pool:
+        yield {(case["name"], case["tables"]): pool.submit(run, **case) for case in selected}
+        pool.shutdown(cancel_futures=True)
 
 
+@pytest.mark.parametrize("tables", ["sample", "awkward"])
 @pytest.mark.parametrize("name", DEFINITIONS)
-def test_on_awkward_tables_by_the_plans_for_large_ones(spark, awkward_dir, as_if_large, name):
-    expected = run_sql(awkward_dir, DEFINITIONS[name])
+def test_query_equals_its_definition(results, folders, name, tables):
+    expected = run_sql(folders[tables], DEFINITIONS[name])
     assert expected.num_rows
-    assert_same_rows(QUERIES[name](spark, awkward_dir), expected)
+    assert_same_rows(results[name, tables].result(), expected)

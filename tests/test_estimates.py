@@ -23,7 +23,8 @@ def stored(data_dir) -> pd.DataFrame:
 
 def test_active_users(spark, data_dir, stored):
     visits = stored[["day_no", "user_id"]].dropna().drop_duplicates()
-    estimates = queries.approx_active_users(spark, data_dir).selectExpr("unix_date(spend_date) AS day_no", "*").collect()
+    days = queries.approx_active_users(spark, data_dir)
+    estimates = days.selectExpr("unix_date(spend_date) AS day_no", "*").collect()
     assert sorted(row.day_no for row in estimates) == sorted(visits.day_no.unique())
     for row in estimates:
         for span in (1, 7, 30):

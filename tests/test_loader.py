@@ -122,7 +122,7 @@ def test_failures_leave_neither_half_a_load_nor_a_lost_file(spark, table):
     zone = land(spark, [line(1), line(2)], [line(3, time="soon")])
 
     def attempt(**hooks) -> None:
-        Loader(zone.path, PaymentTable(spark, table.store.path), **hooks).run(retries=0)
+        Loader(zone.path, PaymentTable(spark, table.store.path), retries=0, **hooks).run()
 
     with pytest.raises(RehearsedFailure):
         attempt(before_commit=FailOnce("early"), after_commit=zone.remove)
@@ -147,8 +147,12 @@ def test_work_is_retried_three_times():
 
 
 def test_a_restarted_stream_takes_up_files_of_any_age(folder, table, tmp_path):
-    drop(folder, "new.csv", HEADER, line(1, user=1), at=1_800_000_000)
-    load_files(Loader(str(folder), table)).catch_up(str(tmp_path / "progress"))
+    watching = load_files(Loader(str(folder), table)).start(str(tmp_path / "progress"), interval="200 milliseconds")
+    drop(folder, ".unfinished", HEADER, line(1, user=1), at=1_800_000_000)
+    (folder / ".unfinished").rename(folder / "new.csv")
+    watching.processAllAvailable()
+    watching.stop()
+
     drop(folder, "old.csv", HEADER, line(1, user=2), line(2, user=2, time="15 January 2025 3pm"), at=1_000)
     load_files(Loader(str(folder), table, infer_times=True)).catch_up(str(tmp_path / "progress"))
     assert tuples(table.read(), "user_id", "hour(transaction_time)") == [(1, 10), (2, 15)]

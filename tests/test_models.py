@@ -112,7 +112,9 @@ def test_without_history_the_forecast_is_the_baseline(spark, tmp_path):
 def test_planted_oddities_get_top_anomaly_scores(spark, sample_dir, tmp_path):
     stored = inputs.stored(spark, sample_dir)
     user, product = stored.selectExpr("mode(user_id)", "mode(product_id)").first()
-    planted = payments(spark, (user, "2025-05-05 03:00:00", 750_000, product), (user, "2025-05-05 03:00:01", -90_000, product))
+    planted = payments(
+        spark, (user, "2025-05-05 03:00:00", 750_000, product), (user, "2025-05-05 03:00:01", -90_000, product)
+    )
     scores = anomalies.score_payments(stored.union(planted), str(tmp_path / "model")).toArrow().to_pandas()
     scores = scores.set_index("transaction_id").assign(standing=lambda rows: rows.anomaly_score.rank(pct=True))
     for number in range(2):
@@ -121,4 +123,6 @@ def test_planted_oddities_get_top_anomaly_scores(spark, sample_dir, tmp_path):
 
 def test_every_payment_gets_an_anomaly_score(spark, awkward_dir, as_if_large):
     scored = queries.transaction_anomaly_scores(spark, awkward_dir).where("anomaly_score BETWEEN 0 AND 1000")
-    assert_same_rows(scored.select("transaction_id"), run_sql(awkward_dir, "SELECT transaction_id FROM stored_transactions"))
+    assert_same_rows(
+        scored.select("transaction_id"), run_sql(awkward_dir, "SELECT transaction_id FROM stored_transactions")
+    )

@@ -48,8 +48,12 @@ def test_ids(spark):
 def test_keys(spark):
     canonical = key(0xFACE)
     digits = canonical.replace("-", "")
-    spellings = [canonical, canonical.upper(), digits, f"{{{digits}}}", "-".join(digits[n : n + 4] for n in range(0, 32, 4))]
-    invalid = [f"{{{digits}", f" {canonical}", f"{canonical}-", f"{canonical}\n", digits[1:], f"{digits[:3]}-{digits[3:]}"]
+    spellings = [
+        canonical, canonical.upper(), digits, f"{{{digits}}}", "-".join(digits[n : n + 4] for n in range(0, 32, 4))
+    ]
+    invalid = [
+        f"{{{digits}", f" {canonical}", f"{canonical}-", f"{canonical}\n", digits[1:], f"{digits[:3]}-{digits[3:]}"
+    ]
     assert_parses(spark, parse_key, dict.fromkeys(spellings, canonical), invalid)
 
 
@@ -68,7 +72,9 @@ def test_times(spark):
         "20250304 12:00:01.5 am": "2025-03-04 00:00:01.500",
         " FEB 29, 2024 12:05 PM ": "2024-02-29 12:05",
     }
-    invalid = ["2025-02-30", "2025-01-01 24:00:00", "1677-12-31 00:00:00", "2025-01-01 13:00 PM", "2025-01-01 1:00+18:01"]
+    invalid = [
+        "2025-02-30", "2025-01-01 24:00:00", "1677-12-31 00:00:00", "2025-01-01 13:00 PM", "2025-01-01 1:00+18:01"
+    ]
     assert_parses(spark, parse_timestamp, times(valid), invalid)
 
 
@@ -93,7 +99,7 @@ def test_inference_only_recovers_what_the_fixed_forms_refuse(spark, sample_dir):
 
 
 def test_lines_are_bound_by_their_own_header(spark):
-    header = '﻿"timestamp",product_id,user_id,transaction_id,transaction_amount'
+    header = '\ufeff"timestamp",product_id,user_id,transaction_id,transaction_amount'
     lines = ['"Jan 2, 2025",p,"say ""u""",k, 5', '"NA",""', "  ", "t,p,u,k,a,", 't,p"p', '"t,p']
     bound = uploads.bind_fields(*upload_tables(spark, [header, *lines], ["user_id", "1"])).drop("file_id")
     nothing = [None] * 5

@@ -44,7 +44,9 @@ def test_few_shuffles_and_no_python(spark, sample_dir, name, most_shuffles):
 def test_dates_and_users_reach_the_scan(spark, sample_dir):
     summary = plan_of(named_queries()["user_summary"](spark, sample_dir))
     assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(transaction_time.*LessThan\(transaction_time", summary)
-    assert re.search(r"PushedFilters: .*In\(user_id", plan_of(trend.spend_trend(inputs.stored(spark, sample_dir), [1, 2])))
+    assert re.search(
+        r"PushedFilters: .*In\(user_id", plan_of(trend.spend_trend(inputs.stored(spark, sample_dir), [1, 2]))
+    )
 
 
 def test_risk_facts_do_not_read_the_wide_key_even_for_a_hot_user(spark, sample_dir, as_if_large):

@@ -104,7 +104,9 @@ def test_trend_fills_idle_days_and_comes_in_order(with_an_idle_day):
 
 def test_a_day_leaves_the_mean_after_a_week_and_a_null_amount_extends_the_calendar(spark):
     rows = payments(spark, (1, "2025-01-01", 70), (1, "2025-01-09", 7), (1, "2025-01-10", None), (1, None, 90))
-    assert tuples(trend.spend_trend(rows), "day(spend_date)", "rolling_7d_avg")[6:] == [(7, 10), (8, 0), (9, 1), (10, 1)]
+    assert tuples(trend.spend_trend(rows), "day(spend_date)", "rolling_7d_avg")[6:] == [
+        (7, 10), (8, 0), (9, 1), (10, 1)
+    ]
 
 
 def test_smoothing_and_slope(with_an_idle_day):
@@ -115,7 +117,9 @@ def test_smoothing_and_slope(with_an_idle_day):
 
 def test_an_earlier_day_restates_means_through_their_divisor(spark, with_an_idle_day):
     restated = trend.restated_days(with_an_idle_day, payments(spark, (777, "2024-12-31", None)))
-    assert tuples(restated, "day(spend_date)", "old_7d_avg", "new_7d_avg") == [(1, 100, 50), (2, 50, 100 / 3), (3, 100, 75)]
+    assert tuples(restated, "day(spend_date)", "old_7d_avg", "new_7d_avg") == [
+        (1, 100, 50), (2, 50, 100 / 3), (3, 100, 75)
+    ]
 
 
 def test_quantiles_are_not_interpolated(spark):

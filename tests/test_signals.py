@@ -16,7 +16,9 @@ def test_a_payment_leaves_the_window_exactly_an_hour_later(spark):
 def test_a_burst_survives_sixty_seconds_midnight_and_ties(spark):
     times = ["01 23:59:30", "02 00:00:30", "02 00:01:30", "02 00:02:30.000001", "05 12:00", "05 12:00", "05 12:00"]
     found = pace.bursts(payments(spark, *((1, f"2025-01-{time}", None) for time in times)))
-    assert tuples(found, "day(burst_start)", "day(burst_end)", "txn_count", "total_amount") == [(1, 2, 3, 0), (5, 5, 3, 0)]
+    assert tuples(found, "day(burst_start)", "day(burst_end)", "txn_count", "total_amount") == [
+        (1, 2, 3, 0), (5, 5, 3, 0)
+    ]
 
 
 def test_velocity_keeps_zero_gaps_and_users_without_any(spark):
@@ -27,13 +29,17 @@ def test_velocity_keeps_zero_gaps_and_users_without_any(spark):
 def test_a_chain_of_three_charges_gives_two_rows(spark):
     times = ["10:00", "10:00", "10:01", "10:02:00.000001"]
     found = repeats.double_charges(payments(spark, *((1, f"2025-01-01 {time}", 5) for time in times)))
-    assert tuples(found, "transaction_id", "previous_id", "gap_micros") == [(key(1), key(0), 0), (key(2), key(1), 60_000_000)]
+    assert tuples(found, "transaction_id", "previous_id", "gap_micros") == [
+        (key(1), key(0), 0), (key(2), key(1), 60_000_000)
+    ]
 
 
 def test_a_refund_names_the_latest_purchase_with_the_lowest_key(spark):
     days_and_amounts = [(1, 5), (2, -5), (2, 5), (2, 5), (3, 5), (3, -6)]
     rows = payments(spark, *((1, f"2025-01-0{day}", amount) for day, amount in days_and_amounts), (1, None, -5))
-    assert tuples(repeats.refund_matches(rows), "refund_id", "purchase_id") == [(key(1), key(2)), (key(5), None), (key(6), None)]
+    assert tuples(repeats.refund_matches(rows), "refund_id", "purchase_id") == [
+        (key(1), key(2)), (key(5), None), (key(6), None)
+    ]
 
 
 def test_three_quarters_of_the_gaps_make_a_schedule(spark):

@@ -48,7 +48,9 @@ def test_the_slower_of_two_writers_fails_and_changes_nothing(spark, tmp_path):
 def test_upserts_and_deletions_survive_the_folding_of_layers(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(store, "MAX_LAYERS", 3)
     prices = Store(spark, str(tmp_path))
-    changes = [[(1, 10, False), (2, 20, False), (None, 5, False)], [(2, None, True)], [(1, 11, False)], [(None, 6, False)]]
+    changes = [
+        [(1, 10, False), (2, 20, False), (None, 5, False)], [(2, None, True)], [(1, 11, False)], [(None, 6, False)]
+    ]
     for rows in changes:
         with prices.commit("change") as commit:
             commit.upsert(PRICES, frame(spark, f"{PRICES.schema}, {DELETED} boolean", rows))
@@ -60,7 +62,9 @@ def test_an_append_adds_first_rows_of_new_keys_and_is_safe_to_repeat(spark, tabl
     table.seed(payments(spark, (1, "2025-01-01", 10)))
     offer = delivery(spark, 0, (0, 2, "2026-01-01", 99), (5, None, None, None), (5, 3, "2020-01-01", 1))
     outcomes = [table.append(offer, "arrival_id", "feed") for _ in range(2)]
-    assert [(each["rows_read"], each["rows_inserted"], each["rows_skipped"]) for each in outcomes] == [(3, 1, 2), (3, 0, 3)]
+    assert [(each["rows_read"], each["rows_inserted"], each["rows_skipped"]) for each in outcomes] == [
+        (3, 1, 2), (3, 0, 3)
+    ]
     assert table.store.history()[1:] == outcomes
     assert tuples(table.read_with_sources(), "transaction_id", "user_id", "source", "source_id") == [
         (key(0), 1, "seed", None), (key(5), None, "feed", 1),
@@ -125,7 +129,9 @@ def test_a_named_table_refuses_bad_rows_and_is_dropped_with_its_data(spark, tmp_
     catalog.create_table(spark, name)
     catalog.fill_table(name, rows)
     catalog.create_table(spark, name)
-    for other_schema in (rows.drop("user_id"), rows.withColumn("note", F.lit("")), rows.withColumn("user_id", F.lit("1"))):
+    for other_schema in (
+        rows.drop("user_id"), rows.withColumn("note", F.lit("")), rows.withColumn("user_id", F.lit("1"))
+    ):
         with pytest.raises(ValueError, match="columns"):
             catalog.fill_table(name, other_schema)
     with pytest.raises(Exception, match="no transaction_id"):

@@ -1,6 +1,9 @@
 """Views follow late rows, and write only what a delivery touches."""
 
+import pytest
+
 from tests.rows import delivery, payments, tuples
+from tillroll.sources.payment_table import PaymentTable
 from tillroll.sources.working_copy import working_copy
 from tillroll.streaming import views
 
@@ -15,7 +18,9 @@ def test_only_the_affected_days_are_written(spark):
     table = working_copy(payments(spark, (1, "2025-01-01", 7), (1, "2025-01-31", 7), (2, "2025-01-10", 1)), [trend])
     table.append(delivery(spark, 0, (10, 1, "2025-01-10", 14)), "arrival_id", "feed")
     assert tuples(last_changes(table, trend.totals), "user_id", "day(spend_date)", "daily_total") == [(1, 10, 14)]
-    assert tuples(last_changes(table, trend.days), "day(spend_date)", "rolling_7d_avg") == [(day, 2) for day in range(10, 17)]
+    assert tuples(last_changes(table, trend.days), "day(spend_date)", "rolling_7d_avg") == [
+        (day, 2) for day in range(10, 17)
+    ]
     assert trend.read(table).count() == 32
 
 
@@ -32,7 +37,9 @@ def test_a_late_payment_joins_two_sessions_and_a_replay_changes_nothing(spark):
 
 def test_a_late_payment_between_old_ones_shortens_the_gap_and_moves_other_ranks(spark):
     profiles = views.RiskProfiles()
-    table = working_copy(payments(spark, (1, "2025-01-01 10:00", 1), (1, "2025-01-01 11:00", 1), (2, None, 5)), [profiles])
+    table = working_copy(
+        payments(spark, (1, "2025-01-01 10:00", 1), (1, "2025-01-01 11:00", 1), (2, None, 5)), [profiles]
+    )
     table.append(delivery(spark, 0, (10, 1, "2025-01-01 10:50", 4)), "arrival_id", "feed")
     found = tuples(profiles.read(table), "user_id", "global_whale_rank", "shortest_time_between_transactions_mins")
     assert found == [(1, 1, 10), (2, 2, None)]
@@ -45,3 +52,10 @@ def test_a_first_amount_sets_the_mark_and_a_repeated_key_does_not(spark):
     arrivals = [(0, 1, None, 99), (1, 1, None, 10), (2, 1, None, 11), (3, 2, None, 5), (4, 2, None, 6)]
     table.append(delivery(spark, 0, *arrivals), "arrival_id", "feed")
     assert tuples(alerts.read(table), "arrival_id", "previous_max") == [(2, 10), (4, 5)]
+
+
+def test_a_writer_that_would_leave_a_view_stale_is_refused(spark):
+    table = working_copy(payments(spark, (1, "2025-01-01", 10)), [views.DailyTotals()])
+    with pytest.raises(ValueError, match="DailyTotals"):
+        PaymentTable(spark, table.store.path).append(delivery(spark, 0, (5, 1, "2025-01-01", 1)), "arrival_id", "feed")
+    assert table.read().count() == 1

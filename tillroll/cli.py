@@ -16,8 +16,9 @@ from tillroll.plans.ingest.loader import Loader
 from tillroll.plans.reports.dashboard import write_pages
 from tillroll.plans.reports.publish import load_and_publish
 from tillroll.plans.reports.risk import risk_profile, write_documents
-from tillroll.plans.reports.summary import Users, user_summary
+from tillroll.plans.reports.summary import user_summary
 from tillroll.plans.reports.trend import spend_trend
+from tillroll.plans.selection import Users
 from tillroll.plans.tables import backfill as batches
 from tillroll.session import create_session
 from tillroll.sources import catalog, csv_files, stand_ins
@@ -26,7 +27,9 @@ from tillroll.streaming.jobs import load_files
 
 Query = Callable[[SparkSession, str], DataFrame]
 
-_AREAS = ("plans.ingest", "plans.tables", "plans.reports", "plans.signals", "plans.estimates", "plans.models", "streaming")
+_AREAS = (
+    "plans.ingest", "plans.tables", "plans.reports", "plans.signals", "plans.estimates", "plans.models", "streaming"
+)
 _SHOWN_ROWS = 50
 
 
@@ -48,7 +51,12 @@ def load(spark: SparkSession, landing: str, table: str, infer_times: bool = Fals
 
 
 def watch(
-    spark: SparkSession, landing: str, table: str, checkpoint: str, interval: str | None = None, infer_times: bool = False
+    spark: SparkSession,
+    landing: str,
+    table: str,
+    checkpoint: str,
+    interval: str | None = None,
+    infer_times: bool = False,
 ) -> None:
     """Load CSV files as they arrive in a landing folder."""
     load_files(Loader(landing, PaymentTable(spark, table), infer_times)).start(checkpoint, interval).awaitTermination()

@@ -16,7 +16,7 @@ cell are reduced to one *visit*, and only visits in the same or the next cell me
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.times import period_number
@@ -42,7 +42,10 @@ def repeated_coincidences(
     frame = [*keys, "frame"]
     shared = materialize(_rows_in_company(events, keys, distance))
     visits = shared.groupBy(*frame, "late", "user_id").agg(
-        F.count("*").alias("n"), F.min("micros").alias("first"), F.max("micros").alias("last"), F.max("crowd").alias("crowd")
+        F.count("*").alias("n"),
+        F.min("micros").alias("first"),
+        F.max("micros").alias("last"),
+        F.max("crowd").alias("crowd"),
     )
     has_crowds = not shared.where(f"crowd > {crowd_size}").isEmpty()
     if has_crowds:
@@ -60,7 +63,8 @@ def repeated_coincidences(
         "least(a.first, b.first) AS first_micros",
         "greatest(a.last, b.last) AS last_micros",
     )
-    partly = materialize(meetings.where(f"NOT {wholly} AND greatest(a.first, b.first) - least(a.last, b.last) <= {distance}"))
+    at_all = f"greatest(a.first, b.first) - least(a.last, b.last) <= {distance}"
+    partly = materialize(meetings.where(f"{at_all} AND NOT {wholly}"))
     if not partly.isEmpty():
         matches = matches.unionByName(_partial_matches(partly, shared, frame, distance))
 
@@ -93,8 +97,13 @@ def _rows_in_company(events: DataFrame, keys: Sequence[str], distance: int) -> D
 
 
 def _one_crowded_visit_per_user(visits: DataFrame, keys: Sequence[str], crowd_size: int) -> DataFrame:
-    largest = F.max(F.struct("crowd", *keys, "first")).alias("visit")
-    return visits.where(f"n = 1 AND crowd > {crowd_size}").groupBy("user_id").agg(largest).select("user_id", "visit.*").drop("crowd")
+    return (
+        visits.where(f"n = 1 AND crowd > {crowd_size}")
+        .groupBy("user_id")
+        .agg(F.max(F.struct("crowd", *keys, "first")).alias("most_crowded"))
+        .select("user_id", "most_crowded.*")
+        .drop("crowd")
+    )
 
 
 def _meetings(visits: DataFrame, frame: Sequence[str], crowd_size: int) -> DataFrame:
@@ -114,7 +123,8 @@ def _meetings(visits: DataFrame, frame: Sequence[str], crowd_size: int) -> DataF
         everyone.repartition(parallelism(spark), *tile)
         .join(present, tile)
         .where("NOT (a.late AND b.late) AND IF(a.aside, a.user_id != b.user_id, a.user_id < b.user_id)")
-        .selectExpr(*frame, "least(a.user_id, b.user_id) AS user_a", "greatest(a.user_id, b.user_id) AS user_b", "a", "b")
+        .select(*frame, "a", "b")
+        .selectExpr("*", "least(a.user_id, b.user_id) AS user_a", "greatest(a.user_id, b.user_id) AS user_b")
     )
 
 
@@ -146,16 +156,14 @@ def _with_match_set_aside(pairs: DataFrame, aside: DataFrame, keys: Sequence[str
     def of(user: str, name: str) -> DataFrame:
         return aside.select(F.col("user_id").alias(user), F.struct(F.struct(*keys).alias("what"), "first").alias(name))
 
-    def if_matched(then: str, otherwise: str) -> Column:
-        return F.expr(f"IF(a.what = b.what AND abs(a.first - b.first) <= {distance}, {then}, {otherwise}) AS {otherwise}")
-
     size = aside.count()
     pairs = lookup_join(pairs, of("user_a", "a"), ["user_a"], "left", spread=["user_b"], lookup_rows=size)
     pairs = lookup_join(pairs, of("user_b", "b"), ["user_b"], "left", spread=["user_a"], lookup_rows=size)
-    return pairs.select(
+    matched = f"a.what = b.what AND abs(a.first - b.first) <= {distance}"
+    return pairs.selectExpr(
         "user_a",
         "user_b",
-        if_matched("match_count + 1", "match_count"),
-        if_matched("least(first_micros, a.first, b.first)", "first_micros"),
-        if_matched("greatest(last_micros, a.first, b.first)", "last_micros"),
+        f"IF({matched}, match_count + 1, match_count) AS match_count",
+        f"IF({matched}, least(first_micros, a.first, b.first), first_micros) AS first_micros",
+        f"IF({matched}, greatest(last_micros, a.first, b.first), last_micros) AS last_micros",
     )

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, StringType, StructType
 
 from tillroll.operators.skew import PROBES_PER_SHARE, probe
+from tillroll.session import parallelism
 
 # Bytes allowed for a column in a broadcast row. Text, bytes and nested values must be as short as a key.
 _FIXED_BYTES, _SHORT_VALUE_BYTES = 8, 48
@@ -60,27 +61,38 @@ def lookup_join(
 
 
 def salted_join(
-    facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", *, spread: Sequence[str]
+    facts: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    *,
+    spread: Sequence[str],
+    bulky: bool = False,
 ) -> DataFrame:
     """An inner, left, semi or anti join that deals the facts of each hot key out to several tasks.
 
     `spread` names columns that tell the facts of one key apart. Only the lookup rows of hot keys are
     copied. Spark's own skew handling is not enough: it stands down when an aggregation borders the join.
+
+    `bulky` says that lookup rows are very large, so that the work lies in the output, which Spark cannot foresee.
+    Then even few facts are spread over all tasks, and the lookup is never broadcast.
     """
-    lanes = _lanes_per_key(facts, keys)
-    if lanes is None:
-        return facts.join(lookup, list(keys), how)
-    dealt = facts.withColumn("_salt", F.pmod(F.xxhash64(*spread), lanes).cast("int"))
-    copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), lanes - 1)))
-    return dealt.join(copied, [*keys, "_salt"], how).drop("_salt")
+    lanes = _lanes_per_key(facts, keys, min_share=0 if bulky else None)
+    if lanes is not None:
+        facts = facts.withColumn("_salt", F.pmod(F.xxhash64(*spread), lanes).cast("int"))
+        lookup = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), lanes - 1)))
+        keys = [*keys, "_salt"]
+    if bulky:
+        facts, lookup = facts.repartition(parallelism(facts.sparkSession), *keys), lookup.hint("merge")
+    return facts.join(lookup, list(keys), how).drop("_salt")
 
 
-def _lanes_per_key(facts: DataFrame, keys: Sequence[str]) -> Column | None:
+def _lanes_per_key(facts: DataFrame, keys: Sequence[str], min_share: int | None) -> Column | None:
     """A power of two of about one lane for each share that the key holds; None if no key is hot."""
     types = dict(facts.dtypes)
     key_hash = "xxhash64({})".format(", ".join(f"CAST({key} AS {types[key]})" for key in keys))
     tiers = defaultdict(list)
-    for (value,), probes in Counter(probe(facts.selectExpr(key_hash))).items():
+    for (value,), probes in Counter(probe(facts.selectExpr(key_hash), min_share=min_share)).items():
         if probes > PROBES_PER_SHARE:
             tiers[2 ** (probes // PROBES_PER_SHARE).bit_length()].append(f"{value}L")
     if not tiers:

@@ -75,7 +75,7 @@ class OrderedGroups:
         *,
         spread: str | None = None,
         row_count: int | None = None,
-        min_slice: int = 0,
+        min_slice: int | None = None,
     ) -> "OrderedGroups":
         """Probe `rows` and cut the hot groups. `rows` is read several times, so it should be a plain scan.
 

@@ -27,16 +27,17 @@ def share_count(spark: SparkSession) -> int:
     return min(SHARES_PER_TASK * parallelism(spark), MAX_SHARES)
 
 
-def probe(rows: DataFrame, row_count: int | None = None, min_share: int = 0) -> list[Row]:
+def probe(rows: DataFrame, row_count: int | None = None, min_share: int | None = None) -> list[Row]:
     """About `PROBES_PER_SHARE` random rows for each share: under a million in all, whatever the table's size.
 
-    A share has at least `min_share` rows. A table of one share has no hot key and is not probed.
+    A share has at least `min_share` rows, by default the session's. A table of one share is not probed.
     """
     if row_count is None:
         row_count = rows.count()
     spark = rows.sparkSession
-    worth_splitting = int(spark.conf.get(MIN_SHARE_SETTING, _DEFAULT_MIN_SHARE))
-    share = max(math.ceil(row_count / share_count(spark)), min_share, worth_splitting, PROBES_PER_SHARE)
+    if min_share is None:
+        min_share = int(spark.conf.get(MIN_SHARE_SETTING, _DEFAULT_MIN_SHARE))
+    share = max(math.ceil(row_count / share_count(spark)), min_share, PROBES_PER_SHARE)
     if row_count <= share:
         return []
     return rows.sample(PROBES_PER_SHARE / share, seed=0).collect()

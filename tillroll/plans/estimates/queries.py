@@ -7,13 +7,13 @@ from tillroll.operators import bloom
 from tillroll.plans.estimates import sketches
 from tillroll.schema import KEY
 from tillroll.sources import inputs
-from tillroll.workspace import scratch_folder, write_table
+from tillroll.workspace import scratch_path, write_table
 
 
 def approx_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write a small sketch of each day's users, and estimate daily, weekly and 30-day active users from these."""
     daily = sketches.daily_user_sketches(inputs.stored(spark, data_dir))
-    return sketches.active_users(write_table(daily, f"{scratch_folder(spark, 'active-users')}/sketches"))
+    return sketches.active_users(write_table(daily, scratch_path(spark, "user-sketches")))
 
 
 def approx_amount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,13 +27,13 @@ def approx_whale_percentile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_heavy_hitters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the users and products with at least 0.5% of all payments, in memory that does not grow with their number."""
+    """Find the users and products with at least 0.5% of all payments, in a fixed amount of memory."""
     return sketches.heavy_hitters(inputs.stored(spark, data_dir))
 
 
 def approx_known_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write a Bloom filter of the stored keys, and judge from it alone which incoming keys may be stored."""
     stored = inputs.stored(spark, data_dir)
-    summary = write_table(bloom.build_filter(stored, KEY, stored.count()), f"{scratch_folder(spark, 'keys')}/filter")
+    summary = write_table(bloom.build_filter(stored, KEY, stored.count()), scratch_path(spark, "key-filter"))
     arriving = inputs.incoming(spark, data_dir).groupBy(KEY).agg(F.count("*").alias("copies"))
     return bloom.with_membership(arriving, KEY, summary, "maybe_stored")

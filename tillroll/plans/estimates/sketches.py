@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tillroll.functions.money import from_cents, to_cents
 from tillroll.functions.times import day_of
 from tillroll.operators.skew import with_bisection
-from tillroll.plans.reports.trend import dated
+from tillroll.plans.selection import dated, priced
 from tillroll.workspace import materialize
 
 # 2^14 registers take 8 KiB a day and have a standard error of 0.8%.
@@ -28,10 +28,11 @@ def active_users(sketches: DataFrame, spans: tuple[int, ...] = (1, 7, 30)) -> Da
     """For every sketched day, the distinct users in each span of calendar days that ends with it."""
     reach = sketches.selectExpr("*", f"explode(sequence(0, {max(spans) - 1})) AS ahead")
     estimates = (
-        F.expr(f"hll_sketch_estimate(hll_union_agg(sketch) FILTER (WHERE ahead < {span})) AS users_{span}d") for span in spans
+        F.expr(f"hll_sketch_estimate(hll_union_agg(sketch) FILTER (WHERE ahead < {span})) AS users_{span}d")
+        for span in spans
     )
-    days = reach.groupBy(F.date_add("spend_date", "ahead").alias("spend_date")).agg(F.min("ahead").alias("idle"), *estimates)
-    return days.where("idle = 0").drop("idle")
+    days = reach.groupBy(F.date_add("spend_date", "ahead").alias("spend_date"))
+    return days.agg(F.min("ahead").alias("idle"), *estimates).where("idle = 0").drop("idle")
 
 
 def product_quantiles(payments: DataFrame) -> DataFrame:
@@ -49,8 +50,7 @@ def product_quantiles(payments: DataFrame) -> DataFrame:
 
 def spend_percentiles(payments: DataFrame) -> DataFrame:
     """Every paying user's total and, to within 0.005, the share of users at or below it. Users are never sorted."""
-    paid = payments.where("user_id IS NOT NULL AND transaction_amount IS NOT NULL")
-    totals = materialize(paid.groupBy("user_id").agg(F.sum("transaction_amount").alias("total_spend")))
+    totals = materialize(priced(payments).groupBy("user_id").agg(F.sum("transaction_amount").alias("total_spend")))
     totals = totals.withColumn("level", F.expr("double(total_spend)"))
     middles = [(step + 0.5) / _PERCENTILE_STEPS for step in range(_PERCENTILE_STEPS)]
     boundaries = totals.approxQuantile("level", middles, 1 / _QUANTILE_ACCURACY)
@@ -74,5 +74,9 @@ def heavy_hitters(payments: DataFrame, one_in: int = 200) -> DataFrame:
         f"stack(2, 'user', {if_candidate('user_id', users)}, 'product', {if_candidate('product_id', products)})"
         " AS (item_kind, item_id)"
     )
-    counted = items.where("item_id IS NOT NULL").groupBy("item_kind", "item_id").agg(F.count("*").alias("estimated_rows"))
-    return counted.where(f"estimated_rows * {one_in} >= {payments.count()}")
+    return (
+        items.where("item_id IS NOT NULL")
+        .groupBy("item_kind", "item_id")
+        .agg(F.count("*").alias("estimated_rows"))
+        .where(f"estimated_rows * {one_in} >= {payments.count()}")
+    )

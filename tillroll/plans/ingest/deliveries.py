@@ -6,15 +6,12 @@ from pyspark.sql import functions as F
 from tillroll.operators.joins import lookup_join
 from tillroll.operators.keys import first_per_key, new_rows, stored_counterparts
 from tillroll.plans.ingest import parsing
-from tillroll.schema import KEY, PAYMENT_COLUMNS, PAYMENT_SCHEMA, TEXT_COLUMNS
+from tillroll.schema import KEY, PAYMENT_COLUMNS, PAYMENT_SCHEMA, TEXT_COLUMNS, TEXT_SCHEMA
 from tillroll.sources.payment_table import PaymentTable
 from tillroll.sources.store import Dataset
 from tillroll.workspace import materialize
 
-QUARANTINE = Dataset(
-    "quarantine",
-    f"load_no bigint, row_id bigint, {', '.join(f'{text} string' for text in TEXT_COLUMNS)}, bad_columns array<string>",
-)
+QUARANTINE = Dataset("quarantine", f"load_no bigint, row_id bigint, {TEXT_SCHEMA}, bad_columns array<string>")
 ROW_OUTCOMES = Dataset("row_outcomes", f"load_no bigint, row_id bigint, outcome string, {PAYMENT_SCHEMA}")
 
 _VALUE_COLUMNS = PAYMENT_COLUMNS[1:]
@@ -36,13 +33,18 @@ def salvage(staged: DataFrame, table: PaymentTable) -> DataFrame:
                 *(f"IF(faults = 0, NULL, {text}) AS {text}" for text in TEXT_COLUMNS),
             )
         )
-        invalid = checked.where("faults != 0")
-        commit.append(QUARANTINE, invalid.select(load_no, "row_id", *TEXT_COLUMNS, parsing.fault_names().alias("bad_columns")))
+        invalid = checked.where("faults != 0").withColumn("bad_columns", parsing.fault_names())
+        commit.append(QUARANTINE, invalid.select(load_no, "row_id", *TEXT_COLUMNS, "bad_columns"))
 
         valid = checked.where("faults = 0").select("row_id", *PAYMENT_COLUMNS)
-        winners = table.stage(commit, valid, ["row_id"], "salvage", "row_id").select(KEY, "source_id")
-        judged = lookup_join(valid, winners, [KEY], "left", spread=["row_id"], lookup_rows=commit.summary["rows_inserted"])
-        outcome = "CASE WHEN source_id IS NULL THEN 'already_stored' WHEN source_id = row_id THEN 'inserted' ELSE 'repeat' END"
+        winners = table.stage(commit, valid, ["row_id"], "salvage", "row_id").selectExpr(KEY, "source_id AS winner")
+        inserted = commit.summary["rows_inserted"]
+        judged = lookup_join(valid, winners, [KEY], "left", spread=["row_id"], lookup_rows=inserted)
+        outcome = """CASE
+            WHEN winner IS NULL THEN 'already_stored'
+            WHEN winner = row_id THEN 'inserted'
+            ELSE 'repeat'
+            END"""
         outcomes = judged.selectExpr("row_id", f"{outcome} AS outcome", *PAYMENT_COLUMNS).union(
             invalid.selectExpr("row_id", "'quarantined'", *PAYMENT_COLUMNS)
         )

@@ -42,7 +42,8 @@ class Loader:
 
     `before_commit` sees the report on the new files, and can stop the load by raising. `after_commit` gets the
     report on all files that have ever been loaded, also when there was nothing new, so a clean-up that failed
-    is made up for. `infer_times` accepts times outside the fixed list of forms.
+    is made up for. `infer_times` accepts times outside the fixed list of forms. A failed load is tried again up
+    to `retries` times, each from what is on disk.
     """
 
     folder: str
@@ -50,18 +51,26 @@ class Loader:
     infer_times: bool = False
     before_commit: ReportHook | None = None
     after_commit: ReportHook | None = None
+    retries: int = 3
+    retry_delay_seconds: float = 10
 
-    def run(self, retries: int = 3, delay_seconds: float = 10) -> DataFrame:
-        """Load whatever is in the folder, starting afresh after a failure. Returns the table's whole load report."""
-        with_retries(lambda: self.load(landing.list_files(self.table.spark, self.folder)), retries, delay_seconds)
+    def run(self) -> DataFrame:
+        """Load whatever is new in the folder. Returns the table's whole load report."""
+        self._with_retries(lambda: self._attempt(landing.list_files(self.table.spark, self.folder)))
         return self.report()
 
+    def load(self, files: DataFrame) -> None:
+        """Load whatever is new among some files of the folder, as a stream has listed them."""
+        self._with_retries(lambda: self._attempt(files))
+
     def report(self) -> DataFrame:
         """One row per upload seen: its `status`, the rows read, inserted and skipped, or the `error`."""
         return self.table.store.read(LOAD_REPORT)
 
-    def load(self, files: DataFrame) -> None:
-        """Load those of the folder's listed `files` that the report does not know yet."""
+    def _with_retries(self, attempt: Callable[[], None]) -> None:
+        with_retries(attempt, self.retries, self.retry_delay_seconds)
+
+    def _attempt(self, files: DataFrame) -> None:
         known = self.report().selectExpr("inline(files) AS (known_path, known_time)")
         pending = files.join(known, F.expr("path = known_path AND modified_at <=> known_time"), "left_anti")
         file_count, oldest = pending.selectExpr("count(*)", "coalesce(unix_micros(min(modified_at)), 0)").first()
@@ -80,8 +89,9 @@ class Loader:
         (rows_read,) = verdicts.selectExpr("sum(rows_read)").first()
 
         loaded = verdicts.where("status = 'loaded'").select("upload_no", "file_id")
-        offered = lookup_join(rows.where("NOT is_header"), loaded, ["upload_no"], spread=["position"], lookup_rows=file_count)
-        added = self.table.stage(commit, offered.drop("faults", "is_header"), _LINE_ORDER, UPLOAD, "file_id", rows_read)
+        data = rows.where("NOT is_header").drop("faults", "is_header")
+        offered = lookup_join(data, loaded, ["upload_no"], spread=["position"], lookup_rows=file_count)
+        added = self.table.stage(commit, offered, _LINE_ORDER, UPLOAD, "file_id", rows_read)
 
         inserted = added.groupBy(F.col("source_id").alias("file_id")).count()
         report = verdicts.join(inserted, "file_id", "left").selectExpr(

@@ -73,7 +73,8 @@ def with_payment_columns(texts: DataFrame, infer_times: bool = False) -> DataFra
         }
     )
     if infer_times:
-        typed = with_inferred_time(typed).withColumn("transaction_time", F.coalesce("transaction_time", "inferred_time"))
+        typed = with_inferred_time(typed)
+        typed = typed.withColumn("transaction_time", F.coalesce("transaction_time", "inferred_time"))
     given = {f"_{text}": unless_missing(text) for text in TEXT_COLUMNS[1:]}
     conditions = [f"{KEY} IS NULL"]
     conditions += [f"{value} IS NULL AND {text} IS NOT NULL" for value, text in zip(PAYMENT_COLUMNS[1:], given)]

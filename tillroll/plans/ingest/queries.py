@@ -14,7 +14,7 @@ from tillroll.sources import inputs
 from tillroll.sources.csv_files import write_csv
 from tillroll.sources.landing import LandingZone
 from tillroll.sources.working_copy import empty_table, working_copy
-from tillroll.workspace import scratch_folder
+from tillroll.workspace import scratch_path
 
 
 def ingest_csv_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,7 +36,7 @@ def ingest_free_form_times(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def csv_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Move the stored payments to a new table by way of CSV: export them, and put the files through the full load."""
-    folder = f"{scratch_folder(spark, 'export')}/csv"
+    folder = scratch_path(spark, "export")
     write_csv(inputs.stored(spark, data_dir), folder)
     loader = Loader(folder, empty_table(spark))
     loader.run()
@@ -50,13 +50,13 @@ def ingest_retry_after_failure(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     zone = LandingZone(spark).receive(*inputs.uploads(spark, data_dir))
     table = working_copy(inputs.stored(spark, data_dir))
-    interrupt_clean_up = FailOnce("before the clean-up")
+    interrupt_commit, interrupt_clean_up = FailOnce("before the commit"), FailOnce("before the clean-up")
 
     def clean_up(loaded: DataFrame) -> None:
         interrupt_clean_up()
         zone.remove(loaded)
 
-    Loader(zone.path, table, before_commit=FailOnce("before the commit"), after_commit=clean_up).run(delay_seconds=0)
+    Loader(zone.path, table, before_commit=interrupt_commit, after_commit=clean_up, retry_delay_seconds=0).run()
     added = table.read_with_sources().where(F.col("source") == UPLOAD)
     return added.selectExpr(*PAYMENT_COLUMNS, "source_id AS file_id")
 
@@ -83,16 +83,15 @@ def resent_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def parse_timestamps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the staged times by the fixed list of forms, telling missing from invalid ones."""
-    rows = _staged_times(spark, data_dir)
-    return rows.select("row_id", parsing.field_status("time_text", "transaction_time").alias("status"), "transaction_time")
+    return _staged_times(spark, data_dir).select("row_id", "status", "transaction_time")
 
 
 def parse_free_form_timestamps(spark: SparkSession, data_dir: str) -> DataFrame:
     """As `parse_timestamps`, but a time in another human format is recovered, with the status `inferred`."""
-    rows = parsing.with_inferred_time(_staged_times(spark, data_dir))
-    status = F.when(F.isnotnull("inferred_time"), "inferred").otherwise(parsing.field_status("time_text", "transaction_time"))
-    return rows.select(
-        "row_id", status.alias("status"), F.coalesce("transaction_time", "inferred_time").alias("transaction_time")
+    return parsing.with_inferred_time(_staged_times(spark, data_dir)).selectExpr(
+        "row_id",
+        "IF(inferred_time IS NULL, status, 'inferred') AS status",
+        "coalesce(transaction_time, inferred_time) AS transaction_time",
     )
 
 
@@ -120,7 +119,7 @@ def validate_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quarantine_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the valid new staged rows on top of the stored payments, quarantine the rest, and give each row's outcome."""
+    """Add the valid new staged rows to the stored ones, quarantine the invalid ones, and give each row's outcome."""
     return deliveries.salvage(inputs.staged(spark, data_dir), working_copy(inputs.stored(spark, data_dir)))
 
 
@@ -141,7 +140,8 @@ def delivery_health(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _staged_times(spark: SparkSession, data_dir: str) -> DataFrame:
-    return inputs.staged(spark, data_dir).withColumn("transaction_time", parse_timestamp("time_text"))
+    rows = inputs.staged(spark, data_dir).withColumn("transaction_time", parse_timestamp("time_text"))
+    return rows.withColumn("status", parsing.field_status("time_text", "transaction_time"))
 
 
 def _loaded_uploads(spark: SparkSession, data_dir: str, infer_times: bool = False) -> Loader:

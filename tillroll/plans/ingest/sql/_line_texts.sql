@@ -9,7 +9,7 @@ texts AS (
         given[list_position(names, 'product_id')] AS product_text,
         given[list_position(names, 'timestamp')] AS time_text,
         given[list_position(names, 'transaction_amount')] AS amount_text
-    FROM (SELECT *, {{fields}} AS fields FROM (SELECT *, line_text AS line FROM upload_lines) WHERE line NOT SIMILAR TO ' *')
+    FROM (SELECT *, {{fields}} AS fields FROM (SELECT *, line_text AS line FROM upload_lines))
     JOIN headers USING (file_id)
-    WHERE has_layout
+    WHERE has_layout AND line NOT SIMILAR TO ' *'
 )

@@ -27,7 +27,7 @@ def screen_files(files: DataFrame, lines: DataFrame) -> DataFrame:
 
 
 def bind_fields(files: DataFrame, lines: DataFrame) -> DataFrame:
-    """The five texts of every non-blank line, found by its file's own header. Files without a usable header have none."""
+    """The five texts of every non-blank line, found by its file's own header, if that is usable."""
     return _field_texts(_screened(files), lines, files.count()).select("line_id", "file_id", "malformed", *TEXT_COLUMNS)
 
 
@@ -56,7 +56,9 @@ def file_errors(files: DataFrame, lines: DataFrame) -> DataFrame:
         .groupBy("file_id", "fault")
         .agg(F.expr("count(*) + 1 AS first_line_no"))
     )
-    return errors.join(numbers, ["file_id", "fault"]).select("file_id", "fault", "bad_lines", "first_line_no", "first_line")
+    return errors.join(numbers, ["file_id", "fault"]).select(
+        "file_id", "fault", "bad_lines", "first_line_no", "first_line"
+    )
 
 
 def resent_files(files: DataFrame, lines: DataFrame, digests_per_node: int = DIGESTS_PER_NODE) -> DataFrame:
@@ -104,11 +106,12 @@ def _screened(files: DataFrame) -> DataFrame:
     named = files.selectExpr(
         "file_id",
         "endswith(file_name, '.csv') AS has_csv_suffix",
-        r"regexp_replace(header_line, r'\A﻿', '') AS header",
+        r"regexp_replace(header_line, r'\A\ufeff', '') AS header",
     )
     return parsing.with_header_layout(named, "header")
 
 
 def _field_texts(screened: DataFrame, lines: DataFrame, file_count: int) -> DataFrame:
     layouts = screened.where("has_layout").select("file_id", *parsing.POSITION_COLUMNS)
-    return parsing.with_field_texts(lookup_join(lines, layouts, ["file_id"], spread=["line_id"], lookup_rows=file_count))
+    placed = lookup_join(lines, layouts, ["file_id"], spread=["line_id"], lookup_rows=file_count)
+    return parsing.with_field_texts(placed)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.times import SECOND
 from tillroll.operators.joins import lookup_join
-from tillroll.plans.reports.risk import with_gaps
+from tillroll.operators.timelines import with_gaps
 from tillroll.schema import KEY
 from tillroll.workspace import materialize, write_table
 
@@ -27,18 +27,22 @@ ASPECTS = {
 
 
 def score_payments(payments: DataFrame, model_path: str) -> DataFrame:
-    """Learn the histograms, write them to a new path, and score all payments with the written model."""
-    binned = materialize(with_bins(payments))
-    return score(binned, write_table(learn(binned), model_path))
+    """Learn the histograms, write them to a new path, and score all payments with the written model.
+
+    Gives each payment's surprise per aspect, their sum as `anomaly_score`, and the aspect that adds most as `reason`.
+    An aspect counts 0 if it is no more surprising than usual, or if the payment lacks its value.
+    """
+    binned = materialize(_with_bins(payments))
+    return _score(binned, write_table(_learn(binned), model_path))
 
 
-def with_bins(payments: DataFrame) -> DataFrame:
-    """Each payment's key and user, and its context and bin in every aspect; null where it lacks the value."""
-    places = (f"{sql} AS {aspect}_{part}" for aspect, pair in ASPECTS.items() for part, sql in zip(("context", "bin"), pair))
-    return with_gaps(payments).selectExpr(KEY, "user_id", *places)
+def _with_bins(payments: DataFrame) -> DataFrame:
+    contexts = (f"{sql} AS {aspect}_context" for aspect, (sql, _) in ASPECTS.items())
+    bins = (f"{sql} AS {aspect}_bin" for aspect, (_, sql) in ASPECTS.items())
+    return with_gaps(payments).selectExpr(KEY, "user_id", *contexts, *bins)
 
 
-def learn(binned: DataFrame) -> DataFrame:
+def _learn(binned: DataFrame) -> DataFrame:
     """The `surprise` of every bin that occurs, in bits above what is to be expected in its context."""
     places = ", ".join(f"'{aspect}', {aspect}_context, {aspect}_bin" for aspect in ASPECTS)
     bins = materialize(
@@ -53,18 +57,15 @@ def learn(binned: DataFrame) -> DataFrame:
     return compared.selectExpr("aspect", "context", "bin", "count", "round(typical - log2(count), 6) AS surprise")
 
 
-def score(binned: DataFrame, model: DataFrame) -> DataFrame:
-    """Each payment's surprise per aspect, their sum as `anomaly_score`, and the aspect that adds most as `reason`.
-
-    An aspect counts 0 if it is no more surprising than usual, or if the model has no bin for it.
-    """
-    sizes = dict(model.groupBy("aspect").count().collect())
+def _score(binned: DataFrame, model: DataFrame) -> DataFrame:
+    surprising = model.where("surprise > 0")
+    sizes = dict.fromkeys(ASPECTS, 0) | dict(surprising.groupBy("aspect").count().collect())
     scored = binned
-    for aspect in ASPECTS:
+    # The histograms that are too large to broadcast come last, so that their shuffles are run only once.
+    for aspect in sorted(sizes, key=sizes.get):
         keys = [f"{aspect}_context", f"{aspect}_bin"]
-        surprises = model.where(f"aspect = '{aspect}' AND surprise > 0").select("context", "bin", "surprise")
-        lookup = surprises.toDF(*keys, aspect)
-        scored = lookup_join(scored, lookup, keys, "left", spread=[KEY], lookup_rows=sizes.get(aspect, 0))
+        lookup = surprising.where(f"aspect = '{aspect}'").select("context", "bin", "surprise").toDF(*keys, aspect)
+        scored = lookup_join(scored, lookup, keys, "left", spread=[KEY], lookup_rows=sizes[aspect])
     largest = ", ".join(f"struct({aspect} AS surprise, '{aspect}' AS aspect)" for aspect in ASPECTS)
     return scored.fillna(0.0, list(ASPECTS)).selectExpr(
         KEY,

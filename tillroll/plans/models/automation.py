@@ -9,9 +9,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.times import MINUTE, SECOND
+from tillroll.operators.timelines import with_gaps
 from tillroll.plans.models.records import record_quality, save_and_reload
-from tillroll.plans.reports.risk import with_gaps
-from tillroll.plans.reports.summary import of_users
+from tillroll.plans.selection import of_users
 from tillroll.workspace import materialize
 
 # Aggregates that describe a user. Shares are damped so that a single payment is weak evidence.
@@ -52,7 +52,8 @@ def train_and_score(payments: DataFrame, verdicts: DataFrame, folder: str, hold_
         .selectExpr("*", f"user_id % {hold_out_every} = 0 AS held_out", "double(label) AS target")
     )
     sizes = {(row.held_out, row.label): row["count"] for row in users.groupBy("held_out", "label").count().collect()}
-    training_sizes, held_out_sizes = ([sizes.get((held, label), 0) for label in (False, True)] for held in (False, True))
+    training_sizes = [sizes.get((False, label), 0) for label in (False, True)]
+    held_out_sizes = [sizes.get((True, label), 0) for label in (False, True)]
 
     if all(training_sizes):
         stages = [

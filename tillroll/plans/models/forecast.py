@@ -12,9 +12,9 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.functions.money import total_or_zero
 from tillroll.plans.models.records import record_quality, save_and_reload
-from tillroll.plans.reports.trend import dated
-from tillroll.schema import TOTAL_TYPE
+from tillroll.plans.selection import dated
 from tillroll.workspace import materialize
 
 PERIOD_DAYS = 28
@@ -66,7 +66,8 @@ def forecast_spend(payments: DataFrame, cutoff: date, folder: str) -> DataFrame:
         f"expm1(least(greatest(prediction, 0), {_MAX_LEVEL})) AS forecast_spend",
     )
     errors = (
-        f"sqrt(avg(pow(log1p({name}_spend) - log1p(actual_spend), 2))) AS {name}_error" for name in ("forecast", "baseline")
+        f"sqrt(avg(pow(log1p({name}_spend) - log1p(actual_spend), 2))) AS {name}_error"
+        for name in ("forecast", "baseline")
     )
     record_quality(payments.sparkSession, folder, forecasts.selectExpr("count(*) AS users", *errors).first().asDict())
     return forecasts
@@ -77,12 +78,12 @@ def _periods(payments: DataFrame, cutoff: date) -> DataFrame:
     days_to_end = f"datediff(DATE '{cutoff.isoformat()}', date(transaction_time)) + {PERIOD_DAYS - 1}"
     rows = dated(payments).where(f"transaction_amount > 0 AND {days_to_end} >= 0")
     periods = range(LOOK_BACK + TRAINING_PERIODS + 1)
-    spend = ", ".join(f"CAST(coalesce(sum(transaction_amount) FILTER (WHERE period = {n}), 0) AS {TOTAL_TYPE})" for n in periods)
-    purchases = ", ".join(f"count_if(period = {n})" for n in periods)
+    spend = F.array(*(total_or_zero(f"IF(period = {n}, transaction_amount, NULL)") for n in periods))
+    counts = F.array(*(F.expr(f"count_if(period = {n})") for n in periods))
     return (
         rows.withColumn("period", F.expr(f"({days_to_end}) DIV {PERIOD_DAYS}"))
         .groupBy("user_id")
-        .agg(F.expr(f"array({spend}) AS spend"), F.expr(f"array({purchases}) AS purchases"), F.expr("max(period) AS oldest"))
+        .agg(spend.alias("spend"), counts.alias("purchases"), F.max("period").alias("oldest"))
     )
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.plans.models import anomalies, automation, forecast, segments
 from tillroll.sources import inputs
-from tillroll.workspace import scratch_folder
+from tillroll.workspace import scratch_folder, scratch_path
 
 
 def automated_user_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -17,7 +17,7 @@ def automated_user_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def user_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Segment users by how often, how much and how erratically they pay."""
-    return segments.segment_users(inputs.stored(spark, data_dir), f"{scratch_folder(spark, 'segments')}/segmentation.json")
+    return segments.segment_users(inputs.stored(spark, data_dir), scratch_path(spark, "segmentation.json"))
 
 
 def spend_forecast(spark: SparkSession, data_dir: str, cutoff: date = date(2025, 12, 4)) -> DataFrame:
@@ -27,4 +27,4 @@ def spend_forecast(spark: SparkSession, data_dir: str, cutoff: date = date(2025,
 
 def transaction_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn what normal payments look like by amount, product, hour and pace, and score every payment."""
-    return anomalies.score_payments(inputs.stored(spark, data_dir), f"{scratch_folder(spark, 'anomalies')}/model")
+    return anomalies.score_payments(inputs.stored(spark, data_dir), scratch_path(spark, "histograms"))

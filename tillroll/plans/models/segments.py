@@ -42,7 +42,8 @@ class Segmentation:
         """Add to rows of `describe_users` the `segment` with the nearest centre."""
         distances = (" + ".join(f"pow(point[{n}] - {x}D, 2)" for n, x in enumerate(centre)) for centre in self.centres)
         measured = self.with_point(users).selectExpr("*", f"array({', '.join(distances)}) AS distances")
-        return measured.selectExpr(*users.columns, "int(array_position(distances, array_min(distances))) - 1 AS segment")
+        nearest = "int(array_position(distances, array_min(distances))) - 1"
+        return measured.selectExpr(*users.columns, f"{nearest} AS segment")
 
 
 def describe_users(payments: DataFrame) -> DataFrame:

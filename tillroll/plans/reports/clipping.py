@@ -22,6 +22,7 @@ from tillroll.functions.money import to_cents
 from tillroll.operators.joins import lookup_join
 from tillroll.operators.ordered import OrderedGroups, overall, through
 from tillroll.operators.quantiles import histogram
+from tillroll.plans.selection import priced
 from tillroll.workspace import materialize
 
 END_SIZE = 20_000
@@ -47,11 +48,12 @@ def clipped_volatility(payments: DataFrame, end_size: int = END_SIZE) -> DataFra
     `rounds` counts the removals. `end_size`, the number of distinct amounts that a task gets from each end,
     does not affect the result.
     """
-    amounts = histogram(payments.where("user_id IS NOT NULL AND transaction_amount IS NOT NULL"), ["user_id"], to_cents())
+    amounts = histogram(priced(payments), ["user_id"], to_cents())
     passes = []
     while True:
-        passes.append(materialize(_ends_and_sums(amounts, end_size).mapInArrow(_clip_users, from_arrow_schema(_PROGRESS))))
-        unsettled = passes[-1].where("NOT settled").select("user_id", "lowest", "highest")
+        progress = materialize(_ends_and_sums(amounts, end_size).mapInArrow(_clip_users, from_arrow_schema(_PROGRESS)))
+        passes.append(progress)
+        unsettled = progress.where("NOT settled").select("user_id", "lowest", "highest")
         remaining = unsettled.count()
         if not remaining:
             break
@@ -75,8 +77,8 @@ def clipped_volatility(payments: DataFrame, end_size: int = END_SIZE) -> DataFra
 
 
 def _ends_and_sums(amounts: DataFrame, end_size: int) -> DataFrame:
-    one = F.lit(1)
-    placed = OrderedGroups.of(amounts, ["user_id"], ["value"]).running(place=through("sum", one), size=overall("sum", one))
+    ascending = OrderedGroups.of(amounts, ["user_id"], ["value"])
+    placed = ascending.running(place=through("sum", F.lit(1)), size=overall("sum", F.lit(1)))
     at_an_end = f"place <= {end_size} OR place > size - {end_size}"
     return placed.rows.groupBy("user_id").agg(
         F.expr("sum(weight) AS n"),

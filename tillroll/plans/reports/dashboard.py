@@ -6,8 +6,8 @@ from importlib.resources import files
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.plans.reports.summary import Users
 from tillroll.plans.reports.trend import daily_spend, series_of
+from tillroll.plans.selection import Users
 from tillroll.sources.filesystem import HadoopPath
 from tillroll.sources.named_files import write_lines
 
@@ -23,8 +23,8 @@ _SLOTS = {
     "bottom": "format_number(bottom, 2)",
     "view_box": "concat_ws(' ', -0.5, -top, size(dates), top - bottom)",
     "day_count": "string(size(dates))",
-    "bars": "array_join(transform(daily_totals, (total, day) -> IF(total = 0, NULL, 'M' || day || ' 0V' || -total)), '')",
-    "line": "array_join(transform(means, (mean, day) -> day || ',' || (0 - mean)), ' ')",
+    "bars": "array_join(transform(daily_totals, (y, x) -> IF(y = 0, NULL, 'M' || x || ' 0V' || -y)), '')",
+    "line": "array_join(transform(means, (y, x) -> x || ',' || (0 - y)), ' ')",
     "data": "to_json(struct(dates[0] AS start, daily_totals AS totals, means))",
 }
 
@@ -48,7 +48,8 @@ def write_pages(payments: DataFrame, folder: str, users: Users = None) -> DataFr
     if HadoopPath(payments.sparkSession, folder).exists():
         raise FileExistsError(folder)
     template = files(__package__).joinpath("dashboard.html").read_text(encoding="utf-8")
-    parts = (F.expr(_SLOTS[part]) if n % 2 else F.lit(part) for n, part in enumerate(re.split(r"\{\{(\w+)\}\}", template)))
+    text_and_slots = re.split(r"\{\{(\w+)\}\}", template)
+    parts = (F.expr(_SLOTS[part]) if n % 2 else F.lit(part) for n, part in enumerate(text_and_slots))
     charts = chart_series(payments, users).selectExpr(
         "*",
         "least(array_min(daily_totals), 0) AS bottom",

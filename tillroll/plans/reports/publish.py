@@ -29,7 +29,9 @@ class Reports:
         return (
             self.risk.join(self.summary, "user_id", "left")
             .join(latest, "user_id", "left")
-            .select("user_id", "mean_transaction", "total_lifetime_spend", "global_whale_rank", "last_day", "rolling_7d_avg")
+            .select(
+                "user_id", "mean_transaction", "total_lifetime_spend", "global_whale_rank", "last_day", "rolling_7d_avg"
+            )
         )
 
 

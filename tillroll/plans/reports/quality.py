@@ -17,11 +17,11 @@ _ROW_COUNTS = {
 
 def monthly_quality(payments: DataFrame) -> DataFrame:
     """A profile of every month, and of the `undated` rows, with exact distinct counts from a single scan."""
-    flagged = payments.select(
-        month_of().alias("month"), "user_id", "product_id", *(F.expr(f"{test} AS {name}") for name, test in _ROW_COUNTS.items())
-    )
-    per_id = flagged.groupingSets([["month", "user_id"], ["month", "product_id"]], "month", "user_id", "product_id").agg(
-        F.expr("grouping(user_id) = 1 AS by_product"), *(F.count_if(name).alias(name) for name in _ROW_COUNTS)
+    flags = {name: F.expr(condition) for name, condition in _ROW_COUNTS.items()}
+    per_id = (
+        payments.withColumns({"month": month_of(), **flags})
+        .groupingSets([["month", "user_id"], ["month", "product_id"]], "month", "user_id", "product_id")
+        .agg(F.expr("grouping(user_id) = 1 AS by_product"), *(F.count_if(name).alias(name) for name in flags))
     )
     months = per_id.groupBy("month").agg(
         F.expr("max(IF(user_id IS NULL, 0, row_count)) AS top_user_rows"),

@@ -10,7 +10,7 @@ from tillroll.plans.reports import clipping, dashboard, publish, quality, rankin
 from tillroll.sources import inputs
 from tillroll.sources.landing import LandingZone
 from tillroll.sources.working_copy import working_copy
-from tillroll.workspace import scratch_folder, write_table
+from tillroll.workspace import scratch_path, write_table
 
 
 def user_summary(
@@ -52,7 +52,7 @@ def risk_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def risk_document(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish every risk profile as a nested JSON document, and read the documents back."""
-    folder = f"{scratch_folder(spark, 'risk')}/documents"
+    folder = scratch_path(spark, "documents")
     risk.write_documents(risk_profile(spark, data_dir), folder)
     return risk.read_documents(spark, folder)
 
@@ -74,7 +74,7 @@ def monthly_whale_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_spend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish each user's total and payment count for every day with activity."""
-    return write_table(trend.daily_spend(inputs.stored(spark, data_dir)), f"{scratch_folder(spark, 'daily')}/totals")
+    return write_table(trend.daily_spend(inputs.stored(spark, data_dir)), scratch_path(spark, "daily-totals"))
 
 
 def spend_trend(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -114,7 +114,7 @@ def dashboard_series(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dashboard_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write every user's interactive dashboard page to a folder, and list the pages."""
-    return dashboard.write_pages(inputs.stored(spark, data_dir), f"{scratch_folder(spark, 'dashboards')}/pages")
+    return dashboard.write_pages(inputs.stored(spark, data_dir), scratch_path(spark, "pages"))
 
 
 def summary_requests(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from tillroll.operators.ordered import overall, through
 from tillroll.operators.ranking import by_descending_total, with_spend_rank
-from tillroll.plans.reports.summary import monthly_tally, of_users
+from tillroll.plans.reports.summary import monthly_tally
+from tillroll.plans.selection import of_users
 
 
 def whale_rank(payments: DataFrame) -> DataFrame:

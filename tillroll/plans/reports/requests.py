@@ -9,6 +9,7 @@ from tillroll.operators.joins import broadcast_if_small, salted_join
 from tillroll.operators.ordered import OrderedGroups, through
 from tillroll.operators.ranges import BLOCK_COLUMNS, join_covering_blocks, with_blocks
 from tillroll.plans.reports import risk, summary, trend
+from tillroll.plans.selection import complete, of_users
 from tillroll.workspace import materialize
 
 _VALID_RANGE = "(start_date <= end_date) IS TRUE"
@@ -43,8 +44,7 @@ def answer_trends(requests: DataFrame, payments: DataFrame) -> DataFrame:
     """The user's whole daily series for each `spend-trend` or `dashboard` request, computed once per user."""
     asked, users = _distinct_requests(requests, "spend-trend", "dashboard")
     series = trend.series_of(trend.daily_spend(payments).join(users, "user_id", "left_semi"))
-    # The series grow far beyond the optimizer's estimate of their size, so they must not be broadcast.
-    return salted_join(asked, series.hint("merge"), ["user_id"], "left", spread=["request_id"]).selectExpr(
+    return salted_join(asked, series, ["user_id"], "left", spread=["request_id"], bulky=True).selectExpr(
         "request_id", "user_id", "IF(trend IS NULL, 'not_found', 'ok') AS status", "coalesce(trend, array()) AS trend"
     )
 
@@ -56,7 +56,8 @@ def summaries_then_and_now(requests: DataFrame, stored: DataFrame, added: DataFr
     each block of days in its range, it takes its place among that block's arrivals and reads their running sum.
     """
     asked, users = _distinct_requests(requests.where(_VALID_RANGE), "summary")
-    known = stored.unionByName(added.select(*stored.columns, epoch_micros("arrived_at").alias("moment")), True)
+    # Stored rows have no moment of arrival, so they sort before every request.
+    known = stored.unionByName(added.withColumn("moment", epoch_micros("arrived_at")), allowMissingColumns=True)
     block = ["user_id", *BLOCK_COLUMNS]
     arrivals = materialize(
         with_blocks(_daily_tally(known, users, "moment"), "day")
@@ -67,7 +68,8 @@ def summaries_then_and_now(requests: DataFrame, stored: DataFrame, added: DataFr
     readings = join_covering_blocks(asked, final, ["user_id"], "request_id").select(
         *block, epoch_micros("requested_at").alias("moment"), "request_id", "n_final", "total_final"
     )
-    timeline = OrderedGroups.of(arrivals.unionByName(materialize(readings), True), block, ["moment"], spread="request_id")
+    events = arrivals.unionByName(materialize(readings), allowMissingColumns=True)
+    timeline = OrderedGroups.of(events, block, ["moment"], spread="request_id")
     answers = (
         timeline.running(n_then=through("sum", "n"), total_then=through("sum", "total"))
         .rows.where("request_id IS NOT NULL")
@@ -88,8 +90,9 @@ def daily_outcomes(requests: DataFrame, payments: DataFrame) -> DataFrame:
 
     Requests to an endpoint that does not exist are `not_found`.
     """
-    asked = materialize(requests.groupBy("request_id", "endpoint", "user_id", day_of("requested_at").alias("request_date")).count())
-    users = summary.of_users(payments).groupBy("user_id").agg(F.expr("count(transaction_time) > 0 AS has_trend"))
+    request_date = day_of("requested_at").alias("request_date")
+    asked = materialize(requests.groupBy("request_id", "endpoint", "user_id", request_date).count())
+    users = of_users(payments).groupBy("user_id").agg(F.expr("count(transaction_time) > 0 AS has_trend"))
     status = """CASE
         WHEN endpoint = 'summary' THEN status
         WHEN endpoint = 'risk-profile' AND has_trend IS NOT NULL THEN 'ok'
@@ -116,5 +119,5 @@ def _distinct_requests(requests: DataFrame, *endpoints: str) -> tuple[DataFrame,
 
 
 def _daily_tally(payments: DataFrame, users: DataFrame, *finer: str) -> DataFrame:
-    days = summary.complete(payments).groupBy("user_id", day_of().alias("day"), *finer).agg(*summary.tally())
+    days = complete(payments).groupBy("user_id", day_of().alias("day"), *finer).agg(*summary.tally())
     return days.join(users, "user_id", "left_semi")

@@ -7,11 +7,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions.moments import MOMENT_TYPES, merged_moments, moments, rounded_volatility, with_dispersion
-from tillroll.functions.times import MINUTE, epoch_micros, month_of
-from tillroll.operators.ordered import OrderedGroups
+from tillroll.functions.times import MINUTE, month_of
 from tillroll.operators.ranking import with_spend_rank
-from tillroll.plans.reports.summary import Users, of_users
-from tillroll.schema import KEY
+from tillroll.operators.timelines import with_gaps
+from tillroll.plans.selection import Users, of_users
+from tillroll.schema import schema_of
 
 METRIC_TYPES = {
     "global_whale_rank": "bigint",
@@ -20,7 +20,7 @@ METRIC_TYPES = {
     "max_single_transaction_spike": "double",
     "shortest_time_between_transactions_mins": "double",
 }
-METRICS_SCHEMA = ", ".join(f"{name} {sql_type}" for name, sql_type in METRIC_TYPES.items())
+METRICS_SCHEMA = schema_of(METRIC_TYPES)
 DOCUMENT_SCHEMA = f"user_id bigint, risk_metrics struct<{METRICS_SCHEMA}>"
 
 FACT_TYPES = MOMENT_TYPES | {"largest": "decimal(10,2)", "shortest_gap": "bigint"}
@@ -35,12 +35,6 @@ def risk_profile(payments: DataFrame, users: Users = None) -> DataFrame:
     return of_users(ranked_profiles(user_facts(payments)), users)
 
 
-def with_gaps(payments: DataFrame) -> DataFrame:
-    """Add `gap`: the microseconds since the user's previous dated payment. It is null for undated rows."""
-    timed = OrderedGroups.of(payments.withColumn("micros", epoch_micros()), ["user_id"], ["micros"], spread=KEY)
-    return timed.previous("earlier").rows.withColumn("gap", F.expr("micros - earlier.micros"))
-
-
 def user_facts(payments: DataFrame, *finer: Column) -> DataFrame:
     """The exact `FACT_TYPES` behind each profile, per user and any `finer` key. Rows without a user count as one."""
     facts = [*moments(), F.max("transaction_amount").alias("largest"), F.min("gap").alias("shortest_gap")]

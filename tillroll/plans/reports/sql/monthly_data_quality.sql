@@ -1,4 +1,6 @@
-WITH labelled AS (SELECT *, coalesce(strftime(transaction_time, '%Y-%m'), 'undated') AS month_label FROM stored_transactions)
+WITH labelled AS (
+    SELECT *, coalesce(strftime(transaction_time, '%Y-%m'), 'undated') AS month_label FROM stored_transactions
+)
 SELECT month_label, count(*) AS row_count,
     count(*) - count(user_id) AS null_users,
     count(*) - count(product_id) AS null_products,

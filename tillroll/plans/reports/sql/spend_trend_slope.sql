@@ -6,4 +6,5 @@ fits AS (
         nullif(count(*) * sum(age * age) - sum(age) * sum(age), 0) AS divisor
     FROM (SELECT *, (daily_total * 100)::HUGEINT AS cents FROM trend) GROUP BY user_id
 )
-SELECT user_id, calendar_days, sign(dividend) * ((2 * abs(dividend) + divisor) // (2 * divisor)) / 1e6 AS slope FROM fits
+SELECT user_id, calendar_days, sign(dividend) * ((2 * abs(dividend) + divisor) // (2 * divisor)) / 1e6 AS slope
+FROM fits

@@ -1,6 +1,5 @@
 """How much users pay: largest, smallest, mean and typical amounts, by user, month and product."""
 
-from collections.abc import Collection
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
@@ -12,21 +11,10 @@ from tillroll.functions.times import month_of, within_days
 from tillroll.operators.joins import lookup_join
 from tillroll.operators.quantiles import histogram, value_at, with_places
 from tillroll.operators.ranking import with_spend_rank
+from tillroll.plans.selection import Users, complete, of_users, priced
 from tillroll.schema import TOTAL_TYPE
 from tillroll.workspace import materialize
 
-Users = Collection[int] | None
-
-
-def of_users(rows: DataFrame, users: Users = None) -> DataFrame:
-    """The rows of the chosen users or, by default, of all users. Rows without a user are in no report."""
-    return rows.where("user_id IS NOT NULL" if users is None else F.col("user_id").isin(list(users)))
-
-
-def complete(payments: DataFrame) -> DataFrame:
-    """The payments that have a user, a time and an amount."""
-    return payments.where("user_id IS NOT NULL AND transaction_time IS NOT NULL AND transaction_amount IS NOT NULL")
-
 
 def tally() -> list[Column]:
     """Aggregates: the exact, mergeable facts about a group's amounts from which a summary follows."""
@@ -59,7 +47,7 @@ def summary_columns() -> list[Column]:
 
 def user_summary(payments: DataFrame, start: date, end: date, users: Users = None) -> DataFrame:
     """The largest, smallest and mean payment of each user who paid from `start` to `end`, both days included."""
-    chosen = of_users(payments, users).where(within_days(start, end)).where("transaction_amount IS NOT NULL")
+    chosen = priced(payments, users).where(within_days(start, end))
     return chosen.groupBy("user_id").agg(*tally()).select("user_id", *summary_columns())
 
 
@@ -105,7 +93,9 @@ def product_summary(payments: DataFrame) -> DataFrame:
         *merged_tally(),
     )
     ranked = with_spend_rank(products, "spend_rank", "total_spend", "product_id")
-    return ranked.select("product_id", "txn_count", "total_spend", *summary_columns(), "spend_rank", "buyers", "top_user_id")
+    return ranked.select(
+        "product_id", "txn_count", "total_spend", *summary_columns(), "spend_rank", "buyers", "top_user_id"
+    )
 
 
 def amount_quantiles(payments: DataFrame, users: Users = None) -> DataFrame:
@@ -113,8 +103,7 @@ def amount_quantiles(payments: DataFrame, users: Users = None) -> DataFrame:
 
     The p-quantile of n values is the one at place p * n, rounded up; nothing is interpolated.
     """
-    paid = of_users(payments, users).where("transaction_amount IS NOT NULL")
-    amounts = histogram(paid, ["user_id"], F.col("transaction_amount"))
+    amounts = histogram(priced(payments, users), ["user_id"], F.col("transaction_amount"))
     median = value_at("n * 0.5")
     levels = materialize(
         with_places(amounts, ["user_id"])

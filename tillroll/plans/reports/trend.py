@@ -7,7 +7,7 @@ from tillroll.functions.money import from_cents, mean_of, to_cents, total_or_zer
 from tillroll.functions.times import day_of
 from tillroll.operators.calendar import BY_USER_AND_DAY, WEEK, by_user, fill_idle_days, fill_with_week_sums
 from tillroll.operators.joins import broadcast_if_small
-from tillroll.plans.reports.summary import Users, of_users
+from tillroll.plans.selection import Users, dated
 from tillroll.workspace import materialize
 
 # The weight of the newest day in an exponential mean of seven days' span.
@@ -17,10 +17,6 @@ SMOOTHING = 2 / (WEEK + 1)
 _DECAY_DAYS = 2048
 
 
-def dated(payments: DataFrame, users: Users = None) -> DataFrame:
-    return of_users(payments, users).where("transaction_time IS NOT NULL")
-
-
 def daily_spend(payments: DataFrame, users: Users = None) -> DataFrame:
     """`txn_count` and `daily_total` for each user and `spend_date` with a payment, even one without an amount."""
     days = dated(payments, users).groupBy("user_id", day_of().alias("spend_date"))
@@ -56,14 +52,14 @@ def trend_changes(published: DataFrame, added: DataFrame) -> DataFrame:
 
     Gives `old_total`, `new_total`, `old_7d_avg` and `new_7d_avg`; the old ones are null for a new day.
     """
-    def as_cents(daily: DataFrame, is_old: bool) -> DataFrame:
-        return daily.select("user_id", "spend_date", to_cents("daily_total").alias("cents"), F.lit(is_old).alias("is_old"))
-
+    both = published.withColumn("is_old", F.lit(True)).unionByName(added.withColumn("is_old", F.lit(False)))
     whole_user = f"OVER ({BY_USER_AND_DAY} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)"
     days = (
-        by_user(as_cents(published, True).union(as_cents(added, False)))
+        by_user(both.withColumn("cents", to_cents("daily_total")))
         .groupBy("user_id", "spend_date", "day_no")
-        .agg(F.expr("sum(IF(is_old, cents, 0)) AS old"), F.sum("cents").alias("new"), F.bool_or("is_old").alias("is_old"))
+        .agg(
+            F.expr("sum(IF(is_old, cents, 0)) AS old"), F.sum("cents").alias("new"), F.bool_or("is_old").alias("is_old")
+        )
         .withColumns(
             {
                 "new_first": _first_day(),
@@ -109,10 +105,8 @@ def smoothed_trend(payments: DataFrame, users: Users = None) -> DataFrame:
         f"age DIV {_DECAY_DAYS} AS era",
         f"IF(age = 0, 1D, {SMOOTHING}D) * double(daily_total) / pow({decay}, age % {_DECAY_DAYS}) AS scaled",
     )
-    one_back, two_back = (
-        f"coalesce(sum(scaled) OVER (PARTITION BY user_id ORDER BY era RANGE BETWEEN {n} PRECEDING AND {n} PRECEDING), 0)"
-        for n in (1, 2)
-    )
+    earlier_era = "PARTITION BY user_id ORDER BY era RANGE BETWEEN {0} PRECEDING AND {0} PRECEDING"
+    one_back, two_back = (f"coalesce(sum(scaled) OVER ({earlier_era.format(n)}), 0)" for n in (1, 2))
     in_era = "sum(scaled) OVER (PARTITION BY user_id, era ORDER BY day_no)"
     fade = f"pow({decay}, {_DECAY_DAYS})"
     level = f"pow({decay}, age % {_DECAY_DAYS}) * ({in_era} + {fade} * ({one_back} + {fade} * {two_back}))"

@@ -7,13 +7,14 @@ from tillroll.functions.times import MINUTE, from_epoch_micros
 from tillroll.operators import graph
 from tillroll.operators.coincidence import repeated_coincidences
 from tillroll.operators.joins import lookup_join
-from tillroll.plans.signals.repeats import purchases
+from tillroll.operators.timelines import with_micros
+from tillroll.plans.selection import purchases
 from tillroll.workspace import materialize
 
 
 def synchronized_pairs(payments: DataFrame, within: int = MINUTE) -> DataFrame:
     """Every linked pair of users, with the number of their matching pairs of rows and the times these span."""
-    pairs = repeated_coincidences(purchases(payments), ["product_id", "transaction_amount"], within)
+    pairs = repeated_coincidences(with_micros(purchases(payments)), ["product_id", "transaction_amount"], within)
     return pairs.select(
         "user_a",
         "user_b",

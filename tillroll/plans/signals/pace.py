@@ -8,9 +8,8 @@ from tillroll.functions.times import DAY, HOUR, MINUTE, epoch_micros, from_epoch
 from tillroll.operators.ordered import OrderedGroups, through
 from tillroll.operators.quantiles import histogram, value_at, with_places
 from tillroll.operators.sessions import sessions_of_company
-from tillroll.plans.reports.risk import with_gaps
-from tillroll.plans.reports.summary import of_users
-from tillroll.plans.reports.trend import dated
+from tillroll.operators.timelines import user_timelines, with_gaps, with_micros
+from tillroll.plans.selection import dated, of_users
 from tillroll.schema import KEY
 
 TRAILING_WINDOWS = {"1h": HOUR, "24h": DAY}
@@ -18,7 +17,7 @@ TRAILING_WINDOWS = {"1h": HOUR, "24h": DAY}
 
 def transaction_gaps(payments: DataFrame) -> DataFrame:
     """For each payment, the user's previous one by time and key, and the minutes since; null if either is undated."""
-    timed = OrderedGroups.of(of_users(payments).withColumn("micros", epoch_micros()), ["user_id"], ["micros", KEY])
+    timed = OrderedGroups.of(with_micros(of_users(payments)), ["user_id"], ["micros", KEY])
     return timed.previous("earlier").rows.select(
         KEY,
         "user_id",
@@ -59,7 +58,12 @@ def velocity_windows(payments: DataFrame) -> DataFrame:
     timed = dated(payments).select(KEY, "user_id", epoch_micros().alias("paid_at"), to_cents().alias("cents"))
     delays = ", ".join(f"{length}L" for length in (0, *TRAILING_WINDOWS.values()))
     changes = timed.selectExpr("*", f"explode(array({delays})) AS delay").selectExpr(
-        f"IF(delay = 0, {KEY}, NULL) AS entering", f"hash({KEY}) AS key_hash", "user_id", "paid_at + delay AS micros", "delay", "cents"
+        f"IF(delay = 0, {KEY}, NULL) AS entering",
+        f"hash({KEY}) AS key_hash",
+        "user_id",
+        "paid_at + delay AS micros",
+        "delay",
+        "cents",
     )
     sums, results = {}, []
     for name, length in TRAILING_WINDOWS.items():
@@ -75,8 +79,7 @@ def bursts(payments: DataFrame, max_gap: int = MINUTE, min_payments: int = 3) ->
     """The runs of at least `min_payments` payments of one user with no gap above `max_gap` microseconds."""
     if min_payments < 2:
         raise ValueError("a burst has at least two payments")
-    timed = OrderedGroups.of(dated(payments).withColumn("micros", epoch_micros()), ["user_id"], ["micros"], spread=KEY)
-    runs = sessions_of_company(timed, max_gap)
+    runs = sessions_of_company(user_timelines(dated(payments)), max_gap)
     return (
         runs.groupBy("user_id", from_epoch_micros("session").alias("burst_start"))
         .agg(

@@ -3,22 +3,19 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.functions.times import MINUTE, day_of, epoch_micros, from_epoch_micros
+from tillroll.functions.times import MINUTE, day_of, from_epoch_micros
 from tillroll.operators.ordered import OrderedGroups, through
+from tillroll.operators.timelines import with_micros
+from tillroll.plans.selection import purchases
 from tillroll.schema import KEY
 
 _SAME_PURCHASE = ("user_id", "product_id", "transaction_amount")
 _IDENTIFIED = "user_id IS NOT NULL AND product_id IS NOT NULL AND transaction_time IS NOT NULL"
 
 
-def purchases(payments: DataFrame) -> DataFrame:
-    """The payments with a positive amount, a user, a product and a time, which is added as `micros`."""
-    return payments.where(f"transaction_amount > 0 AND {_IDENTIFIED}").withColumn("micros", epoch_micros())
-
-
 def double_charges(payments: DataFrame, within: int = MINUTE) -> DataFrame:
     """The purchases that repeat the one before them, under another key, `within` so many microseconds."""
-    ordered = OrderedGroups.of(purchases(payments), _SAME_PURCHASE, ["micros", KEY])
+    ordered = OrderedGroups.of(with_micros(purchases(payments)), _SAME_PURCHASE, ["micros", KEY])
     return (
         ordered.previous("earlier")
         .rows.selectExpr(KEY, f"earlier.{KEY} AS previous_id", *_SAME_PURCHASE, "micros - earlier.micros AS gap_micros")
@@ -32,9 +29,8 @@ def refund_matches(payments: DataFrame) -> DataFrame:
     The lowest key wins a tie, and several refunds may name one purchase. Refunds and purchases share one
     timeline, so they are never joined pair by pair.
     """
-    timeline = payments.where(f"transaction_amount < 0 OR (transaction_amount > 0 AND {_IDENTIFIED})").withColumns(
-        {"size": F.abs("transaction_amount"), "micros": epoch_micros()}
-    )
+    relevant = payments.where(f"transaction_amount < 0 OR (transaction_amount > 0 AND {_IDENTIFIED})")
+    timeline = with_micros(relevant).withColumn("size", F.abs("transaction_amount"))
     latest_first = F.expr(f"CASE WHEN transaction_amount > 0 THEN struct(-micros AS recency, {KEY}) END")
     ordered = OrderedGroups.of(timeline, ["user_id", "product_id", "size"], ["micros"], spread=KEY)
     return (

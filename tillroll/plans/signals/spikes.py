@@ -3,20 +3,24 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.functions.moments import beyond_three_deviations, maybe_beyond_three_deviations, square_of, with_dispersion
+from tillroll.functions.moments import (
+    beyond_three_deviations,
+    maybe_beyond_three_deviations,
+    square_of,
+    with_dispersion,
+)
 from tillroll.functions.money import mean_of
-from tillroll.functions.times import epoch_micros
 from tillroll.operators.calendar import BY_USER_AND_DAY, WEEK, by_user
-from tillroll.operators.ordered import OrderedGroups, before
-from tillroll.plans.reports.summary import complete
+from tillroll.operators.ordered import before
+from tillroll.operators.timelines import user_timelines
 from tillroll.plans.reports.trend import daily_spend
+from tillroll.plans.selection import complete
 from tillroll.schema import KEY
 
 
 def amount_spikes(payments: DataFrame, min_history: int = 10) -> DataFrame:
     """The payments more than three deviations above the mean of at least `min_history` strictly earlier ones."""
-    timed = OrderedGroups.of(complete(payments).withColumn("micros", epoch_micros()), ["user_id"], ["micros"], spread=KEY)
-    histories = timed.running(
+    histories = user_timelines(complete(payments)).running(
         amount_count=before("sum", F.lit(1)),
         total_spend=before("sum", "transaction_amount"),
         sum_squares=before("sum", square_of()),
@@ -26,7 +30,12 @@ def amount_spikes(payments: DataFrame, min_history: int = 10) -> DataFrame:
         with_dispersion(candidates.where("transaction_amount * amount_count > total_spend"))
         .where(beyond_three_deviations())
         .selectExpr(
-            KEY, "user_id", "transaction_amount", "amount_count AS prior_count", "mean AS prior_mean", "stddev AS prior_stddev"
+            KEY,
+            "user_id",
+            "transaction_amount",
+            "amount_count AS prior_count",
+            "mean AS prior_mean",
+            "stddev AS prior_stddev",
         )
     )
 

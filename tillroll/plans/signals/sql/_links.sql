@@ -7,4 +7,6 @@ pairs AS (
     WHERE a.user_id < b.user_id AND abs(a.micros - b.micros) <= 60000000
     GROUP BY ALL HAVING count(*) >= 2
 ),
-arcs AS MATERIALIZED (SELECT user_a AS user_id, user_b AS neighbour FROM pairs UNION ALL SELECT user_b, user_a FROM pairs)
+arcs AS MATERIALIZED (
+    SELECT user_a AS user_id, user_b AS neighbour FROM pairs UNION ALL SELECT user_b, user_a FROM pairs
+)

@@ -25,7 +25,9 @@ def nightly(table: PaymentTable, as_of: date, rows: int = 150, seed: int = 0) ->
 
 def append_validated(table: PaymentTable, batch: DataFrame, source: str) -> dict:
     """Put a batch numbered by `row_no` through the field rules for uploads; append it only if every row passes."""
-    texts = batch.selectExpr("row_no", *(f"string({name}) AS {text}" for name, text in zip(PAYMENT_COLUMNS, TEXT_COLUMNS)))
+    texts = batch.selectExpr(
+        "row_no", *(f"string({name}) AS {text}" for name, text in zip(PAYMENT_COLUMNS, TEXT_COLUMNS))
+    )
     with scratch_scope():
         checked = materialize(parsing.with_payment_columns(texts).select("row_no", *PAYMENT_COLUMNS, "faults"))
         faulty = checked.where("faults != 0").select("row_no", parsing.fault_names().alias("columns")).first()

@@ -14,7 +14,7 @@ from tillroll.schema import KEY, PAYMENT_COLUMNS
 from tillroll.sources import catalog, csv_files, inputs, stand_ins
 from tillroll.sources.database import DatabaseTable, embedded_database
 from tillroll.sources.working_copy import empty_table, working_copy
-from tillroll.workspace import materialize, scratch_folder
+from tillroll.workspace import materialize, scratch_folder, scratch_path
 
 
 def append_if_absent(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -25,7 +25,9 @@ def append_if_absent(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.read()
 
 
-def bulk_backfill(spark: SparkSession, data_dir: str, as_of: datetime = datetime(2026, 1, 1), seed: int = 0) -> DataFrame:
+def bulk_backfill(
+    spark: SparkSession, data_dir: str, as_of: datetime = datetime(2026, 1, 1), seed: int = 0
+) -> DataFrame:
     """Double the stored payments with a year of stand-ins; a second run adds nothing. Returns the added rows."""
     stored = inputs.stored(spark, data_dir)
     table, rows = working_copy(stored), stored.count()
@@ -36,7 +38,9 @@ def bulk_backfill(spark: SparkSession, data_dir: str, as_of: datetime = datetime
     return added.selectExpr("source_id AS row_no", *PAYMENT_COLUMNS, f"{final.count()}L AS table_rows")
 
 
-def nightly_append(spark: SparkSession, data_dir: str, first_night: date = date(2026, 1, 1), seed: int = 0) -> DataFrame:
+def nightly_append(
+    spark: SparkSession, data_dir: str, first_night: date = date(2026, 1, 1), seed: int = 0
+) -> DataFrame:
     """Run the nightly batch for two nights, the first of them twice, and count each day's rows and additions."""
     table = working_copy(inputs.stored(spark, data_dir))
     for night in (first_night, first_night, first_night + timedelta(days=1)):
@@ -53,14 +57,14 @@ def nightly_append(spark: SparkSession, data_dir: str, first_night: date = date(
 
 def cadence_batch_export(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
     """Write a stand-in CSV batch as large as the stored table, with one payment per minute, and read it back."""
-    folder = f"{scratch_folder(spark, 'cadence')}/csv"
+    folder = scratch_path(spark, "cadence")
     csv_files.write_csv(stand_ins.one_per_minute(spark, inputs.stored(spark, data_dir).count(), seed), folder)
     return csv_files.read_csv(spark, folder)
 
 
 def csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the stored payments as CSV files, verify that nothing was lost, and return the written lines."""
-    folder = f"{scratch_folder(spark, 'export')}/csv"
+    folder = scratch_path(spark, "export")
     csv_files.export_verified(inputs.stored(spark, data_dir), folder)
     lines = spark.read.text(folder).where(F.col("value") != csv_files.HEADER)
     return lines.selectExpr(f"substring_index(value, ',', 1) AS {KEY}", "value AS csv_line")
@@ -80,8 +84,9 @@ def clustered_lookup(
 
 def compact_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the incoming payments in files per day of arrival, as nightly appends do, then compact the table."""
-    payments = first_per_key(inputs.incoming(spark, data_dir), ["arrival_id"]).withColumn("arrival_day", day_of("arrived_at"))
-    table = empty_table(spark).seed(payments.hint("rebalance", "arrival_day"), split_by="arrival_day")
+    payments = first_per_key(inputs.incoming(spark, data_dir), ["arrival_id"])
+    by_night = payments.withColumn("arrival_day", day_of("arrived_at")).hint("rebalance", "arrival_day")
+    table = empty_table(spark).seed(by_night, split_by="arrival_day")
     table.compact()
     return table.read()
 

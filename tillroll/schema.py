@@ -1,5 +1,13 @@
 """The shape of a payment, as a typed row and as raw text."""
 
+from collections.abc import Mapping
+
+
+def schema_of(types: Mapping[str, str]) -> str:
+    """The DDL string for columns and their SQL types."""
+    return ", ".join(f"{name} {sql_type}" for name, sql_type in types.items())
+
+
 KEY = "transaction_id"
 
 PAYMENT_TYPES = {
@@ -10,10 +18,11 @@ PAYMENT_TYPES = {
     "transaction_amount": "decimal(10,2)",
 }
 PAYMENT_COLUMNS = tuple(PAYMENT_TYPES)
-PAYMENT_SCHEMA = ", ".join(f"{name} {sql_type}" for name, sql_type in PAYMENT_TYPES.items())
+PAYMENT_SCHEMA = schema_of(PAYMENT_TYPES)
 
 # The same five fields as CSV files name them, and as columns of text that is not typed yet.
 CSV_NAMES = ("transaction_id", "user_id", "product_id", "timestamp", "transaction_amount")
 TEXT_COLUMNS = ("key_text", "user_text", "product_text", "time_text", "amount_text")
+TEXT_SCHEMA = schema_of(dict.fromkeys(TEXT_COLUMNS, "string"))
 
 TOTAL_TYPE = "decimal(20,2)"

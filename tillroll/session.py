@@ -13,7 +13,8 @@ def create_session(name: str = "tillroll") -> SparkSession:
 
 def parallelism(spark: SparkSession) -> int:
     """The number of tasks that a shuffle should be able to keep busy."""
-    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+    adaptive = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return max(int(adaptive or spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
 
 
 @contextmanager

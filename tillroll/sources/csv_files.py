@@ -2,13 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillroll.schema import CSV_NAMES, PAYMENT_COLUMNS, PAYMENT_TYPES
+from tillroll.schema import CSV_NAMES, PAYMENT_COLUMNS, PAYMENT_TYPES, schema_of
 from tillroll.sources.layout import checksums
 
 HEADER = ",".join(CSV_NAMES)
 
 _OPTIONS = {"header": True, "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS", "encoding": "UTF-8"}
-_SCHEMA = ", ".join(f"{name} {sql_type}" for name, sql_type in zip(CSV_NAMES, PAYMENT_TYPES.values()))
+_SCHEMA = schema_of(dict(zip(CSV_NAMES, PAYMENT_TYPES.values())))
 
 
 def write_csv(payments: DataFrame, folder: str) -> None:

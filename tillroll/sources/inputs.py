@@ -2,14 +2,14 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillroll.schema import PAYMENT_SCHEMA, TEXT_COLUMNS
+from tillroll.schema import PAYMENT_SCHEMA, TEXT_SCHEMA
 
 INPUT_SCHEMAS = {
     "stored_transactions": PAYMENT_SCHEMA,
     "incoming_transactions": f"arrival_id bigint, batch_id bigint, arrived_at timestamp_ntz, {PAYMENT_SCHEMA}",
     "upload_files": "file_id bigint, file_name string, received_at timestamp_ntz, header_line string",
     "upload_lines": "line_id bigint, file_id bigint, line_text string",
-    "staged_rows": "row_id bigint, " + ", ".join(f"{name} string" for name in TEXT_COLUMNS),
+    "staged_rows": f"row_id bigint, {TEXT_SCHEMA}",
     "lookup_requests": (
         "request_id bigint, requested_at timestamp_ntz, endpoint string, user_id bigint, start_date date, end_date date"
     ),

@@ -16,7 +16,7 @@ from contextlib import suppress
 from functools import reduce
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions.times import epoch_micros
@@ -133,5 +133,5 @@ def _paths_and_times(listing: DataFrame) -> DataFrame:
     return listing.selectExpr("_metadata.file_path AS path", "modificationTime AS modified_at")
 
 
-def _name_part(path: str, group: int):
+def _name_part(path: str, group: int) -> Column:
     return F.expr(f"try_cast(regexp_extract({path}, r'{_LANDED_NAME}', {group}) AS BIGINT)")

@@ -38,7 +38,7 @@ class View(Protocol):
 class PaymentTable:
     """A payment table in a folder. It reads as empty until its first commit, which creates the folder.
 
-    Every writer of a table must name the same `views`, from the first commit on.
+    Keys must be canonical. Whoever adds payments must name the `views` that the table was started with.
     """
 
     def __init__(self, spark: SparkSession, path: str, views: Sequence[View] = ()):
@@ -128,6 +128,12 @@ class PaymentTable:
         return commit.summary
 
     def _update_views(self, commit: Commit, increment: Increment) -> None:
+        names = sorted(type(view).__name__ for view in self._views)
+        first = self.store.first_summary(PAYMENTS)
+        if first and first.get("views", []) != names:
+            raise ValueError(f"{self.store.path} keeps the views {first.get('views', [])}, not {names}")
+        if names:
+            commit.summary["views"] = names
         if increment.row_count:
             for view in self._views:
                 view.update(commit, increment)
@@ -144,4 +150,5 @@ def checked_payments(rows: DataFrame, *more: str) -> DataFrame:
 
 
 def _with_source(rows: DataFrame, source: str, source_id: str, *more: str) -> DataFrame:
-    return checked_payments(rows, f"CAST({source_id} AS BIGINT) AS source_id", *more).withColumn("source", F.lit(source))
+    checked = checked_payments(rows, f"CAST({source_id} AS BIGINT) AS source_id", *more)
+    return checked.withColumn("source", F.lit(source))

@@ -55,7 +55,9 @@ def _payments(
     tasks = max(rows // ROWS_PER_TASK + 1, min(rows // 10_000, spark.sparkContext.defaultParallelism))
     return (
         spark.range(1, rows + 1, numPartitions=tasks)
-        .selectExpr("id AS row_no", f"sha2('{batch} ' || id, 256) AS digest", f"{version_4_uuid} AS transaction_id", *draws)
+        .selectExpr(
+            "id AS row_no", f"sha2('{batch} ' || id, 256) AS digest", f"{version_4_uuid} AS transaction_id", *draws
+        )
         .select(
             "row_no",
             "transaction_id",

@@ -27,6 +27,7 @@ MAX_LAYERS = 16
 DELETED = "_deleted"
 _VERSION = "_commit"
 _FULL = ".full"
+_SUMMARY = "summary.json"
 
 
 class ConcurrentCommitError(RuntimeError):
@@ -51,6 +52,7 @@ class Store:
         self.spark = spark
         self.path = path
         self._commits = HadoopPath(spark, f"{path}/commits")
+        self._entries: list[str] = []
 
     def layers(self, dataset: Dataset) -> tuple[list[str], list[str]]:
         """The folders of the current state: the last full copy, if there is one, and the changes since."""
@@ -70,7 +72,12 @@ class Store:
 
     def history(self) -> list[dict]:
         """The summary of every commit, oldest first."""
-        return [json.loads(HadoopPath(self.spark, path).read_text()) for path in self._commits.glob("*/summary.json")]
+        return [self._summary(path) for path in self._published(_SUMMARY)]
+
+    def first_summary(self, dataset: Dataset) -> dict | None:
+        """The summary of the commit that started a dataset."""
+        folders = self._folders(dataset)
+        return self._summary(f"{folders[0].rpartition('/')[0]}/{_SUMMARY}") if folders else None
 
     @contextmanager
     def commit(self, action: str) -> Iterator["Commit"]:
@@ -79,14 +86,13 @@ class Store:
         The commit's number is chosen on entry, so it fails if anything that the block read has changed since.
         DataFrames made inside the block are not valid after it.
         """
-        published = self._commits.glob("[0-9]*")
-        number = int(published[-1].rpartition("/")[2]) + 1 if published else 1
+        number = self._catch_up()
         staging = HadoopPath(self.spark, f"{self.path}/staging/{uuid.uuid4().hex}")
         commit = Commit(self, number, staging.uri, {"commit": number, "action": action})
         try:
             with scratch_scope():
                 yield commit
-            HadoopPath(self.spark, f"{staging.uri}/summary.json").write_text(json.dumps(commit.summary))
+            HadoopPath(self.spark, f"{staging.uri}/{_SUMMARY}").write_text(json.dumps(commit.summary))
             self._publish(staging, number)
         finally:
             staging.delete()
@@ -101,8 +107,24 @@ class Store:
                 raise ConcurrentCommitError(f"commit {number} of {self.path} was made by another writer") from error
             raise
 
+    def _summary(self, path: str) -> dict:
+        return json.loads(HadoopPath(self.spark, path).read_text())
+
     def _folders(self, dataset: Dataset) -> list[str]:
-        return self._commits.glob(f"*/{{{dataset.name},{dataset.name}{_FULL}}}")
+        return self._published(dataset.name, dataset.name + _FULL)
+
+    def _published(self, *names: str) -> list[str]:
+        self._catch_up()
+        return [entry for entry in self._entries if entry.rpartition("/")[2] in names]
+
+    def _catch_up(self) -> int:
+        """List the commits that are new to this object, and return the next free number."""
+        self._entries = self._entries or self._commits.glob("*/*")
+        number = int(self._entries[-1].split("/")[-2]) + 1 if self._entries else 1
+        while entries := self._commits.glob(f"{number:010d}/*"):
+            self._entries += entries
+            number += 1
+        return number
 
     def _merged(self, dataset: Dataset, folders: list[str], among: DataFrame | None = None) -> DataFrame:
         rows = self.spark.read.schema(dataset.file_schema).option("recursiveFileLookup", True).parquet(*folders)

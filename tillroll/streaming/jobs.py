@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillroll.plans.ingest.loader import Loader
-from tillroll.plans.reports import summary, trend
+from tillroll.plans.reports import summary
+from tillroll.plans.selection import dated
 from tillroll.schema import KEY
-from tillroll.session import settings
+from tillroll.session import parallelism, settings
 from tillroll.sources.landing import watch_files
 from tillroll.sources.payment_table import PaymentTable
 from tillroll.sources.store import Dataset, Store
@@ -37,7 +38,9 @@ ROWS_PER_STATE_PARTITION = 20_000_000
 
 # State that never expires must live off the heap, and be saved as changes rather than whole.
 _STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
@@ -58,13 +61,15 @@ class StreamJob:
     def start(self, checkpoint: str, interval: str | None = None) -> StreamingQuery:
         """Look for input every `interval`, such as "30 seconds", or else take what is there and stop."""
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
-        writer = self.stream.writeStream.outputMode("update").option("checkpointLocation", checkpoint).trigger(**trigger)
-        spark, sizing = self.stream.sparkSession, {}
+        writer = self.stream.writeStream.outputMode("update").trigger(**trigger)
+        spark = self.stream.sparkSession
+        # Left alone, the file source starts one listing task for every new file.
+        sizing = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(parallelism(spark))}
         if self.expected_rows is not None:
             partitions = max(self.expected_rows // ROWS_PER_STATE_PARTITION, spark.sparkContext.defaultParallelism)
-            sizing = {"spark.sql.shuffle.partitions": str(partitions)}
+            sizing["spark.sql.shuffle.partitions"] = str(partitions)
         with settings(spark, _STATE_SETTINGS | sizing):
-            return writer.foreachBatch(lambda batch, _: self.sink(batch)).start()
+            return writer.foreachBatch(lambda batch, _: self.sink(batch)).start(checkpointLocation=checkpoint)
 
     def catch_up(self, checkpoint: str) -> None:
         """Process all that has arrived since the saved progress, and return."""
@@ -76,7 +81,9 @@ def load_files(loader: Loader) -> StreamJob:
     return StreamJob(watch_files(loader.table.spark, loader.folder), loader.load)
 
 
-def append_payments(feed: DataFrame, table: PaymentTable, after_append: Callable[[dict], None] | None = None) -> StreamJob:
+def append_payments(
+    feed: DataFrame, table: PaymentTable, after_append: Callable[[dict], None] | None = None
+) -> StreamJob:
     """Append the new keys of a feed ordered by `arrival_id`, which also updates the table's views.
 
     `after_append` gets each commit's summary, before the stream saves its progress.
@@ -92,7 +99,9 @@ def append_payments(feed: DataFrame, table: PaymentTable, after_append: Callable
 
 def summarize_months(payments: DataFrame, store: Store, expected_rows: int | None = None) -> StreamJob:
     """Keep `MONTHLY_SUMMARIES` current from a stream of distinct payments, in any order."""
-    summaries = summary.monthly_tally(payments).select("user_id", "month_start", "txn_count", *summary.summary_columns())
+    summaries = summary.monthly_tally(payments).select(
+        "user_id", "month_start", "txn_count", *summary.summary_columns()
+    )
     return StreamJob(summaries, _upsert_into(store, MONTHLY_SUMMARIES), expected_rows)
 
 
@@ -100,7 +109,7 @@ def alert_on_velocity(
     feed: DataFrame, store: Store, expected_rows: int | None = None, min_payments: int = 5
 ) -> StreamJob:
     """Keep `VELOCITY_ALERTS` current: the ten-minute windows, one starting every five, with many keys of one user."""
-    sightings = trend.dated(feed).select("user_id", F.window("transaction_time", "10 minutes", "5 minutes"), KEY)
+    sightings = dated(feed).select("user_id", F.window("transaction_time", "10 minutes", "5 minutes"), KEY)
     counts = (
         sightings.selectExpr("user_id", "window.start AS window_start", "window.end AS window_end", KEY)
         .dropDuplicates()

@@ -13,8 +13,10 @@ from tillroll.functions.times import MINUTE, epoch_micros, from_epoch_micros, pe
 from tillroll.operators.joins import broadcast_if_small, lookup_join
 from tillroll.operators.ordered import OrderedGroups, before
 from tillroll.operators.sessions import sessions_of_spans
+from tillroll.operators.timelines import with_micros
 from tillroll.plans.reports import risk, trend
-from tillroll.schema import KEY, TOTAL_TYPE
+from tillroll.plans.selection import dated, priced
+from tillroll.schema import KEY, TOTAL_TYPE, schema_of
 from tillroll.sources.payment_table import SEED, Increment, PaymentTable
 from tillroll.sources.store import DELETED, Commit, Dataset
 from tillroll.workspace import materialize
@@ -25,14 +27,17 @@ _USER_DAY = ("user_id", "spend_date")
 class DailyTotals:
     """`trend.daily_spend` of the whole table."""
 
-    totals = Dataset("daily_totals", f"user_id bigint, spend_date date, txn_count bigint, daily_total {TOTAL_TYPE}", _USER_DAY)
+    totals = Dataset(
+        "daily_totals", f"user_id bigint, spend_date date, txn_count bigint, daily_total {TOTAL_TYPE}", key=_USER_DAY
+    )
 
     def read(self, table: PaymentTable) -> DataFrame:
         return table.store.read(self.totals)
 
     def update(self, commit: Commit, increment: Increment) -> None:
         added = trend.daily_spend(increment.rows)
-        touched = commit.store.read(self.totals, among=broadcast_if_small(added.select(*_USER_DAY), increment.row_count))
+        touched_days = broadcast_if_small(added.select(*_USER_DAY), increment.row_count)
+        touched = commit.store.read(self.totals, among=touched_days)
         sums = F.sum("txn_count").alias("txn_count"), total_or_zero("daily_total").alias("daily_total")
         commit.upsert(self.totals, touched.unionByName(added).groupBy(*_USER_DAY).agg(*sums))
 
@@ -40,7 +45,9 @@ class DailyTotals:
 class SpendTrend(DailyTotals):
     """`trend.spend_trend` of the whole table. It includes `DailyTotals`, from which it tells the days that change."""
 
-    days = Dataset("trend_days", "user_id bigint, spend_date date, daily_total double, rolling_7d_avg double", _USER_DAY)
+    days = Dataset(
+        "trend_days", "user_id bigint, spend_date date, daily_total double, rolling_7d_avg double", key=_USER_DAY
+    )
 
     def read(self, table: PaymentTable) -> DataFrame:
         return table.store.read(self.days)
@@ -48,7 +55,8 @@ class SpendTrend(DailyTotals):
     def update(self, commit: Commit, increment: Increment) -> None:
         published = commit.store.read(self.totals, among=_touched_users(increment))
         changes = trend.trend_changes(published, trend.daily_spend(increment.rows))
-        commit.upsert(self.days, changes.selectExpr(*_USER_DAY, "double(new_total) AS daily_total", "new_7d_avg AS rolling_7d_avg"))
+        new_values = "double(new_total) AS daily_total", "new_7d_avg AS rolling_7d_avg"
+        commit.upsert(self.days, changes.selectExpr(*_USER_DAY, *new_values))
         super().update(commit, increment)
 
 
@@ -60,9 +68,7 @@ class RiskProfiles:
     skipped, which spares the busiest users altogether.
     """
 
-    facts = Dataset(
-        "risk_facts", ", ".join(["user_id bigint", *(f"{name} {kind}" for name, kind in risk.FACT_TYPES.items())]), ("user_id",)
-    )
+    facts = Dataset("risk_facts", f"user_id bigint, {schema_of(risk.FACT_TYPES)}", key=("user_id",))
     profiles = Dataset("risk_profiles", f"user_id bigint, {risk.METRICS_SCHEMA}")
 
     def read(self, table: PaymentTable) -> DataFrame:
@@ -79,19 +85,19 @@ class RiskProfiles:
         spans = increment.rows.groupBy(F.col("user_id").alias("touched")).agg(
             F.min(epoch_micros()).alias("first"), F.max(epoch_micros()).alias("last")
         )
-        known = materialize(
-            commit.store.read(self.facts).join(broadcast_if_small(spans, increment.row_count), F.expr("user_id <=> touched"))
-        )
+        spans = broadcast_if_small(spans, increment.row_count)
+        known = materialize(commit.store.read(self.facts).join(spans, F.expr("user_id <=> touched")))
         open_spans = known.where(f"shortest_gap IS NULL OR shortest_gap >= {risk.SMALLEST_SHOWN_GAP}")
         nearby = lookup_join(
-            trend.dated(increment.history).select("user_id", "transaction_time", epoch_micros().alias("micros")),
+            with_micros(dated(increment.history)),
             open_spans.select("user_id", "first", "last", "shortest_gap"),
             ["user_id"],
             spread=["micros"],
             lookup_rows=increment.row_count,
         ).where("shortest_gap IS NULL OR micros BETWEEN first - shortest_gap AND last + shortest_gap")
         # The old rows come without their amounts, so they add gaps and nothing else.
-        timeline = increment.rows.unionByName(materialize(nearby.select("user_id", "transaction_time")), True)
+        old_times = materialize(nearby.select("user_id", "transaction_time"))
+        timeline = increment.rows.unionByName(old_times, allowMissingColumns=True)
         merged = risk.user_facts(timeline).unionByName(known.select("user_id", *risk.FACT_TYPES))
         commit.upsert(self.facts, merged.groupBy("user_id").agg(*risk.merged_facts()))
 
@@ -104,7 +110,9 @@ class Sessions:
     """
 
     sessions = Dataset(
-        "sessions", f"user_id bigint, start bigint, end bigint, txn_count bigint, total_amount {TOTAL_TYPE}", ("user_id", "start")
+        "sessions",
+        f"user_id bigint, start bigint, end bigint, txn_count bigint, total_amount {TOTAL_TYPE}",
+        key=("user_id", "start"),
     )
 
     def __init__(self, max_gap: int = 30 * MINUTE):
@@ -116,8 +124,7 @@ class Sessions:
 
     def update(self, commit: Commit, increment: Increment) -> None:
         arrived = (
-            trend.dated(increment.rows)
-            .withColumn("micros", epoch_micros())
+            with_micros(dated(increment.rows))
             .groupBy("user_id", period_number("micros", self.max_gap).alias("period"))
             .agg(
                 F.min("micros").alias("start"),
@@ -144,19 +151,20 @@ class Sessions:
 
 
 class SpikeAlerts:
-    """An alert for each payment that beats its user's largest so far, in order of arrival. Seeded rows only set marks."""
+    """An alert for each arriving payment that beats its user's largest so far. Seeded rows only set the marks."""
 
     marks = Dataset("largest_amounts", "user_id bigint, mark decimal(10,2)", ("user_id",))
     alerts = Dataset(
         "spike_alerts",
-        f"arrival_id bigint, {KEY} string, user_id bigint, transaction_amount decimal(10,2), previous_max decimal(10,2)",
+        f"arrival_id bigint, {KEY} string, user_id bigint, "
+        "transaction_amount decimal(10,2), previous_max decimal(10,2)",
     )
 
     def read(self, table: PaymentTable) -> DataFrame:
         return table.store.read(self.alerts)
 
     def update(self, commit: Commit, increment: Increment) -> None:
-        paid = increment.rows.where("user_id IS NOT NULL AND transaction_amount IS NOT NULL")
+        paid = priced(increment.rows)
         marks = commit.store.read(self.marks, among=_touched_users(increment))
         if commit.summary["action"] != SEED:
             arrivals = OrderedGroups.of(paid, ["user_id"], ["source_id"], row_count=increment.row_count)
@@ -164,9 +172,15 @@ class SpikeAlerts:
             records = arrivals.running(earlier=before("max", "transaction_amount")).rows.where(
                 "earlier IS NULL OR transaction_amount > earlier"
             )
-            alerts = lookup_join(records, marks, ["user_id"], "left", spread=["source_id"], lookup_rows=increment.row_count)
+            alerts = lookup_join(
+                records, marks, ["user_id"], "left", spread=["source_id"], lookup_rows=increment.row_count
+            )
             alerts = alerts.selectExpr(
-                "source_id AS arrival_id", KEY, "user_id", "transaction_amount", "greatest(earlier, mark) AS previous_max"
+                "source_id AS arrival_id",
+                KEY,
+                "user_id",
+                "transaction_amount",
+                "greatest(earlier, mark) AS previous_max",
             )
             commit.append(self.alerts, alerts.where("transaction_amount > previous_max"))
         amounts = paid.selectExpr("user_id", "transaction_amount AS mark").union(marks)

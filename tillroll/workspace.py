@@ -29,6 +29,11 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return folder.uri
 
 
+def scratch_path(spark: SparkSession, name: str) -> str:
+    """A path that does not exist yet, in a `scratch_folder` of its own."""
+    return f"{scratch_folder(spark, name)}/{name}"
+
+
 @contextmanager
 def scratch_scope() -> Iterator[None]:
     """Remove the scratch folders made inside the block when it ends, so that long-running jobs pile up none."""
@@ -45,7 +50,7 @@ def write_table(rows: DataFrame, path: str) -> DataFrame:
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute rows once and cut their lineage."""
-    return write_table(rows, f"{scratch_folder(rows.sparkSession, 'step')}/rows")
+    return write_table(rows, scratch_path(rows.sparkSession, "step"))
 
 
 def _shared_root(spark: SparkSession) -> str:
