@@ -1,11 +1,16 @@
 """The rules for fields, lines and headers, by example. The corrupted text is made up for the tests."""
 
+import random
 from datetime import datetime
 from decimal import Decimal
 
+import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
+from tests.awkward_data import ODD_NUMBERS, ODD_TIMES, arrow_table, write_tables
+from tests.comparison import assert_same_rows, run_sql
 from tests.rows import frame, key, tuples
+from tillroll.definitions import sql_definitions
 from tillroll.functions.fields import NULL_MARKERS, parse_amount, parse_id, parse_key, unless_missing
 from tillroll.functions.timestamps import infer_timestamp, parse_timestamp
 from tillroll.plans.ingest import queries, uploads
@@ -129,3 +134,23 @@ def test_resent_files_are_compared_whole_through_a_deep_hash_tree(spark):
     files = [[HEADER, *lines] for lines in bodies] + [[None], [""], [None]]
     resent = uploads.resent_files(*upload_tables(spark, *files), digests_per_node=7)
     assert tuples(resent) == [(1, 0, 40), (6, 0, 40), (9, 7, 0)]
+
+
+def test_randomly_damaged_fields_are_judged_as_the_sql_definitions_say(spark, tmp_path):
+    draw = random.Random(0)
+
+    def damaged(examples: list[str | None]) -> str:
+        text = draw.choice(examples) or ""
+        for _ in range(draw.randrange(3)):
+            at = draw.randrange(len(text) + 1)
+            text = text[:at] + draw.choice([*"0123456789012+-:./, eETZ{}", "", ""]) + text[at + draw.randrange(2) :]
+        return text
+
+    keys = [key(1), key(2).upper().replace("-", ""), f"{{{key(3)}}}"]
+    fields = [keys, ODD_NUMBERS, ODD_NUMBERS, ODD_TIMES, ODD_NUMBERS]
+    rows = [(row_id, *map(damaged, fields)) for row_id in range(30_000)]
+    write_tables(tmp_path, empty=True)
+    pq.write_table(arrow_table(rows, INPUT_SCHEMAS["staged_rows"]), tmp_path / "staged_rows.parquet")
+    for query in (queries.normalize_ids, queries.parse_amounts, queries.parse_timestamps):
+        assert_same_rows(query(spark, str(tmp_path)), run_sql(str(tmp_path), sql_definitions()[query.__name__]))
+    assert queries.parse_free_form_timestamps(spark, str(tmp_path)).toArrow().num_rows == len(rows)

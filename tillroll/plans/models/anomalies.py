@@ -2,6 +2,7 @@
 
 The model is a set of histograms (Goldstein and Dengel, 2012), learned in one aggregation. A payment's surprise
 under each is the negative logarithm of the share of payments in its bin, and its score is the sum of these.
+A histogram finds all rare bins alike, so an amount also gets a bit for each doubling beyond the usual range.
 """
 
 from pyspark.sql import DataFrame
@@ -13,13 +14,17 @@ from tillroll.operators.timelines import with_gaps
 from tillroll.schema import KEY
 from tillroll.workspace import materialize, write_table
 
-_AMOUNT_BIN = "bigint(sign(transaction_amount) * ceil(log2(1 + abs(transaction_amount))))"
+# The usual range reaches this far from a context's mean bin. A range in deviations would be widened by the outliers.
+USUAL_DOUBLINGS = 2
+
+_AMOUNT_BIN = "ceil(log2(1 + abs(nullif(transaction_amount, 0))))"
 
 # Each aspect's SQL for the context in which it is judged, and for its bin. Amounts and gaps fall in bins that
 # double in width, so that a context has few bins; only the products' own histogram has one per product.
 ASPECTS = {
     "amount_for_product": ("coalesce(product_id, -1)", _AMOUNT_BIN),
     "amount_for_user": ("user_id", _AMOUNT_BIN),
+    "sign": ("0L", "bigint(sign(transaction_amount))"),
     "product": ("0L", "product_id"),
     "hour": ("0L", "bigint(hour(transaction_time))"),
     "pace": ("IF(user_id IS NULL, NULL, 0L)", f"ceil(log2(1 + gap / {SECOND}))"),
@@ -52,9 +57,14 @@ def _learn(binned: DataFrame) -> DataFrame:
         .count()
     )
     # The size of the context cancels between a bin's surprise and the mean surprise.
-    typical = bins.groupBy("aspect", "context").agg(F.expr("sum(count * log2(count)) / sum(count) AS typical"))
+    typical = bins.groupBy("aspect", "context").agg(
+        F.expr("sum(count * log2(count)) / sum(count) AS typical"),
+        F.expr("sum(count * double(bin)) / sum(count) AS mean"),
+    )
     compared = lookup_join(bins, typical, ["aspect", "context"], spread=["bin"], lookup_rows=bins.count())
-    return compared.selectExpr("aspect", "context", "bin", "count", "round(typical - log2(count), 6) AS surprise")
+    beyond_usual = f"greatest(abs(bin - mean) - {USUAL_DOUBLINGS}, 0)"
+    surprise = f"typical - log2(count) + IF(startswith(aspect, 'amount'), {beyond_usual}, 0)"
+    return compared.selectExpr("aspect", "context", "bin", "count", f"round({surprise}, 6) AS surprise")
 
 
 def _score(binned: DataFrame, model: DataFrame) -> DataFrame:
@@ -70,7 +80,7 @@ def _score(binned: DataFrame, model: DataFrame) -> DataFrame:
     return scored.fillna(0.0, list(ASPECTS)).selectExpr(
         KEY,
         "user_id",
-        f"{' + '.join(ASPECTS)} AS anomaly_score",
+        f"round({' + '.join(ASPECTS)}, 6) AS anomaly_score",
         f"IF(anomaly_score > 0, greatest({largest}).aspect, NULL) AS reason",
         *(f"{aspect} AS {aspect}_surprise" for aspect in ASPECTS),
     )

@@ -7,11 +7,11 @@ part in another.
 """
 
 import math
-from collections import deque
 from collections.abc import Iterator
 from decimal import Decimal
 from functools import reduce
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -84,7 +84,7 @@ def _ends_and_sums(amounts: DataFrame, end_size: int) -> DataFrame:
         F.expr("sum(weight) AS n"),
         F.expr("sum(CAST(value AS DECIMAL(11,0)) * weight) AS total"),
         F.expr("sum(CAST(value AS DECIMAL(11,0)) * value * weight) AS squares"),
-        F.expr(f"collect_list(array(value, weight)) FILTER (WHERE {at_an_end}) AS ends"),
+        F.expr(f"collect_list(struct(value, weight)) FILTER (WHERE {at_an_end}) AS ends"),
         F.expr(f"min(value) FILTER (WHERE NOT ({at_an_end})) AS core_low"),
         F.expr(f"max(value) FILTER (WHERE NOT ({at_an_end})) AS core_high"),
     )
@@ -92,31 +92,39 @@ def _ends_and_sums(amounts: DataFrame, end_size: int) -> DataFrame:
 
 def _clip_users(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        yield pa.RecordBatch.from_pylist([_clip(user.as_py()) for user in batch.to_struct_array()], _PROGRESS)
+        sizes = batch["ends"].value_lengths().to_numpy()
+        values, weights = (field.to_numpy() for field in batch["ends"].flatten().flatten())
+        ascending = np.lexsort((values, np.repeat(np.arange(len(batch)), sizes)))
+        ends = np.split(np.column_stack([values, weights])[ascending], sizes.cumsum()[:-1])
+        users = batch.drop_columns("ends").to_pylist()
+        yield pa.RecordBatch.from_pylist([_clip(user, own) for user, own in zip(users, ends)], _PROGRESS)
 
 
-def _clip(user: dict) -> dict:
-    """Remove outliers, in whole cents and exactly, until none is left or some lie in the core that is not at hand."""
+def _clip(user: dict, ends: np.ndarray) -> dict:
+    """Remove outliers, in whole cents and exactly, until none is left or some lie in the core that is not at hand.
+
+    `ends` holds ascending pairs of value and weight. Python touches only those that are removed.
+    """
     n, total, squares = user["n"], int(user["total"]), int(user["squares"])
-    ends = deque(sorted(user["ends"]))
+    core = [] if user["core_low"] is None else [user["core_low"], user["core_high"]]
     removals = 0
     while True:
         reach = math.isqrt(9 * (n * squares - total * total))
         lowest, highest = -((reach - total) // n), (total + reach) // n
-        known = [ends[0][0], ends[-1][0]] if ends else []
-        core = [] if user["core_low"] is None else [user["core_low"], user["core_high"]]
-        settled = all(lowest <= value <= highest for value in known + core)
+        extremes = core + ends[:1, 0].tolist() + ends[-1:, 0].tolist()
+        settled = lowest <= min(extremes) and max(extremes) <= highest
         removals += not settled
         if settled or not all(lowest <= value <= highest for value in core):
             break
-        while ends and (ends[0][0] < lowest or ends[-1][0] > highest):
-            value, weight = ends.popleft() if ends[0][0] < lowest else ends.pop()
+        start, stop = ends[:, 0].searchsorted([lowest, highest + 1])
+        for value, weight in ends[:start].tolist() + ends[stop:].tolist():
             n, total, squares = n - weight, total - weight * value, squares - weight * value * value
+        ends = ends[start:stop]
     return {
         "user_id": user["user_id"],
         "settled": settled,
-        "lowest": max(lowest, min(known + core)),
-        "highest": min(highest, max(known + core)),
+        "lowest": max(lowest, min(extremes)),
+        "highest": min(highest, max(extremes)),
         "rounds": removals,
         "removed_count": user["n"] - n,
         "amount_count": n,
