@@ -30,3 +30,8 @@ def test_queries_run_by_name(spark, sample_dir, capsys):
     assert "month_label" in capsys.readouterr().out
     with pytest.raises(ValueError, match="no query"):
         main(["query", "--name", "nothing", "--data", sample_dir])
+
+
+def test_a_mistyped_table_is_an_error_rather_than_an_empty_report(spark, tmp_path):
+    with pytest.raises(FileNotFoundError):
+        main(["risk", "--table", f"{tmp_path}/paymnets"])

@@ -36,9 +36,11 @@ def test_a_crowd_of_one_time_buyers_is_not_paired(spark):
 
 
 def test_a_busy_user_is_not_paired_row_by_row(spark):
-    busy = spark.range(200_000).selectExpr("string(id)", "1L", "1L", "id")
-    events = frame(spark, EVENTS, [("a", 2, 1, 250_000)]).union(busy)
-    assert tuples(repeated_coincidences(events, ["thing"], 100_000)) == [(1, 2, 50_000, 150_000, 250_000)]
+    """Each of 500 passers-by matches a different part of the busy user's 400,000 rows."""
+    busy = spark.range(400_000).selectExpr("string(id)", "0L", "1L", "id")
+    passers_by = frame(spark, EVENTS, [(key(user), user, 1, 500_000 + user) for user in range(1, 501)])
+    found = tuples(repeated_coincidences(passers_by.union(busy), ["thing"], 400_000))
+    assert found == [(0, user, 300_000 - user, 100_000 + user, 500_000 + user) for user in range(1, 501)]
 
 
 def test_components_of_a_long_chain_and_a_hub_scattered_over_batches(spark, as_if_large):

@@ -5,6 +5,7 @@ from datetime import datetime
 from pathlib import Path
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from tests.comparison import run_sql
 from tests.rows import frame, key, tuples
@@ -158,6 +159,20 @@ def test_a_restarted_stream_takes_up_files_of_any_age(folder, table, tmp_path):
     assert tuples(table.read(), "user_id", "hour(transaction_time)") == [(1, 10), (2, 15)]
 
 
+def test_a_stream_resumes_although_the_files_of_its_unsaved_batch_are_gone(spark, table, tmp_path):
+    zone, crash = land(spark, [line(1)]), FailOnce("after the clean-up")
+
+    def clean_up(loaded) -> None:
+        zone.remove(loaded)
+        crash()
+
+    job = load_files(Loader(zone.path, table, after_commit=clean_up, retries=0))
+    with pytest.raises(StreamingQueryException):
+        job.catch_up(str(tmp_path / "progress"))
+    job.catch_up(str(tmp_path / "progress"))
+    assert (table.read().count(), len(table.store.history()), landed_ids(zone)) == (1, 1, [])
+
+
 def test_inferring_times_loads_at_least_the_keys_of_the_strict_load(spark, sample_dir):
     lenient = queries.ingest_free_form_times(spark, sample_dir).select("transaction_id").toArrow()[0].to_pylist()
     strict = run_sql(sample_dir, sql_definitions()["ingest_csv_files"])["transaction_id"].to_pylist()

@@ -69,12 +69,12 @@ def publish(spark: SparkSession, landing: str, table: str, start: date, end: dat
 
 def summary(spark: SparkSession, table: str, start: date, end: date, users: Users = None) -> DataFrame:
     """The largest, smallest and mean payment of each user in a date range."""
-    return user_summary(PaymentTable(spark, table).read_days(start, end), start, end, users)
+    return user_summary(_existing(spark, table).read_days(start, end), start, end, users)
 
 
 def risk(spark: SparkSession, table: str, users: Users = None) -> DataFrame:
     """Each user's spend rank, volatility, total, largest payment and shortest gap."""
-    return risk_profile(PaymentTable(spark, table).read(), users)
+    return risk_profile(_existing(spark, table).read(), users)
 
 
 def risk_documents(spark: SparkSession, table: str, folder: str, users: Users = None) -> None:
@@ -84,12 +84,12 @@ def risk_documents(spark: SparkSession, table: str, folder: str, users: Users =
 
 def trend(spark: SparkSession, table: str, users: Users = None) -> DataFrame:
     """Each user's daily spend and its seven-day mean, in date order."""
-    return spend_trend(PaymentTable(spark, table).read(), users, ordered=True)
+    return spend_trend(_existing(spark, table).read(), users, ordered=True)
 
 
 def dashboards(spark: SparkSession, table: str, folder: str, users: Users = None) -> DataFrame:
     """Write an interactive HTML page for each user."""
-    return write_pages(PaymentTable(spark, table).read(), folder, users)
+    return write_pages(_existing(spark, table).read(), folder, users)
 
 
 def backfill(spark: SparkSession, table: str, as_of: datetime, rows: int = 10_000, seed: int = 0) -> dict:
@@ -109,12 +109,12 @@ def cadence(spark: SparkSession, folder: str, rows: int = 10_000_000, seed: int
 
 def export(spark: SparkSession, table: str, folder: str) -> dict:
     """Export a table as CSV files, and verify them."""
-    return {"rows": csv_files.export_verified(PaymentTable(spark, table).read(), folder)}
+    return {"rows": csv_files.export_verified(_existing(spark, table).read(), folder)}
 
 
 def compact(spark: SparkSession, table: str) -> dict:
     """Rewrite a table into few files, laid out by month and user."""
-    return PaymentTable(spark, table).compact()
+    return _existing(spark, table).compact()
 
 
 def query(spark: SparkSession, name: str, data: str) -> DataFrame:
@@ -161,6 +161,14 @@ def main(arguments: Sequence[str] | None = None) -> None:
         print(json.dumps(result))
 
 
+def _existing(spark: SparkSession, path: str) -> PaymentTable:
+    """A table that does not exist would read as empty, and so hide a mistyped path."""
+    table = PaymentTable(spark, path)
+    if not table.store.exists():
+        raise FileNotFoundError(f"there is no payment table in {path}")
+    return table
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tillroll", description="Load payment files and report on every user.")
     commands = parser.add_subparsers(required=True, metavar="command")

@@ -129,26 +129,35 @@ def _meetings(visits: DataFrame, frame: Sequence[str], crowd_size: int) -> DataF
 
 
 def _partial_matches(meetings: DataFrame, shared: DataFrame, frame: Sequence[str], distance: int) -> DataFrame:
-    """Matches between visits of neighbouring cells: for each early instant, the late rows that it still reaches."""
-    visit, meeting = [*frame, "late", "user_id"], [*frame, "user_a", "user_b", "early_user"]
-    sides = meetings.withColumn("early_user", F.expr("IF(a.late, b.user_id, a.user_id)")).selectExpr(
-        *meeting, "stack(2, a.late, a.user_id, b, b.late, b.user_id, a) AS (late, user_id, other)"
+    """Matches between visits of neighbouring cells, at a cost of one row per instant of the smaller visit.
+
+    The larger visit's instants are ordered by their `depth`, away from the border between the cells. An instant of
+    the smaller one takes its place among them as deep as it reaches, and reads their running count.
+    """
+    visit = [*frame, "late", "user_id"]
+    instants = materialize(shared.groupBy(*visit, "micros").agg(F.count("*").alias("weight")))
+    smaller = meetings.selectExpr(
+        *frame, "user_a", "user_b", "IF(a.n <= b.n, a, b).late AS late", "IF(a.n <= b.n, a, b).user_id AS user_id"
     )
-    instants = shared.groupBy(*visit, "micros").agg(F.count("*").alias("weight"))
-    involved = materialize(
-        salted_join(instants, sides, visit, spread=["micros"])
-        .where(f"IF(late, micros - other.last, other.first - micros) <= {distance}")
-        .selectExpr(*meeting, "late", "micros", "weight", f"micros + IF(late, 0, {distance}) AS reach")
+    readers = salted_join(instants, smaller, visit, spread=["micros"]).selectExpr(
+        *frame,
+        "NOT late AS late",
+        "IF(user_id = user_a, user_b, user_a) AS user_id",
+        f"IF(late, -micros, micros) + {distance} AS depth",
+        "struct(user_a, user_b, micros, weight) AS reader",
     )
-    counted = OrderedGroups.of(involved, meeting, ["reach"]).running(
-        reached=through("sum", F.expr("IF(late, weight, 0)"))
+    counted = instants.selectExpr(*visit, "IF(late, micros, -micros) AS depth", "weight")
+    timeline = counted.unionByName(materialize(readers), allowMissingColumns=True)
+    read = OrderedGroups.of(timeline, visit, ["depth"], spread="reader").running(
+        reached=through("sum", "weight"), deepest=through("max", F.expr("IF(reader IS NULL, depth, NULL)"))
     )
-    return counted.rows.selectExpr(
-        "user_a",
-        "user_b",
-        "IF(late, 0, weight * reached) AS match_count",
-        "micros AS first_micros",
-        "micros AS last_micros",
+    farthest = "IF(late, deepest, -deepest)"
+    return read.rows.where("reader IS NOT NULL AND reached > 0").selectExpr(
+        "reader.user_a",
+        "reader.user_b",
+        "reader.weight * reached AS match_count",
+        f"least(reader.micros, {farthest}) AS first_micros",
+        f"greatest(reader.micros, {farthest}) AS last_micros",
     )
 
 

@@ -54,14 +54,14 @@ class PaymentTable:
 
     def read_days(self, start: date, end: date) -> DataFrame:
         """The payments of an inclusive date range. In the clustered part, other months' files are not opened."""
-        in_range = within_days(start, end)
         clustered, appended = self.store.layers(PAYMENTS)
-        rows = self.spark.read.schema(PAYMENT_SCHEMA).option("recursiveFileLookup", True).parquet(*appended)
-        if clustered:
-            months = self.spark.read.schema(f"{PAYMENT_SCHEMA}, {layout.MONTH} date").parquet(*clustered)
-            wanted = months.where(F.col(layout.MONTH).between(start.replace(day=1), end)).drop(layout.MONTH)
-            rows = wanted.unionByName(rows) if appended else wanted
-        return rows.where(in_range)
+        if not clustered:
+            return self.read().where(within_days(start, end))
+        months = self.spark.read.schema(f"{PAYMENT_SCHEMA}, {layout.MONTH} date").parquet(*clustered)
+        rows = months.where(F.col(layout.MONTH).between(start.replace(day=1), end)).drop(layout.MONTH)
+        if appended:
+            rows = rows.unionByName(self.spark.read.schema(PAYMENT_SCHEMA).parquet(*appended))
+        return rows.where(within_days(start, end))
 
     def seed(self, payments: DataFrame, *, cluster: bool = False, split_by: str | None = None) -> "PaymentTable":
         """Fill a new table from a copy whose keys are known to be unique, without a shuffle on the key.

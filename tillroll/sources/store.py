@@ -54,6 +54,9 @@ class Store:
         self._commits = HadoopPath(spark, f"{path}/commits")
         self._entries: list[str] = []
 
+    def exists(self) -> bool:
+        return self._catch_up() > 1
+
     def layers(self, dataset: Dataset) -> tuple[list[str], list[str]]:
         """The folders of the current state: the last full copy, if there is one, and the changes since."""
         folders = self._folders(dataset)
@@ -127,11 +130,11 @@ class Store:
         return number
 
     def _merged(self, dataset: Dataset, folders: list[str], among: DataFrame | None = None) -> DataFrame:
-        rows = self.spark.read.schema(dataset.file_schema).option("recursiveFileLookup", True).parquet(*folders)
-        columns = [name for name in rows.columns if name not in (_VERSION, DELETED)]
         if not folders:
             # Known to be empty, the dataset drops out of every plan together with the joins on it.
-            return rows.select(columns).limit(0)
+            return self.spark.createDataFrame([], dataset.schema).where("false")
+        rows = self.spark.read.schema(dataset.file_schema).option("recursiveFileLookup", True).parquet(*folders)
+        columns = [name for name in rows.columns if name not in (_VERSION, DELETED)]
         if among is not None:
             rows = rows.join(among, among.columns, "left_semi")
         if dataset.key and len(folders) > 1:
