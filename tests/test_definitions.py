@@ -1,6 +1,6 @@
 """Every query with an exact result gives the rows of its SQL definition.
 
-Each runs on the sample tables as they are, and on the awkward tables with the plans that large tables get.
+Each runs on the sample tables, on empty ones, and on the awkward tables with the plans that large tables get.
 """
 
 from collections.abc import Iterator
@@ -10,6 +10,7 @@ import pyarrow as pa
 import pytest
 from pyspark.java_gateway import ensure_callback_server_started
 
+from tests.awkward_data import write_tables
 from tests.comparison import assert_same_rows, run_sql
 from tests.conftest import AS_IF_LARGE
 from tillroll.cli import named_queries
@@ -21,8 +22,10 @@ QUERIES, DEFINITIONS = named_queries(), sql_definitions()
 
 
 @pytest.fixture(scope="module")
-def folders(sample_dir, awkward_dir) -> dict[str, str]:
-    return {"sample": sample_dir, "awkward": awkward_dir}
+def folders(sample_dir, awkward_dir, tmp_path_factory) -> dict[str, str]:
+    empty_dir = tmp_path_factory.mktemp("empty")
+    write_tables(empty_dir, empty=True)
+    return {"sample": sample_dir, "awkward": awkward_dir, "empty": str(empty_dir)}
 
 
 @pytest.fixture(scope="module")
@@ -42,9 +45,9 @@ def results(request, spark, folders) -> Iterator[dict[tuple[str, str], Future]]:
         pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("tables", ["sample", "awkward"])
+@pytest.mark.parametrize("tables", ["sample", "awkward", "empty"])
 @pytest.mark.parametrize("name", DEFINITIONS)
 def test_query_equals_its_definition(results, folders, name, tables):
     expected = run_sql(folders[tables], DEFINITIONS[name])
-    assert expected.num_rows
+    assert expected.num_rows or tables == "empty"
     assert_same_rows(results[name, tables].result(), expected)

@@ -56,6 +56,7 @@ def test_a_first_amount_sets_the_mark_and_a_repeated_key_does_not(spark):
 
 def test_a_writer_that_would_leave_a_view_stale_is_refused(spark):
     table = working_copy(payments(spark, (1, "2025-01-01", 10)), [views.DailyTotals()])
+    PaymentTable(spark, table.store.path).compact()
     with pytest.raises(ValueError, match="DailyTotals"):
         PaymentTable(spark, table.store.path).append(delivery(spark, 0, (5, 1, "2025-01-01", 1)), "arrival_id", "feed")
     assert table.read().count() == 1

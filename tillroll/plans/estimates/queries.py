@@ -32,7 +32,7 @@ def approx_heavy_hitters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_known_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write a Bloom filter of the stored keys, and judge from it alone which incoming keys may be stored."""
+    """Write a Bloom filter of the stored keys, and tell from it alone which incoming keys may be stored."""
     stored = inputs.stored(spark, data_dir)
     summary = write_table(bloom.build_filter(stored, KEY, stored.count()), scratch_path(spark, "key-filter"))
     arriving = inputs.incoming(spark, data_dir).groupBy(KEY).agg(F.count("*").alias("copies"))

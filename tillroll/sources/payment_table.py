@@ -125,15 +125,19 @@ class PaymentTable:
             if set(before.drop("files").collect()) != set(after.drop("files").collect()):
                 raise RuntimeError(f"the compacted copy of {self.store.path} differs from the table and was discarded")
             commit.summary.update(files_before=len(current.inputFiles()), files_after=len(rewritten.inputFiles()))
+            commit.summary["views"] = self._kept_views()
         return commit.summary
 
+    def _kept_views(self) -> list[str] | None:
+        """The names of the views that are current; None for a new table."""
+        last = self.store.last_summary(PAYMENTS)
+        return last and last.get("views", [])
+
     def _update_views(self, commit: Commit, increment: Increment) -> None:
-        names = sorted(type(view).__name__ for view in self._views)
-        first = self.store.first_summary(PAYMENTS)
-        if first and first.get("views", []) != names:
-            raise ValueError(f"{self.store.path} keeps the views {first.get('views', [])}, not {names}")
-        if names:
-            commit.summary["views"] = names
+        names, kept = sorted(type(view).__name__ for view in self._views), self._kept_views()
+        if kept not in (None, names):
+            raise ValueError(f"{self.store.path} keeps the views {kept}, not {names}")
+        commit.summary["views"] = names
         if increment.row_count:
             for view in self._views:
                 view.update(commit, increment)

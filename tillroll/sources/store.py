@@ -48,6 +48,8 @@ class Dataset:
 
 
 class Store:
+    """The datasets in one folder. A read sees the commits that were published when it was made."""
+
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path
@@ -77,14 +79,14 @@ class Store:
         """The summary of every commit, oldest first."""
         return [self._summary(path) for path in self._published(_SUMMARY)]
 
-    def first_summary(self, dataset: Dataset) -> dict | None:
-        """The summary of the commit that started a dataset."""
+    def last_summary(self, dataset: Dataset) -> dict | None:
+        """The summary of the commit that last wrote to a dataset."""
         folders = self._folders(dataset)
-        return self._summary(f"{folders[0].rpartition('/')[0]}/{_SUMMARY}") if folders else None
+        return self._summary(f"{folders[-1].rpartition('/')[0]}/{_SUMMARY}") if folders else None
 
     @contextmanager
     def commit(self, action: str) -> Iterator["Commit"]:
-        """Stage writes, and publish them together if the block ends normally.
+        """Stage writes, and publish them together, if there are any, when the block ends normally.
 
         The commit's number is chosen on entry, so it fails if anything that the block read has changed since.
         DataFrames made inside the block are not valid after it.
@@ -95,8 +97,9 @@ class Store:
         try:
             with scratch_scope():
                 yield commit
-            HadoopPath(self.spark, f"{staging.uri}/{_SUMMARY}").write_text(json.dumps(commit.summary))
-            self._publish(staging, number)
+            if commit._written:
+                HadoopPath(self.spark, f"{staging.uri}/{_SUMMARY}").write_text(json.dumps(commit.summary))
+                self._publish(staging, number)
         finally:
             staging.delete()
 
@@ -122,11 +125,12 @@ class Store:
 
     def _catch_up(self) -> int:
         """List the commits that are new to this object, and return the next free number."""
-        self._entries = self._entries or self._commits.glob("*/*")
-        number = int(self._entries[-1].split("/")[-2]) + 1 if self._entries else 1
-        while entries := self._commits.glob(f"{number:010d}/*"):
-            self._entries += entries
-            number += 1
+        # A stream's thread may be here too, so the list is replaced rather than extended.
+        entries = self._entries or self._commits.glob("*/*")
+        number = int(entries[-1].split("/")[-2]) + 1 if entries else 1
+        while newer := self._commits.glob(f"{number:010d}/*"):
+            entries, number = entries + newer, number + 1
+        self._entries = entries
         return number
 
     def _merged(self, dataset: Dataset, folders: list[str], among: DataFrame | None = None) -> DataFrame:
