@@ -3,7 +3,7 @@
 Rows are never paired with rows. Time is cut into cells as long as the allowed distance, a user's rows in a
 cell are reduced to one *visit*, and only visits in the same or the next cell meet:
 
-* Stretches of time with a single user, which is nearly all of them, are dropped first.
+* Rows with no other row near them, which is nearly all, are dropped first, and then stretches with a single user.
 * Two visits usually match wholly or not at all, so their matches are a product of two counts. The rest
   are counted with a running sum.
 * A crowd, such as a flash sale, would still give a pair for every two visitors, mostly with one match. So
@@ -40,14 +40,14 @@ def repeated_coincidences(
     only chooses the method; the result is the same for any value.
     """
     frame = [*keys, "frame"]
-    shared = materialize(_rows_in_company(events, keys, distance))
-    visits = shared.groupBy(*frame, "late", "user_id").agg(
-        F.count("*").alias("n"),
+    instants = materialize(_instants_in_company(events, keys, distance))
+    visits = instants.groupBy(*frame, "late", "user_id").agg(
+        F.sum("weight").alias("n"),
         F.min("micros").alias("first"),
         F.max("micros").alias("last"),
         F.max("crowd").alias("crowd"),
     )
-    has_crowds = not shared.where(f"crowd > {crowd_size}").isEmpty()
+    has_crowds = not instants.where(f"crowd > {crowd_size}").isEmpty()
     if has_crowds:
         aside = materialize(_one_crowded_visit_per_user(visits, keys, crowd_size))
         visits = materialize(visits.join(aside.withColumn("aside", F.lit(True)), ["user_id", *keys, "first"], "left"))
@@ -66,7 +66,7 @@ def repeated_coincidences(
     at_all = f"greatest(a.first, b.first) - least(a.last, b.last) <= {distance}"
     partly = materialize(meetings.where(f"{at_all} AND NOT {wholly}"))
     if not partly.isEmpty():
-        matches = matches.unionByName(_partial_matches(partly, shared, frame, distance))
+        matches = matches.unionByName(_partial_matches(partly, instants, frame, distance))
 
     pairs = matches.groupBy("user_a", "user_b").agg(
         F.sum("match_count").alias("match_count"),
@@ -78,21 +78,27 @@ def repeated_coincidences(
     return pairs.where("match_count >= 2")
 
 
-def _rows_in_company(events: DataFrame, keys: Sequence[str], distance: int) -> DataFrame:
-    """Rows of the frames that hold several users. A frame is a cell and, marked `late`, the cell after it."""
+def _instants_in_company(events: DataFrame, keys: Sequence[str], distance: int) -> DataFrame:
+    """Each user's instants, with their number of rows as `weight`, in the frames that hold several users.
+
+    A frame is a cell and, marked `late`, the cell after it. Its `crowd` is its number of instants.
+    """
+    timelines = OrderedGroups.of(events, keys, ["micros"], spread=KEY)
+    close = timelines.isolation("isolation").rows.where(f"isolation <= {distance}")
     framed = (
-        events.withColumn("cell", period_number("micros", distance))
+        materialize(close.groupBy(*keys, "user_id", "micros").agg(F.count("*").alias("weight")))
+        .withColumn("cell", period_number("micros", distance))
         .selectExpr("*", "explode(array(false, true)) AS late")
-        .selectExpr(*keys, "cell - int(late) AS frame", "late", "user_id", "micros", KEY)
+        .selectExpr(*keys, "cell - int(late) AS frame", "late", "user_id", "micros", "weight")
     )
-    described = OrderedGroups.of(framed, [*keys, "frame"], ["user_id"], spread=KEY).running(
+    described = OrderedGroups.of(framed, [*keys, "frame"], ["user_id"], spread="micros").running(
         lowest_user=overall("min", "user_id"),
         highest_user=overall("max", "user_id"),
         all_late=overall("min", "late"),
         crowd=overall("sum", F.lit(1)),
     )
     return described.rows.where("lowest_user < highest_user AND NOT all_late").select(
-        *keys, "frame", "late", "user_id", "micros", "crowd"
+        *keys, "frame", "late", "user_id", "micros", "weight", "crowd"
     )
 
 
@@ -128,14 +134,13 @@ def _meetings(visits: DataFrame, frame: Sequence[str], crowd_size: int) -> DataF
     )
 
 
-def _partial_matches(meetings: DataFrame, shared: DataFrame, frame: Sequence[str], distance: int) -> DataFrame:
+def _partial_matches(meetings: DataFrame, instants: DataFrame, frame: Sequence[str], distance: int) -> DataFrame:
     """Matches between visits of neighbouring cells, at a cost of one row per instant of the smaller visit.
 
     The larger visit's instants are ordered by their `depth`, away from the border between the cells. An instant of
     the smaller one takes its place among them as deep as it reaches, and reads their running count.
     """
     visit = [*frame, "late", "user_id"]
-    instants = materialize(shared.groupBy(*visit, "micros").agg(F.count("*").alias("weight")))
     smaller = meetings.selectExpr(
         *frame, "user_a", "user_b", "IF(a.n <= b.n, a, b).late AS late", "IF(a.n <= b.n, a, b).user_id AS user_id"
     )

@@ -12,7 +12,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.functions.money import total_or_zero
+from tillroll.functions.money import from_cents, to_cents
 from tillroll.plans.models.records import record_quality, save_and_reload
 from tillroll.plans.selection import dated
 from tillroll.workspace import materialize
@@ -78,10 +78,10 @@ def _periods(payments: DataFrame, cutoff: date) -> DataFrame:
     days_to_end = f"datediff(DATE '{cutoff.isoformat()}', date(transaction_time)) + {PERIOD_DAYS - 1}"
     rows = dated(payments).where(f"transaction_amount > 0 AND {days_to_end} >= 0")
     periods = range(LOOK_BACK + TRAINING_PERIODS + 1)
-    spend = F.array(*(total_or_zero(f"IF(period = {n}, transaction_amount, NULL)") for n in periods))
+    spend = F.array(*(from_cents(f"sum(IF(period = {n}, cents, 0))") for n in periods))
     counts = F.array(*(F.expr(f"count_if(period = {n})") for n in periods))
     return (
-        rows.withColumn("period", F.expr(f"({days_to_end}) DIV {PERIOD_DAYS}"))
+        rows.withColumns({"period": F.expr(f"({days_to_end}) DIV {PERIOD_DAYS}"), "cents": to_cents()})
         .groupBy("user_id")
         .agg(spend.alias("spend"), counts.alias("purchases"), F.max("period").alias("oldest"))
     )

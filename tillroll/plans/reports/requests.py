@@ -13,18 +13,13 @@ from tillroll.plans.selection import complete, of_users
 from tillroll.workspace import materialize
 
 _VALID_RANGE = "(start_date <= end_date) IS TRUE"
+_USER_BLOCK = ("user_id", *BLOCK_COLUMNS)
 
 
 def answer_summaries(requests: DataFrame, payments: DataFrame) -> DataFrame:
     """The largest, smallest and mean payment for each `summary` request's own user and inclusive date range."""
     asked, users = _distinct_requests(requests, "summary")
-    blocks = (
-        with_blocks(_daily_tally(payments, users), "day")
-        .groupBy("user_id", *BLOCK_COLUMNS)
-        .agg(*summary.merged_tally())
-    )
-    covered = join_covering_blocks(asked.where(_VALID_RANGE), blocks, ["user_id"], "request_id")
-    answers = covered.groupBy("request_id").agg(*summary.merged_tally())
+    answers = _range_tally(asked.where(_VALID_RANGE), users, payments)
     status = f"CASE WHEN NOT ({_VALID_RANGE}) THEN 'bad_request' WHEN txn_count IS NULL THEN 'not_found' ELSE 'ok' END"
     return asked.join(answers, "request_id", "left").select(
         "request_id", "user_id", F.expr(f"{status} AS status"), *summary.summary_columns()
@@ -52,30 +47,18 @@ def answer_trends(requests: DataFrame, payments: DataFrame) -> DataFrame:
 def summaries_then_and_now(requests: DataFrame, stored: DataFrame, added: DataFrame) -> DataFrame:
     """For each valid `summary` request, the count and mean that it saw, and those after all rows have arrived.
 
-    A request sees the `stored` payments and the `added` ones whose `arrived_at` is no later than the request. For
-    each block of days in its range, it takes its place among that block's arrivals and reads their running sum.
+    A request sees the `stored` payments, and the `added` ones whose `arrived_at` is no later than the request.
     """
     asked, users = _distinct_requests(requests.where(_VALID_RANGE), "summary")
-    # Stored rows have no moment of arrival, so they sort before every request.
-    known = stored.unionByName(added.withColumn("moment", epoch_micros("arrived_at")), allowMissingColumns=True)
-    block = ["user_id", *BLOCK_COLUMNS]
-    arrivals = materialize(
-        with_blocks(_daily_tally(known, users, "moment"), "day")
-        .groupBy(*block, "moment")
-        .agg(F.sum("txn_count").alias("n"), F.sum("total_spend").alias("total"))
-    )
-    final = arrivals.groupBy(*block).agg(F.sum("n").alias("n_final"), F.sum("total").alias("total_final"))
-    readings = join_covering_blocks(asked, final, ["user_id"], "request_id").select(
-        *block, epoch_micros("requested_at").alias("moment"), "request_id", "n_final", "total_final"
-    )
-    events = arrivals.unionByName(materialize(readings), allowMissingColumns=True)
-    timeline = OrderedGroups.of(events, block, ["moment"], spread="request_id")
-    answers = (
-        timeline.running(n_then=through("sum", "n"), total_then=through("sum", "total"))
-        .rows.where("request_id IS NOT NULL")
-        .groupBy("request_id")
-        .agg(*(F.sum(name).alias(name) for name in ("n_then", "total_then", "n_final", "total_final")))
+    always_seen = _range_tally(asked, users, stored).selectExpr(
+        "request_id",
+        "txn_count AS n_then",
+        "total_spend AS total_then",
+        "txn_count AS n_final",
+        "total_spend AS total_final",
     )
+    parts = always_seen.unionByName(_arrivals_in_range(asked, users, added))
+    answers = parts.groupBy("request_id").agg(*(F.sum(name).alias(name) for name in parts.columns[1:]))
     return asked.join(answers, "request_id", "left").select(
         "request_id",
         F.expr("coalesce(n_then, 0) AS count_then"),
@@ -118,6 +101,39 @@ def _distinct_requests(requests: DataFrame, *endpoints: str) -> tuple[DataFrame,
     return asked, broadcast_if_small(asked.select("user_id").distinct(), asked.count())
 
 
+def _range_tally(asked: DataFrame, users: DataFrame, payments: DataFrame) -> DataFrame:
+    """The tally of each request that has a payment in its range."""
+    days = _daily_tally(payments, users)
+    blocks = with_blocks(days, "day").groupBy(*_USER_BLOCK).agg(*summary.merged_tally())
+    covered = join_covering_blocks(asked, blocks, ["user_id"], "request_id")
+    return covered.groupBy("request_id").agg(*summary.merged_tally())
+
+
+def _arrivals_in_range(asked: DataFrame, users: DataFrame, added: DataFrame) -> DataFrame:
+    """Per request and block of days in its range: the count and total that had arrived then, and in the end.
+
+    The request takes its place among the block's arrivals and reads their running sum.
+    """
+    days = _daily_tally(added.withColumn("moment", epoch_micros("arrived_at")), users, "moment")
+    arrivals = materialize(
+        with_blocks(days, "day")
+        .groupBy(*_USER_BLOCK, "moment")
+        .agg(F.sum("txn_count").alias("n"), F.sum("total_spend").alias("total"))
+    )
+    blocks = arrivals.groupBy(*_USER_BLOCK).agg(F.sum("n").alias("n_final"), F.sum("total").alias("total_final"))
+    readings = join_covering_blocks(asked, blocks, ["user_id"], "request_id").select(
+        *_USER_BLOCK, epoch_micros("requested_at").alias("moment"), "request_id", "n_final", "total_final"
+    )
+    events = arrivals.unionByName(materialize(readings), allowMissingColumns=True)
+    timeline = OrderedGroups.of(events, _USER_BLOCK, ["moment"], spread="request_id")
+    read = timeline.running(n_then=through("sum", "n"), total_then=through("sum", "total")).rows
+    return read.where("request_id IS NOT NULL").select("request_id", "n_then", "total_then", "n_final", "total_final")
+
+
 def _daily_tally(payments: DataFrame, users: DataFrame, *finer: str) -> DataFrame:
+    """The tally of some users' days.
+
+    A join that shuffles must follow the aggregation, to meet no hot user. Spark moves a broadcast one before it.
+    """
     days = complete(payments).groupBy("user_id", day_of().alias("day"), *finer).agg(*summary.tally())
     return days.join(users, "user_id", "left_semi")
