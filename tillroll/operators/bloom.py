@@ -36,6 +36,10 @@ def possibly_among(rows: DataFrame, wanted: DataFrame, key: str, wanted_count: i
     return masked.join(bloom_filter, "block").where(_ALL_BITS_SET).select(rows.columns)
 
 
+def filter_bytes(row_count: int) -> int:
+    return _block_count(row_count) * (len(_WORDS) + 1) * 8
+
+
 def _block_count(row_count: int) -> int:
     return max(math.ceil(row_count / KEYS_PER_BLOCK), 1)
 

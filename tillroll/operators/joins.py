@@ -14,23 +14,19 @@ from tillroll.session import parallelism
 # Bytes allowed for a column in a broadcast row. Text, bytes and nested values must be as short as a key.
 _FIXED_BYTES, _SHORT_VALUE_BYTES = 8, 48
 
+LARGE_BROADCAST_BYTES = 256 * 1024**2
 
-def broadcast_limit(spark: SparkSession) -> int:
-    """The session's `spark.sql.autoBroadcastJoinThreshold` in bytes; negative if broadcasts are switched off."""
-    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
-    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", threshold.strip().lower()).groups()
-    return int(number) * 1024 ** ("", "k", "m", "g", "t", "p").index(unit)
 
+def fits_broadcast(rows: DataFrame, row_count: int) -> bool:
+    """Do `row_count` such rows stay within the session's limit for broadcasts?"""
+    variable = (StringType, BinaryType, ArrayType, StructType)
+    row_bytes = sum(_SHORT_VALUE_BYTES if isinstance(f.dataType, variable) else _FIXED_BYTES for f in rows.schema)
+    return row_count * row_bytes <= _broadcast_limit(rows.sparkSession)
 
-def fits_broadcast(rows: DataFrame, row_count: int, row_bytes: int | None = None) -> bool:
-    """Do `row_count` such rows stay within the `broadcast_limit`?
 
-    Give `row_bytes` for rows with values longer than a payment key.
-    """
-    if row_bytes is None:
-        variable = (StringType, BinaryType, ArrayType, StructType)
-        row_bytes = sum(_SHORT_VALUE_BYTES if isinstance(f.dataType, variable) else _FIXED_BYTES for f in rows.schema)
-    return row_count * row_bytes <= broadcast_limit(rows.sparkSession)
+def fits_large_broadcast(spark: SparkSession, size_bytes: int) -> bool:
+    """The wider limit for a broadcast that spares the shuffle of a vastly larger table."""
+    return _broadcast_limit(spark) > 0 and size_bytes <= LARGE_BROADCAST_BYTES
 
 
 def broadcast_if_small(rows: DataFrame, row_count: int) -> DataFrame:
@@ -49,13 +45,12 @@ def lookup_join(
     *,
     spread: Sequence[str],
     lookup_rows: int | None = None,
-    row_bytes: int | None = None,
 ) -> DataFrame:
     """Attach a table with one or a few rows per key to facts: by broadcast if it is small, else by `salted_join`.
 
     `lookup` is counted unless `lookup_rows` gives an upper bound.
     """
-    if fits_broadcast(lookup, lookup.count() if lookup_rows is None else lookup_rows, row_bytes):
+    if fits_broadcast(lookup, lookup.count() if lookup_rows is None else lookup_rows):
         return facts.join(F.broadcast(lookup), list(keys), how)
     return salted_join(facts, lookup, keys, how, spread=spread)
 
@@ -87,6 +82,13 @@ def salted_join(
     return facts.join(lookup, list(keys), how).drop("_salt")
 
 
+def _broadcast_limit(spark: SparkSession) -> int:
+    """The session's `spark.sql.autoBroadcastJoinThreshold` in bytes; negative if broadcasts are switched off."""
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", threshold.strip().lower()).groups()
+    return int(number) * 1024 ** ("", "k", "m", "g", "t", "p").index(unit)
+
+
 def _lanes_per_key(facts: DataFrame, keys: Sequence[str], min_share: int | None) -> Column | None:
     """A power of two of about one lane for each share that the key holds; None if no key is hot."""
     types = dict(facts.dtypes)

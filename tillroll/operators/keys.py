@@ -5,13 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.operators.bloom import possibly_among
-from tillroll.operators.joins import broadcast_if_small, broadcast_limit, fits_broadcast
+from tillroll.operators.bloom import filter_bytes, possibly_among
+from tillroll.operators.joins import broadcast_if_small, fits_broadcast, fits_large_broadcast
 from tillroll.schema import KEY
 
-# The Bloom filter of this many keys takes 250 MB.
-MAX_FILTERED_OFFER = 100_000_000
-
 
 def first_per_key(rows: DataFrame, order: Sequence[str], *aggregates: Column) -> DataFrame:
     """The whole first row of every key by the unique `order`, with any further aggregates of the key's rows.
@@ -33,7 +30,7 @@ def stored_counterparts(stored: DataFrame, offered: DataFrame, offered_count: in
     keys = offered.select(KEY)
     if fits_broadcast(keys, offered_count):
         return broadcast_if_small(stored.join(F.broadcast(keys), KEY, "left_semi"), offered_count)
-    if offered_count <= MAX_FILTERED_OFFER and broadcast_limit(stored.sparkSession) > 0:
+    if fits_large_broadcast(stored.sparkSession, filter_bytes(offered_count)):
         return possibly_among(stored, keys, KEY, offered_count)
     return stored
 

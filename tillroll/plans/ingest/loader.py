@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.operators.joins import lookup_join
+from tillroll.operators.joins import fits_large_broadcast, salted_join
 from tillroll.plans.ingest import parsing
 from tillroll.retry import with_retries
 from tillroll.schema import CSV_NAMES, PAYMENT_COLUMNS, TEXT_COLUMNS
@@ -30,7 +30,8 @@ LOAD_REPORT = Dataset(
     "error string, load_no bigint, files array<struct<path: string, modified_at: timestamp>>",
 )
 
-_FILE_ROW_BYTES = 512
+# What a row about a file takes besides its path.
+_FILE_ROW_BYTES = 80
 _LINE_ORDER = ("upload_no", "piece", "block", "position")
 
 ReportHook = Callable[[DataFrame], None]
@@ -74,23 +75,25 @@ class Loader:
         with self.table.store.commit(UPLOAD) as commit:
             known = self.report().selectExpr("inline(files) AS (known_path, known_time)")
             pending = files.join(known, F.expr("path = known_path AND modified_at <=> known_time"), "left_anti")
-            file_count, oldest = pending.selectExpr("count(*)", "coalesce(unix_micros(min(modified_at)), 0)").first()
+            file_count, listing_bytes, oldest = pending.selectExpr(
+                "count(*)", f"sum(octet_length(path) + {_FILE_ROW_BYTES})", "coalesce(unix_micros(min(modified_at)), 0)"
+            ).first()
             if file_count:
                 lines = landing.scan_csv_lines(self.table.spark, self.folder, oldest)
-                report = self._stage(commit, _screen(pending, lines), lines, file_count)
+                report = self._stage(commit, _screen(pending, lines), lines, listing_bytes)
                 if self.before_commit:
                     self.before_commit(report)
         if self.after_commit:
             self.after_commit(self.report().where("status = 'loaded'"))
 
-    def _stage(self, commit: Commit, uploads: DataFrame, lines: DataFrame, file_count: int) -> DataFrame:
-        rows = materialize(_typed_rows(uploads, lines, file_count, self.infer_times))
+    def _stage(self, commit: Commit, uploads: DataFrame, lines: DataFrame, listing_bytes: int) -> DataFrame:
+        rows = materialize(_typed_rows(uploads, lines, listing_bytes, self.infer_times))
         verdicts = materialize(_verdicts(uploads, rows))
         (rows_read,) = verdicts.selectExpr("sum(rows_read)").first()
 
         loaded = verdicts.where("status = 'loaded'").select("upload_no", "file_id")
         data = rows.where("NOT is_header").drop("faults", "is_header")
-        offered = lookup_join(data, loaded, ["upload_no"], spread=["position"], lookup_rows=file_count)
+        offered = _join_files(data, loaded, "upload_no", "position", listing_bytes)
         added = self.table.stage(commit, offered, _LINE_ORDER, UPLOAD, "file_id", rows_read)
 
         inserted = added.groupBy(F.col("source_id").alias("file_id")).count()
@@ -132,26 +135,26 @@ def _headers(lines: DataFrame) -> DataFrame:
     )
 
 
-def _typed_rows(uploads: DataFrame, lines: DataFrame, file_count: int, infer_times: bool) -> DataFrame:
+def _typed_rows(uploads: DataFrame, lines: DataFrame, listing_bytes: int, infer_times: bool) -> DataFrame:
     """The lines of the admitted uploads, each parsed once. Header lines are kept, and marked."""
     layouts = (
         uploads.where("has_suffix AND has_layout")
         .selectExpr("upload_no", "inline(files)", *parsing.POSITION_COLUMNS)
         .drop("modified_at")
     )
-    admitted = lookup_join(
-        landing.with_position(lines),
-        layouts,
-        ["path"],
-        spread=["block", "line_text"],
-        lookup_rows=file_count,
-        row_bytes=_FILE_ROW_BYTES,
-    )
+    admitted = _join_files(landing.with_position(lines), layouts, "path", "block", listing_bytes)
     typed = parsing.with_payment_columns(parsing.with_field_texts(admitted), infer_times)
     is_header = " AND ".join(f"{text} <=> '{name}'" for text, name in zip(TEXT_COLUMNS, CSV_NAMES))
     return typed.selectExpr(*_LINE_ORDER, *PAYMENT_COLUMNS, "faults", f"{is_header} AS is_header")
 
 
+def _join_files(lines: DataFrame, files: DataFrame, key: str, spread: str, listing_bytes: int) -> DataFrame:
+    """Attach a row per file to the lines. Up to about a million files, the lines are not shuffled for it."""
+    if fits_large_broadcast(lines.sparkSession, listing_bytes):
+        return lines.join(F.broadcast(files), key)
+    return salted_join(lines, files, [key], spread=[spread])
+
+
 def _verdicts(uploads: DataFrame, rows: DataFrame) -> DataFrame:
     """Each upload's `status`, `error` and `rows_read`. A header repeated among the rows is an invalid line."""
     counts = rows.groupBy("upload_no").agg(
