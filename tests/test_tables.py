@@ -73,6 +73,21 @@ def test_an_append_adds_first_rows_of_new_keys_and_is_safe_to_repeat(spark, tabl
         table.seed(offer)
 
 
+def test_adopted_files_are_shared_until_a_compaction_and_never_touched(spark, table, tmp_path):
+    payments(spark, (1, "2025-01-01", 10)).write.parquet(str(tmp_path / "history"))
+    original = {path: path.read_bytes() for path in (tmp_path / "history").iterdir()}
+    table.adopt(str(tmp_path / "history"))
+    assert not list(Path(table.store.path).rglob("*.parquet"))
+
+    table.append(delivery(spark, 7, (0, 2, None, 1), (1, 3, "2025-01-02", 1)), "arrival_id", "feed")
+    for shares_files in (True, False):
+        assert any("/history/" in path for path in table.read().inputFiles()) == shares_files
+        assert tuples(table.read_days(date(2025, 1, 1), date(2025, 1, 2)), "user_id") == [(1,), (3,)]
+        assert tuples(table.read_added_by("feed"), "user_id", "source_id") == [(3, 8)]
+        table.compact()
+    assert {path: path.read_bytes() for path in (tmp_path / "history").iterdir()} == original
+
+
 def test_a_medium_offer_filters_the_history_before_it_is_shuffled(spark):
     stored = spark.range(50_000).selectExpr("string(id) AS transaction_id")
     offered = spark.range(49_000, 52_000).selectExpr("string(id) AS transaction_id", "id")

@@ -4,7 +4,7 @@ import pytest
 
 from tests.rows import delivery, payments, tuples
 from tillroll.sources.payment_table import PaymentTable
-from tillroll.sources.working_copy import working_copy
+from tillroll.sources.working_copy import empty_table
 from tillroll.streaming import views
 
 
@@ -15,7 +15,9 @@ def last_changes(table, dataset):
 
 def test_only_the_affected_days_are_written(spark):
     trend = views.SpendTrend()
-    table = working_copy(payments(spark, (1, "2025-01-01", 7), (1, "2025-01-31", 7), (2, "2025-01-10", 1)), [trend])
+    table = empty_table(spark, [trend]).seed(
+        payments(spark, (1, "2025-01-01", 7), (1, "2025-01-31", 7), (2, "2025-01-10", 1))
+    )
     table.append(delivery(spark, 0, (10, 1, "2025-01-10", 14)), "arrival_id", "feed")
     assert tuples(last_changes(table, trend.totals), "user_id", "day(spend_date)", "daily_total") == [(1, 10, 14)]
     assert tuples(last_changes(table, trend.days), "day(spend_date)", "rolling_7d_avg") == [
@@ -27,7 +29,7 @@ def test_only_the_affected_days_are_written(spark):
 def test_a_late_payment_joins_two_sessions_and_a_replay_changes_nothing(spark):
     sessions = views.Sessions()
     times = ["10:00", "11:00", "11:30:00.000001"]
-    table = working_copy(payments(spark, *((1, f"2025-01-01 {time}", 1) for time in times)), [sessions])
+    table = empty_table(spark, [sessions]).seed(payments(spark, *((1, f"2025-01-01 {time}", 1) for time in times)))
     assert sessions.read(table).count() == 3
     for _ in range(2):
         table.append(delivery(spark, 0, (10, 1, "2025-01-01 10:30", None)), "arrival_id", "feed")
@@ -37,8 +39,8 @@ def test_a_late_payment_joins_two_sessions_and_a_replay_changes_nothing(spark):
 
 def test_a_late_payment_between_old_ones_shortens_the_gap_and_moves_other_ranks(spark):
     profiles = views.RiskProfiles()
-    table = working_copy(
-        payments(spark, (1, "2025-01-01 10:00", 1), (1, "2025-01-01 11:00", 1), (2, None, 5)), [profiles]
+    table = empty_table(spark, [profiles]).seed(
+        payments(spark, (1, "2025-01-01 10:00", 1), (1, "2025-01-01 11:00", 1), (2, None, 5))
     )
     table.append(delivery(spark, 0, (10, 1, "2025-01-01 10:50", 4)), "arrival_id", "feed")
     found = tuples(profiles.read(table), "user_id", "global_whale_rank", "shortest_time_between_transactions_mins")
@@ -48,14 +50,14 @@ def test_a_late_payment_between_old_ones_shortens_the_gap_and_moves_other_ranks(
 
 def test_a_first_amount_sets_the_mark_and_a_repeated_key_does_not(spark):
     alerts = views.SpikeAlerts()
-    table = working_copy(payments(spark, (1, None, 10)), [alerts])
+    table = empty_table(spark, [alerts]).seed(payments(spark, (1, None, 10)))
     arrivals = [(0, 1, None, 99), (1, 1, None, 10), (2, 1, None, 11), (3, 2, None, 5), (4, 2, None, 6)]
     table.append(delivery(spark, 0, *arrivals), "arrival_id", "feed")
     assert tuples(alerts.read(table), "arrival_id", "previous_max") == [(2, 10), (4, 5)]
 
 
 def test_a_writer_that_would_leave_a_view_stale_is_refused(spark):
-    table = working_copy(payments(spark, (1, "2025-01-01", 10)), [views.DailyTotals()])
+    table = empty_table(spark, [views.DailyTotals()]).seed(payments(spark, (1, "2025-01-01", 10)))
     PaymentTable(spark, table.store.path).compact()
     with pytest.raises(ValueError, match="DailyTotals"):
         PaymentTable(spark, table.store.path).append(delivery(spark, 0, (5, 1, "2025-01-01", 1)), "arrival_id", "feed")

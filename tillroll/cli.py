@@ -44,6 +44,11 @@ def named_queries() -> dict[str, Query]:
     }
 
 
+def adopt(spark: SparkSession, table: str, parquet: str) -> None:
+    """Start a table on top of existing Parquet payments with unique keys, without copying them."""
+    PaymentTable(spark, table).adopt(parquet)
+
+
 def load(spark: SparkSession, landing: str, table: str, infer_times: bool = False) -> DataFrame:
     """Load the new CSV files of a landing folder, and give the table's load report, latest first."""
     report = Loader(landing, PaymentTable(spark, table), infer_times).run()
@@ -126,12 +131,13 @@ def query(spark: SparkSession, name: str, data: str) -> DataFrame:
 
 
 _COMMANDS = (
-    load, watch, publish, summary, risk, risk_documents, trend, dashboards, backfill, nightly, cadence, export, compact,
-    catalog.create_table, catalog.drop_table, query,
+    adopt, load, watch, publish, summary, risk, risk_documents, trend, dashboards,
+    backfill, nightly, cadence, export, compact, catalog.create_table, catalog.drop_table, query,
 )
 _OPTIONS = {
     "landing": {"help": "folder in which CSV files arrive"},
     "table": {"help": "folder of the payment table"},
+    "parquet": {"help": "path of the existing payments"},
     "folder": {"help": "new folder to write to"},
     "checkpoint": {"help": "folder for the stream's progress"},
     "interval": {"help": 'how often to look, such as "30 seconds"; without it, load what is there and stop'},

@@ -49,7 +49,7 @@ def ingest_retry_after_failure(spark: SparkSession, data_dir: str) -> DataFrame:
     Returns the added rows with the file that supplied each. They equal those of an undisturbed load.
     """
     zone = LandingZone(spark).receive(*inputs.uploads(spark, data_dir))
-    table = working_copy(inputs.stored(spark, data_dir))
+    table = working_copy(spark, data_dir)
     interrupt_commit, interrupt_clean_up = FailOnce("before the commit"), FailOnce("before the clean-up")
 
     def clean_up(loaded: DataFrame) -> None:
@@ -57,8 +57,7 @@ def ingest_retry_after_failure(spark: SparkSession, data_dir: str) -> DataFrame:
         zone.remove(loaded)
 
     Loader(zone.path, table, before_commit=interrupt_commit, after_commit=clean_up, retry_delay_seconds=0).run()
-    added = table.read_with_sources().where(F.col("source") == UPLOAD)
-    return added.selectExpr(*PAYMENT_COLUMNS, "source_id AS file_id")
+    return table.read_added_by(UPLOAD).withColumnRenamed("source_id", "file_id")
 
 
 def check_landed_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -120,7 +119,7 @@ def validate_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quarantine_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add the valid new staged rows to the stored ones, quarantine the invalid ones, and give each row's outcome."""
-    return deliveries.salvage(inputs.staged(spark, data_dir), working_copy(inputs.stored(spark, data_dir)))
+    return deliveries.salvage(inputs.staged(spark, data_dir), working_copy(spark, data_dir))
 
 
 def dedup_first_wins(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -146,6 +145,6 @@ def _staged_times(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _loaded_uploads(spark: SparkSession, data_dir: str, infer_times: bool = False) -> Loader:
     zone = LandingZone(spark).receive(*inputs.uploads(spark, data_dir))
-    loader = Loader(zone.path, working_copy(inputs.stored(spark, data_dir)), infer_times, after_commit=zone.remove)
+    loader = Loader(zone.path, working_copy(spark, data_dir), infer_times, after_commit=zone.remove)
     loader.run()
     return loader

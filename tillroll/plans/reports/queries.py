@@ -152,7 +152,7 @@ def upload_to_reports(
 ) -> DataFrame:
     """Run the whole service once: load the uploads, publish all reports, and give an overview of every user."""
     zone = LandingZone(spark).receive(*inputs.uploads(spark, data_dir))
-    loader = Loader(zone.path, working_copy(inputs.stored(spark, data_dir)), after_commit=zone.remove)
+    loader = Loader(zone.path, working_copy(spark, data_dir), after_commit=zone.remove)
     return publish.load_and_publish(loader, start, end).overview()
 
 

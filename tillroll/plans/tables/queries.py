@@ -19,7 +19,7 @@ from tillroll.workspace import materialize, scratch_folder, scratch_path
 
 def append_if_absent(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the incoming rows into the stored payments, twice; the second run adds nothing. Returns the table."""
-    table = working_copy(inputs.stored(spark, data_dir))
+    table = empty_table(spark).seed(inputs.stored(spark, data_dir))
     for _ in range(2):
         table.append(inputs.incoming(spark, data_dir), "arrival_id", "delivery")
     return table.read()
@@ -29,20 +29,18 @@ def bulk_backfill(
     spark: SparkSession, data_dir: str, as_of: datetime = datetime(2026, 1, 1), seed: int = 0
 ) -> DataFrame:
     """Double the stored payments with a year of stand-ins; a second run adds nothing. Returns the added rows."""
-    stored = inputs.stored(spark, data_dir)
-    table, rows = working_copy(stored), stored.count()
+    table, rows = working_copy(spark, data_dir), inputs.stored(spark, data_dir).count()
     for _ in range(2):
         backfill.backfill(table, as_of, rows, seed)
-    final = table.read_with_sources()
-    added = final.where(F.col("source") == backfill.BACKFILL)
-    return added.selectExpr("source_id AS row_no", *PAYMENT_COLUMNS, f"{final.count()}L AS table_rows")
+    added = table.read_added_by(backfill.BACKFILL)
+    return added.selectExpr("source_id AS row_no", *PAYMENT_COLUMNS, f"{table.read().count()}L AS table_rows")
 
 
 def nightly_append(
     spark: SparkSession, data_dir: str, first_night: date = date(2026, 1, 1), seed: int = 0
 ) -> DataFrame:
     """Run the nightly batch for two nights, the first of them twice, and count each day's rows and additions."""
-    table = working_copy(inputs.stored(spark, data_dir))
+    table = working_copy(spark, data_dir)
     for night in (first_night, first_night, first_night + timedelta(days=1)):
         backfill.nightly(table, night, seed=seed)
     is_added = f"FILTER (WHERE source = '{backfill.NIGHTLY}')"

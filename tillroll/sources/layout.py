@@ -8,7 +8,7 @@ from tillroll.operators.ordered import OrderedGroups
 from tillroll.schema import KEY, PAYMENT_COLUMNS
 
 MONTH = "payment_month"
-ROWS_PER_FILE = 2_000_000
+ROWS_PER_FILE = 500_000
 
 
 def clustered(payments: DataFrame, max_files: DataFrame | None = None, rows_per_file: int = ROWS_PER_FILE) -> DataFrame:

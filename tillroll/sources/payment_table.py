@@ -1,6 +1,6 @@
 """The payment table: append-only, with one row per key, of which the first to arrive wins."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import date
 from typing import Protocol
@@ -15,7 +15,7 @@ from tillroll.sources import layout
 from tillroll.sources.store import Commit, Dataset, Store
 from tillroll.workspace import materialize
 
-# Every row records the kind of job that added it and its id there: an upload's file, a feed's arrival.
+# Every written row records the kind of job that added it and its id there: a file's id, an arrival's number.
 PAYMENTS = Dataset("payments", f"{PAYMENT_SCHEMA}, source string, source_id bigint")
 SEED = "seed"
 
@@ -52,35 +52,40 @@ class PaymentTable:
     def read_with_sources(self) -> DataFrame:
         return self.store.read(PAYMENTS)
 
+    def read_added_by(self, source: str) -> DataFrame:
+        """The payments that one kind of job added, with their `source_id`. Adopted files are not opened."""
+        return self.store.read_own(PAYMENTS).where(F.col("source") == source).drop("source")
+
     def read_days(self, start: date, end: date) -> DataFrame:
         """The payments of an inclusive date range. In the clustered part, other months' files are not opened."""
         clustered, appended = self.store.layers(PAYMENTS)
-        if not clustered:
-            return self.read().where(within_days(start, end))
-        months = self.spark.read.schema(f"{PAYMENT_SCHEMA}, {layout.MONTH} date").parquet(*clustered)
-        rows = months.where(F.col(layout.MONTH).between(start.replace(day=1), end)).drop(layout.MONTH)
-        if appended:
-            rows = rows.unionByName(self.spark.read.schema(PAYMENT_SCHEMA).parquet(*appended))
+        rows = self.store.read_layers(PAYMENTS, appended).select(*PAYMENT_COLUMNS)
+        if clustered:
+            months = self.spark.read.schema(f"{PAYMENT_SCHEMA}, {layout.MONTH} date").parquet(*clustered)
+            rows = rows.union(months.where(F.col(layout.MONTH).between(start.replace(day=1), end)).drop(layout.MONTH))
         return rows.where(within_days(start, end))
 
+    def adopt(self, parquet_path: str) -> "PaymentTable":
+        """Start a new table on top of existing payments with unique keys, without copying them.
+
+        Their files are only ever read, and must stay as they are until the table has been compacted.
+        """
+        in_files = self.spark.read.option("recursiveFileLookup", True).parquet(parquet_path).columns
+        missing = set(PAYMENT_COLUMNS) - set(in_files)
+        if missing:
+            raise ValueError(f"{parquet_path} lacks the columns: {', '.join(sorted(missing))}")
+        return self._start(lambda commit: commit.link(PAYMENTS, parquet_path))
+
     def seed(self, payments: DataFrame, *, cluster: bool = False, split_by: str | None = None) -> "PaymentTable":
-        """Fill a new table from a copy whose keys are known to be unique, without a shuffle on the key.
+        """Start a new table with a copy of payments whose keys are known to be unique, without a shuffle on the key.
 
         `cluster` lays the rows out for `read_days`. Else `split_by` may name a column whose values get files
         of their own.
         """
-        with self.store.commit(SEED) as commit:
-            if any(self.store.layers(PAYMENTS)):
-                raise ValueError(f"{self.store.path} has payments already; use append")
-            history = self.read()
-            rows = _with_source(payments, SEED, "NULL", *filter(None, [split_by]))
-            if cluster:
-                written = commit.replace(PAYMENTS, layout.clustered(rows), layout.MONTH)
-            else:
-                written = commit.append(PAYMENTS, rows, split_by)
-            if self._views:
-                self._update_views(commit, Increment(written, written.count(), history))
-        return self
+        rows = _with_source(payments, SEED, "NULL", *filter(None, [split_by]))
+        if cluster:
+            return self._start(lambda commit: commit.replace(PAYMENTS, layout.clustered(rows), layout.MONTH))
+        return self._start(lambda commit: commit.append(PAYMENTS, rows, split_by))
 
     def append(self, rows: DataFrame, order: str, source: str) -> dict:
         """Add, in one commit, the first row by the unique number `order` of every key that is not stored yet.
@@ -128,6 +133,15 @@ class PaymentTable:
             commit.summary["views"] = self._kept_views()
         return commit.summary
 
+    def _start(self, fill: Callable[[Commit], DataFrame]) -> "PaymentTable":
+        with self.store.commit(SEED) as commit:
+            if any(self.store.layers(PAYMENTS)):
+                raise ValueError(f"{self.store.path} has payments already; use append")
+            first_rows = fill(commit)
+            if self._views:
+                self._update_views(commit, Increment(first_rows, first_rows.count(), self.read()))
+        return self
+
     def _kept_views(self) -> list[str] | None:
         """The names of the views that are current; None for a new table."""
         last = self.store.last_summary(PAYMENTS)

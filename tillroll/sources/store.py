@@ -1,8 +1,9 @@
 """Parquet datasets that change together, wholly or not at all.
 
-    <path>/commits/0000000001/<dataset>/        rows that the commit adds
-    <path>/commits/0000000002/<dataset>.full/   rows that replace all earlier ones
-    <path>/commits/0000000002/summary.json      what the commit did
+    <path>/commits/0000000001/<dataset>.link    the path of files that are kept elsewhere and only read
+    <path>/commits/0000000002/<dataset>/        rows that the commit adds
+    <path>/commits/0000000003/<dataset>.full/   rows that replace all earlier ones
+    <path>/commits/0000000003/summary.json      what the commit did
     <path>/staging/<random>/                    a commit in the making, which no reader looks at
 
 A commit is published by one folder rename, so the file system must rename atomically, as it must for
@@ -26,7 +27,7 @@ MAX_LAYERS = 16
 
 DELETED = "_deleted"
 _VERSION = "_commit"
-_FULL = ".full"
+_FULL, _LINK = ".full", ".link"
 _SUMMARY = "summary.json"
 
 
@@ -73,7 +74,30 @@ class Store:
     def read(self, dataset: Dataset, among: DataFrame | None = None) -> DataFrame:
         """The current rows, or only those that match a row of `among`, which holds some of the key columns."""
         full, changes = self.layers(dataset)
-        return self._merged(dataset, full + changes, among)
+        return self.read_layers(dataset, full + changes, among)
+
+    def read_own(self, dataset: Dataset) -> DataFrame:
+        """The current rows without those in linked files."""
+        full, changes = self.layers(dataset)
+        return self.read_layers(dataset, [folder for folder in full + changes if not folder.endswith(_LINK)])
+
+    def read_layers(self, dataset: Dataset, folders: list[str], among: DataFrame | None = None) -> DataFrame:
+        """The rows of some `layers` taken together."""
+        if not folders:
+            # Known to be empty, the dataset drops out of every plan together with the joins on it.
+            return self.spark.createDataFrame([], dataset.schema).where("false")
+        paths = (HadoopPath(self.spark, each).read_text() if each.endswith(_LINK) else each for each in folders)
+        rows = self.spark.read.schema(dataset.file_schema).option("recursiveFileLookup", True).parquet(*paths)
+        columns = [name for name in rows.columns if name not in (_VERSION, DELETED)]
+        if among is not None:
+            rows = rows.join(among, among.columns, "left_semi")
+        if dataset.key and len(folders) > 1:
+            values = F.struct(*(name for name in rows.columns if name not in dataset.key))
+            latest = F.max_by(values, _VERSION).alias("_latest")
+            rows = rows.groupBy(*dataset.key).agg(latest).select(*dataset.key, "_latest.*")
+        if dataset.key:
+            rows = rows.where(f"NOT {DELETED}")
+        return rows.select(columns)
 
     def history(self) -> list[dict]:
         """The summary of every commit, oldest first."""
@@ -117,7 +141,7 @@ class Store:
         return json.loads(HadoopPath(self.spark, path).read_text())
 
     def _folders(self, dataset: Dataset) -> list[str]:
-        return self._published(dataset.name, dataset.name + _FULL)
+        return self._published(dataset.name, dataset.name + _FULL, dataset.name + _LINK)
 
     def _published(self, *names: str) -> list[str]:
         self._catch_up()
@@ -133,26 +157,10 @@ class Store:
         self._entries = entries
         return number
 
-    def _merged(self, dataset: Dataset, folders: list[str], among: DataFrame | None = None) -> DataFrame:
-        if not folders:
-            # Known to be empty, the dataset drops out of every plan together with the joins on it.
-            return self.spark.createDataFrame([], dataset.schema).where("false")
-        rows = self.spark.read.schema(dataset.file_schema).option("recursiveFileLookup", True).parquet(*folders)
-        columns = [name for name in rows.columns if name not in (_VERSION, DELETED)]
-        if among is not None:
-            rows = rows.join(among, among.columns, "left_semi")
-        if dataset.key and len(folders) > 1:
-            values = F.struct(*(name for name in rows.columns if name not in dataset.key))
-            latest = F.max_by(values, _VERSION).alias("_latest")
-            rows = rows.groupBy(*dataset.key).agg(latest).select(*dataset.key, "_latest.*")
-        if dataset.key:
-            rows = rows.where(f"NOT {DELETED}")
-        return rows.select(columns)
-
 
 @dataclass(frozen=True)
 class Commit:
-    """Writes that are not visible yet, at most one per dataset. `append` and `replace` return a scan of their rows."""
+    """Writes that are not visible yet, at most one per dataset. All but `upsert` return a scan of their rows."""
 
     store: Store
     number: int
@@ -163,18 +171,25 @@ class Commit:
     def read(self, dataset: Dataset) -> DataFrame:
         """The rows that a dataset will have if the commit is published now."""
         if dataset.name + _FULL in self._written:
-            return self.store._merged(dataset, [self._written[dataset.name + _FULL]])
+            return self.store.read_layers(dataset, [self._written[dataset.name + _FULL]])
         full, changes = self.store.layers(dataset)
         staged = [self._written[dataset.name]] if dataset.name in self._written else []
-        return self.store._merged(dataset, full + changes + staged)
+        return self.store.read_layers(dataset, full + changes + staged)
 
     def append(self, dataset: Dataset, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
-        return self.store._merged(dataset, [self._write(dataset.name, rows, partition_by)])
+        return self.store.read_layers(dataset, [self._write(dataset.name, rows, partition_by)])
+
+    def link(self, dataset: Dataset, path: str) -> DataFrame:
+        """Append existing Parquet files where they lie. They must not change; columns that they lack read as null."""
+        link = HadoopPath(self.store.spark, f"{self.folder}/{dataset.name}{_LINK}")
+        link.write_text(HadoopPath(self.store.spark, path).uri)
+        self._written[dataset.name] = link.uri
+        return self.store.read_layers(dataset, [link.uri])
 
     def replace(self, dataset: Dataset, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
         if dataset.key:
             rows = self._versioned(rows)
-        return self.store._merged(dataset, [self._write(dataset.name + _FULL, rows, partition_by)])
+        return self.store.read_layers(dataset, [self._write(dataset.name + _FULL, rows, partition_by)])
 
     def upsert(self, dataset: Dataset, rows: DataFrame) -> None:
         """Set the row of each given key, or remove it where the optional column `DELETED` is true.

@@ -2,8 +2,9 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
+from tillroll.sources.inputs import input_path
 from tillroll.sources.payment_table import PaymentTable, View
 from tillroll.workspace import scratch_folder
 
@@ -12,5 +13,6 @@ def empty_table(spark: SparkSession, views: Sequence[View] = ()) -> PaymentTable
     return PaymentTable(spark, scratch_folder(spark, "payments"), views)
 
 
-def working_copy(payments: DataFrame, views: Sequence[View] = ()) -> PaymentTable:
-    return empty_table(payments.sparkSession, views).seed(payments)
+def working_copy(spark: SparkSession, data_dir: str, views: Sequence[View] = ()) -> PaymentTable:
+    """A table that starts as the stored payments. It shares their files, so it costs nothing at any size."""
+    return empty_table(spark, views).adopt(input_path(data_dir, "stored_transactions"))

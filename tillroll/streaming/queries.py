@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 
 from tillroll.plans.ingest.loader import Loader
 from tillroll.retry import FailOnce
-from tillroll.schema import PAYMENT_COLUMNS
 from tillroll.sources import inputs
 from tillroll.sources.landing import LandingZone
 from tillroll.sources.payment_table import PaymentTable
@@ -20,7 +19,7 @@ from tillroll.workspace import scratch_folder
 def incremental_daily_spend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the daily totals current by upserts as three deliveries arrive, the last of them twice."""
     totals = views.DailyTotals()
-    table = working_copy(inputs.stored(spark, data_dir), [totals])
+    table = working_copy(spark, data_dir, [totals])
     deliveries = increments(inputs.incoming(spark, data_dir))
     for delivery in [*deliveries, deliveries[-1]]:
         table.append(delivery, "arrival_id", jobs.DELIVERY)
@@ -30,7 +29,7 @@ def incremental_daily_spend(spark: SparkSession, data_dir: str) -> DataFrame:
 def incremental_risk_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the risk profiles and refresh them after each of two deliveries: touched users first, then all ranks."""
     profiles = views.RiskProfiles()
-    table = working_copy(inputs.stored(spark, data_dir), [profiles])
+    table = working_copy(spark, data_dir, [profiles])
     for delivery in increments(inputs.incoming(spark, data_dir), 2):
         table.append(delivery, "arrival_id", jobs.DELIVERY)
     return profiles.read(table)
@@ -53,7 +52,7 @@ def stream_replay_late(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Returns the added rows, each exactly once.
     """
-    table, replay = working_copy(inputs.stored(spark, data_dir)), _incoming_feed(spark, data_dir)
+    table, replay = working_copy(spark, data_dir), _incoming_feed(spark, data_dir)
     crash = FailOnce("before the progress is saved")
     job = jobs.append_payments(replay.stream, table, after_append=crash)
     for _ in replay.releases():
@@ -63,8 +62,7 @@ def stream_replay_late(spark: SparkSession, data_dir: str) -> DataFrame:
             if crash.moment not in str(error):
                 raise
             job.catch_up(replay.checkpoint)
-    added = table.read_with_sources().where(F.col("source") == jobs.DELIVERY)
-    return added.selectExpr(*PAYMENT_COLUMNS, "source_id AS arrival_id")
+    return table.read_added_by(jobs.DELIVERY).withColumnRenamed("source_id", "arrival_id")
 
 
 def stream_user_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -107,7 +105,7 @@ def stream_spending_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_spike_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alert as soon as an arriving payment beats the user's largest payment so far."""
     alerts = views.SpikeAlerts()
-    return alerts.read(_fed(working_copy(inputs.stored(spark, data_dir), [alerts]), data_dir))
+    return alerts.read(_fed(working_copy(spark, data_dir, [alerts]), data_dir))
 
 
 def _incoming_feed(spark: SparkSession, data_dir: str) -> Replay:
