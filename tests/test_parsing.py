@@ -95,6 +95,12 @@ def test_inferred_times_never_depend_on_the_day_of_the_run(spark):
     assert_parses(spark, lambda text: infer_timestamp(F.col(text)), times(valid), [*invalid, "2025-01-01 10:00 EST"])
 
 
+def test_inference_copes_with_a_batch_that_leaves_it_nothing(spark):
+    for texts in ([None], ["soon"], ["1 of those days"]):
+        rows = frame(spark, "text string", [(text,) for text in texts])
+        assert tuples(rows.select(infer_timestamp(F.col("text")))) == [(None,)]
+
+
 def test_inference_only_recovers_what_the_fixed_forms_refuse(spark, sample_dir):
     strict = queries.parse_timestamps(spark, sample_dir).toDF("row_id", "strict_status", "strict_time")
     both = queries.parse_free_form_timestamps(spark, sample_dir).join(strict, "row_id")

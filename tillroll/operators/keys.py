@@ -15,9 +15,10 @@ def first_per_key(rows: DataFrame, order: Sequence[str], *aggregates: Column) ->
 
     Each task keeps one row per key before the shuffle, so a key may repeat any number of times.
     """
-    values = F.struct(*(name for name in rows.columns if name != KEY))
-    grouped = rows.groupBy(KEY).agg(F.min_by(values, F.struct(*order)).alias("_first"), *aggregates)
-    return grouped.select(KEY, "_first.*", *grouped.columns[2:])
+    values = [name for name in rows.columns if name != KEY]
+    first = F.min(F.struct(*order, *(name for name in values if name not in order)))
+    grouped = rows.groupBy(KEY).agg(first.alias("_first"), *aggregates)
+    return grouped.selectExpr(KEY, *(f"_first.{name}" for name in values), *grouped.columns[2:])
 
 
 def stored_counterparts(stored: DataFrame, offered: DataFrame, offered_count: int) -> DataFrame:

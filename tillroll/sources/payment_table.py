@@ -94,7 +94,7 @@ class PaymentTable:
         again adds nothing, so the call is safe to retry.
         """
         with self.store.commit(source) as commit:
-            self.stage(commit, rows, [order], source, source_id=order)
+            self.stage(commit, rows.select(*PAYMENT_COLUMNS, order), [order], source, source_id=order)
         return commit.summary
 
     def stage(
