@@ -7,6 +7,7 @@ from itertools import combinations, pairwise
 import pytest
 
 from tests.rows import frame, key, tuples
+from tillroll.operators import graph
 from tillroll.operators.coincidence import repeated_coincidences
 from tillroll.operators.graph import connected_components, nearest_sources
 from tillroll.session import settings
@@ -67,3 +68,21 @@ def test_nearest_source_is_the_lowest_at_the_least_distance(spark, edges_per_tas
 def test_a_chain_of_thousands_is_walked_to_its_end(spark):
     found = nearest_sources(spark.range(5000).selectExpr("id AS a", "id + 1 AS b"), spark.range(1).toDF("node"))
     assert tuples(found) == [(node, node, 0) for node in range(5001)]
+
+
+def test_the_long_tails_of_a_large_ring_are_finished_inside_tasks(spark, as_if_large, monkeypatch):
+    monkeypatch.setattr(graph, "LEVELS_PER_DIVISION", 2)
+    draw = random.Random(3)
+    core = {tuple(sorted(draw.sample(range(200), 2))) for _ in range(700)}
+    edges = [*core, *pairwise([0, *range(1000, 1300), 1]), *pairwise([2, *range(2000, 2100)])]
+    sources = [(150,), (7,)]
+
+    expected = {source: (0, source) for (source,) in sources}
+    for _ in edges:
+        for node, neighbour in edges + [edge[::-1] for edge in edges]:
+            if node in expected:
+                offer = expected[node][0] + 1, expected[node][1]
+                expected[neighbour] = min(expected.get(neighbour, offer), offer)
+
+    found = nearest_sources(frame(spark, "a bigint, b bigint", edges), frame(spark, "node bigint", sources), 450)
+    assert tuples(found) == sorted((node, *best) for node, best in expected.items())

@@ -6,7 +6,8 @@ Both loops run until nothing changes, and every pass is written to the shared sc
 from collections import defaultdict
 from collections.abc import Iterator
 from functools import reduce
-from itertools import count
+from itertools import count, islice
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -17,6 +18,7 @@ from tillroll.operators.joins import broadcast_if_small, lookup_join
 from tillroll.workspace import materialize
 
 EDGES_PER_TASK = 100_000
+LEVELS_PER_DIVISION = 8
 
 
 def both_directions(edges: DataFrame) -> DataFrame:
@@ -54,8 +56,30 @@ def nearest_sources(edges: DataFrame, sources: DataFrame, edges_per_task: int =
     """`(node, hops, source)` for each distinct `node` of `sources` and all nodes that reach one; lowest source on ties.
 
     A search across the cluster costs one pass per hop. So components of at most `edges_per_task` edges, however
-    long, are searched side by side inside tasks, and only larger ones level by level.
+    long, are searched side by side inside tasks, and only larger ones level by level. After a few levels, what is
+    left of those has usually fallen apart into small pieces, so it is divided anew.
     """
+    frontier = materialize(sources.selectExpr("node", "0L AS hops", "node AS source"))
+    found = [frontier]
+    while True:
+        reached, edges = _search_small_components(edges, frontier, edges_per_task)
+        found.append(reached)
+        if edges is None:
+            break
+        levels = list(islice(_search_by_level(both_directions(edges), frontier), LEVELS_PER_DIVISION))
+        found += levels
+        if len(levels) < LEVELS_PER_DIVISION:
+            break
+        finished, frontier = reduce(DataFrame.union, [frontier, *levels[:-1]]), levels[-1]
+        for end, other in ("a", "b"), ("b", "a"):
+            edges = materialize(lookup_join(edges, finished.select("node").toDF(end), [end], "anti", spread=[other]))
+    return reduce(DataFrame.union, found)
+
+
+def _search_small_components(
+    edges: DataFrame, frontier: DataFrame, edges_per_task: int
+) -> tuple[DataFrame, DataFrame | None]:
+    """The nodes that the frontier reaches in the small components, and the edges of the large ones, if any."""
     components = connected_components(edges).withColumnRenamed("node", "a")
     placed = materialize(lookup_join(edges, components, ["a"], spread=["b"]))
     large = materialize(placed.groupBy("component").count().where(f"count > {edges_per_task}").select("component"))
@@ -64,14 +88,17 @@ def nearest_sources(edges: DataFrame, sources: DataFrame, edges_per_task: int =
     def of_large(rows: DataFrame, how: str) -> DataFrame:
         return lookup_join(rows, large, ["component"], how, spread=["a", "b"], lookup_rows=large_count)
 
-    # A source travels with its component's edges as a loop.
-    loops = components.join(sources.selectExpr("node AS a"), "a").selectExpr("a", "a AS b", "component")
-    small = of_large(placed.unionByName(loops), "left_anti").groupBy("component").agg(F.collect_list(F.array("a", "b")))
-    start = sources.selectExpr("node", "0L AS hops", "node AS source")
-    found = [start, small.mapInArrow(_search_components, "node bigint, hops bigint, source bigint")]
-    if large_count:
-        found += _search_by_level(materialize(both_directions(of_large(placed, "left_semi"))), materialize(start))
-    return reduce(DataFrame.unionByName, found)
+    starts = components.join(frontier.withColumnRenamed("node", "a"), "a")
+    small = (
+        of_large(placed.unionByName(starts, allowMissingColumns=True), "anti")
+        .groupBy("component")
+        .agg(
+            F.expr("collect_list(array(a, b)) FILTER (WHERE b IS NOT NULL) AS edges"),
+            F.expr("collect_list(array(a, hops, source)) FILTER (WHERE b IS NULL) AS starts"),
+        )
+    )
+    reached = small.where("size(starts) > 0").mapInArrow(_search_batches, "node bigint, hops bigint, source bigint")
+    return reached, materialize(of_large(placed, "semi").select("a", "b")) if large_count else None
 
 
 def _to_parent(rows: DataFrame, column: str, other: str, parents: DataFrame, size: int) -> DataFrame:
@@ -95,21 +122,22 @@ def _contract_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
         yield pa.record_batch({"node": ranked[:, 1], "root": ranked[root, 1], "priority": ranked[root, 0]})
 
 
-def _search_components(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _search_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        reached = [row for edges in batch.column(1) for row in _breadth_first(edges.as_py())]
+        components = zip(batch["edges"], batch["starts"])
+        reached = [row for edges, starts in components for row in _breadth_first(edges.as_py(), starts.as_py())]
         columns = np.array(reached, dtype=np.int64).reshape(-1, 3).T
         yield pa.record_batch(list(columns), names=["node", "hops", "source"])
 
 
-def _breadth_first(edges: list[list[int]]) -> Iterator[tuple[int, int, int]]:
-    """Starting from the sources in ascending order, each node is first reached from its lowest nearest one."""
+def _breadth_first(edges: list[list[int]], starts: list[list[int]]) -> Iterator[tuple[int, int, int]]:
+    """The starts have equal hops. Taken in order of their source, they reach each node first from its lowest one."""
     neighbours = defaultdict(list)
     for a, b in edges:
         neighbours[a].append(b)
         neighbours[b].append(a)
-    seen = {a for a, b in edges if a == b}
-    queue = [(source, 0, source) for source in sorted(seen)]
+    seen = {node for node, _, _ in starts}
+    queue = sorted(starts, key=itemgetter(2))
     for node, hops, source in queue:
         for neighbour in neighbours[node]:
             if neighbour not in seen:
@@ -119,16 +147,18 @@ def _breadth_first(edges: list[list[int]]) -> Iterator[tuple[int, int, int]]:
 
 
 def _search_by_level(arcs: DataFrame, start: DataFrame) -> Iterator[DataFrame]:
-    """Yield the nodes at 1, 2, ... hops. A neighbour that was seen before lies in one of the last two levels."""
+    """Yield the nodes one, two, ... hops further. A neighbour that was seen before lies in the last two levels."""
     earlier = frontier = start
     earlier_size = size = start.count()
-    while size:
+    while True:
         reached = (
             lookup_join(arcs, frontier, ["node"], spread=["neighbour"], lookup_rows=size)
             .groupBy(F.col("neighbour").alias("node"))
             .agg(F.expr("min(hops) + 1 AS hops"), F.min("source").alias("source"))
         )
         seen = broadcast_if_small(earlier.union(frontier).select("node"), earlier_size + size)
-        earlier, frontier = frontier, materialize(reached.join(seen, "node", "left_anti"))
+        earlier, frontier = frontier, materialize(reached.join(seen, "node", "anti"))
         earlier_size, size = size, frontier.count()
+        if not size:
+            return
         yield frontier
