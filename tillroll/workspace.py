@@ -9,9 +9,11 @@ import uuid
 from collections.abc import Iterator
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillroll.session import settings
 from tillroll.sources.filesystem import HadoopPath
 
 _cleanup: ContextVar[ExitStack | None] = ContextVar("scratch_cleanup", default=None)
@@ -43,8 +45,12 @@ def scratch_scope() -> Iterator[None]:
 
 
 def write_table(rows: DataFrame, path: str) -> DataFrame:
-    """Write rows to a path that must not exist yet, and return a scan of the written copy."""
-    rows.write.parquet(path)
+    """Write rows to a path that must not exist yet, and return a scan of the written copy.
+
+    The job's shuffle files are released at once. Otherwise they would pile up until the next garbage collection.
+    """
+    with settings(rows.sparkSession, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}):
+        rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
@@ -58,7 +64,12 @@ def _shared_root(spark: SparkSession) -> str:
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if configured:
         return configured
-    if not context.master.startswith("local"):
+    if context.master.partition("[")[0] != "local":
         raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="tillroll-"))
-    return context.getCheckpointDir()
+    return _single_machine_root()
+
+
+@cache
+def _single_machine_root() -> str:
+    """Where no folder is set and all tasks run in this process. The session's settings stay as they are."""
+    return f"file://{tempfile.mkdtemp(prefix='tillroll-')}"
