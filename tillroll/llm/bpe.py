@@ -14,11 +14,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.llm.pieces import RUN_BYTES, SPLIT_PATTERN, PieceEncoder
-from tillroll.llm.texts import binary_array, bytes_of, list_array, offsets_from, offsets_of, owners, runs
-from tillroll.llm.texts import with_text_columns
+from tillroll.llm.texts import (
+    TextFunction,
+    binary_array,
+    bytes_of,
+    list_array,
+    offsets_from,
+    offsets_of,
+    owners,
+    runs,
+    with_text_columns,
+)
 
 LONG_WORD_BYTES = 128
-_ROWS_PER_QUERY = 2**18
+_ROWS_PER_QUERY = 2**17
 
 # A row is a token with its byte span and the token after it. Each step joins the rows with the merge table, picks
 # pairs, drops their left tokens, and widens their right ones. A word with no pair left has reached its fixpoint.
@@ -37,8 +46,8 @@ SELECT start, token FROM state WHERE settled ORDER BY start
 ENCODE_WORDS = _CONTRACTION.format(
     step="""
         best AS (
-            SELECT word, min(merged::BIGINT << 32 | start) AS choice, arg_min(stop, merged::BIGINT << 32 | start) AS seam
-            FROM pairs GROUP BY word
+            SELECT word, min(priority) AS choice, arg_min(stop, priority) AS seam
+            FROM (SELECT *, merged::BIGINT << 32 | start AS priority FROM pairs) GROUP BY word
         ), chosen AS (
             SELECT word, (choice >> 32)::INTEGER AS merged, (choice & 4294967295)::INTEGER AS first, seam FROM best
         )
@@ -76,19 +85,28 @@ GROUP BY list ORDER BY list
 """
 
 
-def encode(docs: DataFrame, ranks_path: str) -> DataFrame:
+def encode(docs: DataFrame, ranks_path: str, and_decode: bool = False) -> DataFrame:
     """Add or replace `token_ids`: the ids of the whole `text`, with no special tokens; none for a null or empty text.
 
     Each match of `SPLIT_PATTERN` is encoded by itself, and of pairs with equal rank the leftmost merges first.
-    Repeated rows and all other columns stay.
+    Repeated rows and all other columns stay. `and_decode` adds what `decode` would, in the same pass.
     """
     tables = docs.sparkSession.sparkContext.broadcast(read_vocabulary(ranks_path))
 
-    def start():
-        encoder = PieceEncoder(Codec(*tables.value).encode)
-        return lambda texts: {"token_ids": encoder(texts)}
+    def start() -> TextFunction:
+        codec = Codec(*tables.value)
+        encoder = PieceEncoder(codec.encode)
+
+        def columns(texts: pa.StringArray) -> dict[str, pa.Array]:
+            ids = encoder(texts)
+            if not and_decode:
+                return {"token_ids": ids}
+            return {"token_ids": ids, "decoded": pa.concat_arrays(map(codec.decode, runs(ids, _ROWS_PER_QUERY)))}
 
-    return with_text_columns(docs, {"token_ids": "array<int>"}, start, RUN_BYTES)
+        return columns
+
+    schema = {"token_ids": "array<int>"} | ({"decoded": "binary"} if and_decode else {})
+    return with_text_columns(docs, schema, start, RUN_BYTES)
 
 
 def decode(rows: DataFrame, ranks_path: str) -> DataFrame:
@@ -144,15 +162,15 @@ class Codec:
         cuts[offsets_of(pa.array([word for text in strings for word in self._split(text)], pa.string()))] = True
         # No merge joins two bytes that adjoin in no token, so a word falls apart there at no cost to the result.
         cuts[1:-1] |= ~self._adjoin[data[:-1], data[1:]]
-        tokens = np.concatenate(
-            [np.zeros(0, np.int32), *map(self._contract, runs(binary_array(data, np.flatnonzero(cuts)), _ROWS_PER_QUERY))]
-        )
+        words = binary_array(data, np.flatnonzero(cuts))
+        tokens = np.concatenate([np.zeros(0, np.int32), *map(self._contract, runs(words, _ROWS_PER_QUERY))])
         return list_array(tokens[tokens >= 0], offsets_from(tokens >= 0)[offsets])
 
     def decode(self, lists: pa.ListArray) -> pa.BinaryArray:
         offsets = offsets_of(lists)
         places = np.arange(offsets[-1], dtype=np.int32)
-        found = self._query(DECODE_LISTS, pa.table({"list": owners(offsets), "place": places, "token": lists.flatten()}))
+        positions = pa.table({"list": owners(offsets), "place": places, "token": lists.flatten()})
+        found = self._query(DECODE_LISTS, positions)
         numbers = found["list"].to_numpy()
         rows, known = np.full(len(lists), len(found)), np.zeros(len(lists), np.int64)
         rows[numbers], known[numbers] = np.arange(len(found)), found["known"].to_numpy()

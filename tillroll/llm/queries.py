@@ -90,8 +90,7 @@ def mix_plan(docs: DataFrame) -> DataFrame:
 
 def encoded_and_checked(docs: DataFrame) -> DataFrame:
     """`(doc_id, n_tokens, ids_sha256, decoded_sha256, token_ids)` for every row."""
-    ranks = vocabulary_path(RANKS_FILE)
-    return bpe.decode(bpe.encode(docs.select("doc_id", "text"), ranks), ranks).selectExpr(
+    return bpe.encode(docs.select("doc_id", "text"), vocabulary_path(RANKS_FILE), and_decode=True).selectExpr(
         "doc_id",
         "bigint(size(token_ids)) AS n_tokens",
         "sha2(array_join(CAST(token_ids AS array<string>), ' '), 256) AS ids_sha256",

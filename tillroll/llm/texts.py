@@ -36,6 +36,7 @@ def with_text_columns(
         for batch in batches:
             for texts in runs(batch, run_bytes):
                 yield pa.record_batch(function(texts)).select(list(schema)).to_struct_array()
+            pa.default_memory_pool().release_unused()
 
     fields = ", ".join(f"{name} {kind}" for name, kind in schema.items())
     # Marked so that the optimizer does not run it a second time for a filter on its result.
