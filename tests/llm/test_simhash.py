@@ -6,9 +6,10 @@ import numpy as np
 import pyarrow as pa
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 
 from tests.llm.corpus import ODD_TEXTS, documents, prose, reworded, smallest_linked, with_clashes
-from tillroll.llm import simhash
+from tillroll.llm import linking, simhash
 
 
 def plain_fingerprint(text: str | None) -> int:
@@ -23,12 +24,13 @@ def brute_force(prints: list[int], distance: int) -> dict[int, int]:
     return smallest_linked(range(len(prints)), close)
 
 
-def test_words_within_two_bits_share_a_codeword():
-    decoder, words = simhash.GolayDecoder(), np.random.default_rng(0).integers(0, 2**23, 2000)
-    own = decoder.nearby(words)
-    assert {len(set(row)) for row in own} == {1, 6} and own.max() < 4096
-    for first, second in combinations([0, *(1 << bit for bit in range(23))], 2):
-        assert (own[:, :, None] == decoder.nearby(words ^ first ^ second)[:, None, :]).any(axis=(1, 2)).all()
+def test_words_within_two_bits_share_a_codeword(spark):
+    changes = [0, *(first ^ second for first, second in combinations([0, *(1 << bit for bit in range(23))], 2))]
+    words = np.random.default_rng(0).integers(0, 2**23, (100, 1)) ^ changes
+    decoded = simhash.with_codewords(spark.createDataFrame(pa.table({"value": np.unique(words)})), F.col("value"))
+    near = dict(decoded.groupBy("value").agg(F.collect_list("codeword")).collect())
+    assert {len(own) for own in near.values()} == {1, 6} and max(map(max, near.values())) < 4096
+    assert all(set(near[row[0]]) & set(near[other]) for row in words for other in row)
 
 
 def test_fingerprints_and_classes_equal_brute_force_on_odd_rows(spark):
@@ -42,8 +44,9 @@ def test_fingerprints_and_classes_equal_brute_force_on_odd_rows(spark):
     assert len(set(classes.values())) < len(set(prints))
 
 
-@pytest.mark.parametrize("distance", [2, 5, 8])
-def test_no_link_is_lost_wherever_the_bits_differ(spark, as_if_large, distance):
+@pytest.mark.parametrize("distance, links_per_task", [(2, 0), (5, 10**6), (8, 10**6)])
+def test_no_link_is_lost_wherever_the_bits_differ(spark, as_if_large, monkeypatch, distance, links_per_task):
+    monkeypatch.setattr(linking, "LINKS_PER_TASK", links_per_task)
     draw, prints = random.Random(distance), []
 
     def flipped(value: int, bits: int) -> int:

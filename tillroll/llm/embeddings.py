@@ -20,7 +20,7 @@ from pyspark.sql.types import IntegerType
 
 from tillroll.llm.linking import smallest_reachable, unite, whole_tiles
 from tillroll.llm.texts import offsets_of
-from tillroll.operators.joins import lookup_join
+from tillroll.operators.ordered import OrderedGroups
 from tillroll.operators.skew import array_literal
 from tillroll.session import parallelism
 from tillroll.workspace import materialize
@@ -51,12 +51,12 @@ def near_duplicates(
     alone = vectors.where("vector IS NULL").selectExpr("vec_id", "0L AS n_links", "vec_id AS component_id")
     rows = vectors.where("vector IS NOT NULL")
     distinct = materialize(rows.groupBy("vector").agg(F.min("vec_id").alias("id"), F.count("*").alias("copies")))
-    count, width = distinct.agg(F.count("*"), F.max(F.size("vector"))).first()
-    if not count:
+    (width,) = distinct.agg(F.max(F.size("vector"))).first()
+    if not width:
         return alone.withColumn("kept", F.lit(True))
 
     search = _Search.fitted(distinct, width, threshold)
-    tiles = _tiles(distinct, search, math.ceil(count * width / values_per_block))
+    tiles = _tiles(distinct, search, math.ceil(values_per_block / width))
     found = materialize(tiles.mapInArrow(search.compare_tiles, "id bigint, root bigint, links bigint"))
     classes = smallest_reachable(found.where("id != root").selectExpr("root AS a", "id AS b"))
     of_vector = (
@@ -64,28 +64,26 @@ def near_duplicates(
         .join(classes, "id", "left")
         .selectExpr("vector", "copies - 1 + nvl(links, 0) AS n_links", "nvl(component_id, id) AS component_id")
     )
-    linked = lookup_join(rows, of_vector, ["vector"], spread=["vec_id"], lookup_rows=count * width).drop("vector")
+    linked = rows.join(of_vector, "vector").drop("vector")
     return linked.unionByName(alone).withColumn("kept", F.expr("vec_id = component_id"))
 
 
-def _tiles(distinct: DataFrame, search: "_Search", block_count: int) -> DataFrame:
+def _tiles(distinct: DataFrame, search: "_Search", block_rows: int) -> DataFrame:
     """Cut the vectors into even blocks along the first component, and send each block to its tiles, sorted by tile."""
 
     def first_component(vectors: pa.Array) -> pa.Array:
         return pa.array(_unit_rows(vectors, len(search.axes)) @ search.axes[:, 0])
 
-    placed = distinct.withColumn("lead", F.arrow_udf(first_component, "double")("vector"))
-    ranged = placed.repartitionByRange(block_count, "lead", "id")
-    blocks = materialize(ranged.withColumn("block", F.spark_partition_id()))
+    placed = materialize(distinct.withColumn("lead", F.arrow_udf(first_component, "double")("vector")))
+    ranked = OrderedGroups.of(placed, [], ["lead", "id"], min_slice=block_rows).dense_rank("place").rows
+    blocks = materialize(ranked.withColumn("block", F.expr(f"int((place - 1) DIV {block_rows})")))
     spans = blocks.groupBy("block").agg(F.min("lead"), F.max("lead")).toArrow().sort_by("block")
-    numbers, lows, highs = (column.to_numpy() for column in spans.columns)
+    _, lows, highs = (column.to_numpy() for column in spans.columns)
     # Unit vectors with a cosine of t are sqrt(2 - 2t) apart, and no further along any one axis.
     reaches = highs + math.sqrt(2 - 2 * search.threshold + _SLACK)
-    first, last = np.zeros((2, block_count), int)
-    first[numbers] = numbers[np.searchsorted(reaches, lows)]
-    last[numbers] = numbers[np.searchsorted(lows, reaches, "right") - 1]
+    first, last = np.searchsorted(reaches, lows), np.searchsorted(lows, reaches, "right") - 1
     partners = F.sequence(*(F.get(array_literal(end.tolist(), IntegerType()), "block") for end in (first, last)))
-    tile = f"least(block, partner) * {block_count}L + greatest(block, partner) AS tile"
+    tile = f"least(block, partner) * {len(spans)}L + greatest(block, partner) AS tile"
     return (
         blocks.withColumn("partner", F.explode(partners))
         .selectExpr(tile, "block <= partner AS on_left", "block >= partner AS on_right", "id", "copies", "vector")

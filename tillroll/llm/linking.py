@@ -4,14 +4,30 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.operators.graph import connected_components
-from tillroll.operators.joins import lookup_join
 from tillroll.workspace import materialize
 
 LINK_SCHEMA = "a bigint, b bigint"
+LINKS_PER_TASK = 500_000
+
+
+def per_group(rows: DataFrame, key: str, *aggregates: Column) -> DataFrame:
+    """A grouped aggregation that can be joined back to its rows even if one group holds a third of them.
+
+    Spark splits the large partitions of a join only if both sides come straight from a shuffle. Grouping by the key
+    in a struct keeps the aggregation's own partitioning from standing in for that shuffle.
+    """
+    grouped = rows.groupBy(F.struct(key).alias("_group")).agg(*aggregates)
+    return grouped.select("_group.*", *grouped.columns[1:])
+
+
+def with_classes(rows: DataFrame, copy_key: str, own_id: str, classes: DataFrame) -> DataFrame:
+    """Add `component_id`: the class of the lowest id among the rows with the same `copy_key`, or that id itself."""
+    lowest = per_group(rows, copy_key, F.min(own_id).alias("id")).join(classes, "id", "left")
+    return rows.join(lowest.selectExpr(copy_key, "nvl(component_id, id) AS component_id"), copy_key)
 
 
 def with_tiles(members: DataFrame) -> DataFrame:
@@ -60,8 +76,21 @@ def whole_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def smallest_reachable(links: DataFrame) -> DataFrame:
-    """`(id, component_id)` for both ends of every link `(a, b)`: the smallest id that links lead to. Written once."""
-    components = materialize(connected_components(materialize(links.select("a", "b").distinct())))
-    smallest = materialize(components.groupBy("component").agg(F.min("node").alias("component_id")))
-    named = lookup_join(components, smallest, ["component"], spread=["node"])
+    """Write `(id, component_id)` for both ends of every link `(a, b)`: the smallest id that links lead to.
+
+    The graph is contracted across the cluster, pass by pass, unless it is counted to fit the memory of one task.
+    """
+    links = materialize(links.select("a", "b"))
+    if links.count() <= LINKS_PER_TASK:
+        return materialize(links.coalesce(1).mapInArrow(_lowest_ids, "id bigint, component_id bigint"))
+    components = materialize(connected_components(links))
+    named = components.join(per_group(components, "component", F.min("node").alias("component_id")), "component")
     return materialize(named.select(F.col("node").alias("id"), "component_id"))
+
+
+def _lowest_ids(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    ends = np.hstack([np.zeros((2, 0), np.int64), *(np.array(batch.columns) for batch in batches)])
+    ids, nodes = np.unique(ends, return_inverse=True)
+    roots = np.arange(len(ids))
+    unite(roots, *nodes.reshape(ends.shape))
+    yield pa.record_batch({"id": ids, "component_id": ids[roots]})

@@ -13,12 +13,19 @@ from itertools import combinations, islice, repeat
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillroll.llm.linking import LINK_SCHEMA, forest_links, smallest_reachable, unite, with_tiles
+from tillroll.llm.linking import (
+    LINK_SCHEMA,
+    forest_links,
+    per_group,
+    smallest_reachable,
+    unite,
+    with_classes,
+    with_tiles,
+)
 from tillroll.llm.texts import offsets_of, owners, runs, unused_name, with_text_columns
-from tillroll.operators.joins import lookup_join
 from tillroll.session import parallelism
 from tillroll.workspace import materialize
 
@@ -86,42 +93,55 @@ def fingerprint_classes(
     """
     if not 0 <= max_distance <= max(_PIGEONHOLES):
         raise ValueError(f"max_distance must be from 0 to {max(_PIGEONHOLES)}")
-    distinct = materialize(fingerprints.groupBy("simhash").agg(F.min("doc_id").alias("id")))
-    keyed = materialize(distinct.mapInArrow(partial(_keyed, max_distance), "bucket bigint, simhash bigint, id bigint"))
-    sizes = keyed.groupBy("bucket").count().where("count > 1")
-    shared = materialize(sizes.select("bucket", F.ceil(F.col("count") / per_block).alias("blocks")))
+    keyed = _with_keys(fingerprints.groupBy("simhash").agg(F.min("doc_id").alias("id")), max_distance)
+    sizes = per_group(keyed, "bucket", F.count("*").alias("size")).where("size > 1")
     tiles = (
-        with_tiles(lookup_join(keyed, shared, ["bucket"], spread=["id"]))
+        with_tiles(keyed.join(sizes.select("bucket", F.ceil(F.col("size") / per_block).alias("blocks")), "bucket"))
         .repartition(parallelism(fingerprints.sparkSession), "tile")
         .groupBy("tile")
         .agg(F.collect_list(F.struct("id", "simhash")).alias("members"))
     )
     classes = smallest_reachable(tiles.mapInArrow(partial(_verified_links, max_distance), LINK_SCHEMA))
-    named = distinct.join(classes, "id", "left").selectExpr("simhash", "nvl(component_id, id) AS component_id")
-    rows = fingerprints.select("doc_id", "simhash")
-    return lookup_join(rows, named, ["simhash"], spread=["doc_id"], lookup_rows=distinct.count())
+    return with_classes(fingerprints.select("doc_id", "simhash"), "simhash", "doc_id", classes)
 
 
-class GolayDecoder:
-    """Finds the codewords near 23-bit words, by a table of the error patterns for each syndrome."""
+def with_codewords(rows: DataFrame, word: Column) -> DataFrame:
+    """Copy each row for every `codeword`, by its 12-bit index, to which a 23-bit word or a neighbour decodes.
+
+    How these differ from the word depends only on its syndrome. The broadcast table of that has 10,903 rows.
+    """
+    flips = [1 << bit for bit in range(_WORD_BITS)]
+    errors = {_syndrome(sum(bits)): sum(bits) for weight in range(4) for bits in combinations(flips, weight)}
+    steps = {step: _syndrome(step) for step in (0, *flips)}
+    changes = {(own, (step ^ errors[own ^ moved]) >> _CHECK_BITS) for own in errors for step, moved in steps.items()}
+    table = rows.sparkSession.createDataFrame(pa.table(list(np.array(sorted(changes)).T), ["syndrome", "change"]))
+
+    checks = (sum(flip for flip in flips if steps[flip] >> bit & 1) for bit in range(_CHECK_BITS))
+    syndrome = " + ".join(f"shiftleft(bit_count(word & {mask}) & 1, {bit})" for bit, mask in enumerate(checks))
+    decoded = rows.withColumn("word", word).join(F.broadcast(table), F.expr(f"{syndrome} = syndrome"))
+    return decoded.selectExpr(*rows.columns, f"shiftright(word, {_CHECK_BITS}) ^ change AS codeword")
 
-    def __init__(self):
-        flips = [1 << bit for bit in range(_WORD_BITS)]
-        errors = np.array([sum(bits) for weight in range(4) for bits in combinations(flips, weight)])
-        errors = errors[np.argsort(self._syndromes(errors))]
-        steps = np.array([0, *flips])
-        patterns = steps ^ errors[self._syndromes(errors[:, None] ^ steps)]
-        self._patterns = np.array([np.resize(np.unique(row), 6) for row in patterns])
 
-    def nearby(self, words: np.ndarray) -> np.ndarray:
-        """For each word, the 12-bit indexes to which it and its neighbours decode: six, or one six times."""
-        return (words[:, None] ^ self._patterns[self._syndromes(words)]) >> _CHECK_BITS
+def _syndrome(word: int) -> int:
+    """The remainder of the word, as a polynomial, by the generator."""
+    while word >> _CHECK_BITS:
+        word ^= _GENERATOR << word.bit_length() - _GENERATOR.bit_length()
+    return word
 
-    @staticmethod
-    def _syndromes(words: np.ndarray) -> np.ndarray:
-        for bit in reversed(range(_CHECK_BITS, _WORD_BITS)):
-            words = words ^ (words >> bit & 1) * (_GENERATOR << bit - _CHECK_BITS)
-        return words
+
+def _with_keys(distinct: DataFrame, max_distance: int) -> DataFrame:
+    """A row for each `bucket` of each fingerprint: a pigeonhole's number, its equal segments and nearby codewords."""
+    pigeonholes = _PIGEONHOLES[min(bound for bound in _PIGEONHOLES if bound >= max_distance)]
+    segments = [F.expr(f"shiftright(simhash, {low}) & {2**width - 1}") for low, width in _SEGMENTS]
+    choices = (F.array(*(segments[number] for number in equal + close)) for equal, close in pigeonholes)
+    keyed = distinct.select("id", "simhash", F.posexplode(F.array(*choices)).alias("bucket", "words"))
+    equal, close = map(len, pigeonholes[0])
+    for place in range(equal):
+        keyed = keyed.withColumn("bucket", F.expr(f"shiftleft(bigint(bucket), {_WORD_BITS}) | words[{place}]"))
+    for place in range(equal, equal + close):
+        longer = F.expr(f"shiftleft(bigint(bucket), {_WORD_BITS - _CHECK_BITS}) | codeword")
+        keyed = with_codewords(keyed, F.col("words")[place]).withColumn("bucket", longer).drop("codeword")
+    return keyed.drop("words")
 
 
 def _fingerprint(text: bytes, width: int) -> bytes:
@@ -135,25 +155,6 @@ def _fingerprint(text: bytes, width: int) -> bytes:
     return np.packbits(2 * votes > len(hashes)).tobytes()
 
 
-def _keyed(max_distance: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One row for each distinct key of each fingerprint: the pigeonhole's number, equal segments, nearby codewords."""
-    decoder = GolayDecoder()
-    pigeonholes = _PIGEONHOLES[min(bound for bound in _PIGEONHOLES if bound >= max_distance)]
-    for batch in batches:
-        fingerprints = batch["simhash"].to_numpy()
-        segments = [fingerprints >> low & (1 << width) - 1 for low, width in _SEGMENTS]
-        for number, (equal, close) in enumerate(pigeonholes):
-            keys = np.full((len(batch), 1), number)
-            for segment in equal:
-                keys = keys << _WORD_BITS | segments[segment][:, None]
-            for segment in close:
-                indexes = decoder.nearby(segments[segment])
-                keys = (keys[:, :, None] << _WORD_BITS - _CHECK_BITS | indexes[:, None, :]).reshape(len(batch), -1)
-            keys.sort(axis=1)
-            rows, places = np.nonzero(np.diff(keys, axis=1, prepend=-1))
-            yield batch.take(rows).add_column(0, "bucket", pa.array(keys[rows, places]))
-
-
 def _verified_links(max_distance: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Compare the members of many tiles at once: each with the next, then with the next but one, and so on."""
     for batch in batches:
