@@ -5,11 +5,10 @@ from datetime import datetime
 from decimal import Decimal
 
 import pyarrow.parquet as pq
-from pyspark.sql import functions as F
 
 from tests.awkward_data import ODD_NUMBERS, ODD_TIMES, arrow_table, write_tables
 from tests.comparison import assert_same_rows, run_sql
-from tests.rows import frame, key, tuples
+from tests.rows import frame, key, plan_of, tuples
 from tillroll.definitions import sql_definitions
 from tillroll.functions.fields import NULL_MARKERS, parse_amount, parse_id, parse_key, unless_missing
 from tillroll.functions.timestamps import infer_timestamp, parse_timestamp
@@ -90,15 +89,29 @@ def test_inferred_times_never_depend_on_the_day_of_the_run(spark):
         "20.01.2026 13h28": "2026-01-20 13:28",
         "2026年1月17日": "2026-01-17",
         "Tue, 04 Mar 2025 10:00:00 +0200": "2025-03-04 08:00",
+        "2025-03-04 10:00 UTC+2": "2025-03-04 08:00",
+        "4 March 2025 10:00+02:00": "2025-03-04 08:00",
+        "04/Mar/2025:23:50:00 -0030": "2025-03-05 00:20",
+        "Tue Mar  4 10:00:00 GMT 2025": "2025-03-04 10:00",
+        "10:30 March 5, 2025": "2025-03-05 10:30",
+        "Sunday, the 21ST OF SEPT. 1997 at 12:05 a.m.": "1997-09-21 00:05",
+        "2025 Jan 1st": "2025-01-01",
+        "03.01.2026, 6:54:14.1234567": "2026-03-01 06:54:14.123456",
+        "22/11/69": "1969-11-22",
+        "5aug68": "2068-08-05",
+        "20250309T023000Z": "2025-03-09 02:30",
     }
-    invalid = ["now", "today", "10:30", "10:30:00+02:00", "3pm", "March 5", "last week", "2025-02-30", "9" * 400]
-    assert_parses(spark, lambda text: infer_timestamp(F.col(text)), times(valid), [*invalid, "2025-01-01 10:00 EST"])
+    incomplete = ["now", "today", "10:30", "10:30:00+02:00", "3pm", "March 5", "10:30 March 5", "10:30 5th", "2025"]
+    incomplete += ["1999.5", "2025Q1", "March 2025", "1.2.3", "last week"]
+    impossible = ["2025-02-30", "5 May 2300", "11-27-2025 25:10", "1 May 2025 10:61", "1 May 2025 13pm", "9" * 400]
+    unknown = ["2025-01-01 10:00 EST", "2025-01-01 10:00 approx", "1 May 2025|1|2|3", "1 May 2025 10:00 11:00"]
+    assert_parses(spark, infer_timestamp, times(valid), incomplete + impossible + unknown)
 
 
 def test_inference_copes_with_a_batch_that_leaves_it_nothing(spark):
     for texts in ([None], ["soon"], ["1 of those days"]):
         rows = frame(spark, "text string", [(text,) for text in texts])
-        assert tuples(rows.select(infer_timestamp(F.col("text")))) == [(None,)]
+        assert tuples(rows.select(infer_timestamp("text"))) == [(None,)]
 
 
 def test_inference_only_recovers_what_the_fixed_forms_refuse(spark, sample_dir):
@@ -107,6 +120,7 @@ def test_inference_only_recovers_what_the_fixed_forms_refuse(spark, sample_dir):
     assert set(tuples(both, "strict_status", "status", "strict_time <=> transaction_time")) == {
         ("ok", "ok", True), ("missing", "missing", True), ("invalid", "invalid", True), ("invalid", "inferred", False),
     }
+    assert "Python" not in plan_of(both)
 
 
 def test_lines_are_bound_by_their_own_header(spark):

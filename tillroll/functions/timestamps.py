@@ -1,10 +1,8 @@
 """Timestamps whose format changes from row to row."""
 
 import re
-import warnings
 from collections import defaultdict
 
-import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -22,13 +20,44 @@ DATE_FORMS = (
     "{MMM} {d}, {yyyy}",
 )
 
+_IN_YEARS = f"BETWEEN '{FIRST_YEAR}' AND '{LAST_YEAR}'"
 _CLOCK = (
     r"[ T](?<hour>[01]?\d|2[0-3]):(?<minute>[0-5]\d)(?::(?<second>[0-5]\d(?:\.\d{1,6})?))?"
     r"(?: (?<half>[AaPp])[Mm]|Z|(?<offsetHours>[+-]\d\d):(?<offsetMinutes>[0-5]\d))?"
 )
 _PLAIN_ISO = r"\A\d{4}-\d\d-\d\d[ T](?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d(?:\.\d{1,6})?\z"
-_EAST_ASIAN_DATE = r"(\d{4})\s*[年년]\s*(\d+)\s*[月월]\s*(\d+)\s*[日일]"
-_ANY_CLOCK = r"[+-]?\d{1,2}(?::\d\d)+(?:[.,]\d+)?(?:\s*[+-]\d{2,4}\b(?!:))?"
+
+# Rewrites, in this order, that bring lower-cased free-form text to plain numbers and three-letter months.
+_TIDYING = {
+    r"\|": "?",
+    r"[\s\h]+": " ",
+    r"(\d{4}) ?[年년] ?(\d\d?) ?[月월] ?(\d\d?) ?[日일]": "$1-$2-$3 ",
+    r"(?<!\d)(\d{8})[t ]?(\d\d)(\d\d)(\d\d)(?!\d)": "$1 $2:$3:$4",
+    r"(?<!\d)(\d{8})[t ](\d\d)(\d\d)(?!\d)": "$1 $2:$3",
+    r"\b(?:(?:mon|tues|wednes|thurs|fri|satur|sun)day|mon|tues?|wed|thu(?:rs?)?|fri|sat|sun|at|of|on|the)\b\.?": " ",
+    r"(?<=\d)(?:(?:st|nd|rd|th)\b|t(?=\d))|(?<=\d{4}):": " ",
+    r"(?<![a-z])(?=([a-z]{3}))"
+    r"(?:january|february|march|april|june|july|august|sept(?:ember)?|october|november|december)(?![a-z])": "$1",
+}
+_FREE_CLOCK = (
+    r"(?<![\d:])(?<hour>[01]?\d|2[0-3])"
+    r"(?:[:h](?<minute>[0-5]\d)(?:[:m](?<second>[0-5]\d)(?:[.,](?<fraction>\d{1,6})\d*+)?s?|m\b)?(?![\d:])"
+    r"|h\b|(?= ?[ap]\.?m\b))"
+    r"(?: ?(?<half>[ap])\.?m\b\.?)?(?: ?(?:z|utc|gmt)\b)?"
+    r"(?: ?(?<offsetHours>[+-]\d\d?)(?::?(?<offsetMinutes>[0-5]\d))?(?![\d:/.-]))?"
+)
+# As in `DATE_FORMS`, the month comes before the day wherever both orders make sense. `_` is any separator.
+_FREE_DATE_FORMS = (
+    "{yyyy}{_}{M}{_}{d}",
+    "{M}{_}{d}{_}{y}",
+    "{d}{_}{M}{_}{y}",
+    "{yyyy}{MM}{dd}",
+    "{yyyy}{_}?{MMM}{_}?{d}",
+    "{d}{_}?{MMM}{_}?{y}",
+    "{MMM}{_}?{d}{_}{y}",
+)
+# As in POSIX, short years from this one up are in the twentieth century.
+_FIRST_SHORT_YEAR = 69
 
 
 def parse_timestamp(text: str) -> Column:
@@ -38,78 +67,90 @@ def parse_timestamp(text: str) -> Column:
     offset converts the time to UTC. Plain ISO text, by far the most common, is cast directly. Other text
     passes once through a pattern that lays out its parts in a fixed order.
     """
-    pattern, layout = _pattern_and_layout()
+    pattern = rf"\A(?: *+(?:{_date_pattern(DATE_FORMS)})(?:{_CLOCK})? *+\z|(?s:.*+))"
+    layout = "{year}|{month}|{day}|0{hour}|0{minute}|0{second}|{half}|{offsetHours}{offsetMinutes}"
+    return F.expr(f"""CASE
+        WHEN {text} RLIKE r'{_PLAIN_ISO}' AND left({text}, 4) {_IN_YEARS} THEN try_cast({text} AS TIMESTAMP_NTZ)
+        ELSE {_from_parts(_laid_out(text, pattern, layout))}
+        END""")
+
+
+def infer_timestamp(text: str) -> Column:
+    """The time in free-form text, such as `14-Mar-25` or `Thursday, 15th of January 2026 at 3pm`; else null.
+
+    Year, month and day must all be written, so nothing is taken from the day of the run. The clock time may stand
+    anywhere, and `Z`, `UTC`, `GMT` or an offset after it converts it to UTC. Zone abbreviations are ambiguous, and
+    make the text invalid as any other unknown word does.
+    """
+    tidy = f"lower({text})"
+    for pattern, replacement in _TIDYING.items():
+        tidy = f"regexp_replace({tidy}, r'{pattern}', '{replacement}')"
+    clock = _laid_out(
+        tidy,
+        rf"(?s)\A(?:(?<rest1>.*?){_FREE_CLOCK})?(?<rest2>.*+)",
+        "{rest}|0{hour}|0{minute}|0{second}.{fraction}|{half}|{offsetHours}|{offsetMinutes}",
+        separator=" ",
+    )
+    date = _laid_out(
+        "clock[0]", rf"\A(?:[ ,]*+(?:{_date_pattern(_FREE_DATE_FORMS)})[ ,.-]*+\z|(?s:.*+))", "{year}|{month}|{day}"
+    )
+    year = f"IF(length(day[0]) = 2, IF(day[0] < '{_FIRST_SHORT_YEAR}', '20', '19'), '') || day[0]"
+    offset = "IF(clock[5] = '', '', clock[5] || lpad(clock[6], 2, '0'))"
+    parts = f"array({year}, day[1], day[2], clock[1], clock[2], clock[3], clock[4], {offset})"
+    laid_out = _naming("clock", clock, _naming("day", date, parts))
+    return F.expr(f"CASE WHEN {text} IS NOT NULL THEN {_from_parts(laid_out)} END")
+
+
+def _from_parts(parts: str) -> str:
+    """SQL for the time, or null, from the texts of year, month, day, hour, minute, second, half of day and offset."""
     year, month, day, hour, minute, second, half, offset = (f"part[{n}]" for n in range(8))
-    years = f"BETWEEN '{FIRST_YEAR}' AND '{LAST_YEAR}'"
     month_number = f"IF(length({month}) = 3, string(find_in_set(lower({month}), '{','.join(MONTH_NAMES)}')), {month})"
     hour_of_day = f"""CASE
         WHEN {half} = '' THEN int({hour})
         WHEN int({hour}) BETWEEN 1 AND 12 THEN int({hour}) % 12 + IF({half} IN ('P', 'p'), 12, 0)
         END"""
     hhmm_ahead = f"IF({offset} = '', 0, int({offset}))"
-    from_parts = f"""CASE WHEN {year} {years} AND abs({hhmm_ahead}) <= 1800 THEN
+    time = f"""CASE WHEN {year} {_IN_YEARS} AND abs({hhmm_ahead}) <= 1800 THEN
         try_cast(concat_ws('-', {year}, {month_number}, {day}) AS TIMESTAMP_NTZ)
         + make_dt_interval(0, {hour_of_day}, int({minute}), CAST({second} AS DECIMAL(8,6)))
         - make_dt_interval(0, int({hhmm_ahead} DIV 100), {hhmm_ahead} % 100)
         END"""
-    # The lambda names the parts once. It also has Spark compile the projection as many small methods: fused
-    # with the other field rules, it would pass the size up to which the JVM compiles a method to machine code.
-    return F.expr(f"""CASE
-        WHEN {text} RLIKE r'{_PLAIN_ISO}' AND left({text}, 4) {years} THEN try_cast({text} AS TIMESTAMP_NTZ)
-        ELSE transform(array(split(regexp_replace({text}, r'{pattern}', '{layout}'), ',')), part -> {from_parts})[0]
-        END""")
+    return _naming("part", parts, time)
 
 
-def infer_timestamp(text: Column) -> Column:
-    """Guess the format of each value, such as `14-Mar-25` or `15 January 2026 3pm`; null if that fails.
+def _naming(name: str, value: str, body: str) -> str:
+    """SQL for `body`, with `value` computed once.
 
-    This runs pandas on Arrow batches, so pass it only the text that `parse_timestamp` could not read.
+    The lambda also has Spark compile the projection as many small methods. Fused with the other field rules, it would
+    pass the size up to which the JVM compiles a method to machine code.
     """
-    return F.pandas_udf(_infer, "timestamp_ntz")(text)
-
-
-def _infer(texts: pd.Series) -> pd.Series:
-    candidates = texts.dropna().str.replace(_EAST_ASIAN_DATE, r"\1-\2-\3 ", regex=True).str.strip()
-    # Without digits outside the clock time ("now", "10:30"), pandas would fill in the day of the run.
-    dated = candidates[candidates.str.replace(_ANY_CLOCK, "", regex=True).str.contains(r"\d")]
-    times = pd.to_datetime(dated.map({text: _infer_one(text) for text in dated.unique()}))
-    return times.reindex(texts.index)
+    return f"transform(array({value}), {name} -> {body})[0]"
 
 
-def _infer_one(text: str) -> pd.Timestamp | None:
-    with warnings.catch_warnings():
-        # A zone name that pandas does not know is only a warning there, and would give a wrong time.
-        warnings.simplefilter("error", FutureWarning)
-        try:
-            time = pd.Timestamp(text)
-        except (ValueError, ArithmeticError, FutureWarning):
-            return None
-    if not FIRST_YEAR <= time.year <= LAST_YEAR:
-        return None
-    return (time.tz_convert(None) if time.tz else time).floor("us")
+def _laid_out(text: str, pattern: str, layout: str, separator: str = "") -> str:
+    """SQL for an array of the named groups of a pattern that matches any text whole, arranged as in `layout`.
 
+    Groups that took no part in a match are empty, so those whose names differ only in a number can be written side by
+    side, with the `separator` between them.
+    """
+    groups = defaultdict(list)
+    for number, name in enumerate(re.findall(r"\(\?<([A-Za-z]+)", pattern), start=1):
+        groups[name].append(f"${number}")
+    replacement = layout.format_map({name: separator.join(numbers) for name, numbers in groups.items()})
+    return rf"split(regexp_replace({text}, r'{pattern}', '{replacement}'), r'\|')"
 
-def _pattern_and_layout() -> tuple[str, str]:
-    """A pattern for all forms, and its replacement `year,month,day,hour,minute,second,half,offset`.
 
-    Groups that took no part in a match are empty, so those of all forms can be written side by side.
-    Text that fits no form matches the last alternative and gets an empty year.
-    """
-    dates = "|".join(
+def _date_pattern(forms: tuple[str, ...]) -> str:
+    return "|".join(
         template.format(
             yyyy=rf"(?<year{form}>\d{{4}})",
+            y=rf"\x27?(?<year{form}>\d{{4}}|\d\d)",
             MM=rf"(?<month{form}>\d\d)",
             M=rf"(?<month{form}>0?[1-9]|1[0-2])",
             MMM=rf"(?<month{form}>(?i:{'|'.join(MONTH_NAMES)}))",
             dd=rf"(?<day{form}>\d\d)",
             d=rf"(?<day{form}>\d\d?)",
+            _=r"(?:[ ,./-]++)",
         )
-        for form, template in enumerate(DATE_FORMS)
+        for form, template in enumerate(forms)
     )
-    pattern = rf"\A(?: *+(?:{dates})(?:{_CLOCK})? *+\z|(?s:.*+))"
-
-    groups = defaultdict(str)
-    for number, name in enumerate(re.findall(r"\(\?<([A-Za-z]+)", pattern), start=1):
-        groups[name] += f"${number}"
-    layout = "{year},{month},{day},0{hour},0{minute},0{second},{half},{offsetHours}{offsetMinutes}"
-    return pattern, layout.format_map(groups)

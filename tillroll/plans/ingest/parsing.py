@@ -85,9 +85,8 @@ def with_payment_columns(texts: DataFrame, infer_times: bool = False) -> DataFra
 
 
 def with_inferred_time(rows: DataFrame) -> DataFrame:
-    """Add `inferred_time` for rows whose `time_text` gave no `transaction_time`. Only their text goes to Python."""
-    unread = F.when(F.isnull("transaction_time"), unless_missing("time_text"))
-    return rows.withColumn("inferred_time", infer_timestamp(unread))
+    """Add `inferred_time` for rows whose `time_text` gave no `transaction_time`."""
+    return rows.withColumn("inferred_time", F.when(F.isnull("transaction_time"), infer_timestamp("time_text")))
 
 
 def field_status(text: str, value: str) -> Column:
