@@ -93,6 +93,14 @@ def test_the_forecast_beats_the_baseline_without_seeing_the_future(spark, sample
     np.testing.assert_allclose(blind.forecast_spend, users.forecast_spend, rtol=1e-9)
 
 
+def test_every_past_period_is_an_example_and_an_old_payment_changes_the_features(spark):
+    recent = [(user, time, 10) for user in (1, 2) for time in ("2022-01-01", "2025-12-01")]
+    periods = forecast.with_history(forecast.user_periods(payments(spark, *recent, (2, "2024-06-01", 500)), CUTOFF))
+    assert tuples(periods.where("user_id = 1"), "period") == [(period,) for period in range(52)]
+    without, with_old = tuples(periods.where("period = 0"), "user_id", "lifetime_level", "lifetime_count")
+    assert without[1] < with_old[1] and without[2] < with_old[2]
+
+
 def test_the_forecast_covers_every_earlier_buyer(spark, awkward_dir):
     sums = """
         SELECT user_id,

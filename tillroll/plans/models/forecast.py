@@ -1,7 +1,8 @@
 """Forecasting each user's spend over the next four weeks.
 
-The past is cut into periods of four weeks, counted back from the cutoff. A regression learns how a period's
-spend follows from the periods before it, on a logarithmic scale so that small and large spenders weigh alike.
+The past is cut into periods of four weeks, counted back from the cutoff. A regression learns, from every period of
+every user, how its spend follows from all the periods before it. It works on a logarithmic scale, so that small and
+large spenders weigh alike.
 """
 
 from datetime import date
@@ -12,29 +13,35 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.functions.money import from_cents, to_cents
+from tillroll.functions.money import total_or_zero
 from tillroll.plans.models.records import record_quality, save_and_reload
 from tillroll.plans.selection import dated
 from tillroll.workspace import materialize
 
 PERIOD_DAYS = 28
-LOOK_BACK = 10
-TRAINING_PERIODS = 4
-
-# Features of the `LOOK_BACK` periods before the one to predict. The latest comes first in `levels` and `counts`,
-# and `tenure` is how many of them the user has been known for.
-_FEATURES = {
-    "last_level": "levels[0]",
-    "second_last_level": "levels[1]",
-    "third_last_level": "levels[2]",
-    "mean_level": "aggregate(levels, 0D, (sum, level) -> sum + level) / tenure",
-    "active_share": "size(array_remove(counts, 0L)) / tenure",
-    "last_count": "log1p(counts[0])",
-    "recent_count": "log1p(counts[0] + counts[1] + counts[2])",
-    "mean_count": "log1p(aggregate(counts, 0L, (sum, n) -> sum + n) / tenure)",
-    "level_if_silent": "IF(counts[0] = 0, mean_level, 0D)",
-    "level_if_long_silent": "IF(counts[0] + counts[1] = 0, mean_level, 0D)",
-    "newness": "1 / tenure",
+
+# Windows over a user's periods, oldest first: the three before a period, a year's worth, and all before it.
+_IN_TIME = "PARTITION BY user_id ORDER BY period DESC"
+_LATELY, _THIS_YEAR, _EVER = (
+    f"OVER ({_IN_TIME} ROWS BETWEEN {reach} PRECEDING AND 1 PRECEDING)" for reach in (3, 13, "UNBOUNDED")
+)
+_HISTORY = {
+    "last_level": f"lag(level, 1, 0) OVER ({_IN_TIME})",
+    "second_last_level": f"lag(level, 2, 0) OVER ({_IN_TIME})",
+    "third_last_level": f"lag(level, 3, 0) OVER ({_IN_TIME})",
+    "last_count": f"log1p(lag(purchases, 1, 0) OVER ({_IN_TIME}))",
+    "recent_count": f"log1p(sum(purchases) {_LATELY})",
+    "year_level": f"avg(level) {_THIS_YEAR}",
+    "year_activity": f"avg(sign(purchases)) {_THIS_YEAR}",
+    "year_count": f"log1p(avg(purchases) {_THIS_YEAR})",
+    "lifetime_level": f"avg(level) {_EVER}",
+    "lifetime_activity": f"avg(sign(purchases)) {_EVER}",
+    "lifetime_count": f"log1p(sum(purchases) {_EVER})",
+    "newness": f"try_divide(1, count(*) {_EVER})",
+}
+_SILENCES = {
+    "level_if_silent": "IF(last_level = 0, year_level, 0D)",
+    "level_if_long_silent": "IF(last_level + second_last_level = 0, year_level, 0D)",
 }
 
 # The largest total that a forecast may name, as a logarithm.
@@ -47,22 +54,21 @@ def forecast_spend(payments: DataFrame, cutoff: date, folder: str) -> DataFrame:
     Beside it stand `actual_spend` and `baseline_spend`, that of the four weeks before. The model, and the error of
     forecast and baseline, go to `folder`. With no history to learn from, the forecast is the baseline.
     """
-    users = materialize(_periods(payments, cutoff))
-    examples = _as_seen_before(users, 1, TRAINING_PERIODS)
-    current = _as_seen_before(users, 0, 0)
+    periods = materialize(with_history(user_periods(payments, cutoff)))
+    examples, current = periods.where("period > 0"), periods.where("period = 0")
     if examples.isEmpty():
         predicted = current.withColumn("prediction", F.col("last_level"))
     else:
         stages = [
-            VectorAssembler(inputCols=list(_FEATURES), outputCol="features"),
+            VectorAssembler(inputCols=[*_HISTORY, *_SILENCES], outputCol="features"),
             LinearRegression(labelCol="level", solver="normal", regParam=0.01),
         ]
         predicted = save_and_reload(Pipeline(stages=stages).fit(examples), folder).transform(current)
 
     forecasts = predicted.selectExpr(
         "user_id",
-        "spend[0] AS actual_spend",
-        "spend[1] AS baseline_spend",
+        "spend AS actual_spend",
+        "last_spend AS baseline_spend",
         f"expm1(least(greatest(prediction, 0), {_MAX_LEVEL})) AS forecast_spend",
     )
     errors = (
@@ -73,32 +79,31 @@ def forecast_spend(payments: DataFrame, cutoff: date, folder: str) -> DataFrame:
     return forecasts
 
 
-def _periods(payments: DataFrame, cutoff: date) -> DataFrame:
-    """Per user, lists of the `spend` and number of `purchases` in each period. Period 0 starts at the cutoff."""
-    days_to_end = f"datediff(DATE '{cutoff.isoformat()}', date(transaction_time)) + {PERIOD_DAYS - 1}"
-    rows = dated(payments).where(f"transaction_amount > 0 AND {days_to_end} >= 0")
-    periods = range(LOOK_BACK + TRAINING_PERIODS + 1)
-    spend = F.array(*(from_cents(f"sum(IF(period = {n}, cents, 0))") for n in periods))
-    counts = F.array(*(F.expr(f"count_if(period = {n})") for n in periods))
-    return (
-        rows.withColumns({"period": F.expr(f"({days_to_end}) DIV {PERIOD_DAYS}"), "cents": to_cents()})
-        .groupBy("user_id")
-        .agg(spend.alias("spend"), counts.alias("purchases"), F.max("period").alias("oldest"))
-    )
-
+def user_periods(payments: DataFrame, cutoff: date) -> DataFrame:
+    """The `spend`, its `level` and the `purchases` of each `period` from a user's first down to 0, idle ones included.
 
-def _as_seen_before(users: DataFrame, first: int, last: int) -> DataFrame:
-    """For each period from `first` to `last`: its `level`, and the features of the users known before it began."""
+    Period 0 starts at the cutoff. A user's rows are bounded by the calendar, however many payments they made.
+    """
+    days_to_end = f"datediff(DATE '{cutoff.isoformat()}', date(transaction_time)) + {PERIOD_DAYS - 1}"
     return (
-        users.selectExpr("*", f"explode(sequence({first}, {last})) AS period")
-        .where("oldest > period")
+        dated(payments)
+        .where(f"transaction_amount > 0 AND {days_to_end} >= 0")
+        .groupBy("user_id", F.expr(f"({days_to_end}) DIV {PERIOD_DAYS} AS period"))
+        .agg(total_or_zero().alias("spend"), F.count("*").alias("purchases"))
+        .withColumn("next_active", F.expr(f"lead(period, 1, -1) OVER ({_IN_TIME})"))
+        .withColumn("idle", F.expr("explode(sequence(0, period - next_active - 1))"))
         .selectExpr(
             "user_id",
-            "spend",
-            "log1p(spend[period]) AS level",
-            f"transform(slice(spend, period + 2, {LOOK_BACK}), total -> log1p(total)) AS levels",
-            f"slice(purchases, period + 2, {LOOK_BACK}) AS counts",
-            f"least(oldest - period, {LOOK_BACK}) AS tenure",
+            "period - idle AS period",
+            "IF(idle = 0, spend, 0) AS spend",
+            "IF(idle = 0, purchases, 0) AS purchases",
         )
-        .selectExpr("*", *(f"{sql} AS {name}" for name, sql in _FEATURES.items()))
+        .withColumn("level", F.log1p("spend"))
     )
+
+
+def with_history(periods: DataFrame) -> DataFrame:
+    """Every period but a user's first, with the features of all those before it."""
+    history = {"last_spend": f"lag(spend) OVER ({_IN_TIME})", **_HISTORY}
+    described = periods.selectExpr("*", *(f"{sql} AS {name}" for name, sql in history.items()))
+    return described.where("last_spend IS NOT NULL").withColumns({name: F.expr(sql) for name, sql in _SILENCES.items()})
