@@ -15,10 +15,18 @@ from tillroll.session import settings
 EVENTS = "transaction_id string, user_id bigint, thing bigint, micros bigint"
 
 
-@pytest.mark.parametrize("crowd_size", [3, 1000])
-def test_coincidences_equal_all_pairs(spark, as_if_large, crowd_size):
-    draw = random.Random(crowd_size)
-    events = [(draw.choice([0, draw.randrange(150)]), draw.randrange(3), draw.randrange(-40, 40)) for _ in range(500)]
+def scattered(draw: random.Random) -> list[tuple]:
+    return [(draw.choice([0, draw.randrange(150)]), draw.randrange(3), draw.randrange(-40, 40)) for _ in range(500)]
+
+
+def a_ring_among_passers_by(draw: random.Random) -> list[tuple]:
+    ring = [(user, thing, draw.randrange(14)) for user in range(30) for thing in draw.sample(range(8), 7)]
+    return ring + [(draw.randrange(30, 200), draw.randrange(8), draw.randrange(-15, 30)) for _ in range(200)]
+
+
+@pytest.mark.parametrize("make, crowd_size", [(scattered, 3), (scattered, 1000), (a_ring_among_passers_by, 0)])
+def test_coincidences_equal_all_pairs(spark, as_if_large, make, crowd_size):
+    events = make(random.Random(crowd_size))
     matches = defaultdict(list)
     for (user_a, thing_a, time_a), (user_b, thing_b, time_b) in combinations(sorted(events), 2):
         if user_a != user_b and thing_a == thing_b and abs(time_a - time_b) <= 10:

@@ -6,17 +6,17 @@ cell are reduced to one *visit*, and only visits in the same or the next cell me
 * Rows with no other row near them, which is nearly all, are dropped first, and then stretches with a single user.
 * Two visits usually match wholly or not at all, so their matches are a product of two counts. The rest
   are counted with a running sum.
-* A crowd, such as a flash sale, would still give a pair for every two visitors, mostly with one match. So
-  each user sets aside one single-row visit, from their largest crowd, and visits that are set aside do not
-  meet each other. Two users lose at most one match that way, so every pair with two is still found, and
-  the lost match is looked up afterwards.
+* A crowd, such as a flash sale, would still give a pair for every two visitors, mostly with one match. So a
+  single-row visit is set aside if its crowd outnumbers its user's visits, and such visits do not meet each other.
+  Instead each user's are paired, and only users who share a pair of frames are compared. One shared sale thus
+  yields nothing, and a visit costs the size of its crowd or the number of its user's visits, whichever is less.
 * What remains of a crowd is joined in tiles, on many tasks.
 """
 
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.times import period_number
@@ -27,7 +27,9 @@ from tillroll.schema import KEY
 from tillroll.session import parallelism
 from tillroll.workspace import materialize
 
-CROWD_SIZE = 128
+# Pairing up to this many visitors directly makes fewer rows than setting them aside would.
+CROWD_SIZE = 8
+TILE_SIZE = 128
 
 
 def repeated_coincidences(
@@ -48,13 +50,9 @@ def repeated_coincidences(
         F.max("crowd").alias("crowd"),
     )
     has_crowds = not instants.where(f"crowd > {crowd_size}").isEmpty()
-    if has_crowds:
-        aside = materialize(_one_crowded_visit_per_user(visits, keys, crowd_size))
-        visits = materialize(visits.join(aside.withColumn("aside", F.lit(True)), ["user_id", *keys, "first"], "left"))
-    else:
-        visits = visits.withColumn("aside", F.lit(False))
+    visits = _with_visits_aside(visits, frame, crowd_size) if has_crowds else visits.withColumn("aside", F.lit(False))
 
-    meetings = _meetings(visits, frame, crowd_size)
+    meetings = _meetings(visits, frame, "late", "n", "first", "last").where("NOT (a.late AND b.late)")
     wholly = f"greatest(a.last, b.last) - least(a.first, b.first) <= {distance}"
     matches = meetings.where(wholly).selectExpr(
         "user_a",
@@ -68,14 +66,19 @@ def repeated_coincidences(
     if not partly.isEmpty():
         matches = matches.unionByName(_partial_matches(partly, instants, frame, distance))
 
-    pairs = matches.groupBy("user_a", "user_b").agg(
+    if has_crowds:
+        matches, aside = materialize(_per_pair(matches)), visits.where("aside")
+        candidates = matches.select("user_a", "user_b").union(_aside_together_twice(aside, keys))
+        matches = matches.unionByName(_matches_aside(materialize(candidates.distinct()), aside, frame, distance))
+    return _per_pair(matches).where("match_count >= 2")
+
+
+def _per_pair(matches: DataFrame) -> DataFrame:
+    return matches.groupBy("user_a", "user_b").agg(
         F.sum("match_count").alias("match_count"),
         F.min("first_micros").alias("first_micros"),
         F.max("last_micros").alias("last_micros"),
     )
-    if has_crowds:
-        pairs = _with_match_set_aside(materialize(pairs), aside, keys, distance)
-    return pairs.where("match_count >= 2")
 
 
 def _instants_in_company(events: DataFrame, keys: Sequence[str], distance: int) -> DataFrame:
@@ -102,38 +105,91 @@ def _instants_in_company(events: DataFrame, keys: Sequence[str], distance: int)
     )
 
 
-def _one_crowded_visit_per_user(visits: DataFrame, keys: Sequence[str], crowd_size: int) -> DataFrame:
-    return (
-        visits.where(f"n = 1 AND crowd > {crowd_size}")
-        .groupBy("user_id")
-        .agg(F.max(F.struct("crowd", *keys, "first")).alias("most_crowded"))
-        .select("user_id", "most_crowded.*")
-        .drop("crowd")
-    )
+def _with_visits_aside(visits: DataFrame, frame: Sequence[str], crowd_size: int) -> DataFrame:
+    """Mark as `aside` each visit that is its user's only row in a frame with more instants than they have visits."""
+    visits = materialize(visits.withColumn("rows", F.sum("n").over(Window.partitionBy(*frame, "user_id"))))
+    counted = lookup_join(visits, visits.groupBy("user_id").count(), ["user_id"], spread=["first"])
+    return materialize(counted.withColumn("aside", F.expr(f"rows = 1 AND crowd > greatest(count, {crowd_size})")))
 
 
-def _meetings(visits: DataFrame, frame: Sequence[str], crowd_size: int) -> DataFrame:
-    """Each two visits `a` and `b` of different users in the same or neighbouring cells once, unless both are aside."""
+def _meetings(visits: DataFrame, place: Sequence[str], *fields: str) -> DataFrame:
+    """Each two visits of different users to a `place` once, unless both are aside; `a` and `b` hold `fields`."""
     spark = visits.sparkSession
-    side = f"least(ceil(crowd / {crowd_size}), {math.isqrt(share_count(spark)) + 1})"
+    side = f"least(ceil(crowd / {TILE_SIZE}), {math.isqrt(share_count(spark)) + 1})"
     own_tile, every_tile = F.expr(f"pmod(xxhash64(user_id), {side})"), F.expr(f"explode(sequence(0, {side} - 1))")
-    visit = F.expr("struct(user_id, late, n, first, last, aside IS TRUE AS aside)")
+    visit = F.struct("user_id", "aside", *fields)
 
-    everyone = visits.select(*frame, own_tile.alias("tile_row"), every_tile.alias("tile_column"), visit.alias("a"))
-    present = visits.where("aside IS NOT TRUE").select(
-        *frame, every_tile.alias("tile_row"), own_tile.alias("tile_column"), visit.alias("b")
+    everyone = visits.select(*place, own_tile.alias("tile_row"), every_tile.alias("tile_column"), visit.alias("a"))
+    present = visits.where("NOT aside").select(
+        *place, every_tile.alias("tile_row"), own_tile.alias("tile_column"), visit.alias("b")
     )
-    tile = [*frame, "tile_row", "tile_column"]
+    tile = [*place, "tile_row", "tile_column"]
     return (
         # The output may be far larger than the input, so the input's size must not decide the task count.
         everyone.repartition(parallelism(spark), *tile)
         .join(present, tile)
-        .where("NOT (a.late AND b.late) AND IF(a.aside, a.user_id != b.user_id, a.user_id < b.user_id)")
-        .select(*frame, "a", "b")
+        .where("IF(a.aside, a.user_id != b.user_id, a.user_id < b.user_id)")
+        .select(*place, "a", "b")
         .selectExpr("*", "least(a.user_id, b.user_id) AS user_a", "greatest(a.user_id, b.user_id) AS user_b")
     )
 
 
+def _aside_together_twice(aside: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Pairs of users who are both aside in the same two frames, unless each is there by one and the same row.
+
+    The members of a ring share many pairs of frames. Where that would repeat them more often than a frame has pairs
+    of visitors, those concerned are paired just once.
+    """
+    stops = aside.withColumns({"here": F.struct(*keys, "frame"), "row": F.struct(*keys, "first")})
+    routes = materialize(
+        stops.join(stops.selectExpr("user_id", "here AS there", "row AS other_row"), "user_id")
+        .where("here < there")
+        .selectExpr("here", "there", "crowd", "user_id", "row = other_row AS aside")
+    )
+    shared = materialize(
+        routes.groupBy("here", "there", "crowd")
+        .agg(F.count("*").alias("users"), F.expr("(count(*) - 1D) * count_if(NOT aside) AS pairs"))
+        .where("pairs > 0")
+    )
+    size = shared.count()
+    costs = shared.groupBy("here").agg(F.expr("sum(pairs) > pow(max(crowd), 2) AS at_once"))
+    shared = lookup_join(shared, costs, ["here"], spread=["there"], lookup_rows=size).drop("crowd", "pairs")
+    travellers = lookup_join(routes, shared, ["here", "there"], spread=["user_id"], lookup_rows=size).selectExpr(
+        "here",
+        "IF(at_once, here, there) AS there",
+        "IF(at_once, crowd, users) AS crowd",
+        "user_id",
+        "aside AND NOT at_once AS aside",
+    )
+    return _meetings(travellers.distinct(), ["here", "there"]).select("user_a", "user_b")
+
+
+def _matches_aside(pairs: DataFrame, aside: DataFrame, frame: Sequence[str], distance: int) -> DataFrame:
+    """The matches between two visits aside of each pair of users, sought from the one with fewer such visits."""
+    size, counts = aside.count(), aside.groupBy("user_id").count()
+    for user, partner in ("user_a", "user_b"), ("user_b", "user_a"):
+        pairs = lookup_join(pairs, counts.toDF(user, f"{user}_visits"), [user], spread=[partner], lookup_rows=size)
+    seekers = pairs.selectExpr(
+        "user_a",
+        "user_b",
+        "IF(user_a_visits <= user_b_visits, user_a, user_b) AS seeker",
+        "IF(user_a_visits <= user_b_visits, user_b, user_a) AS sought",
+    )
+
+    def visits_of(user: str, name: str) -> DataFrame:
+        return aside.select(F.col("user_id").alias(user), *frame, F.struct("late", "first").alias(name))
+
+    own = lookup_join(seekers, visits_of("seeker", "a"), ["seeker"], spread=["sought"], lookup_rows=size)
+    both = lookup_join(own, visits_of("sought", "b"), ["sought", *frame], spread=["seeker"], lookup_rows=size)
+    return both.where(f"NOT (a.late AND b.late) AND abs(a.first - b.first) <= {distance}").selectExpr(
+        "user_a",
+        "user_b",
+        "1L AS match_count",
+        "least(a.first, b.first) AS first_micros",
+        "greatest(a.first, b.first) AS last_micros",
+    )
+
+
 def _partial_matches(meetings: DataFrame, instants: DataFrame, frame: Sequence[str], distance: int) -> DataFrame:
     """Matches between visits of neighbouring cells, at a cost of one row per instant of the smaller visit.
 
@@ -164,20 +220,3 @@ def _partial_matches(meetings: DataFrame, instants: DataFrame, frame: Sequence[s
         f"least(reader.micros, {farthest}) AS first_micros",
         f"greatest(reader.micros, {farthest}) AS last_micros",
     )
-
-
-def _with_match_set_aside(pairs: DataFrame, aside: DataFrame, keys: Sequence[str], distance: int) -> DataFrame:
-    def of(user: str, name: str) -> DataFrame:
-        return aside.select(F.col("user_id").alias(user), F.struct(F.struct(*keys).alias("what"), "first").alias(name))
-
-    size = aside.count()
-    pairs = lookup_join(pairs, of("user_a", "a"), ["user_a"], "left", spread=["user_b"], lookup_rows=size)
-    pairs = lookup_join(pairs, of("user_b", "b"), ["user_b"], "left", spread=["user_a"], lookup_rows=size)
-    matched = f"a.what = b.what AND abs(a.first - b.first) <= {distance}"
-    return pairs.selectExpr(
-        "user_a",
-        "user_b",
-        f"IF({matched}, match_count + 1, match_count) AS match_count",
-        f"IF({matched}, least(first_micros, a.first, b.first), first_micros) AS first_micros",
-        f"IF({matched}, greatest(last_micros, a.first, b.first), last_micros) AS last_micros",
-    )

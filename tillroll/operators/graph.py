@@ -3,11 +3,9 @@
 Both loops run until nothing changes, and every pass is written to the shared scratch folder.
 """
 
-from collections import defaultdict
 from collections.abc import Iterator
 from functools import reduce
 from itertools import count, islice
-from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -123,27 +121,23 @@ def _contract_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
 
 
 def _search_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Search all components of a batch together, a level at a time. Their starts have equal hops."""
     for batch in batches:
-        components = zip(batch["edges"], batch["starts"])
-        reached = [row for edges, starts in components for row in _breadth_first(edges.as_py(), starts.as_py())]
-        columns = np.array(reached, dtype=np.int64).reshape(-1, 3).T
-        yield pa.record_batch(list(columns), names=["node", "hops", "source"])
-
-
-def _breadth_first(edges: list[list[int]], starts: list[list[int]]) -> Iterator[tuple[int, int, int]]:
-    """The starts have equal hops. Taken in order of their source, they reach each node first from its lowest one."""
-    neighbours = defaultdict(list)
-    for a, b in edges:
-        neighbours[a].append(b)
-        neighbours[b].append(a)
-    seen = {node for node, _, _ in starts}
-    queue = sorted(starts, key=itemgetter(2))
-    for node, hops, source in queue:
-        for neighbour in neighbours[node]:
-            if neighbour not in seen:
-                seen.add(neighbour)
-                queue.append((neighbour, hops + 1, source))
-                yield queue[-1]
+        ends, starts = (batch[name].flatten().flatten().to_numpy() for name in ("edges", "starts"))
+        nodes, ends = np.unique(ends, return_inverse=True)
+        neighbours, degrees = ends[np.argsort(ends) ^ 1], np.bincount(ends)
+        stops = np.cumsum(degrees)
+
+        level, distance = np.searchsorted(nodes, starts[0::3]), starts[1]
+        hops, sources = np.full(len(nodes), -1), np.full(len(nodes), np.iinfo(np.int64).max)
+        sources[level] = starts[2::3]
+        while len(level):
+            hops[level], counts = distance, degrees[level]
+            reached = neighbours[np.arange(counts.sum()) + np.repeat(stops[level] - np.cumsum(counts), counts)]
+            new = hops[reached] < 0
+            np.minimum.at(sources, reached[new], np.repeat(sources[level], counts)[new])
+            level, distance = np.unique(reached[new]), distance + 1
+        yield pa.record_batch({"node": nodes, "hops": hops, "source": sources}).filter(hops > starts[1])
 
 
 def _search_by_level(arcs: DataFrame, start: DataFrame) -> Iterator[DataFrame]:
