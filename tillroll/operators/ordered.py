@@ -158,18 +158,12 @@ class OrderedGroups:
         return replace(self, sliced=self.sliced.where(condition))
 
     def _within_slice(self) -> WindowSpec:
-        return Window.partitionBy(*self._whole_group(self.order[0]), _SLICE, _LANE, _SPLIT).orderBy(*self.order)
+        """Without keys or cuts this is one task's window, over rows that were counted and found to be few."""
+        return Window.partitionBy(*self.keys, _SLICE, _LANE, _SPLIT).orderBy(*self.order)
 
     def _across_slices(self, *finer: str) -> WindowSpec:
-        return Window.partitionBy(*self._whole_group(_SLICE)).orderBy(_SLICE, *finer)
-
-    def _whole_group(self, any_column: str) -> Sequence[Column | str]:
-        """The keys or, for a single group, a computed zero.
-
-        A single group meets a window whole only if it was counted and found small, or is the list of slices.
-        Spark's warning about a window without partitions would be a false alarm there.
-        """
-        return self.keys or [F.expr(f"hash({any_column}) & 0")]
+        """Without keys this is one task's window, over at most three rows per share."""
+        return Window.partitionBy(*self.keys).orderBy(_SLICE, *finer)
 
     def _per_slice(self, aggregates: list[Column], *finer: str) -> DataFrame:
         return self.sliced.where(_SPLIT).groupBy(*self.keys, _SLICE, *finer).agg(*aggregates)

@@ -1,9 +1,9 @@
 """Usual spend: what is left of a user's amounts once outliers have been removed again and again.
 
-Removal only ever eats into the two ends of the sorted amounts. So a task needs just the outermost distinct
-amounts of a user and the sums of the rest, and can then run removal after removal in memory. Ordinary users
-fit whole and are done in one pass over the data; only a user whose removals reach beyond those ends takes
-part in another.
+Users without an outlier are settled from their sums and extremes alone. For the others, removal only ever eats into
+the two ends of the sorted amounts. So a task needs just the outermost distinct amounts of a user and the sums of the
+rest, and can then run removal after removal in memory. Ordinary users fit whole and are done in one pass; only a user
+whose removals reach beyond those ends takes part in another.
 """
 
 import math
@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from tillroll.functions.moments import with_dispersion
+from tillroll.functions.moments import MOMENT_TYPES, beyond_three_deviations, moments, with_dispersion
 from tillroll.functions.money import to_cents
 from tillroll.operators.joins import lookup_join
 from tillroll.operators.ordered import OrderedGroups, overall, through
@@ -48,7 +48,14 @@ def clipped_volatility(payments: DataFrame, end_size: int = END_SIZE) -> DataFra
     `rounds` counts the removals. `end_size`, the number of distinct amounts that a task gets from each end,
     does not affect the result.
     """
-    amounts = histogram(priced(payments), ["user_id"], to_cents())
+    extremes = F.min("transaction_amount").alias("smallest"), F.max("transaction_amount").alias("largest")
+    has_outlier = beyond_three_deviations("smallest") | beyond_three_deviations("largest")
+    sums = with_dispersion(priced(payments).groupBy("user_id").agg(*moments(), *extremes))
+    sums = materialize(sums.select("user_id", *MOMENT_TYPES, has_outlier.alias("has_outlier")))
+    steady = sums.where("NOT has_outlier").selectExpr("user_id", "amount_count", "0L", *MOMENT_TYPES)
+    erratic = sums.where("has_outlier").select("user_id")
+    rows = lookup_join(priced(payments), erratic, ["user_id"], spread=["transaction_time"])
+    amounts = histogram(rows, ["user_id"], to_cents())
     passes = []
     while True:
         progress = materialize(_ends_and_sums(amounts, end_size).mapInArrow(_clip_users, from_arrow_schema(_PROGRESS)))
@@ -64,9 +71,9 @@ def clipped_volatility(payments: DataFrame, end_size: int = END_SIZE) -> DataFra
     outcome = users.agg(
         F.expr("max(amount_count + removed_count) AS original_count"),
         F.sum("rounds").alias("rounds"),
-        *(F.max_by(name, "settled").alias(name) for name in ("amount_count", "total_spend", "sum_squares")),
+        *(F.max_by(name, "settled").alias(name) for name in MOMENT_TYPES),
     )
-    return with_dispersion(outcome).selectExpr(
+    return with_dispersion(outcome.union(steady)).selectExpr(
         "user_id",
         "amount_count AS kept_count",
         "original_count - amount_count AS removed_count",
