@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tillroll.functions.money import mean_of
 from tillroll.functions.times import day_of, epoch_micros
 from tillroll.operators.joins import broadcast_if_small, salted_join
+from tillroll.operators.lookup import Wanted
 from tillroll.operators.ordered import OrderedGroups, through
 from tillroll.operators.ranges import BLOCK_COLUMNS, join_covering_blocks, with_blocks
 from tillroll.plans.reports import risk, summary, trend
@@ -28,8 +29,8 @@ def answer_summaries(requests: DataFrame, payments: DataFrame) -> DataFrame:
 
 def answer_risk_profiles(requests: DataFrame, payments: DataFrame) -> DataFrame:
     """The profile for each `risk-profile` request, ranked among all users."""
-    asked, users = _distinct_requests(requests, "risk-profile")
-    profiles = risk.risk_profile(payments).join(users, "user_id", "left_semi")
+    asked = _without_retries(requests, "risk-profile")
+    profiles = risk.profiles_among(Wanted.of(asked, "user_id").narrow(payments), payments)
     return salted_join(asked, profiles, ["user_id"], "left", spread=["request_id"]).selectExpr(
         "request_id", "user_id", "IF(global_whale_rank IS NULL, 'not_found', 'ok') AS status", *risk.METRIC_TYPES
     )
@@ -95,9 +96,13 @@ def daily_outcomes(requests: DataFrame, payments: DataFrame) -> DataFrame:
     )
 
 
+def _without_retries(requests: DataFrame, *endpoints: str) -> DataFrame:
+    return materialize(requests.where(F.col("endpoint").isin(*endpoints)).drop("endpoint").distinct())
+
+
 def _distinct_requests(requests: DataFrame, *endpoints: str) -> tuple[DataFrame, DataFrame]:
     """The requests to some endpoints without their retries, and the users whom they ask for."""
-    asked = materialize(requests.where(F.col("endpoint").isin(*endpoints)).drop("endpoint").distinct())
+    asked = _without_retries(requests, *endpoints)
     return asked, broadcast_if_small(asked.select("user_id").distinct(), asked.count())
 
 

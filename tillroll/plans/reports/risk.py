@@ -11,7 +11,8 @@ from tillroll.functions.times import MINUTE, month_of
 from tillroll.operators.ranking import with_spend_rank
 from tillroll.operators.timelines import with_gaps
 from tillroll.plans.selection import Users, of_users
-from tillroll.schema import schema_of
+from tillroll.schema import KEY, schema_of
+from tillroll.workspace import materialize
 
 METRIC_TYPES = {
     "global_whale_rank": "bigint",
@@ -32,7 +33,20 @@ SMALLEST_SHOWN_GAP = _GAP_UNIT // 2
 
 def risk_profile(payments: DataFrame, users: Users = None) -> DataFrame:
     """The lifetime profile of the chosen users. Their ranks are always among all users."""
-    return of_users(ranked_profiles(user_facts(payments)), users)
+    if users is None:
+        return ranked_profiles(user_facts(payments))
+    return profiles_among(of_users(payments, users), payments)
+
+
+def profiles_among(chosen: DataFrame, payments: DataFrame) -> DataFrame:
+    """The profiles of some users, given all their rows as `chosen`, ranked among all `payments`.
+
+    Of everyone else, only a total per user is shuffled.
+    """
+    own_rows = materialize(chosen.select(KEY, "user_id", "transaction_time", "transaction_amount"))
+    totals = payments.groupBy("user_id").agg(F.sum("transaction_amount").alias("total"))
+    ranks = with_spend_rank(totals, "global_whale_rank", "total", "user_id")
+    return _published(user_facts(own_rows).join(ranks, "user_id"))
 
 
 def user_facts(payments: DataFrame, *finer: Column) -> DataFrame:
@@ -52,7 +66,10 @@ def ranked_profiles(facts: DataFrame, *within: str) -> DataFrame:
 
     Users without amounts rank first, with null figures. The rows without a user take a rank, but get no profile.
     """
-    ranked = with_spend_rank(facts, "global_whale_rank", "total_spend", "user_id", within)
+    return _published(with_spend_rank(facts, "global_whale_rank", "total_spend", "user_id", within), *within)
+
+
+def _published(ranked: DataFrame, *within: str) -> DataFrame:
     gap = f"nullif((shortest_gap + {SMALLEST_SHOWN_GAP}) DIV {_GAP_UNIT}, 0) / 100D"
     return with_dispersion(of_users(ranked)).select(
         *within,
