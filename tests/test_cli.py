@@ -4,8 +4,9 @@ import json
 
 import pytest
 
-from tests.rows import tuples
+from tests.rows import key, payments, tuples
 from tillroll.cli import main
+from tillroll.sources.csv_files import HEADER
 
 
 def test_from_a_batch_of_files_to_reports(spark, tmp_path, capsys):
@@ -25,6 +26,37 @@ def test_from_a_batch_of_files_to_reports(spark, tmp_path, capsys):
     assert "2024-01-02" in run(f"trend {{table}} --users {users[0]}")
 
 
+def test_one_named_table_from_creation_through_upload_to_summary(spark, tmp_path, capsys):
+    def run(command: str) -> str:
+        main(command.format(at=tmp_path).split())
+        return capsys.readouterr().out
+
+    payments(spark, (7, "2025-01-01", 10)).write.parquet(str(tmp_path / "copy"))
+    long_name = f"_{'march-' * 30}.csv"
+    sent = {
+        long_name: f"{HEADER}\n{key(0)},7,1,2025-03-01,99\n{key(1)},7,1,2025-03-01,30",
+        "empty.csv": "",
+        "notes.txt": f"{HEADER}\n{key(2)},7,1,2025-03-01,99",
+    }
+    for name, text in sent.items():
+        (tmp_path / name).write_text(text)
+
+    run("create-table --name shared_payments")
+    for inserted in 1, 0:
+        assert json.loads(run("fill --name shared_payments --parquet {at}/copy"))["rows_inserted"] == inserted
+    files = " ".join(f"{{at}}/{name}" for name in sent)
+    run(f"upload --files {files} --landing {{at}}/landing --table shared_payments --output {{at}}/report")
+    assert tuples(spark.read.parquet(f"{tmp_path}/report"), "file_name", "outcome", "rows_inserted") == [
+        (long_name, "loaded", 1), ("empty.csv", "rejected", 0), ("notes.txt", "refused", 0)
+    ]
+    assert [path.read_text() for path in tmp_path.glob("landing/*/*.csv")] == [""]
+    assert {name: (tmp_path / name).read_text() for name in sent} == sent
+
+    run("summary --table shared_payments --start 2025-01-01 --end 2025-12-31 --output {at}/summary")
+    assert tuples(spark.read.parquet(f"{tmp_path}/summary"), "user_id", "mean_transaction") == [(7, 20)]
+    assert spark.sql("SELECT sum(transaction_amount) FROM shared_payments").first()[0] == 40
+
+
 def test_queries_run_by_name(spark, sample_dir, capsys):
     main(["query", "--name", "monthly_data_quality", "--data", sample_dir])
     assert "month_label" in capsys.readouterr().out

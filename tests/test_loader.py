@@ -4,20 +4,24 @@ import os
 from datetime import datetime
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from tests.awkward_data import arrow_table, write_tables
 from tests.comparison import run_sql
-from tests.rows import frame, key, tuples
+from tests.measuring import measured
+from tests.rows import frame, key, payments, tuples
 from tillroll.definitions import sql_definitions
+from tillroll.plans.ingest import loader as loading
 from tillroll.plans.ingest import queries
 from tillroll.plans.ingest.loader import Loader
 from tillroll.retry import FailOnce, RehearsedFailure, with_retries
 from tillroll.session import settings
 from tillroll.sources.csv_files import HEADER
 from tillroll.sources.inputs import INPUT_SCHEMAS
-from tillroll.sources.landing import LandingZone
-from tillroll.sources.payment_table import PaymentTable
+from tillroll.sources.landing_zone import LandingZone
+from tillroll.sources.payment_table import PAYMENTS, PaymentTable
 from tillroll.streaming.jobs import load_files
 
 
@@ -44,7 +48,7 @@ def land(spark, *files: list[str], lines_per_piece: int = 1000) -> LandingZone:
 
 
 def landed_ids(zone: LandingZone) -> list[int]:
-    return sorted(int(path.name.split("_")[2]) for path in Path(zone.path.removeprefix("file:")).glob("*/*"))
+    return sorted(int(path.name.split("_")[1]) for path in Path(zone.path.removeprefix("file:")).glob("*/*.csv"))
 
 
 @pytest.fixture
@@ -72,8 +76,7 @@ def test_each_file_loads_wholly_or_is_refused_with_a_reason(folder, table):
     report = Loader(str(folder), table).run()
 
     assert tuples(table.read(), "transaction_id", "user_id") == [(key(1), 123), (key(2), 456), (key(3), 7)]
-    name = "substring_index(upload, '/', -1)"
-    assert tuples(report, name, "status", "rows_read", "rows_inserted", "rows_skipped") == [
+    assert tuples(report, "file_name", "status", "rows_read", "rows_inserted", "rows_skipped") == [
         ("bad.csv", "invalid_rows", 0, 0, 0),
         ("bare.csv", "loaded", 0, 0, 0),
         ("empty.csv", "missing_columns", 0, 0, 0),
@@ -82,9 +85,9 @@ def test_each_file_loads_wholly_or_is_refused_with_a_reason(folder, table):
         ("second.csv", "loaded", 2, 1, 1),
         ("short.csv", "missing_columns", 0, 0, 0),
         ("wide.csv", "extra_columns", 0, 0, 0),
-        ("z-first%5B1%5D.csv", "loaded", 3, 2, 1),
+        ("z-first[1].csv", "loaded", 3, 2, 1),
     ]
-    errors = dict(tuples(report, name, "error"))
+    errors = dict(tuples(report, "file_name", "error"))
     assert errors["short.csv"] == "missing required columns: timestamp"
     assert errors["bad.csv"] == "1 line(s) at fault: transaction_amount"
     assert len([path for path in folder.rglob("*") if path.is_file()]) == 9
@@ -101,6 +104,81 @@ def test_a_file_is_read_again_only_after_it_was_modified(folder, table):
     assert tuples(loader.run(), "load_no", "status", "rows_inserted") == [(1, "invalid_rows", 0), (2, "loaded", 1)]
 
 
+def test_files_with_date_stamps_in_their_names_are_each_an_upload(folder, table):
+    swapped = "user_id,transaction_id,product_id,timestamp,transaction_amount"
+    drop(folder, "upload_2026_01_15_sales.csv", HEADER, line(1))
+    drop(folder, "upload_2026_01_16_sales.csv", HEADER, line(2, amount="?"))
+    drop(folder, "upload_2026_01_15_east.csv", HEADER, line(3))
+    drop(folder, "upload_2026_01_15_west.csv", HEADER, line(4), line(5))
+    drop(folder, "upload_2026_01_17_west.csv", swapped, f"6,{key(6)}")
+    drop(folder, "zü 10:30 +5%20{a,b}*?#.csv", HEADER, line(7))
+    report = Loader(str(folder), table, retries=0).run()
+    assert tuples(report, "file_name", "status", "rows_read", "rows_inserted", "rows_skipped") == [
+        ("upload_2026_01_15_east.csv", "loaded", 1, 1, 0),
+        ("upload_2026_01_15_sales.csv", "loaded", 1, 1, 0),
+        ("upload_2026_01_15_west.csv", "loaded", 2, 2, 0),
+        ("upload_2026_01_16_sales.csv", "invalid_rows", 0, 0, 0),
+        ("upload_2026_01_17_west.csv", "loaded", 1, 1, 0),
+        ("zü 10:30 +5%20{a,b}*?#.csv", "loaded", 1, 1, 0),
+    ]
+    assert table.read().count() == 6
+
+
+@pytest.mark.parametrize("streaming", [False, True])
+def test_empty_unfinished_and_corrected_files_are_all_reported(folder, table, tmp_path, streaming):
+    loader = Loader(str(folder), table, retries=0)
+
+    def look() -> list[tuple]:
+        if streaming:
+            load_files(loader).catch_up(str(tmp_path / "progress"))
+        else:
+            loader.run()
+        return tuples(loader.report(), "load_no", "file_name", "status")
+
+    drop(folder, "_x.csv", HEADER, line(1))
+    drop(folder, "day.csv")
+    assert look() == [(1, "_x.csv", "waiting"), (1, "day.csv", "missing_columns")]
+    drop(folder, "day.csv", HEADER, line(2, amount="free"))
+    assert look()[2:] == [(2, "day.csv", "invalid_rows")]
+    drop(folder, "day.csv", HEADER, line(2))
+    assert look()[3:] == [(3, "day.csv", "loaded")]
+    assert tuples(table.read(), "transaction_id") == [(key(2),)]
+
+
+def test_a_file_is_read_once_and_not_again_for_a_new_empty_or_old_one(spark, folder, table):
+    drop(folder, "large.csv", HEADER, *(line(1, amount=" " * 500 + "1") for _ in range(10_000)), at=5_000)
+    loader, size = Loader(str(folder), table, retries=0), (folder / "large.csv").stat().st_size
+    with measured(spark) as first:
+        loader.run()
+    drop(folder, "empty.csv")
+    drop(folder, "old.csv", HEADER, line(2), at=1)
+    with measured(spark) as second:
+        loader.run()
+    assert size <= first.bytes_read < 1.2 * size and second.bytes_read < size / 10 and second.rows_read < 100
+    assert table.read().count() == 2
+
+
+def test_a_backlog_loads_in_several_commits_in_order_and_is_cleaned_up_once(spark, table, monkeypatch):
+    monkeypatch.setattr(loading, "UPLOADS_PER_COMMIT", 2)
+    zone, offered = land(spark, [line(1, user=1)], [line(2, user=2)], [line(1, user=3), line(3, user=3)]), []
+
+    def clean_up(loaded) -> None:
+        offered.append(tuples(loaded, "file_name"))
+        zone.remove(loaded)
+
+    loader = Loader(zone.path, table, after_commit=clean_up, retries=0)
+    assert tuples(loader.run(), "file_id", "load_no", "rows_inserted") == [(0, 1, 1), (1, 1, 1), (2, 2, 1)]
+    loader.run()
+    assert offered == [[("../day 1.csv",)] * 3, []] and tuples(table.read(), "user_id") == [(1,), (2,), (3,)]
+
+
+def test_a_round_trip_that_would_lose_rows_fails(spark, tmp_path):
+    rows = payments(spark, (1, "2025-01-01", 1), (2, "1601-01-01", 1))
+    rows.write.parquet(str(tmp_path / "stored_transactions.parquet"))
+    with pytest.raises(ValueError, match="does not load: 1 line.* timestamp"):
+        queries.csv_roundtrip(spark, str(tmp_path))
+
+
 def test_the_first_row_wins_in_a_file_that_many_tasks_read(spark, folder, table):
     drop(folder, "long.csv", HEADER, *(line(number % 700, user=number) for number in range(3000)))
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "10000"}):
@@ -151,7 +229,8 @@ def test_a_restarted_stream_takes_up_files_of_any_age(folder, table, tmp_path):
     watching = load_files(Loader(str(folder), table)).start(str(tmp_path / "progress"), interval="200 milliseconds")
     drop(folder, ".unfinished", HEADER, line(1, user=1), at=1_800_000_000)
     (folder / ".unfinished").rename(folder / "new.csv")
-    watching.processAllAvailable()
+    while not table.store.layers(PAYMENTS):
+        assert not watching.awaitTermination(0.2)
     watching.stop()
 
     drop(folder, "old.csv", HEADER, line(1, user=2), line(2, user=2, time="15 January 2025 3pm"), at=1_000)
@@ -173,7 +252,21 @@ def test_a_stream_resumes_although_the_files_of_its_unsaved_batch_are_gone(spark
     assert (table.read().count(), len(table.store.history()), landed_ids(zone)) == (1, 1, [])
 
 
-def test_inferring_times_loads_at_least_the_keys_of_the_strict_load(spark, sample_dir):
+def test_inferring_times_adds_the_files_whose_only_fault_is_a_free_form(spark, tmp_path):
+    times = ["2025-03-14", "14-Mar-25", "20.01.2026 13h28", "14-Mar-25", "March 5"]
+    uploads = {
+        "upload_files": [(file_id, "a.csv", datetime(2026, 1, 1), HEADER) for file_id in range(3)],
+        "upload_lines": [(number, (number + 1) // 2, line(number, time=time)) for number, time in enumerate(times)],
+    }
+    write_tables(tmp_path, empty=True)
+    for name, rows in uploads.items():
+        pq.write_table(arrow_table(rows, INPUT_SCHEMAS[name]), tmp_path / f"{name}.parquet")
+    assert tuples(queries.ingest_free_form_times(spark, str(tmp_path)), "transaction_id", "transaction_time") == [
+        (key(0), datetime(2025, 3, 14)), (key(1), datetime(2025, 3, 14)), (key(2), datetime(2026, 1, 20, 13, 28)),
+    ]
+
+
+def test_inferring_times_loads_more_of_the_sample_than_the_strict_load(spark, sample_dir):
     lenient = queries.ingest_free_form_times(spark, sample_dir).select("transaction_id").toArrow()[0].to_pylist()
     strict = run_sql(sample_dir, sql_definitions()["ingest_csv_files"])["transaction_id"].to_pylist()
-    assert len(lenient) == len(set(lenient)) and set(lenient) >= set(strict)
+    assert len(lenient) == len(set(lenient)) and set(lenient) > set(strict)

@@ -41,9 +41,7 @@ def test_few_shuffles_and_no_python(spark, sample_dir, name, most_shuffles):
     assert not re.search("Python|Arrow|Cartesian|NestedLoop|SinglePartition", plan)
 
 
-def test_dates_and_users_reach_the_scan(spark, sample_dir):
-    summary = plan_of(named_queries()["user_summary"](spark, sample_dir))
-    assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(transaction_time.*LessThan\(transaction_time", summary)
+def test_chosen_users_reach_the_scan(spark, sample_dir):
     assert re.search(
         r"PushedFilters: .*In\(user_id", plan_of(trend.spend_trend(inputs.stored(spark, sample_dir), [1, 2]))
     )

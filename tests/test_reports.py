@@ -9,10 +9,11 @@ from xml.etree import ElementTree
 import pytest
 
 from tests.comparison import assert_same_rows, run_sql
-from tests.rows import payments, tuples
+from tests.rows import delivery, payments, tuples
 from tillroll.definitions import sql_definitions
 from tillroll.functions.moments import beyond_three_deviations, rounded_volatility, with_dispersion
-from tillroll.plans.reports import clipping, dashboard, queries, risk, summary, trend
+from tillroll.plans.ingest import deliveries
+from tillroll.plans.reports import clipping, cohorts, dashboard, quality, queries, rankings, risk, summary, trend
 from tillroll.sources import inputs
 
 
@@ -28,6 +29,12 @@ def with_an_idle_day(spark):
     return payments(spark, (777, "2025-01-03 10:00", 200), (777, "2025-01-01 10:00", 100))
 
 
+@pytest.fixture
+def over_four_months(spark):
+    months = [(1, 1, 30), (2, 1, 10), (2, 2, 40), (3, 2, None), (1, 4, -6)]
+    return payments(spark, *((user, f"2025-0{month}-15", amount) for user, month, amount in months), (2, None, 99))
+
+
 def undated(spark, amounts: dict):
     return payments(spark, *((user, None, amount) for user, own in amounts.items() for amount in own))
 
@@ -62,6 +69,63 @@ def test_null_totals_rank_first_and_rows_without_a_user_take_a_rank(spark):
     assert ranks == [(1, 3, 300), (2, 3, 300), (3, 4, 100), (4, 1, None)]
 
 
+def test_whale_shares_count_ties_together_and_only_positive_totals(spark):
+    rows = undated(spark, {1: [50], 2: [20], 3: [30, -10], 4: [10], 5: [-5], None: [900]})
+    assert tuples(rankings.whale_rank(rows)) == [
+        (1, 50, 2, 1, 0.5), (2, 20, 3, 3, 0.9), (3, 20, 3, 3, 0.9), (4, 10, 4, 4, 1), (5, -5, 5, None, None)
+    ]
+
+
+def test_the_monthly_leaderboard_knows_only_the_month_just_before(over_four_months):
+    board = rankings.monthly_leaderboard(over_four_months, ranks=1)
+    assert tuples(board, "month(month_start)", "user_id", "month_total", "previous_rank") == [
+        (1, 1, 30, None), (2, 2, 40, 2), (4, 1, -6, None)
+    ]
+
+
+def test_the_risk_history_does_not_look_ahead(over_four_months):
+    history = risk.monthly_history(over_four_months, 2025).where("user_id = 1")
+    assert tuples(history, "month(as_of_date)", "global_whale_rank", "total_lifetime_spend") == [
+        (1, 1, 30), (2, 3, 30), (3, 3, 30), *((month, 3, 24) for month in range(4, 13))
+    ]
+
+
+def test_monthly_subtotals_and_quality(over_four_months):
+    subtotals = summary.period_rollup(over_four_months).where("grain IN ('month', 'all')")
+    assert tuples(subtotals, "month(month_start)", "txn_count", "mean_transaction") == [
+        (None, 4, 18.5), (1, 2, 20), (2, 1, 40), (4, 1, -6)
+    ]
+    counts = "month_label", "row_count", "null_amounts", "negative_amounts", "distinct_users"
+    assert tuples(quality.monthly_quality(over_four_months), *counts) == [
+        ("2025-01", 2, 0, 0, 2), ("2025-02", 2, 1, 0, 2), ("2025-04", 1, 0, 1, 1), ("undated", 1, 0, 0, 1)
+    ]
+
+
+def test_cohorts_have_no_holes_and_count_users_who_return(over_four_months):
+    retention = cohorts.cohort_retention(over_four_months)
+    assert tuples(retention, "month(cohort_month)", "month(activity_month)", "retention", "total_spend") == [
+        (1, 1, 1, 40), (1, 2, 0.5, 40), (1, 3, 0, 0), (1, 4, 0.5, -6), (2, 2, 1, 0), (2, 3, 0, 0), (2, 4, 0, 0)
+    ]
+
+
+def test_the_overall_trend_counts_a_user_once_a_week(spark):
+    days = [(1, 1, 7), (1, 2, 7), (None, 2, 14), (2, 2, None), (2, 9, 21)]
+    overall = trend.overall_trend(payments(spark, *((user, f"2025-01-0{day}", amount) for user, day, amount in days)))
+    found = tuples(overall, "day(spend_date)", "txn_count", "rolling_7d_avg", "active_users", "active_users_7d")
+    assert found[:2] == [(1, 1, 7, 1, 1), (2, 3, 14, 2, 2)]
+    assert found[6:] == [(7, 0, 4, 0, 2), (8, 0, 3, 0, 2), (9, 1, 3, 1, 1)]
+
+
+def test_delivery_health_describes_only_inserted_rows(spark):
+    times = ["2020-01-01", "2026-01-09", "2026-01-08 23:59", None, "2026-01-11"]
+    rows = [*((number, 1, time, 1) for number, time in enumerate(times)), (1, 1, "2019-01-01", 1)]
+    incoming = delivery(spark, 0, *rows).selectExpr(
+        "*", "arrival_id DIV 5 AS batch_id", "TIMESTAMP_NTZ '2026-01-10' AS arrived_at"
+    )
+    health = deliveries.health(incoming, payments(spark, (9, None, 9))).drop("arrived_at")
+    assert tuples(health) == [(0, 5, 4, 1, 1, 1, 1, 2), (1, 1, 0, 1, 0, 0, 0, None)]
+
+
 def test_volatility_is_signed_and_ties_go_away_from_zero(spark):
     amounts = {1: [10, -10], 2: [-10, -30], 3: ["87.50", "112.50"], 4: ["85.50", "114.50"], 5: ["-71.50", "-128.50"]}
     indexes = tuples(risk.risk_profile(undated(spark, amounts)), "user_id", "spending_volatility_index")

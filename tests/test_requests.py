@@ -31,7 +31,7 @@ def log(spark):
         (6, "dashboard", 1, None, None),
         (7, "spend-trend", 2, None, None),
     ]
-    rows = [(number, datetime(2026, 1, 10), endpoint, user, *map(january, days)) for number, endpoint, user, *days in asked]
+    rows = [(row[0], datetime(2026, 1, 10), *row[1:3], *map(january, row[3:])) for row in asked]
     return frame(spark, INPUT_SCHEMAS["lookup_requests"], rows)
 
 

@@ -14,7 +14,7 @@ from tillroll.plans.ingest.deliveries import QUARANTINE, salvage
 from tillroll.session import settings
 from tillroll.sources import catalog, csv_files, inputs, layout, store
 from tillroll.sources.database import DatabaseTable, embedded_database
-from tillroll.sources.payment_table import PAYMENTS, PaymentTable
+from tillroll.sources.payment_table import KEYS, PAYMENTS, PaymentTable
 from tillroll.sources.store import DELETED, ConcurrentCommitError, Dataset, Store
 from tillroll.workspace import materialize, scratch_scope
 
@@ -55,7 +55,20 @@ def test_upserts_and_deletions_survive_the_folding_of_layers(spark, tmp_path, mo
         with prices.commit("change") as commit:
             commit.upsert(PRICES, frame(spark, f"{PRICES.schema}, {DELETED} boolean", rows))
     assert tuples(prices.read(PRICES)) == [(None, 6), (1, 11)]
-    assert [len(folders) for folders in prices.layers(PRICES)] == [1, 1]
+    assert len(prices.layers(PRICES)) == 1 and len(prices.superseded(PRICES)) == 4
+
+
+def test_folding_small_changes_leaves_a_large_layer_alone_and_keeps_their_deletions(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(store, "MAX_LAYERS", 2)
+    prices = Store(spark, str(tmp_path))
+    with prices.commit("fill") as commit:
+        commit.upsert(PRICES, spark.range(50_000).selectExpr("id", "xxhash64(id) AS price"))
+    (large,) = prices.layers(PRICES)
+    for change in (1, None, True), (2, 20, False), (0, 5, False):
+        with prices.commit("change") as commit:
+            commit.upsert(PRICES, frame(spark, f"{PRICES.schema}, {DELETED} boolean", [change]))
+    assert prices.layers(PRICES)[:-1] == [large]
+    assert tuples(prices.read(PRICES, among=lambda rows: rows.where("id < 3"))) == [(0, 5), (2, 20)]
 
 
 def test_an_append_adds_first_rows_of_new_keys_and_is_safe_to_repeat(spark, table):
@@ -65,7 +78,7 @@ def test_an_append_adds_first_rows_of_new_keys_and_is_safe_to_repeat(spark, tabl
     assert [(each["rows_read"], each["rows_inserted"], each["rows_skipped"]) for each in outcomes] == [
         (3, 1, 2), (3, 0, 3)
     ]
-    assert table.store.history()[1:] == outcomes
+    assert table.store.history()[1:] == outcomes and len(table.store.layers(PAYMENTS)) == 2
     assert tuples(table.read_with_sources(), "transaction_id", "user_id", "source", "source_id") == [
         (key(0), 1, "seed", None), (key(5), None, "feed", 1),
     ]
@@ -77,7 +90,7 @@ def test_adopted_files_are_shared_until_a_compaction_and_never_touched(spark, ta
     payments(spark, (1, "2025-01-01", 10)).write.parquet(str(tmp_path / "history"))
     original = {path: path.read_bytes() for path in (tmp_path / "history").iterdir()}
     table.adopt(str(tmp_path / "history"))
-    assert not list(Path(table.store.path).rglob("*.parquet"))
+    assert {path.parent.name for path in Path(table.store.path).rglob("*.parquet")} == {KEYS.name}
 
     table.append(delivery(spark, 7, (0, 2, None, 1), (1, 3, "2025-01-02", 1)), "arrival_id", "feed")
     for shares_files in (True, False):
@@ -106,11 +119,12 @@ def test_invalid_rows_are_quarantined_with_their_text(spark, table):
 
 
 def test_a_date_range_prunes_months_and_includes_later_appends(spark, table):
-    table.seed(payments(spark, (1, "2025-02-28", 1), (2, "2025-03-31 23:59:59.999999", 2), (3, None, 3)), cluster=True)
+    table.seed(payments(spark, (1, "2025-02-28", 1), (2, "2025-03-31 23:59:59.999999", 2), (3, None, 3)))
     table.append(delivery(spark, 0, (8, 4, "2025-03-15", 4), (9, 5, "2025-04-01", 5)), "arrival_id", "feed")
-    # The other month's file is corrupted on purpose: the read fails if it opens it.
-    (other_month,) = Path(table.store.path).glob(f"**/{layout.MONTH}=2025-02-01/*.parquet")
-    other_month.write_bytes(b"no Parquet")
+    # The other months' files are corrupted on purpose: the read fails if it opens them.
+    for month in "2025-02-01", "2025-04-01":
+        (other_month,) = Path(table.store.path).glob(f"**/{layout.MONTH}={month}/*.parquet")
+        other_month.write_bytes(b"no Parquet")
     assert tuples(table.read_days(date(2025, 3, 15), date(2025, 3, 31)), "user_id") == [(2,), (4,)]
 
 
@@ -125,11 +139,23 @@ def test_compaction_keeps_rows_and_old_readers_and_adds_no_file_to_a_month(spark
     assert set(files_per_month.values()) >= {1, 3} and max(files_per_month.values()) == 3
     assert (outcome["files_before"], outcome["files_after"]) == (3, files_per_month.total())
     assert tuples(table.read()) == tuples(old_reader) == tuples(stored)
-    assert len(table.store.superseded(PAYMENTS)) == 1
+    assert len(table.superseded()) == 1
+
+
+def test_compaction_rewrites_only_the_fragmented_months(spark, table):
+    table.seed(payments(spark, (1, "2025-01-01", 1), (2, "2025-02-01", 2), (3, None, 3)))
+    table.append(delivery(spark, 0, (8, 4, "2025-02-02", 4), (9, 5, None, 5)), "arrival_id", "feed")
+    rows, files = tuples(table.read()), set(table.read().inputFiles())
+    outcome = table.compact()
+    assert (outcome["months"], outcome["files_before"], outcome["files_after"]) == (["2025-02-01", "undated"], 4, 2)
+    (untouched,) = files & set(table.read().inputFiles())
+    assert "2025-01-01" in untouched and tuples(table.read()) == rows and len(table.superseded()) == 4
+    assert table.compact()["months"] == [] and len(table.store.history()) == 3
 
 
 def test_a_compaction_that_loses_a_row_is_not_published(spark, table, monkeypatch):
-    table.seed(payments(spark, (1, "2025-01-01", 0), (2, "2025-01-02", 0)))
+    rows = payments(spark, (1, "2025-01-01", 0), (2, "2025-01-02", 0))
+    table.seed(rows.withColumn("night", F.col("user_id")), split_by="night")
     arrange = layout.clustered
     monkeypatch.setattr(layout, "clustered", lambda *arguments: arrange(*arguments).where("user_id = 1"))
     with pytest.raises(RuntimeError, match="differs"):
@@ -144,6 +170,7 @@ def test_a_named_table_refuses_bad_rows_and_is_dropped_with_its_data(spark, tmp_
     catalog.create_table(spark, name)
     catalog.fill_table(name, rows)
     catalog.create_table(spark, name)
+    assert catalog.fill_table(name, rows.union(rows))["rows_inserted"] == 0
     for other_schema in (
         rows.drop("user_id"), rows.withColumn("note", F.lit("")), rows.withColumn("user_id", F.lit("1"))
     ):
@@ -167,7 +194,7 @@ def test_dropping_never_deletes_the_data_of_another_run(spark, tmp_path):
     catalog.create_table(spark, "placed_payments", str(tmp_path))
     catalog.fill_table("placed_payments", rows)
     catalog.drop_table(spark, "placed_payments")
-    assert tuples(spark.read.parquet(str(tmp_path))) == tuples(spark.table("older_payments")) == tuples(rows)
+    assert tuples(PaymentTable(spark, str(tmp_path)).read()) == tuples(spark.table("older_payments")) == tuples(rows)
 
 
 def test_a_database_takes_only_the_keys_that_it_lacks(spark):

@@ -9,8 +9,7 @@ from tillroll.streaming import views
 
 
 def last_changes(table, dataset):
-    _, changes = table.store.layers(dataset)
-    return table.spark.read.parquet(changes[-1])
+    return table.spark.read.parquet(table.store.layers(dataset)[-1])
 
 
 def test_only_the_affected_days_are_written(spark):

@@ -12,11 +12,12 @@ from importlib import import_module
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillroll.plans.ingest import handing_in
 from tillroll.plans.ingest.loader import Loader
 from tillroll.plans.reports.dashboard import write_pages
 from tillroll.plans.reports.publish import load_and_publish
 from tillroll.plans.reports.risk import risk_profile, write_documents
-from tillroll.plans.reports.summary import user_summary
+from tillroll.plans.reports.summary import table_summary
 from tillroll.plans.reports.trend import spend_trend
 from tillroll.plans.selection import Users
 from tillroll.plans.tables import backfill as batches
@@ -46,12 +47,24 @@ def named_queries() -> dict[str, Query]:
 
 def adopt(spark: SparkSession, table: str, parquet: str) -> None:
     """Start a table on top of existing Parquet payments with unique keys, without copying them."""
-    PaymentTable(spark, table).adopt(parquet)
+    catalog.open_table(spark, table).adopt(parquet)
+
+
+def fill(spark: SparkSession, name: str, parquet: str) -> dict:
+    """Copy existing Parquet payments into a named table; keys that it holds already are skipped."""
+    return catalog.fill_table(name, spark.read.parquet(parquet))
+
+
+def upload(spark: SparkSession, files: Sequence[str], landing: str, table: str, infer_times: bool = False) -> DataFrame:
+    """Copy CSV files into a landing folder, load them and remove the loaded copies. The originals stay untouched."""
+    target = catalog.open_table(spark, table)
+    report = handing_in.upload(handing_in.received_now(spark, files), target, landing, infer_times)
+    return report.orderBy("file_id").select("file_name", "outcome", "rows_read", "rows_inserted", "error")
 
 
 def load(spark: SparkSession, landing: str, table: str, infer_times: bool = False) -> DataFrame:
     """Load the new CSV files of a landing folder, and give the table's load report, latest first."""
-    report = Loader(landing, PaymentTable(spark, table), infer_times).run()
+    report = Loader(landing, catalog.open_table(spark, table), infer_times).run()
     return report.drop("files").orderBy("load_no", ascending=False)
 
 
@@ -64,17 +77,18 @@ def watch(
     infer_times: bool = False,
 ) -> None:
     """Load CSV files as they arrive in a landing folder."""
-    load_files(Loader(landing, PaymentTable(spark, table), infer_times)).start(checkpoint, interval).awaitTermination()
+    loader = Loader(landing, catalog.open_table(spark, table), infer_times)
+    load_files(loader).start(checkpoint, interval).awaitTermination()
 
 
 def publish(spark: SparkSession, landing: str, table: str, start: date, end: date) -> DataFrame:
     """Load a landing folder, then publish the summary, risk profiles and trend beside the table."""
-    return load_and_publish(Loader(landing, PaymentTable(spark, table)), start, end).overview()
+    return load_and_publish(Loader(landing, catalog.open_table(spark, table)), start, end).overview()
 
 
 def summary(spark: SparkSession, table: str, start: date, end: date, users: Users = None) -> DataFrame:
     """The largest, smallest and mean payment of each user in a date range."""
-    return user_summary(_existing(spark, table).read_days(start, end), start, end, users)
+    return table_summary(_existing(spark, table), start, end, users)
 
 
 def risk(spark: SparkSession, table: str, users: Users = None) -> DataFrame:
@@ -99,12 +113,12 @@ def dashboards(spark: SparkSession, table: str, folder: str, users: Users = None
 
 def backfill(spark: SparkSession, table: str, as_of: datetime, rows: int = 10_000, seed: int = 0) -> dict:
     """Append a year of stand-in payments."""
-    return batches.backfill(PaymentTable(spark, table), as_of, rows, seed)
+    return batches.backfill(catalog.open_table(spark, table), as_of, rows, seed)
 
 
 def nightly(spark: SparkSession, table: str, night: date, rows: int = 150, seed: int = 0) -> dict:
     """Append stand-in payments for the day before a night; a repeated night adds nothing."""
-    return batches.nightly(PaymentTable(spark, table), night, rows, seed)
+    return batches.nightly(catalog.open_table(spark, table), night, rows, seed)
 
 
 def cadence(spark: SparkSession, folder: str, rows: int = 10_000_000, seed: int = 0) -> None:
@@ -118,7 +132,7 @@ def export(spark: SparkSession, table: str, folder: str) -> dict:
 
 
 def compact(spark: SparkSession, table: str) -> dict:
-    """Rewrite a table into few files, laid out by month and user."""
+    """Rewrite the fragmented months of a table into few files."""
     return _existing(spark, table).compact()
 
 
@@ -131,12 +145,13 @@ def query(spark: SparkSession, name: str, data: str) -> DataFrame:
 
 
 _COMMANDS = (
-    adopt, load, watch, publish, summary, risk, risk_documents, trend, dashboards,
+    adopt, fill, upload, load, watch, publish, summary, risk, risk_documents, trend, dashboards,
     backfill, nightly, cadence, export, compact, catalog.create_table, catalog.drop_table, query,
 )
 _OPTIONS = {
     "landing": {"help": "folder in which CSV files arrive"},
-    "table": {"help": "folder of the payment table"},
+    "table": {"help": "name or folder of the payment table"},
+    "files": {"nargs": "+", "help": "paths of the files, in the order in which they count"},
     "parquet": {"help": "path of the existing payments"},
     "folder": {"help": "new folder to write to"},
     "checkpoint": {"help": "folder for the stream's progress"},
@@ -169,7 +184,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
 def _existing(spark: SparkSession, path: str) -> PaymentTable:
     """A table that does not exist would read as empty, and so hide a mistyped path."""
-    table = PaymentTable(spark, path)
+    table = catalog.open_table(spark, path)
     if not table.store.exists():
         raise FileNotFoundError(f"there is no payment table in {path}")
     return table

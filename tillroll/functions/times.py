@@ -39,7 +39,10 @@ def month_of(time: str = "transaction_time") -> Column:
 
 
 def within_days(start: date, end: date, time: str = "transaction_time") -> Column:
-    """True from the first instant of `start` to the last of `end`, in a form that Parquet can skip data by."""
+    """True from the first instant of `start` to the last of `end`.
+
+    Spark skips no Parquet data by a time without a zone. `PaymentTable.read_days` does, by month and date.
+    """
     if start > end:
         raise ValueError(f"the range starts on {start}, after its end on {end}")
     condition = f"{time} >= TIMESTAMP_NTZ '{start.isoformat()}'"

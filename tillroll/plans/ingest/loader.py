@@ -4,7 +4,7 @@ A file loads wholly or not at all: one fault rejects it, while the other files s
 report on every file are published in one commit. That report is also the loader's memory: a file that it lists
 is not read again unless it has been modified, so a load can be repeated or resumed at any time.
 
-The loader removes nothing. Whoever owns the files can act on the report, which `after_commit` receives.
+The loader removes nothing. Whoever owns the files can act on those that `after_commit` receives.
 """
 
 from collections.abc import Callable
@@ -17,7 +17,8 @@ from tillroll.operators.joins import fits_large_broadcast, salted_join
 from tillroll.plans.ingest import parsing
 from tillroll.retry import with_retries
 from tillroll.schema import CSV_NAMES, PAYMENT_COLUMNS, TEXT_COLUMNS
-from tillroll.sources import landing
+from tillroll.session import parallelism
+from tillroll.sources.landing import LandingFolder
 from tillroll.sources.payment_table import PaymentTable
 from tillroll.sources.store import Commit, Dataset
 from tillroll.workspace import materialize
@@ -26,12 +27,17 @@ UPLOAD = "upload"
 
 LOAD_REPORT = Dataset(
     "load_report",
-    "file_id bigint, upload string, status string, rows_read bigint, rows_inserted bigint, rows_skipped bigint, "
-    "error string, load_no bigint, files array<struct<path: string, modified_at: timestamp>>",
+    "file_id bigint, file_name string, status string, rows_read bigint, rows_inserted bigint, rows_skipped bigint, "
+    "error string, load_no bigint, upload string, files array<struct<path: string, modified: bigint, size: bigint>>",
+    order=("load_no",),
 )
 
+# A scan is given its paths as a list. So a larger backlog is loaded in several commits, in order of arrival.
+UPLOADS_PER_COMMIT = 100_000
+
 # What a row about a file takes besides its path.
 _FILE_ROW_BYTES = 80
+_UPLOAD_ORDER = ("received", "arrival", "upload")
 _LINE_ORDER = ("upload_no", "piece", "block", "position")
 
 ReportHook = Callable[[DataFrame], None]
@@ -41,10 +47,10 @@ ReportHook = Callable[[DataFrame], None]
 class Loader:
     """Loads a landing `folder` into a `table`.
 
-    `before_commit` sees the report on the new files, and can stop the load by raising. `after_commit` gets the
-    report on all files that have ever been loaded, also when there was nothing new, so a clean-up that failed
-    is made up for. `infer_times` accepts times outside the fixed list of forms. A failed load is tried again up
-    to `retries` times, each from what is on disk.
+    `before_commit` sees the report on the new files, and can stop the load by raising. `after_commit` gets the `path`,
+    `file_id` and `file_name` of the loaded files that are still in the folder, also when there was nothing new, so a
+    clean-up that failed is made up for. `infer_times` accepts times outside the fixed list of forms. A failed load is
+    tried again up to `retries` times, each from what is on disk.
     """
 
     folder: str
@@ -57,34 +63,33 @@ class Loader:
 
     def run(self) -> DataFrame:
         """Load whatever is new in the folder. Returns the table's whole load report."""
-        self._with_retries(lambda: self._attempt(landing.list_files(self.table.spark, self.folder)))
+        landing = LandingFolder(self.table.spark, self.folder)
+        with_retries(lambda: self._attempt(landing), self.retries, self.retry_delay_seconds)
         return self.report()
 
-    def load(self, files: DataFrame) -> None:
-        """Load whatever is new among some files of the folder, as a stream has listed them."""
-        self._with_retries(lambda: self._attempt(files))
-
     def report(self) -> DataFrame:
-        """One row per upload seen: its `status`, the rows read, inserted and skipped, or the `error`."""
+        """One row per upload seen: the sender's `file_name`, its `status`, and its row counts or the `error`."""
         return self.table.store.read(LOAD_REPORT)
 
-    def _with_retries(self, attempt: Callable[[], None]) -> None:
-        with_retries(attempt, self.retries, self.retry_delay_seconds)
+    def _attempt(self, landing: LandingFolder) -> None:
+        while self._commit_next(landing) == UPLOADS_PER_COMMIT:
+            pass
+        if self.after_commit:
+            loaded = _match_files(landing.files(), self.report().where("status = 'loaded'"), "left_semi")
+            self.after_commit(loaded.select("path", "file_id", "file_name"))
 
-    def _attempt(self, files: DataFrame) -> None:
+    def _commit_next(self, landing: LandingFolder) -> int:
+        """Load the earliest uploads that the report does not know, and return their number."""
         with self.table.store.commit(UPLOAD) as commit:
-            known = self.report().selectExpr("inline(files) AS (known_path, known_time)")
-            pending = files.join(known, F.expr("path = known_path AND modified_at <=> known_time"), "left_anti")
-            file_count, listing_bytes, oldest = pending.selectExpr(
-                "count(*)", f"sum(octet_length(path) + {_FILE_ROW_BYTES})", "coalesce(unix_micros(min(modified_at)), 0)"
-            ).first()
-            if file_count:
-                lines = landing.scan_csv_lines(self.table.spark, self.folder, oldest)
-                report = self._stage(commit, _screen(pending, lines), lines, listing_bytes)
+            uploads = _screen(landing, _match_files(landing.files(), self.report(), "left_anti"))
+            admitted = uploads.selectExpr("IF(has_layout, files.path, array())").collect()
+            if admitted:
+                paths = [path for (pieces,) in admitted for path in pieces]
+                listing_bytes = sum(len(path.encode()) + _FILE_ROW_BYTES for path in paths)
+                report = self._stage(commit, uploads, landing.lines(paths), listing_bytes)
                 if self.before_commit:
                     self.before_commit(report)
-        if self.after_commit:
-            self.after_commit(self.report().where("status = 'loaded'"))
+        return len(admitted)
 
     def _stage(self, commit: Commit, uploads: DataFrame, lines: DataFrame, listing_bytes: int) -> DataFrame:
         rows = materialize(_typed_rows(uploads, lines, listing_bytes, self.infer_times))
@@ -99,50 +104,43 @@ class Loader:
         inserted = added.groupBy(F.col("source_id").alias("file_id")).count()
         report = verdicts.join(inserted, "file_id", "left").selectExpr(
             "file_id",
-            "upload",
+            "file_name",
             "status",
             "rows_read",
             "coalesce(count, 0) AS rows_inserted",
             "rows_read - rows_inserted AS rows_skipped",
             "error",
             f"{commit.number}L AS load_no",
+            "upload",
             "files",
         )
         return commit.append(LOAD_REPORT, report)
 
 
-def _screen(files: DataFrame, lines: DataFrame) -> DataFrame:
-    """One written row per upload, numbered by `upload_no` in order of arrival, with what its header says."""
-    uploads = (
-        landing.describe_files(files.join(_headers(lines), "path", "left"))
-        .groupBy("received", "given_id", "upload", "file_id")
-        .agg(F.min("header").alias("header"), F.collect_list(F.struct("path", "modified_at", "piece")).alias("files"))
-        .orderBy("received", "given_id", "upload")
-        .selectExpr("*", "monotonically_increasing_id() AS upload_no", "endswith(upload, '.csv') AS has_suffix")
-    )
-    return materialize(parsing.with_header_layout(uploads, "header").drop("header"))
+def _match_files(files: DataFrame, report: DataFrame, how: str) -> DataFrame:
+    """The files that a report lists, or those that it does not. A file that has changed since counts as another."""
+    known = report.selectExpr("inline(files) AS (known_path, known_time, known_size)")
+    return files.join(known, F.expr("path = known_path AND modified <=> known_time AND size <=> known_size"), how)
 
 
-def _headers(lines: DataFrame) -> DataFrame:
-    """Each file's first line, from its first block. Lines without any column name all count as one null line."""
-    may_have_a_name = "contains(line_text, '_') OR contains(line_text, 'timestamp')"
-    return (
-        landing.with_position(lines.where("block = 0"))
-        .groupBy("path", F.expr(f"CASE WHEN {may_have_a_name} THEN line_text END").alias("line"))
-        .agg(F.min("position").alias("position"))
-        .groupBy("path")
-        .agg(F.min_by("line", "position").alias("header"))
+def _screen(landing: LandingFolder, files: DataFrame) -> DataFrame:
+    """One written row for each of the earliest uploads, numbered by `upload_no`, with what its first line says."""
+    uploads = (
+        files.groupBy(*_UPLOAD_ORDER, "file_id", "file_name", "unfinished")
+        .agg(F.collect_list(F.struct("path", "modified", "size", "piece")).alias("files"))
+        .orderBy(*_UPLOAD_ORDER)
+        .limit(UPLOADS_PER_COMMIT)
+        .selectExpr("*", "monotonically_increasing_id() AS upload_no", "endswith(file_name, '.csv') AS has_suffix")
+        .repartition(parallelism(files.sparkSession), "upload_no")
+        .withColumn("header", landing.first_line(F.expr("IF(has_suffix AND NOT unfinished, files[0].path, NULL)")))
     )
+    return materialize(parsing.with_header_layout(uploads, "header").drop("header"))
 
 
 def _typed_rows(uploads: DataFrame, lines: DataFrame, listing_bytes: int, infer_times: bool) -> DataFrame:
     """The lines of the admitted uploads, each parsed once. Header lines are kept, and marked."""
-    layouts = (
-        uploads.where("has_suffix AND has_layout")
-        .selectExpr("upload_no", "inline(files)", *parsing.POSITION_COLUMNS)
-        .drop("modified_at")
-    )
-    admitted = _join_files(landing.with_position(lines), layouts, "path", "block", listing_bytes)
+    layouts = uploads.where("has_layout").selectExpr("upload_no", "inline(files)", *parsing.POSITION_COLUMNS)
+    admitted = _join_files(lines, layouts.drop("modified", "size"), "path", "block", listing_bytes)
     typed = parsing.with_payment_columns(parsing.with_field_texts(admitted), infer_times)
     is_header = " AND ".join(f"{text} <=> '{name}'" for text, name in zip(TEXT_COLUMNS, CSV_NAMES))
     return typed.selectExpr(*_LINE_ORDER, *PAYMENT_COLUMNS, "faults", f"{is_header} AS is_header")
@@ -165,13 +163,16 @@ def _verdicts(uploads: DataFrame, rows: DataFrame) -> DataFrame:
         F.expr("bit_or(faults) AS all_faults"),
     )
     status = """CASE
+        WHEN unfinished THEN 'waiting'
         WHEN NOT has_suffix THEN 'wrong_suffix'
         WHEN size(missing_columns) > 0 THEN 'missing_columns'
         WHEN size(extra_columns) > 0 THEN 'extra_columns'
+        WHEN nvl(header_lines, 0) < size(files) THEN raise_error(upload || ' changed while it was being read')
         WHEN bad_lines > 0 THEN 'invalid_rows'
         ELSE 'loaded'
         END"""
     error = """CASE status
+        WHEN 'waiting' THEN 'a name that starts with _ or . marks an unfinished file; rename it or upload it'
         WHEN 'wrong_suffix' THEN 'the name does not end in .csv'
         WHEN 'missing_columns' THEN 'missing required columns: ' || array_join(missing_columns, ', ')
         WHEN 'extra_columns' THEN 'unexpected or repeated columns: ' || to_json(extra_columns)
@@ -188,6 +189,7 @@ def _verdicts(uploads: DataFrame, rows: DataFrame) -> DataFrame:
         .selectExpr(
             "upload_no",
             "file_id",
+            "file_name",
             "upload",
             "files",
             f"{status} AS status",

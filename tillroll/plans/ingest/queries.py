@@ -12,7 +12,8 @@ from tillroll.retry import FailOnce
 from tillroll.schema import PAYMENT_COLUMNS
 from tillroll.sources import inputs
 from tillroll.sources.csv_files import write_csv
-from tillroll.sources.landing import LandingZone
+from tillroll.sources.landing_zone import LandingZone
+from tillroll.sources.layout import checksums
 from tillroll.sources.working_copy import empty_table, working_copy
 from tillroll.workspace import scratch_path
 
@@ -24,8 +25,7 @@ def ingest_csv_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ingest_load_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the uploads, and tell for each whether it loaded, why not, and its rows read, inserted and skipped."""
-    files, _ = inputs.uploads(spark, data_dir)
-    report = files.join(_loaded_uploads(spark, data_dir).report(), "file_id")
+    report = _loaded_uploads(spark, data_dir).report()
     return report.select("file_id", "file_name", "status", "rows_read", "rows_inserted", "rows_skipped", "error")
 
 
@@ -35,11 +35,18 @@ def ingest_free_form_times(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def csv_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Move the stored payments to a new table by way of CSV: export them, and put the files through the full load."""
-    folder = scratch_path(spark, "export")
-    write_csv(inputs.stored(spark, data_dir), folder)
+    """Move the stored payments to a new table by way of CSV: export them, and put the files through the full load.
+
+    Fails unless the new table equals the old, as it will if a stored value is one that no upload may hold.
+    """
+    stored, folder = inputs.stored(spark, data_dir), scratch_path(spark, "export")
+    write_csv(stored, folder)
     loader = Loader(folder, empty_table(spark))
-    loader.run()
+    if rejected := loader.run().where("status != 'loaded'").first():
+        raise ValueError(f"the exported file {rejected.file_name} does not load: {rejected.error}")
+    expected, found = (rows.agg(*checksums()).first() for rows in (stored, loader.table.read()))
+    if found != expected:
+        raise RuntimeError(f"the new table adds up to {found}, but the old one to {expected}")
     return loader.table.read()
 
 

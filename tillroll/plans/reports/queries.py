@@ -6,9 +6,20 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.operators.keys import new_rows
 from tillroll.plans.ingest.loader import Loader
-from tillroll.plans.reports import clipping, dashboard, publish, quality, rankings, requests, risk, summary, trend
+from tillroll.plans.reports import (
+    clipping,
+    cohorts,
+    dashboard,
+    publish,
+    quality,
+    rankings,
+    requests,
+    risk,
+    summary,
+    trend,
+)
 from tillroll.sources import inputs
-from tillroll.sources.landing import LandingZone
+from tillroll.sources.landing_zone import LandingZone
 from tillroll.sources.working_copy import working_copy
 from tillroll.workspace import scratch_path, write_table
 
@@ -72,6 +83,11 @@ def monthly_whale_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     return rankings.monthly_leaderboard(inputs.stored(spark, data_dir))
 
 
+def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of the users who first paid in each month still pay, and how much, in every later month."""
+    return cohorts.cohort_retention(inputs.stored(spark, data_dir))
+
+
 def daily_spend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish each user's total and payment count for every day with activity."""
     return write_table(trend.daily_spend(inputs.stored(spark, data_dir)), scratch_path(spark, "daily-totals"))

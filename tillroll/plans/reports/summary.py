@@ -13,6 +13,7 @@ from tillroll.operators.quantiles import histogram, value_at, with_places
 from tillroll.operators.ranking import with_spend_rank
 from tillroll.plans.selection import Users, complete, of_users, priced
 from tillroll.schema import TOTAL_TYPE
+from tillroll.sources.payment_table import SEED, PaymentTable
 from tillroll.workspace import materialize
 
 
@@ -51,6 +52,13 @@ def user_summary(payments: DataFrame, start: date, end: date, users: Users = Non
     return chosen.groupBy("user_id").agg(*tally()).select("user_id", *summary_columns())
 
 
+def table_summary(table: PaymentTable, start: date, end: date, users: Users = None) -> DataFrame:
+    """`user_summary` from only the range's months of a table, with the counts of all and of appended payments."""
+    chosen = priced(table.read_days(start, end, "source"), users)
+    tallies = chosen.groupBy("user_id").agg(*tally(), F.count_if(F.col("source") != SEED).alias("appended_count"))
+    return tallies.select("user_id", "txn_count", "appended_count", *summary_columns())
+
+
 def monthly_tally(payments: DataFrame) -> DataFrame:
     """The `tally` per `user_id` and `month_start`, of a table or a stream."""
     return complete(payments).groupBy("user_id", month_of().alias("month_start")).agg(*tally())

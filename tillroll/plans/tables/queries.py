@@ -9,11 +9,16 @@ from pyspark.sql import functions as F
 from tillroll.functions.times import day_of
 from tillroll.operators.joins import lookup_join
 from tillroll.operators.keys import first_per_key
+from tillroll.plans.ingest import handing_in
+from tillroll.plans.reports.summary import table_summary
 from tillroll.plans.tables import backfill
 from tillroll.schema import KEY, PAYMENT_COLUMNS
 from tillroll.sources import catalog, csv_files, inputs, stand_ins
 from tillroll.sources.database import DatabaseTable, embedded_database
+from tillroll.sources.landing import LandingFolder
+from tillroll.sources.named_files import write_lines
 from tillroll.sources.working_copy import empty_table, working_copy
+from tillroll.streaming.replay import increments
 from tillroll.workspace import materialize, scratch_folder, scratch_path
 
 
@@ -72,7 +77,7 @@ def clustered_lookup(
     spark: SparkSession, data_dir: str, start: date = date(2025, 3, 15), end: date = date(2025, 4, 30)
 ) -> DataFrame:
     """Store the payments by month and user, and fetch from that copy the requested users' rows in a date range."""
-    table = empty_table(spark).seed(inputs.stored(spark, data_dir), cluster=True)
+    table = empty_table(spark).seed(inputs.stored(spark, data_dir))
     requested = inputs.requests(spark, data_dir).select("user_id")
     found = lookup_join(
         table.read_days(start, end), requested.distinct(), ["user_id"], spread=[KEY], lookup_rows=requested.count()
@@ -80,6 +85,16 @@ def clustered_lookup(
     return found.select(*PAYMENT_COLUMNS)
 
 
+def summary_after_appends(
+    spark: SparkSession, data_dir: str, start: date = date(2025, 12, 15), end: date = date(2026, 1, 15)
+) -> DataFrame:
+    """Append three deliveries and summarise a date range straight afterwards, reading only its months."""
+    table = empty_table(spark).seed(inputs.stored(spark, data_dir))
+    for delivery in increments(inputs.incoming(spark, data_dir)):
+        table.append(delivery, "arrival_id", "delivery")
+    return table_summary(table, start, end)
+
+
 def compact_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the incoming payments in files per day of arrival, as nightly appends do, then compact the table."""
     payments = first_per_key(inputs.incoming(spark, data_dir), ["arrival_id"])
@@ -91,10 +106,7 @@ def compact_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def table_migration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rehearse a migration in a new database: create, fill, drop, create and fill a named table. Returns its scan."""
-    database = f"tillroll_{uuid.uuid4().hex}"
-    catalog.create_database(spark, database, scratch_folder(spark, "catalog"))
-    name, stored = f"{database}.payments", inputs.stored(spark, data_dir)
-
+    name, stored = _name_in_new_database(spark), inputs.stored(spark, data_dir)
     catalog.create_table(spark, name)
     catalog.fill_table(name, stored)
     catalog.drop_table(spark, name)
@@ -106,6 +118,24 @@ def table_migration(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.table(name)
 
 
+def upload_to_named_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Create and fill a named table, hand the senders' own files in to it, and tell what became of each."""
+    name, landing = _name_in_new_database(spark), scratch_folder(spark, "landing")
+    catalog.create_table(spark, name)
+    for _ in range(2):
+        catalog.fill_table(name, inputs.stored(spark, data_dir))
+    report = handing_in.upload(_senders_files(spark, data_dir), catalog.NamedTable(spark, name), landing)
+    left = LandingFolder(spark, landing).files().selectExpr("file_id", "size IS NOT NULL AS copy_left")
+    return report.join(left, "file_id", "left").selectExpr(
+        "file_id",
+        "file_name",
+        "outcome",
+        "rows_inserted",
+        "copy_left IS TRUE AS copy_left",
+        f"{spark.table(name).count()}L AS table_rows",
+    )
+
+
 def database_append(spark: SparkSession, data_dir: str, url: str | None = None) -> DataFrame:
     """Append the incoming payments to a database table, twice, and read the table back in parallel.
 
@@ -118,3 +148,19 @@ def database_append(spark: SparkSession, data_dir: str, url: str | None = None)
     for _ in range(2):
         table.append(inputs.incoming(spark, data_dir), "arrival_id")
     return table.read()
+
+
+def _name_in_new_database(spark: SparkSession) -> str:
+    database = f"tillroll_{uuid.uuid4().hex}"
+    catalog.create_database(spark, database, scratch_folder(spark, "catalog"))
+    return f"{database}.payments"
+
+
+def _senders_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write each upload as one whole file, as its sender holds it, and add that file's path as `source`."""
+    (files, lines), folder = inputs.uploads(spark, data_dir), scratch_folder(spark, "senders")
+    content = files.selectExpr("string(file_id) AS name", "NULL AS line_id", "nvl(header_line, '') AS text").union(
+        lines.selectExpr("string(file_id)", "line_id", "line_text")
+    )
+    write_lines(content, folder, order="line_id")
+    return files.withColumn("source", F.concat(F.lit(f"{folder}/"), "file_id"))

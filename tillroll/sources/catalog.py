@@ -1,11 +1,51 @@
-"""The payment table in Spark's catalog, for users who reach it by name and in SQL."""
+"""Payment tables with a name in Spark's catalog, which migrations, loads, reports and SQL all share.
+
+The name is a view of the table's current files, and also records its folder. So SQL can read the table, but every
+write goes through `PaymentTable` and its unique key.
+"""
+
+import re
+import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tillroll.schema import PAYMENT_COLUMNS, PAYMENT_TYPES
+from tillroll.sources.filesystem import HadoopPath
+from tillroll.sources.payment_table import PaymentTable, View
+from tillroll.sources.store import is_link
+
+FILL = "fill"
+
+_FOLDER, _MANAGED = "tillroll.folder", "tillroll.managed"
+# The folders that this run made for managed tables, which are the only ones that it may remove.
+_own_folders: dict[str, HadoopPath] = {}
+
+
+class NamedTable(PaymentTable):
+    """The payment table behind a name from `create_table`. Its commits also update what SQL sees."""
+
+    def __init__(self, spark: SparkSession, name: str, views: Sequence[View] = ()):
+        properties = _properties(spark, name)
+        if _FOLDER not in properties:
+            raise ValueError(f"{name} is not a payment table")
+        super().__init__(spark, properties[_FOLDER], views)
+        self.name = name
 
-from tillroll.schema import PAYMENT_COLUMNS, PAYMENT_SCHEMA
-from tillroll.sources.payment_table import checked_payments
+    def _published(self) -> None:
+        folders, commits = self._folders(), f"{self.store.path}/commits/"
+        paths = [HadoopPath(self.spark, folder).read_text() for folder in folders if is_link(folder)]
+        if own := ",".join(folder.removeprefix(commits) for folder in folders if not is_link(folder)):
+            paths.append(f"{commits}{{{own}}}")
+        self.spark.sql(f"ALTER VIEW IDENTIFIER({_literal(self.name)}) AS {_select_from(paths)}")
 
-_CREATED_BY = "tillroll.created_by"
+
+def open_table(spark: SparkSession, name_or_folder: str) -> PaymentTable:
+    """The table of that name if the catalog has one, and otherwise the table in that folder."""
+    if re.fullmatch(r"\w+(\.\w+)?", name_or_folder, re.ASCII) and spark.catalog.tableExists(name_or_folder):
+        return NamedTable(spark, name_or_folder)
+    return PaymentTable(spark, name_or_folder)
 
 
 def create_database(spark: SparkSession, name: str, location: str) -> None:
@@ -13,12 +53,21 @@ def create_database(spark: SparkSession, name: str, location: str) -> None:
 
 
 def create_table(spark: SparkSession, name: str, location: str | None = None) -> None:
-    """Create a payment table, unless the name is taken. Without a `location`, the catalog manages its files."""
-    spark.sql(
-        f"CREATE TABLE IF NOT EXISTS IDENTIFIER(:name) ({PAYMENT_SCHEMA}) USING parquet "
-        f"{'LOCATION :location' if location else ''} TBLPROPERTIES ('{_CREATED_BY}' = :application)",
-        args={"name": name, "location": location, "application": spark.sparkContext.applicationId},
-    )
+    """Create a payment table, unless the name is taken.
+
+    `location` is its folder, which may hold a table already. Without one, it gets a new folder in its database's.
+    """
+    if spark.catalog.tableExists(name):
+        return
+    database, _, table = name.rpartition(".")
+    home = spark.catalog.getDatabase(database or spark.catalog.currentDatabase()).locationUri
+    folder = HadoopPath(spark, location or f"{home}/{table}-{uuid.uuid4().hex}")
+    properties = f"'{_FOLDER}' = {_literal(folder.uri)}, '{_MANAGED}' = {not location}"
+    spark.sql(f"CREATE VIEW IDENTIFIER({_literal(name)}) TBLPROPERTIES ({properties}) AS {_select_from([])}")
+    if not location:
+        _own_folders[folder.uri] = folder
+    with NamedTable(spark, name).store.commit("create") as commit:
+        commit.summary["name"] = name
 
 
 def drop_table(spark: SparkSession, name: str) -> None:
@@ -29,21 +78,33 @@ def drop_table(spark: SparkSession, name: str) -> None:
     """
     if not spark.catalog.tableExists(name):
         return
-    _require_payment_columns(spark.table(name))
-    properties = dict(spark.sql("SHOW TBLPROPERTIES IDENTIFIER(:name)", args={"name": name}).collect())
-    is_own = properties.get(_CREATED_BY) == spark.sparkContext.applicationId
-    if not is_own and spark.catalog.getTable(name).tableType != "EXTERNAL":
-        raise PermissionError(f"{name} holds data from another run; use DROP TABLE if it is really to be deleted")
-    spark.sql("DROP TABLE IF EXISTS IDENTIFIER(:name)", args={"name": name})
+    properties = _properties(spark, name)
+    managed = properties.get(_MANAGED) != "false"
+    if managed and properties.get(_FOLDER) not in _own_folders:
+        raise PermissionError(f"{name} holds data from another run; drop it in SQL if it is really to go")
+    spark.sql("DROP VIEW IDENTIFIER(:name)", args={"name": name})
+    if managed:
+        _own_folders.pop(properties[_FOLDER]).delete()
+
+
+def fill_table(name: str, payments: DataFrame) -> dict:
+    """Append the rows of a copy whose keys are not stored yet. Another schema, or a null key, inserts nothing."""
+    if sorted(payments.columns) != sorted(PAYMENT_COLUMNS):
+        raise ValueError(f"expected exactly the columns {', '.join(PAYMENT_COLUMNS)}")
+    return NamedTable(payments.sparkSession, name).append(payments.withColumn("row_no", F.lit(0)), "row_no", FILL)
+
+
+def _properties(spark: SparkSession, name: str) -> dict[str, str]:
+    return dict(spark.sql("SHOW TBLPROPERTIES IDENTIFIER(:name)", args={"name": name}).collect())
 
 
-def fill_table(name: str, payments: DataFrame) -> None:
-    """Insert a copy whose keys are new and unique. Another schema, or a null key, inserts nothing."""
-    _require_payment_columns(payments)
-    _require_payment_columns(payments.sparkSession.table(name))
-    checked_payments(payments).write.format("parquet").mode("append").saveAsTable(name)
+def _select_from(paths: list[str]) -> str:
+    """SQL for the payments in some folders. The first, empty, part gives the schema even if there are none."""
+    no_rows = ", ".join(f"CAST(NULL AS {sql_type}) AS {name}" for name, sql_type in PAYMENT_TYPES.items())
+    scan = f"SELECT {', '.join(PAYMENT_COLUMNS)} FROM parquet.`{{}}` WITH ('recursiveFileLookup' = 'true')"
+    scans = (scan.format(path.replace("`", "``")) for path in paths)
+    return " UNION ALL ".join([f"SELECT {no_rows} WHERE false", *scans])
 
 
-def _require_payment_columns(rows: DataFrame) -> None:
-    if sorted(rows.columns) != sorted(PAYMENT_COLUMNS):
-        raise ValueError(f"expected exactly the columns {', '.join(PAYMENT_COLUMNS)}, not {', '.join(rows.columns)}")
+def _literal(text: str) -> str:
+    return "'{}'".format(re.sub(r"['\\]", r"\\\g<0>", text))

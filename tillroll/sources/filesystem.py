@@ -1,6 +1,24 @@
 """The few folder operations that jobs need, on whatever file system Spark is configured for."""
 
-from pyspark.sql import SparkSession
+from contextlib import AbstractContextManager, nullcontext
+
+from pyspark.sql import DataFrame, SparkSession
+
+from tillroll.session import parallelism, settings
+
+_PATHS_LISTED_WITHOUT_A_JOB = 32
+
+
+def bounded_listing(spark: SparkSession, path_count: int) -> AbstractContextManager:
+    """Opening a scan of many paths starts a listing task for each. Inside this block, they share the usual number."""
+    if path_count <= _PATHS_LISTED_WITHOUT_A_JOB:
+        return nullcontext()
+    return settings(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(parallelism(spark))})
+
+
+def file_count(scan: DataFrame) -> int:
+    """The number of files in a scan. Their paths stay in the JVM."""
+    return len(scan._jdf.inputFiles())
 
 
 class HadoopPath:
@@ -25,8 +43,15 @@ class HadoopPath:
 
     def glob(self, pattern: str) -> list[str]:
         """The sorted paths below this folder that match a Hadoop glob."""
-        matches = self._system.globStatus(self._java("Path")(self._path, pattern)) or []
-        return sorted(match.getPath().toString() for match in matches)
+        return sorted(match.getPath().toString() for match in self._matches(pattern))
+
+    def count(self, pattern: str) -> int:
+        """The number of paths that `glob` would give."""
+        return len(self._matches(pattern))
+
+    def size(self) -> int:
+        """The bytes of all files in and below this folder."""
+        return self._system.getContentSummary(self._path).getLength()
 
     def write_text(self, text: str) -> None:
         """Create a small file; fails if it exists."""
@@ -57,5 +82,8 @@ class HadoopPath:
         """Remove a folder that this run created when the application ends."""
         self._system.deleteOnExit(self._path)
 
+    def _matches(self, pattern: str):
+        return self._system.globStatus(self._java("Path")(self._path, pattern)) or []
+
     def _java(self, name: str):
         return getattr(self._spark._jvm, f"org.apache.hadoop.fs.{name}")

@@ -1,137 +1,161 @@
-"""The landing folder, where uploads wait to be loaded.
+"""Reading a landing folder, where uploads wait to be loaded.
 
-Any file may be dropped there; it then counts as received at its modification time. As everywhere in Spark,
-names that start with `_` or `.` mark unfinished files and are not seen. `LandingZone` instead gives each
-upload a safe and unique name that carries its place in the order of arrival:
+Any file may be dropped there, under any name. It is an upload of its own, received at its modification time. As
+everywhere in Spark, a name that starts with `_` or `.` marks a file that is still being written, so such a file is
+listed as `unfinished`.
 
-    upload_<received, in microseconds>_<file id>_<piece>_<the sender's name, made safe>
+A `LandingZone` instead delivers a folder of copies with a manifest, which tells for each the sender's name, its place
+in the order of arrival, and of which upload it is a piece. Nothing is ever read from a file's name but its suffix.
 
-An upload too large for one task is landed as several pieces, each with the header. The loader treats them
-as one file.
+Tasks list and peek at files through PyArrow, since Spark's sources pass over empty and unfinished ones.
 """
 
-import uuid
+import posixpath
+import re
 from collections.abc import Iterator
-from contextlib import suppress
 from functools import reduce
 
 import pyarrow as pa
+import pyarrow.parquet as pq
+from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-
-from tillroll.functions.times import epoch_micros
-from tillroll.operators.ordered import OrderedGroups
-from tillroll.sources.filesystem import HadoopPath
-from tillroll.sources.named_files import open_folder, write_lines
-from tillroll.workspace import scratch_folder
-
-LINES_PER_PIECE = 100_000
-
-_LANDED_NAME = r"(/upload_(-?\d{1,18})_(-?\d{1,19})_)(\d{1,9})_([^/]*)\z"
-_LISTING_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
-
-
-class LandingZone:
-    """A landing folder that this run creates and fills, and from which it may therefore remove files."""
-
-    def __init__(self, spark: SparkSession):
-        self._spark = spark
-        self._root = scratch_folder(spark, "landing")
-        self._landed: list[DataFrame] = []
-        self.path = f"{self._root}/ready"
-        HadoopPath(spark, self.path).make_folder()
-
-    def receive(self, files: DataFrame, lines: DataFrame, lines_per_piece: int = LINES_PER_PIECE) -> "LandingZone":
-        """Land uploads: each file's `header_line`, then its lines. All appear at once, by a folder rename."""
-        pieces = OrderedGroups.of(lines, ["file_id"], ["line_id"], min_slice=lines_per_piece).slice_number("piece").rows
-        heads = (
-            files.join(pieces.select("file_id", "piece").distinct(), "file_id", "left")
-            .withColumns({"piece": F.expr("coalesce(piece, 0)"), "received": epoch_micros("received_at")})
-            .withColumn("safe_name", F.expr("right(regexp_replace(file_name, '[^A-Za-z0-9.]', '-'), 100)"))
-            .withColumn("name", F.expr("concat_ws('_', 'upload', received, file_id, piece, safe_name)"))
-        )
-        body = pieces.join(heads.select("file_id", "piece", "name"), ["file_id", "piece"])
-        content = heads.selectExpr("name", "NULL AS line_id", "coalesce(header_line, '') AS text").unionByName(
-            body.selectExpr("name", "line_id", "line_text AS text")
-        )
-
-        delivery = uuid.uuid4().hex
-        arriving = HadoopPath(self._spark, f"{self._root}/arriving/{delivery}")
-        arriving.make_folder()
-        written = write_lines(content, arriving.uri, order="line_id")
-        arriving.rename(HadoopPath(self._spark, f"{self.path}/{delivery}"))
-        self._landed.append(written.selectExpr(f"'/{delivery}/' || name AS own_path"))
-        return self
-
-    def remove(self, loaded: DataFrame) -> None:
-        """Remove the files that this zone itself landed for the `file_id`s of `loaded`. Safe to repeat."""
-        if not self._landed:
-            return
-        folder = self.path
-
-        def remove_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            system, root = open_folder(folder)
+from pyspark.sql.pandas.types import from_arrow_schema
+
+from tillroll.session import parallelism
+from tillroll.sources.filesystem import HadoopPath, bounded_listing
+from tillroll.sources.named_files import open_folder
+
+# Folders with this prefix belong to a `LandingZone` and hold no uploads.
+OWN_PREFIX = "_tillroll_"
+MANIFEST = f"{OWN_PREFIX}manifest"
+# A manifest has a row for each copy's `name`. An upload that was `refused` has a row too, but no copy.
+MANIFEST_COLUMNS = ("name", "refused", "file_id", "file_name", "received", "piece")
+
+_BOOKKEEPING = re.compile(rf"_SUCCESS|\..*\.crc|{OWN_PREFIX}.*")
+_LISTING = pa.schema(
+    {
+        "path": pa.string(),
+        "is_folder": pa.bool_(),
+        "modified": pa.int64(),
+        "size": pa.int64(),
+        "file_id": pa.int64(),
+        "file_name": pa.string(),
+        "received": pa.int64(),
+        "piece": pa.int64(),
+    }
+)
+_FOLDER = fs.FileType.Directory
+_PEEK_BYTES = 4096
+_GLOB_SIGN = re.compile(r"[\\*?\[\]{}]")
+# Hadoop's checksums of local files fail on a colon in a name, and on a file that has been corrected.
+_WITHOUT_CHECKSUMS = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": True}
+
+
+class LandingFolder:
+    """The files in and below a folder."""
+
+    def __init__(self, spark: SparkSession, folder: str):
+        location = HadoopPath(spark, folder)
+        if not location.exists():
+            raise FileNotFoundError(f"there is no landing folder {folder}")
+        self._spark, self.uri = spark, location.uri
+
+    def files(self) -> DataFrame:
+        """A row per file, listed anew by tasks whenever it is read, without opening any upload.
+
+        `path`, `modified` and `size` describe the file. `upload`, `file_id`, `file_name`, `received` and `arrival`
+        describe the upload of which it is a `piece`, and the last two order uploads.
+        """
+        uri = self.uri
+
+        def list_top(_: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            yield _list_folder(*open_folder(uri), "")
+
+        def descend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                for own_path in batch.column(0).to_pylist():
-                    with suppress(FileNotFoundError):
-                        system.delete_file(root + own_path)
                 yield batch
+                folders = batch.filter(batch["is_folder"])["path"].to_pylist()
+                yield from descend(_list_folder(*open_folder(uri), folder) for folder in folders)
+
+        schema = from_arrow_schema(_LISTING)
+        top = self._spark.range(1, numPartitions=1).mapInArrow(list_top, schema)
+        entries = top.repartition(parallelism(self._spark), "path").mapInArrow(descend, schema)
+        return entries.where("NOT is_folder").withColumn("root", F.lit(f"{uri}/")).selectExpr(
+            "root || path AS path",
+            "modified",
+            "size",
+            "coalesce(piece, 0) AS piece",
+            "root || IF(file_id IS NULL, path, regexp_replace(path, '[^/]+$', string(file_id))) AS upload",
+            "coalesce(file_id, xxhash64(root, path, modified, size)) AS file_id",
+            "coalesce(file_name, substring_index(path, '/', -1)) AS file_name",
+            "coalesce(received, modified) AS received",
+            "file_id AS arrival",
+            "path RLIKE '(^|/)[_.]' AS unfinished",
+        )
 
-        own = reduce(DataFrame.union, self._landed).withColumn("file_id", _name_part("own_path", 3))
-        due = own.join(loaded, "file_id", "left_semi").select("own_path")
-        due.mapInArrow(remove_files, due.schema).write.format("noop").mode("append").save()
-
-
-def list_files(spark: SparkSession, folder: str) -> DataFrame:
-    """`path` and `modified_at` of the files in and below a folder, without opening them."""
-    listing = spark.read.format("binaryFile").schema(_LISTING_SCHEMA).option("recursiveFileLookup", True).load(folder)
-    # Scans skip files of no bytes. The names of those come from the listing that Spark holds anyway.
-    names = pa.table({"path": pa.array(listing.inputFiles(), pa.string())})
-    every_path = spark.createDataFrame(names).selectExpr("replace(path, ':///', ':/') AS path")
-    return every_path.join(_paths_and_times(listing), "path", "left")
-
-
-def watch_files(spark: SparkSession, folder: str) -> DataFrame:
-    """`list_files` as a stream of the files that have content."""
-    source = spark.readStream.format("binaryFile").schema(_LISTING_SCHEMA)
-    # By default the source ignores files that are a week older than the newest it has seen.
-    return _paths_and_times(source.options(recursiveFileLookup=True, maxFileAge="36500d").load(folder))
-
-
-def describe_files(files: DataFrame) -> DataFrame:
-    """Add each file's `upload`, `piece`, `file_id` and time `received`. A dropped file's id is a hash of its path."""
-    return files.withColumns(
-        {
-            "upload": F.regexp_replace("path", _LANDED_NAME, "$1$5"),
-            "piece": F.coalesce(_name_part("path", 4), F.lit(0)),
-            "given_id": _name_part("path", 3),
-            "file_id": F.coalesce(_name_part("path", 3), F.xxhash64("path", "modified_at")),
-            "received": F.coalesce(_name_part("path", 2), F.unix_micros("modified_at")),
-        }
-    )
-
-
-def scan_csv_lines(spark: SparkSession, folder: str, modified_since_micros: int) -> DataFrame:
-    """The lines of the `.csv` files modified since a time, ordered within each `path` by `block` and `position`.
-
-    Large files are read by many tasks. The reader drops one byte-order mark at the start of a file.
-    """
-    return (
-        spark.read.options(recursiveFileLookup=True, pathGlobFilter="*.csv")
-        .text(folder)
-        .where(f"_metadata.file_modification_time >= timestamp_micros({modified_since_micros})")
-        .selectExpr("_metadata.file_path AS path", "_metadata.file_block_start AS block", "value AS line_text")
-    )
-
-
-def with_position(lines: DataFrame) -> DataFrame:
-    """Number the lines of a scan in reading order. A retried task reads the same bytes and gives the same numbers."""
-    return lines.withColumn("position", F.monotonically_increasing_id())
-
-
-def _paths_and_times(listing: DataFrame) -> DataFrame:
-    return listing.selectExpr("_metadata.file_path AS path", "modificationTime AS modified_at")
-
+    def arrivals(self) -> DataFrame:
+        """A stream of the `path` of each new file with content. Every trigger has a micro-batch, even if empty."""
+        schema = "path string, modificationTime timestamp, length bigint, content binary"
+        source = self._spark.readStream.format("binaryFile").schema(schema).option("recursiveFileLookup", True)
+        ticks = self._spark.readStream.format("rate-micro-batch").options(rowsPerBatch=1, numPartitions=1).load()
+        return source.load(self.uri).select("path").union(ticks.where("value < 0").selectExpr("string(value)"))
+
+    def first_line(self, path: Column) -> Column:
+        """The first line of each file, or null for a null path. Like `lines`, it drops one byte-order mark."""
+        uri = self.uri
+
+        def peek(paths: pa.Array) -> pa.Array:
+            system, root = open_folder(uri)
+            lines = [each and _first_line(system, root + each.removeprefix(uri)) for each in paths.to_pylist()]
+            return pa.array(lines, pa.string())
+
+        return F.arrow_udf(peek, "string").asNondeterministic()(path)
+
+    def lines(self, paths: list[str]) -> DataFrame:
+        """The lines of some files, ordered within each `path` by `block` and `position`. No other file is opened.
+
+        Large files are read by many tasks. A retried task reads the same bytes and gives the same positions.
+        """
+        # Hadoop cannot match a name with a colon, and Spark takes a name with glob signs literally only on its own.
+        literal = {path for path in paths if _GLOB_SIGN.search(path) and ":" in path.removeprefix(self.uri)}
+        with bounded_listing(self._spark, len(paths)):
+            scan = self._scan([_GLOB_SIGN.sub(r"\\\g<0>", path) for path in paths if path not in literal])
+        lines = reduce(DataFrame.union, (self._scan([path], __globPaths__=False) for path in literal), scan)
+        return lines.selectExpr(
+            "IF(contains(url, '%'), url_decode(replace(url, '+', '%2B')), url) AS path",
+            "block",
+            "monotonically_increasing_id() AS position",
+            "value AS line_text",
+        )
 
-def _name_part(path: str, group: int) -> Column:
-    return F.expr(f"try_cast(regexp_extract({path}, r'{_LANDED_NAME}', {group}) AS BIGINT)")
+    def _scan(self, paths: list[str], **options: bool) -> DataFrame:
+        text = self._spark.read.options(**_WITHOUT_CHECKSUMS, **options).text(paths)
+        return text.selectExpr("_metadata.file_path AS url", "_metadata.file_block_start AS block", "value")
+
+
+def _list_folder(system: fs.FileSystem, root: str, folder: str) -> pa.RecordBatch:
+    """The entries of one folder, with what its manifest, if it has one, says about them."""
+    found = {info.base_name: info for info in system.get_file_info(fs.FileSelector(f"{root}/{folder}", bool(folder)))}
+    entries = {
+        name: {"is_folder": info.type == _FOLDER, "modified": (info.mtime_ns or 0) // 1000, "size": info.size}
+        for name, info in found.items()
+        if not _BOOKKEEPING.fullmatch(name)
+    }
+    if MANIFEST in found:
+        for upload in pq.read_table(found[MANIFEST].path, filesystem=system, use_threads=False).to_pylist():
+            if upload["refused"] or upload["name"] in entries:
+                entries.setdefault(upload["name"], {"is_folder": False}).update(upload)
+    rows = [{**entry, "path": posixpath.join(folder, name)} for name, entry in entries.items()]
+    return pa.RecordBatch.from_pylist(rows, _LISTING)
+
+
+def _first_line(system: fs.FileSystem, path: str) -> str:
+    line = bytearray()
+    with system.open_input_stream(path, compression=None) as stream:
+        while chunk := stream.read(_PEEK_BYTES):
+            start, *rest = re.split(rb"[\r\n]", chunk, maxsplit=1)
+            line += start
+            if rest:
+                break
+    return line.decode("utf-8-sig", errors="replace")

@@ -3,26 +3,35 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.functions.times import epoch_micros, month_of
+from tillroll.functions.times import day_of, epoch_micros, month_of
 from tillroll.operators.ordered import OrderedGroups
 from tillroll.schema import KEY, PAYMENT_COLUMNS
 
-MONTH = "payment_month"
+# Parquet cannot skip data by a time without a zone, so files also hold the day as a date.
+MONTH, DAY = "payment_month", "payment_day"
 ROWS_PER_FILE = 500_000
 
 
-def clustered(payments: DataFrame, max_files: DataFrame | None = None, rows_per_file: int = ROWS_PER_FILE) -> DataFrame:
-    """Arrange payments for a write partitioned by `MONTH`, each file holding one sorted run of users and times.
+def by_month(payments: DataFrame) -> DataFrame:
+    """Arrange payments for a write partitioned by `MONTH`, each file sorted by user and time, in a single pass.
 
-    A month is cut into files by its own size, also within a user. `max_files` may give, per `MONTH`, a number
+    Spark divides a large month among several tasks, whose files then overlap.
+    """
+    placed = payments.withColumns({MONTH: month_of(), DAY: day_of()})
+    return placed.hint("rebalance", MONTH).sortWithinPartitions(MONTH, "user_id", "transaction_time")
+
+
+def clustered(payments: DataFrame, max_files: DataFrame, rows_per_file: int = ROWS_PER_FILE) -> DataFrame:
+    """As `by_month`, but the files of a month hold consecutive runs of users and times.
+
+    A month is cut into files by its own size, also within a user. `max_files` gives, per `MONTH`, a number
     of `files` that must not be exceeded; it is broadcast, having a row per calendar month at most.
     """
-    positioned = payments.withColumns({MONTH: month_of(), "_micros": epoch_micros()})
+    positioned = payments.withColumns({MONTH: month_of(), DAY: day_of(), "_micros": epoch_micros()})
     order = ["user_id", "_micros", KEY]
     rows = OrderedGroups.of(positioned, [MONTH], order, min_slice=rows_per_file).slice_number("_file").rows
-    if max_files is not None:
-        limits = F.broadcast(max_files.selectExpr(f"{MONTH} AS _month", "files"))
-        rows = rows.join(limits, F.expr(f"{MONTH} <=> _month")).withColumn("_file", F.expr("_file % files"))
+    limits = F.broadcast(max_files.selectExpr(f"{MONTH} AS _month", "files"))
+    rows = rows.join(limits, F.expr(f"{MONTH} <=> _month")).withColumn("_file", F.expr("_file % files"))
     return rows.repartition(MONTH, "_file").sortWithinPartitions(MONTH, *order).select(*payments.columns, MONTH)
 
 

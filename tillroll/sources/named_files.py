@@ -7,6 +7,7 @@ import posixpath
 import re
 import uuid
 from collections.abc import Iterator
+from contextlib import contextmanager
 from itertools import groupby
 from operator import itemgetter
 from urllib.parse import quote
@@ -50,6 +51,17 @@ def open_folder(hadoop_uri: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(quote(re.sub(r"^s3[an]:", "s3:", hadoop_uri), safe=":/@"))
 
 
+@contextmanager
+def new_file(system: fs.FileSystem, path: str) -> Iterator[pa.NativeFile]:
+    """A stream whose bytes appear under `path` all at once, when the block ends."""
+    folder = posixpath.dirname(path)
+    system.create_dir(folder)
+    unfinished = f"{folder}/.{uuid.uuid4().hex}"
+    with system.open_output_stream(unfinished, compression=None) as stream:
+        yield stream
+    system.move(unfinished, path)
+
+
 def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, pa.Buffer]]:
     """Join the lines of each run of equal names in a batch, without a Python call per line."""
     for batch in batches:
@@ -61,10 +73,5 @@ def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, pa.Buffer]
 
 
 def _write_file(system: fs.FileSystem, path: str, chunks: Iterator[pa.Buffer]) -> int:
-    folder = posixpath.dirname(path)
-    system.create_dir(folder)
-    unfinished = f"{folder}/.{uuid.uuid4().hex}"
-    with system.open_output_stream(unfinished, compression=None) as stream:
-        size = sum(stream.write(chunk) for chunk in chunks)
-    system.move(unfinished, path)
-    return size
+    with new_file(system, path) as stream:
+        return sum(stream.write(chunk) for chunk in chunks)

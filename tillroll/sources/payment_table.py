@@ -1,32 +1,52 @@
-"""The payment table: append-only, with one row per key, of which the first to arrive wins."""
+"""The payment table: append-only, with one row per key, of which the first to arrive wins.
 
+Every append is written in a folder per month, sorted by user and time, so reads skip other months and users. The keys
+are also kept by themselves in sorted files, in which a small append reads a page for each of its own.
+"""
+
+from collections import defaultdict
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import date
+from functools import cached_property
+from itertools import chain
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.functions.times import within_days
+from tillroll.functions.times import month_of, within_days
 from tillroll.operators.keys import new_rows
+from tillroll.operators.lookup import MAX_LISTED, Wanted
 from tillroll.schema import KEY, PAYMENT_COLUMNS, PAYMENT_SCHEMA, PAYMENT_TYPES
 from tillroll.sources import layout
-from tillroll.sources.store import Commit, Dataset, Store
+from tillroll.sources.filesystem import HadoopPath, file_count
+from tillroll.sources.store import Commit, Dataset, Store, is_link
 from tillroll.workspace import materialize
 
 # Every written row records the kind of job that added it and its id there: a file's id, an arrival's number.
-PAYMENTS = Dataset("payments", f"{PAYMENT_SCHEMA}, source string, source_id bigint")
+PAYMENTS = Dataset("payments", f"{PAYMENT_SCHEMA}, source string, source_id bigint, {layout.DAY} date")
+# Whole months, each of which stands in for all earlier rows of that month.
+COMPACTED = Dataset("compacted_payments", PAYMENTS.schema)
+KEYS = Dataset("payment_keys", f"{KEY} string", order=(KEY,))
 SEED = "seed"
 
+KEYS_PER_FILE = 4_000_000
+# Where folders are listed by month, these stand for adopted or otherwise unsorted files, and for undated rows.
+_MIXED, _UNDATED = "mixed", "__HIVE_DEFAULT_PARTITION__"
+
 
 @dataclass(frozen=True)
 class Increment:
-    """The payments that a commit adds, and the table as it was before."""
+    """The payments that a commit adds, and a way to read the table as it was before."""
 
     rows: DataFrame
     row_count: int
-    history: DataFrame
+    read_history: Callable[[], DataFrame]
+
+    @cached_property
+    def users(self) -> Wanted:
+        return Wanted.of(self.rows, "user_id", self.row_count)
 
 
 class View(Protocol):
@@ -43,32 +63,33 @@ class PaymentTable:
 
     def __init__(self, spark: SparkSession, path: str, views: Sequence[View] = ()):
         self.spark = spark
-        self.store = Store(spark, path)
+        self.store = Store(spark, path, self._published)
         self._views = views
 
     def read(self) -> DataFrame:
         return self.read_with_sources().select(*PAYMENT_COLUMNS)
 
     def read_with_sources(self) -> DataFrame:
-        return self.store.read(PAYMENTS)
+        return self._scan(self._folders()).drop(layout.DAY)
 
     def read_added_by(self, source: str) -> DataFrame:
         """The payments that one kind of job added, with their `source_id`. Adopted files are not opened."""
-        return self.store.read_own(PAYMENTS).where(F.col("source") == source).drop("source")
-
-    def read_days(self, start: date, end: date) -> DataFrame:
-        """The payments of an inclusive date range. In the clustered part, other months' files are not opened."""
-        clustered, appended = self.store.layers(PAYMENTS)
-        rows = self.store.read_layers(PAYMENTS, appended).select(*PAYMENT_COLUMNS)
-        if clustered:
-            months = self.spark.read.schema(f"{PAYMENT_SCHEMA}, {layout.MONTH} date").parquet(*clustered)
-            rows = rows.union(months.where(F.col(layout.MONTH).between(start.replace(day=1), end)).drop(layout.MONTH))
-        return rows.where(within_days(start, end))
+        own = self._scan([folder for folder in self._folders() if not is_link(folder)])
+        return own.where(F.col("source") == source).drop("source", layout.DAY)
+
+    def read_days(self, start: date, end: date, *more: str) -> DataFrame:
+        """The payments of an inclusive date range, with any `more` columns. Other months' folders are not opened."""
+        in_range, by_month = within_days(start, end), self._folders_by_month()
+        mixed = self._scan(by_month.pop(_MIXED, [])).where(in_range)
+        months = [month for month in by_month if start.replace(day=1).isoformat() <= month <= end.isoformat()]
+        placed = self._scan([folder for month in months for folder in by_month[month]])
+        placed = placed.where(f"{layout.DAY} BETWEEN DATE '{start.isoformat()}' AND DATE '{end.isoformat()}'")
+        return placed.union(mixed).select(*PAYMENT_COLUMNS, *more)
 
     def adopt(self, parquet_path: str) -> "PaymentTable":
-        """Start a new table on top of existing payments with unique keys, without copying them.
+        """Start a new table on top of existing payments with unique keys, copying nothing but these keys.
 
-        Their files are only ever read, and must stay as they are until the table has been compacted.
+        Their files are only ever read. They must stay as they are, and are not laid out, until the table is compacted.
         """
         in_files = self.spark.read.option("recursiveFileLookup", True).parquet(parquet_path).columns
         missing = set(PAYMENT_COLUMNS) - set(in_files)
@@ -76,16 +97,15 @@ class PaymentTable:
             raise ValueError(f"{parquet_path} lacks the columns: {', '.join(sorted(missing))}")
         return self._start(lambda commit: commit.link(PAYMENTS, parquet_path))
 
-    def seed(self, payments: DataFrame, *, cluster: bool = False, split_by: str | None = None) -> "PaymentTable":
-        """Start a new table with a copy of payments whose keys are known to be unique, without a shuffle on the key.
+    def seed(self, payments: DataFrame, *, split_by: str | None = None) -> "PaymentTable":
+        """Start a new table with a copy of payments whose keys are known to be unique, without a search for repeats.
 
-        `cluster` lays the rows out for `read_days`. Else `split_by` may name a column whose values get files
-        of their own.
+        `split_by` may name a column whose values get files of their own, in place of the layout by month.
         """
         rows = _with_source(payments, SEED, "NULL", *filter(None, [split_by]))
-        if cluster:
-            return self._start(lambda commit: commit.replace(PAYMENTS, layout.clustered(rows), layout.MONTH))
-        return self._start(lambda commit: commit.append(PAYMENTS, rows, split_by))
+        if split_by:
+            return self._start(lambda commit: commit.append(PAYMENTS, rows, split_by))
+        return self._start(lambda commit: commit.append(PAYMENTS, layout.by_month(rows), layout.MONTH))
 
     def append(self, rows: DataFrame, order: str, source: str) -> dict:
         """Add, in one commit, the first row by the unique number `order` of every key that is not stored yet.
@@ -109,52 +129,95 @@ class PaymentTable:
         """The work of `append`, inside a commit that writes more. Returns the added rows."""
         if rows_read is None:
             rows_read = rows.count()
-        history = self.read()
-        added = commit.append(PAYMENTS, _with_source(new_rows(rows, history, order, rows_read), source, source_id))
-        inserted = added.count()
+        if self.store.layers(PAYMENTS) and not self.store.layers(KEYS):
+            raise ValueError(f"{self.store.path} has payments but not their keys; seed a new table from it")
+        known = self.store.read(KEYS, Wanted.of(rows, KEY, rows_read).pick if rows_read <= MAX_LISTED else None)
+        fresh = _with_source(new_rows(rows, known, order, rows_read), source, source_id)
+        added = commit.append(PAYMENTS, layout.by_month(fresh), layout.MONTH)
+        inserted = self._follow_up(commit, added)
         commit.summary.update(rows_read=rows_read, rows_inserted=inserted, rows_skipped=rows_read - inserted)
-        self._update_views(commit, Increment(added, inserted, history))
         return added
 
-    def compact(self, rows_per_file: int = layout.ROWS_PER_FILE) -> dict:
-        """Rewrite the table by month and user, giving no month more files than it had.
+    def compact(self, rows_per_file: int = layout.ROWS_PER_FILE, max_folders: int = 1) -> dict:
+        """Rewrite the months that lie in unsorted files or in more than `max_folders` appends, and leave the others.
 
-        The copy is published only if every month's count, total and digest are unchanged. Returns the commit's
-        summary with `files_before` and `files_after`.
+        No month gets more files than it had, and the copy is published only if every month's count, total and digest
+        are unchanged. Returns the `months` that were rewritten, with their `files_before` and `files_after`.
         """
         with self.store.commit("compact") as commit:
-            current = self.read_with_sources()
+            by_month = self._folders_by_month()
+            mixed = by_month.pop(_MIXED, [])
+            unsorted = self._scan(mixed).select(month_of().cast("string")).distinct().collect()
+            months = {month or _UNDATED for (month,) in unsorted}
+            months |= {month for month, folders in by_month.items() if len(folders) > max_folders}
+            if not months:
+                return {"months": [], "files_before": 0, "files_after": 0}
+            current = self._scan([*mixed, *(folder for month in months for folder in by_month[month])])
             before = materialize(layout.monthly_inventory(current))
-            rewritten = commit.replace(PAYMENTS, layout.clustered(current, before, rows_per_file), layout.MONTH)
+            rewritten = commit.append(COMPACTED, layout.clustered(current, before, rows_per_file), layout.MONTH)
             after = layout.monthly_inventory(rewritten)
             if set(before.drop("files").collect()) != set(after.drop("files").collect()):
                 raise RuntimeError(f"the compacted copy of {self.store.path} differs from the table and was discarded")
-            commit.summary.update(files_before=len(current.inputFiles()), files_after=len(rewritten.inputFiles()))
-            commit.summary["views"] = self._kept_views()
+            commit.summary["months"] = sorted(month.replace(_UNDATED, "undated") for month in months)
+            commit.summary.update(files_before=file_count(current), files_after=file_count(rewritten))
         return commit.summary
 
+    def superseded(self) -> list[str]:
+        """The folders of payments and keys that new readers no longer need. They are left for the owner to remove."""
+        current = set(chain.from_iterable(self._folders_by_month().values()))
+        written = {folder for layer in self._layers() for folder in self._months_of(layer).values()}
+        return sorted(folder for folder in written - current if not is_link(folder)) + self.store.superseded(KEYS)
+
+    def _published(self) -> None:
+        """Called after each commit."""
+
+    def _scan(self, folders: list[str]) -> DataFrame:
+        return self.store.read_layers(PAYMENTS, folders)
+
+    def _layers(self) -> list[str]:
+        # In this order, a compaction that is published meanwhile can be missed but no append before it.
+        return sorted(self.store.layers(COMPACTED) + self.store.layers(PAYMENTS))
+
+    def _folders(self) -> list[str]:
+        if not self.store.layers(COMPACTED):
+            return self.store.layers(PAYMENTS)
+        return list(chain.from_iterable(self._folders_by_month().values()))
+
+    def _folders_by_month(self) -> dict[str, list[str]]:
+        by_month = defaultdict(list)
+        for layer in self._layers():
+            months = self._months_of(layer)
+            if layer.endswith(COMPACTED.name):
+                by_month.update({month: [] for month in (_MIXED, *months)})
+            for month, folder in months.items():
+                by_month[month].append(folder)
+        return by_month
+
+    def _months_of(self, layer: str) -> dict[str, str]:
+        folders = HadoopPath(self.spark, layer).glob(f"{layout.MONTH}=*")
+        return {folder.rpartition("=")[2]: folder for folder in folders} or {_MIXED: layer}
+
     def _start(self, fill: Callable[[Commit], DataFrame]) -> "PaymentTable":
         with self.store.commit(SEED) as commit:
-            if any(self.store.layers(PAYMENTS)):
+            if self._layers():
                 raise ValueError(f"{self.store.path} has payments already; use append")
-            first_rows = fill(commit)
-            if self._views:
-                self._update_views(commit, Increment(first_rows, first_rows.count(), self.read()))
+            self._follow_up(commit, fill(commit))
         return self
 
-    def _kept_views(self) -> list[str] | None:
-        """The names of the views that are current; None for a new table."""
-        last = self.store.last_summary(PAYMENTS)
-        return last and last.get("views", [])
-
-    def _update_views(self, commit: Commit, increment: Increment) -> None:
-        names, kept = sorted(type(view).__name__ for view in self._views), self._kept_views()
-        if kept not in (None, names):
-            raise ValueError(f"{self.store.path} keeps the views {kept}, not {names}")
+    def _follow_up(self, commit: Commit, added: DataFrame) -> int:
+        """Bring the keys and the views up to date with the added rows, and return their number."""
+        names, last = sorted(type(view).__name__ for view in self._views), self.store.last_summary(KEYS)
+        if last and last["views"] != names:
+            raise ValueError(f"{self.store.path} keeps the views {last['views']}, not {names}")
         commit.summary["views"] = names
+        increment = Increment(added.drop(layout.DAY), added.count(), self.read)
+        if increment.row_count or not last:
+            files = increment.row_count // KEYS_PER_FILE + 1
+            commit.append(KEYS, added.select(KEY).repartitionByRange(files, KEY))
         if increment.row_count:
             for view in self._views:
                 view.update(commit, increment)
+        return increment.row_count
 
 
 def checked_payments(rows: DataFrame, *more: str) -> DataFrame:

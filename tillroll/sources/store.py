@@ -1,10 +1,10 @@
 """Parquet datasets that change together, wholly or not at all.
 
-    <path>/commits/0000000001/<dataset>.link    the path of files that are kept elsewhere and only read
-    <path>/commits/0000000002/<dataset>/        rows that the commit adds
-    <path>/commits/0000000003/<dataset>.full/   rows that replace all earlier ones
-    <path>/commits/0000000003/summary.json      what the commit did
-    <path>/staging/<random>/                    a commit in the making, which no reader looks at
+    <path>/commits/0000000001/<dataset>.link      the path of files that are kept elsewhere and only read
+    <path>/commits/0000000002/<dataset>/          rows that the commit adds
+    <path>/commits/0000000009/<dataset>.from-2/   rows that replace those of commit 2 and all later ones
+    <path>/commits/0000000009/summary.json        what the commit did
+    <path>/staging/<random>/                      a commit in the making, which no reader looks at
 
 A commit is published by one folder rename, so the file system must rename atomically, as it must for
 streaming checkpoints. Published files are never changed or removed, so a running reader keeps its state.
@@ -12,23 +12,27 @@ streaming checkpoints. Published files are never changed or removed, so a runnin
 
 import json
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.sources.filesystem import HadoopPath
+from tillroll.sources.filesystem import HadoopPath, bounded_listing
 from tillroll.workspace import scratch_scope
 
-# A keyed dataset is rewritten whole once it has this many layers of changes.
+# Beyond this many layers, the newest layers of a sorted dataset are folded into one.
 MAX_LAYERS = 16
+# Parquet indexes every page by its lowest and highest values, so this is what a lookup in a sorted file reads.
+PAGE_ROWS = 512
 
 DELETED = "_deleted"
 _VERSION = "_commit"
-_FULL, _LINK = ".full", ".link"
-_SUMMARY = "summary.json"
+_FROM, _LINK = ".from-", ".link"
+_SUMMARY = "summary"
+
+RowFilter = Callable[[DataFrame], DataFrame]
 
 
 class ConcurrentCommitError(RuntimeError):
@@ -37,67 +41,59 @@ class ConcurrentCommitError(RuntimeError):
 
 @dataclass(frozen=True)
 class Dataset:
-    """A named set of rows with a fixed schema. With a `key` it takes upserts, and reads give each key's latest row."""
+    """A named set of rows with a fixed schema. With a `key` it takes upserts, and reads give each key's latest row.
+
+    Files are sorted by the key or else by `order`, so that a filter on the first of these columns reads few pages.
+    """
 
     name: str
     schema: str
     key: tuple[str, ...] = ()
+    order: tuple[str, ...] = ()
 
     @property
     def file_schema(self) -> str:
         return f"{self.schema}, {_VERSION} bigint, {DELETED} boolean" if self.key else self.schema
 
+    @property
+    def sorted_by(self) -> tuple[str, ...]:
+        return self.key or self.order
+
 
 class Store:
     """The datasets in one folder. A read sees the commits that were published when it was made."""
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, after_publish: Callable[[], None] | None = None):
         self.spark = spark
         self.path = path
+        self._after_publish = after_publish
         self._commits = HadoopPath(spark, f"{path}/commits")
         self._entries: list[str] = []
 
     def exists(self) -> bool:
         return self._catch_up() > 1
 
-    def layers(self, dataset: Dataset) -> tuple[list[str], list[str]]:
-        """The folders of the current state: the last full copy, if there is one, and the changes since."""
-        folders = self._folders(dataset)
-        changes_from = max((n + 1 for n, folder in enumerate(folders) if folder.endswith(_FULL)), default=0)
-        return folders[:changes_from][-1:], folders[changes_from:]
+    def layers(self, dataset: Dataset) -> list[str]:
+        """The folders of the current state, oldest first."""
+        current = []
+        for folder in self._published(dataset.name):
+            if first := folder.rpartition("/")[2].partition(_FROM)[2]:
+                current = [earlier for earlier in current if _commit_number(earlier) < int(first)]
+            current.append(folder)
+        return current
 
     def superseded(self, dataset: Dataset) -> list[str]:
         """Folders that new readers no longer need. They are left for the owner's retention policy."""
-        full, changes = self.layers(dataset)
-        return sorted(set(self._folders(dataset)) - {*full, *changes})
+        return sorted(set(self._published(dataset.name)) - set(self.layers(dataset)))
 
-    def read(self, dataset: Dataset, among: DataFrame | None = None) -> DataFrame:
-        """The current rows, or only those that match a row of `among`, which holds some of the key columns."""
-        full, changes = self.layers(dataset)
-        return self.read_layers(dataset, full + changes, among)
+    def read(self, dataset: Dataset, among: RowFilter | None = None) -> DataFrame:
+        """The current rows, or only those that `among` leaves. It may look at key columns only."""
+        return self.read_layers(dataset, self.layers(dataset), among)
 
-    def read_own(self, dataset: Dataset) -> DataFrame:
-        """The current rows without those in linked files."""
-        full, changes = self.layers(dataset)
-        return self.read_layers(dataset, [folder for folder in full + changes if not folder.endswith(_LINK)])
-
-    def read_layers(self, dataset: Dataset, folders: list[str], among: DataFrame | None = None) -> DataFrame:
-        """The rows of some `layers` taken together."""
-        if not folders:
-            # Known to be empty, the dataset drops out of every plan together with the joins on it.
-            return self.spark.createDataFrame([], dataset.schema).where("false")
-        paths = (HadoopPath(self.spark, each).read_text() if each.endswith(_LINK) else each for each in folders)
-        rows = self.spark.read.schema(dataset.file_schema).option("recursiveFileLookup", True).parquet(*paths)
-        columns = [name for name in rows.columns if name not in (_VERSION, DELETED)]
-        if among is not None:
-            rows = rows.join(among, among.columns, "left_semi")
-        if dataset.key and len(folders) > 1:
-            values = F.struct(*(name for name in rows.columns if name not in dataset.key))
-            latest = F.max_by(values, _VERSION).alias("_latest")
-            rows = rows.groupBy(*dataset.key).agg(latest).select(*dataset.key, "_latest.*")
-        if dataset.key:
-            rows = rows.where(f"NOT {DELETED}")
-        return rows.select(columns)
+    def read_layers(self, dataset: Dataset, folders: list[str], among: RowFilter | None = None) -> DataFrame:
+        """The rows of some `layers`, or of folders in them, taken together."""
+        rows = self._latest(dataset, folders, among)
+        return rows.where(f"NOT {DELETED}").drop(_VERSION, DELETED) if dataset.key else rows
 
     def history(self) -> list[dict]:
         """The summary of every commit, oldest first."""
@@ -105,28 +101,45 @@ class Store:
 
     def last_summary(self, dataset: Dataset) -> dict | None:
         """The summary of the commit that last wrote to a dataset."""
-        folders = self._folders(dataset)
-        return self._summary(f"{folders[-1].rpartition('/')[0]}/{_SUMMARY}") if folders else None
+        folders = self._published(dataset.name)
+        return self._summary(f"{folders[-1].rpartition('/')[0]}/{_SUMMARY}.json") if folders else None
 
     @contextmanager
     def commit(self, action: str) -> Iterator["Commit"]:
-        """Stage writes, and publish them together, if there are any, when the block ends normally.
+        """Stage writes and notes in the summary, and publish them together, if there are any, when the block ends.
 
         The commit's number is chosen on entry, so it fails if anything that the block read has changed since.
         DataFrames made inside the block are not valid after it.
         """
         number = self._catch_up()
         staging = HadoopPath(self.spark, f"{self.path}/staging/{uuid.uuid4().hex}")
-        commit = Commit(self, number, staging.uri, {"commit": number, "action": action})
+        heading = {"commit": number, "action": action}
+        commit = Commit(self, number, staging.uri, dict(heading))
         try:
             with scratch_scope():
                 yield commit
-            if commit._written:
-                HadoopPath(self.spark, f"{staging.uri}/{_SUMMARY}").write_text(json.dumps(commit.summary))
+            if commit._written or commit.summary != heading:
+                HadoopPath(self.spark, f"{staging.uri}/{_SUMMARY}.json").write_text(json.dumps(commit.summary))
                 self._publish(staging, number)
         finally:
             staging.delete()
 
+    def _latest(self, dataset: Dataset, folders: list[str], among: RowFilter | None = None) -> DataFrame:
+        """The rows as they are filed; for a keyed dataset the last of each key, even if that deletes it."""
+        if not folders:
+            # Known to be empty, the dataset drops out of every plan together with the joins on it.
+            return self.spark.createDataFrame([], dataset.file_schema).where("false")
+        paths = (HadoopPath(self.spark, each).read_text() if is_link(each) else each for each in folders)
+        with bounded_listing(self.spark, len(folders)):
+            rows = self.spark.read.schema(dataset.file_schema).option("recursiveFileLookup", True).parquet(*paths)
+        columns = rows.columns
+        if among:
+            rows = among(rows)
+        if dataset.key and len(folders) > 1:
+            latest = F.max_by(F.struct(*(name for name in columns if name not in dataset.key)), _VERSION)
+            rows = rows.groupBy(*dataset.key).agg(latest.alias("_latest")).select(*dataset.key, "_latest.*")
+        return rows.select(columns)
+
     def _publish(self, staging: HadoopPath, number: int) -> None:
         self._commits.make_folder()
         target = HadoopPath(self.spark, f"{self._commits.uri}/{number:010d}")
@@ -136,22 +149,21 @@ class Store:
             if target.exists() and staging.exists():
                 raise ConcurrentCommitError(f"commit {number} of {self.path} was made by another writer") from error
             raise
+        if self._after_publish:
+            self._after_publish()
 
     def _summary(self, path: str) -> dict:
         return json.loads(HadoopPath(self.spark, path).read_text())
 
-    def _folders(self, dataset: Dataset) -> list[str]:
-        return self._published(dataset.name, dataset.name + _FULL, dataset.name + _LINK)
-
-    def _published(self, *names: str) -> list[str]:
+    def _published(self, name: str) -> list[str]:
         self._catch_up()
-        return [entry for entry in self._entries if entry.rpartition("/")[2] in names]
+        return [entry for entry in self._entries if entry.rpartition("/")[2].partition(".")[0] == name]
 
     def _catch_up(self) -> int:
         """List the commits that are new to this object, and return the next free number."""
         # A stream's thread may be here too, so the list is replaced rather than extended.
         entries = self._entries or self._commits.glob("*/*")
-        number = int(entries[-1].split("/")[-2]) + 1 if entries else 1
+        number = _commit_number(entries[-1]) + 1 if entries else 1
         while newer := self._commits.glob(f"{number:010d}/*"):
             entries, number = entries + newer, number + 1
         self._entries = entries
@@ -166,47 +178,65 @@ class Commit:
     number: int
     folder: str
     summary: dict
-    _written: dict[str, str] = field(default_factory=dict)
+    _written: dict[str, list[str]] = field(default_factory=dict)
 
     def read(self, dataset: Dataset) -> DataFrame:
         """The rows that a dataset will have if the commit is published now."""
-        if dataset.name + _FULL in self._written:
-            return self.store.read_layers(dataset, [self._written[dataset.name + _FULL]])
-        full, changes = self.store.layers(dataset)
-        staged = [self._written[dataset.name]] if dataset.name in self._written else []
-        return self.store.read_layers(dataset, full + changes + staged)
+        return self.store.read_layers(dataset, self._written.get(dataset.name) or self.store.layers(dataset))
 
     def append(self, dataset: Dataset, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
-        return self.store.read_layers(dataset, [self._write(dataset.name, rows, partition_by)])
+        """A partitioned write of no rows leaves no layer."""
+        folder = self._write(dataset, "", rows, partition_by)
+        if partition_by and not folder.count(f"{partition_by}=*"):
+            folder.delete()
+            return self.store.read_layers(dataset, [])
+        self._add_layer(dataset, folder.uri)
+        return self.store.read_layers(dataset, [folder.uri])
 
     def link(self, dataset: Dataset, path: str) -> DataFrame:
         """Append existing Parquet files where they lie. They must not change; columns that they lack read as null."""
         link = HadoopPath(self.store.spark, f"{self.folder}/{dataset.name}{_LINK}")
         link.write_text(HadoopPath(self.store.spark, path).uri)
-        self._written[dataset.name] = link.uri
+        self._add_layer(dataset, link.uri)
         return self.store.read_layers(dataset, [link.uri])
 
-    def replace(self, dataset: Dataset, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
-        if dataset.key:
-            rows = self._versioned(rows)
-        return self.store.read_layers(dataset, [self._write(dataset.name + _FULL, rows, partition_by)])
+    def replace(self, dataset: Dataset, rows: DataFrame) -> DataFrame:
+        folder = self._write(dataset, f"{_FROM}1", self._versioned(rows) if dataset.key else rows)
+        self._written[dataset.name] = [folder.uri]
+        return self.read(dataset)
 
     def upsert(self, dataset: Dataset, rows: DataFrame) -> None:
-        """Set the row of each given key, or remove it where the optional column `DELETED` is true.
-
-        Only the changes are written, except that every `MAX_LAYERS`-th upsert folds all layers into one.
-        """
-        self._write(dataset.name, self._versioned(rows))
-        _, changes = self.store.layers(dataset)
-        if len(changes) + 1 >= MAX_LAYERS:
-            self.replace(dataset, self.read(dataset))
+        """Set the row of each given key, or remove it where the optional column `DELETED` is true."""
+        self._add_layer(dataset, self._write(dataset, "", self._versioned(rows)).uri)
+
+    def _add_layer(self, dataset: Dataset, folder: str) -> None:
+        """Folding stops at a layer twice the size of all newer ones, so small changes leave a large one alone."""
+        layers = [*self.store.layers(dataset), folder]
+        if dataset.sorted_by and len(layers) > MAX_LAYERS:
+            sizes = [HadoopPath(self.store.spark, layer).size() for layer in layers]
+            kept = max((at for at in range(1, len(layers) - 1) if sizes[at - 1] > 2 * sum(sizes[at:])), default=0)
+            rows = self.store._latest(dataset, layers[kept:])
+            if dataset.key and not kept:
+                rows = rows.where(f"NOT {DELETED}")
+            first = _commit_number(layers[kept - 1]) + 1 if kept else 1
+            layers[kept:] = [self._write(dataset, f"{_FROM}{first}", rows.repartitionByRange(*dataset.sorted_by)).uri]
+        self._written[dataset.name] = layers
 
     def _versioned(self, rows: DataFrame) -> DataFrame:
         deleted = F.col(DELETED) if DELETED in rows.columns else F.lit(False)
         return rows.withColumns({_VERSION: F.expr(f"{self.number}L"), DELETED: deleted})
 
-    def _write(self, name: str, rows: DataFrame, partition_by: str | None = None) -> str:
-        folder = f"{self.folder}/{name}"
-        rows.write.parquet(folder, partitionBy=partition_by)
-        self._written[name] = folder
+    def _write(self, dataset: Dataset, suffix: str, rows: DataFrame, partition_by: str | None = None) -> HadoopPath:
+        folder = HadoopPath(self.store.spark, f"{self.folder}/{dataset.name}{suffix}")
+        if dataset.sorted_by:
+            rows = rows.sortWithinPartitions(*dataset.sorted_by)
+        rows.write.option("parquet.page.row.count.limit", PAGE_ROWS).parquet(folder.uri, partitionBy=partition_by)
         return folder
+
+
+def is_link(layer: str) -> bool:
+    return layer.endswith(_LINK)
+
+
+def _commit_number(entry: str) -> int:
+    return int(entry.split("/")[-2])

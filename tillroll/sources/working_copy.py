@@ -14,5 +14,5 @@ def empty_table(spark: SparkSession, views: Sequence[View] = ()) -> PaymentTable
 
 
 def working_copy(spark: SparkSession, data_dir: str, views: Sequence[View] = ()) -> PaymentTable:
-    """A table that starts as the stored payments. It shares their files, so it costs nothing at any size."""
+    """A table that starts as the stored payments. It shares their files, and copies only their keys."""
     return empty_table(spark, views).adopt(input_path(data_dir, "stored_transactions"))

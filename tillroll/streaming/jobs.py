@@ -11,12 +11,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tillroll.functions.times import MINUTE, from_epoch_micros, period_number
+from tillroll.operators.joins import broadcast_if_small
+from tillroll.operators.lookup import Wanted
+from tillroll.operators.timelines import with_micros
 from tillroll.plans.ingest.loader import Loader
 from tillroll.plans.reports import summary
 from tillroll.plans.selection import dated
 from tillroll.schema import KEY
 from tillroll.session import parallelism, settings
-from tillroll.sources.landing import watch_files
+from tillroll.sources.landing import LandingFolder
 from tillroll.sources.payment_table import PaymentTable
 from tillroll.sources.store import Dataset, Store
 
@@ -33,6 +37,9 @@ VELOCITY_ALERTS = Dataset(
     "user_id bigint, window_start timestamp_ntz, window_end timestamp_ntz, txn_count bigint",
     key=("user_id", "window_start"),
 )
+# Each key once for every user and slot of five minutes in which it was seen. A window is two slots.
+SIGHTINGS = Dataset("sightings", f"user_id bigint, slot bigint, {KEY} string", order=("user_id", "slot", KEY))
+SLOT = 5 * MINUTE
 
 ROWS_PER_STATE_PARTITION = 20_000_000
 
@@ -77,8 +84,12 @@ class StreamJob:
 
 
 def load_files(loader: Loader) -> StreamJob:
-    """Load the files of a landing folder as they arrive. The stream only discovers them; the loader reads them."""
-    return StreamJob(watch_files(loader.table.spark, loader.folder), loader.load)
+    """Load the files of a landing folder as they arrive.
+
+    At every start and trigger the loader itself checks what is pending, because a file stream never shows an empty or
+    unfinished file, nor one that was corrected under its old name.
+    """
+    return StreamJob(LandingFolder(loader.table.spark, loader.folder).arrivals(), lambda _: loader.run())
 
 
 def append_payments(
@@ -105,18 +116,36 @@ def summarize_months(payments: DataFrame, store: Store, expected_rows: int | Non
     return StreamJob(summaries, _upsert_into(store, MONTHLY_SUMMARIES), expected_rows)
 
 
-def alert_on_velocity(
-    feed: DataFrame, store: Store, expected_rows: int | None = None, min_payments: int = 5
-) -> StreamJob:
-    """Keep `VELOCITY_ALERTS` current: the ten-minute windows, one starting every five, with many keys of one user."""
-    sightings = dated(feed).select("user_id", F.window("transaction_time", "10 minutes", "5 minutes"), KEY)
-    counts = (
-        sightings.selectExpr("user_id", "window.start AS window_start", "window.end AS window_end", KEY)
-        .dropDuplicates()
-        .groupBy("user_id", "window_start", "window_end")
-        .agg(F.count("*").alias("txn_count"))
-    )
-    return StreamJob(counts.where(f"txn_count >= {min_payments}"), _upsert_into(store, VELOCITY_ALERTS), expected_rows)
+def alert_on_velocity(feed: DataFrame, store: Store, min_payments: int = 5) -> StreamJob:
+    """Keep `VELOCITY_ALERTS` current: the ten-minute windows, one starting every five, with many keys of one user.
+
+    The stream holds no state. The windows that a delivery touches are counted anew from the stored `SIGHTINGS`.
+    """
+
+    def recount(delivery: DataFrame) -> None:
+        arrived = with_micros(dated(delivery)).select("user_id", period_number("micros", SLOT).alias("slot"), KEY)
+        row_count = arrived.count()
+        nearby = arrived.selectExpr("user_id", "explode(sequence(slot - 1, slot + 1)) AS slot").distinct()
+        with store.commit(VELOCITY_ALERTS.name) as commit:
+            of_users = store.read(SIGHTINGS, Wanted.of(arrived, "user_id", row_count).narrow)
+            known = of_users.join(broadcast_if_small(nearby, 3 * row_count), ["user_id", "slot"], "left_semi")
+            new = commit.append(SIGHTINGS, arrived.distinct().join(known, arrived.columns, "left_anti"))
+            counts = (
+                known.withColumn("is_new", F.lit(False))
+                .union(new.withColumn("is_new", F.lit(True)))
+                .withColumn("slot", F.expr("explode(array(slot - 1, slot))"))
+                .groupBy("user_id", "slot")
+                .agg(F.count_distinct(KEY).alias("txn_count"), F.bool_or("is_new").alias("touched"))
+            )
+            alerts = counts.where(f"touched AND txn_count >= {min_payments}").select(
+                "user_id",
+                from_epoch_micros(f"slot * {SLOT}").alias("window_start"),
+                from_epoch_micros(f"(slot + 2) * {SLOT}").alias("window_end"),
+                "txn_count",
+            )
+            commit.upsert(VELOCITY_ALERTS, alerts)
+
+    return StreamJob(feed, recount)
 
 
 def _upsert_into(store: Store, dataset: Dataset) -> Callable[[DataFrame], None]:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from tillroll.plans.ingest.loader import Loader
 from tillroll.retry import FailOnce
 from tillroll.sources import inputs
-from tillroll.sources.landing import LandingZone
+from tillroll.sources.landing_zone import LandingZone
 from tillroll.sources.payment_table import PaymentTable
 from tillroll.sources.store import Store
 from tillroll.sources.working_copy import empty_table, working_copy
@@ -75,9 +75,8 @@ def stream_user_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_velocity_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raise an alert from the feed when a user makes five or more payments within a ten-minute window."""
-    incoming, store = inputs.incoming(spark, data_dir), Store(spark, scratch_folder(spark, "alerts"))
-    replay = Replay(incoming, in_arrival_order(incoming))
-    replay.through(jobs.alert_on_velocity(replay.stream, store, incoming.count()))
+    replay, store = _incoming_feed(spark, data_dir), Store(spark, scratch_folder(spark, "alerts"))
+    replay.through(jobs.alert_on_velocity(replay.stream, store))
     return store.read(jobs.VELOCITY_ALERTS)
 
 

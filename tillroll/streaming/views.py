@@ -2,7 +2,8 @@
 
 A view sees each payment exactly once, after repeats are skipped, and its changes are published with the
 payments. The tables are the only state: nothing expires, so a row of any age still counts, and a delivery that
-is replayed after a crash has no new keys and changes nothing.
+is replayed after a crash has no new keys and changes nothing. Their files are sorted by user, so a delivery for a few
+users reads only the pages that hold these.
 """
 
 from pyspark.sql import DataFrame
@@ -36,8 +37,10 @@ class DailyTotals:
 
     def update(self, commit: Commit, increment: Increment) -> None:
         added = trend.daily_spend(increment.rows)
-        touched_days = broadcast_if_small(added.select(*_USER_DAY), increment.row_count)
-        touched = commit.store.read(self.totals, among=touched_days)
+        days = broadcast_if_small(added.select(*_USER_DAY), increment.row_count)
+        touched = commit.store.read(
+            self.totals, among=lambda rows: increment.users.narrow(rows).join(days, days.columns, "left_semi")
+        )
         sums = F.sum("txn_count").alias("txn_count"), total_or_zero("daily_total").alias("daily_total")
         commit.upsert(self.totals, touched.unionByName(added).groupBy(*_USER_DAY).agg(*sums))
 
@@ -53,7 +56,7 @@ class SpendTrend(DailyTotals):
         return table.store.read(self.days)
 
     def update(self, commit: Commit, increment: Increment) -> None:
-        published = commit.store.read(self.totals, among=_touched_users(increment))
+        published = _of_touched_users(commit, self.totals, increment)
         changes = trend.trend_changes(published, trend.daily_spend(increment.rows))
         new_values = "double(new_total) AS daily_total", "new_7d_avg AS rolling_7d_avg"
         commit.upsert(self.days, changes.selectExpr(*_USER_DAY, *new_values))
@@ -75,7 +78,7 @@ class RiskProfiles:
         return table.store.read(self.profiles)
 
     def update(self, commit: Commit, increment: Increment) -> None:
-        if any(commit.store.layers(self.facts)):
+        if commit.store.layers(self.facts):
             self._merge_facts(commit, increment)
         else:
             commit.upsert(self.facts, risk.user_facts(increment.rows))
@@ -85,15 +88,15 @@ class RiskProfiles:
         spans = increment.rows.groupBy(F.col("user_id").alias("touched")).agg(
             F.min(epoch_micros()).alias("first"), F.max(epoch_micros()).alias("last")
         )
-        spans = broadcast_if_small(spans, increment.row_count)
-        known = materialize(commit.store.read(self.facts).join(spans, F.expr("user_id <=> touched")))
+        spans = broadcast_if_small(spans, increment.users.count)
+        known = materialize(_of_touched_users(commit, self.facts, increment).join(spans, F.expr("user_id <=> touched")))
         open_spans = known.where(f"shortest_gap IS NULL OR shortest_gap >= {risk.SMALLEST_SHOWN_GAP}")
         nearby = lookup_join(
-            with_micros(dated(increment.history)),
+            with_micros(increment.users.narrow(dated(increment.read_history()))),
             open_spans.select("user_id", "first", "last", "shortest_gap"),
             ["user_id"],
             spread=["micros"],
-            lookup_rows=increment.row_count,
+            lookup_rows=increment.users.count,
         ).where("shortest_gap IS NULL OR micros BETWEEN first - shortest_gap AND last + shortest_gap")
         # The old rows come without their amounts, so they add gaps and nothing else.
         old_times = materialize(nearby.select("user_id", "transaction_time"))
@@ -133,7 +136,7 @@ class Sessions:
                 total_or_zero().alias("total_amount"),
             )
         )
-        spans = arrived.unionByName(commit.store.read(self.sessions, among=_touched_users(increment)), True)
+        spans = arrived.unionByName(_of_touched_users(commit, self.sessions, increment), True)
         placed = sessions_of_spans(OrderedGroups.bounded(spans, ["user_id"], ["start"]), "end", self.max_gap)
         # Every span counts toward its session. A stored session that now starts earlier also retires its old key.
         keys = "IF(period IS NULL AND start != session, array(session, start), array(session))"
@@ -158,6 +161,7 @@ class SpikeAlerts:
         "spike_alerts",
         f"arrival_id bigint, {KEY} string, user_id bigint, "
         "transaction_amount decimal(10,2), previous_max decimal(10,2)",
+        order=("arrival_id",),
     )
 
     def read(self, table: PaymentTable) -> DataFrame:
@@ -165,7 +169,7 @@ class SpikeAlerts:
 
     def update(self, commit: Commit, increment: Increment) -> None:
         paid = priced(increment.rows)
-        marks = commit.store.read(self.marks, among=_touched_users(increment))
+        marks = _of_touched_users(commit, self.marks, increment)
         if commit.summary["action"] != SEED:
             arrivals = OrderedGroups.of(paid, ["user_id"], ["source_id"], row_count=increment.row_count)
             # Only the records within the delivery can beat a stored mark, so only they are looked up.
@@ -173,7 +177,7 @@ class SpikeAlerts:
                 "earlier IS NULL OR transaction_amount > earlier"
             )
             alerts = lookup_join(
-                records, marks, ["user_id"], "left", spread=["source_id"], lookup_rows=increment.row_count
+                records, marks, ["user_id"], "left", spread=["source_id"], lookup_rows=increment.users.count
             )
             alerts = alerts.selectExpr(
                 "source_id AS arrival_id",
@@ -187,5 +191,6 @@ class SpikeAlerts:
         commit.upsert(self.marks, amounts.groupBy("user_id").agg(F.max("mark").alias("mark")))
 
 
-def _touched_users(increment: Increment) -> DataFrame:
-    return broadcast_if_small(increment.rows.select("user_id").distinct(), increment.row_count)
+def _of_touched_users(commit: Commit, dataset: Dataset, increment: Increment) -> DataFrame:
+    """The users are not even looked up while the dataset is empty."""
+    return commit.store.read(dataset, lambda rows: increment.users.pick(rows))
