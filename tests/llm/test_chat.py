@@ -32,7 +32,8 @@ def test_forged_markers_and_odd_rows_read_back_exactly(spark):
     ]
     turns = with_clashes(frame(spark, rows[::-1], FIELDS), "part", "copies", "n_turns")
     examples = chat.prefix_examples(turns, keep_unanswered=True)
-    found = sorted(examples.select("n_turns", "is_last", chat.trained_text(), chat.parse_turns(F.col("text"))).collect())
+    read_back = examples.select("n_turns", "is_last", chat.trained_text(), chat.parse_turns(F.col("text")))
+    found = sorted(read_back.collect())
     assert [row[2] for row in found] == [*(text or "" for text in replies), "twice", "twice", ""]
     assert [row.n_turns for row in found if row.is_last] == [len(rows)]
     for n_turns, _, _, parsed in found:
@@ -44,7 +45,8 @@ def test_a_hot_conversation_continues_in_parts_that_join_to_the_same_examples(sp
     turns = frame(spark, rows, FIELDS)
 
     def joined(turns_per_part: int) -> list[tuple]:
-        parts = chat.prefix_examples(turns, turns_per_part=turns_per_part).orderBy("conv_id", "n_turns", "part").collect()
+        expanded = chat.prefix_examples(turns, turns_per_part=turns_per_part)
+        parts = expanded.orderBy("conv_id", "n_turns", "part").collect()
         assert max(row.text.count(chat.TURN_START) for row in parts) == min(turns_per_part, 300)
         examples = [list(group) for _, group in groupby(parts, lambda row: (row.conv_id, row.n_turns, row.is_last))]
         return [

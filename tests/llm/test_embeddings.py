@@ -30,7 +30,8 @@ def test_odd_vectors_link_with_nothing_and_scale_does_not_matter(spark):
     nan, inf = float("nan"), float("inf")
     odd = [None, [], [0.0, -0.0], [0.0, 0.0], [1.0, None], [1.0, nan], [1.0, nan], [inf, 1.0], [1.0, 1.0, 0.0]]
     rows = [*enumerate(odd), (10, [1.0, 1.0]), (10, [1.0, 1.0]), (11, [1e-300, 1e-300]), (12, [1e300, 1e300])]
-    found = near_duplicates(with_clashes(frame(spark, [*rows, (13, [-1.0, -1.0]), (None, [1.0, 1.0])], FIELDS), "vector"))
+    rows += [(13, [-1.0, -1.0]), (None, [1.0, 1.0])]
+    found = near_duplicates(with_clashes(frame(spark, rows, FIELDS), "vector"))
     linked = [(10, 2, 10, True), (11, 2, 10, False), (12, 2, 10, False)]
     assert sorted(found.collect()) == [*((at, 0, at, True) for at in range(len(odd))), *linked, (13, 0, 13, True)]
 

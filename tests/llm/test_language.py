@@ -34,6 +34,13 @@ def test_grams_are_counted_for_each_text_by_itself(spark):
     assert (frequencies == np.bincount(counts.columns, minlength=len(frequencies))).all()
 
 
+def test_a_long_text_counts_the_same_alone_as_in_company():
+    text = prose(1, 100_000)
+    alone, first = language.gram_counts(pa.array([text])), language.gram_counts(pa.array([text, ""]))
+    assert np.array_equal(alone.columns, first.columns[: first.offsets[1]])
+    assert np.array_equal(alone.values, first.values[: first.offsets[1]])
+
+
 def test_odd_rows_and_the_end_of_a_long_text(spark):
     training = labelled(90, 30)
     docs = documents(spark, [*training, *training[:5], (100, None, "dd"), (101, "1 2", "dd"), (None, "kalo", None)])

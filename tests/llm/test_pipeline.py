@@ -24,7 +24,8 @@ def test_each_stage_takes_effect_and_bears_odd_rows(spark, sample_dir):
     junk = {row.doc_id for row in labels if row.quality == 0}
     assert not junk & set(kept["quality_classifier"]) and len(clean - set(kept["quality_classifier"])) <= 3
     assert not {10**6, 10**6 + 1} & set(kept["language_id"]) and len(clean - set(kept["language_id"])) <= 3
-    assert kept["simhash_near_dedup"][-1] == 1 and len(kept["simhash_near_dedup"]) < docs.select("text").distinct().count()
+    assert kept["simhash_near_dedup"][-1] == 1
+    assert len(kept["simhash_near_dedup"]) < docs.select("text").distinct().count()
     assert {1, 2} <= set(kept["source_mixing"].values()) and clean - set(kept["source_mixing"])
     assert kept["bpe_encoding"].total() == docs.count()
 

@@ -35,7 +35,8 @@ def test_words_within_two_bits_share_a_codeword(spark):
 
 def test_fingerprints_and_classes_equal_brute_force_on_odd_rows(spark):
     base = prose(1, 600)
-    texts = [*ODD_TEXTS, "one two", "a b c d", prose(2, 70_000), *(reworded(base, seed, seed % 3) for seed in range(40))]
+    texts = [*ODD_TEXTS, "one two", "a b c d", prose(2, 70_000)]
+    texts += [reworded(base, seed, seed % 3) for seed in range(40)]
     rows = [*enumerate(texts), (3, "one"), (None, "one")]
     found = simhash.near_duplicates(with_clashes(documents(spark, rows), "simhash", "kept"))
     prints = list(map(plain_fingerprint, texts))

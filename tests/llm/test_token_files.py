@@ -48,7 +48,7 @@ def test_the_sample_equals_the_library(spark, data_root):
 
 
 def test_odd_rows_are_all_written_in_order(spark, tmp_path):
-    rows = [(None, "first"), (-5, prose(1, 400_000)), (-1, "twice"), (-1, "twice"), *enumerate(ODD_TEXTS), (2**62, "last")]
+    rows = [(None, "first"), (-5, prose(1, 400_000)), *[(-1, "twice")] * 2, *enumerate(ODD_TEXTS), (2**62, "last")]
     found = written(spark, tmp_path, rows[::-1]).read().toArrow().sort_by("start").to_pydict()
     ids = library_ids([text for _, text in rows])
     assert (found["doc_id"], found["token_ids"]) == ([doc_id for doc_id, _ in rows], ids)

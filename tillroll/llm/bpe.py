@@ -9,6 +9,7 @@ from collections.abc import Iterator
 import duckdb
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -99,9 +100,7 @@ def encode(docs: DataFrame, ranks_path: str, and_decode: bool = False) -> DataFr
 
         def columns(texts: pa.StringArray) -> dict[str, pa.Array]:
             ids = encoder(texts)
-            if not and_decode:
-                return {"token_ids": ids}
-            return {"token_ids": ids, "decoded": pa.concat_arrays(map(codec.decode, runs(ids, _ROWS_PER_QUERY)))}
+            return {"token_ids": ids} | ({"decoded": codec.decode(ids)} if and_decode else {})
 
         return columns
 
@@ -170,12 +169,11 @@ class Codec:
         offsets = offsets_of(lists)
         places = np.arange(offsets[-1], dtype=np.int32)
         positions = pa.table({"list": owners(offsets), "place": places, "token": lists.flatten()})
-        found = self._query(DECODE_LISTS, positions)
-        numbers = found["list"].to_numpy()
-        rows, known = np.full(len(lists), len(found)), np.zeros(len(lists), np.int64)
-        rows[numbers], known[numbers] = np.arange(len(found)), found["known"].to_numpy()
-        choices = pa.concat_arrays([*found["bytes"].cast(pa.binary()).chunks, pa.array([b""])])
-        return choices.take(pa.array(rows, mask=known < np.diff(offsets)))
+        stretches = (positions.slice(start, _ROWS_PER_QUERY) for start in range(0, len(places) + 1, _ROWS_PER_QUERY))
+        found = pa.concat_tables(self._query(DECODE_LISTS, stretch) for stretch in stretches)
+        numbers, (data, ends) = found["list"].to_numpy(), bytes_of(found["bytes"].combine_chunks())
+        sizes, known = (np.bincount(numbers, each, len(lists)).astype(int) for each in (np.diff(ends), found["known"]))
+        return pc.if_else(known == np.diff(offsets), binary_array(data, offsets_from(sizes)), None)
 
     def _contract(self, words: pa.BinaryArray) -> np.ndarray:
         """For each byte of the words, the token that begins there in the end, or -1."""

@@ -1,8 +1,8 @@
 """Chat formatting by prefix-target expansion: every assistant turn becomes an example of its own.
 
 An example is the conversation up to that reply, and only the reply is trained on. A turn is written as
-`<|im_start|>role\\ntext<|im_end|>\\n`. A backslash is put before every backslash and inside every `<|` of a role or text,
-and before a role's line breaks, so no text can forge a marker and every turn can be read back exactly.
+`<|im_start|>role\\ntext<|im_end|>\\n`. A backslash is put before every backslash and inside every `<|` of a role or
+text, and before a role's line breaks, so no text can forge a marker and every turn can be read back exactly.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -35,7 +35,7 @@ def parse_turns(formatted: Column) -> Column:
     """The turns of formatted text, as an array of `(role, text)` with the escapes undone."""
     turn = rf"(?s)\Q{TURN_START}\E((?:[^\\\n]++|\\.)*+)\n(.*?)\Q{TURN_END}\E\n"
     roles, texts = (F.regexp_extract_all(formatted, F.lit(turn), group) for group in (1, 2))
-    return F.zip_with(roles, texts, lambda role, text: F.struct(unescape(role).alias("role"), unescape(text).alias("text")))
+    return F.arrays_zip(F.transform(roles, unescape).alias("role"), F.transform(texts, unescape).alias("text"))
 
 
 def prefix_examples(
@@ -86,8 +86,8 @@ def _numbered(turns: DataFrame) -> DataFrame:
     """`(conv_id, role, text, n_turns, is_last)`, where `n_turns` counts the conversation's turns up to this one."""
     rows = turns.select("conv_id", "turn", whole_text("role").alias("role"), whole_text().alias("text"))
     distinct = rows.groupBy(*rows.columns).agg(F.count("*").alias("copies"))
-    keyed = distinct.selectExpr("*", "turn IS NULL AS unplaced", "left(text, 32) AS opening", "xxhash64(text) AS digest")
-    groups = OrderedGroups.of(materialize(keyed), ["conv_id"], ["unplaced", "turn", "role", "opening", "digest"])
+    keyed = distinct.selectExpr("*", "turn IS NULL AS unplaced", "left(text, 32) AS head", "xxhash64(text) AS digest")
+    groups = OrderedGroups.of(materialize(keyed), ["conv_id"], ["unplaced", "turn", "role", "head", "digest"])
     counted = groups.running(reached=through("sum", "copies"), total=overall("sum", "copies")).rows
     placed = counted.withColumn("n_turns", F.expr("explode(sequence(reached - copies + 1, reached))"))
     return placed.selectExpr("conv_id", "role", "text", "n_turns", "n_turns = total AS is_last")
@@ -113,5 +113,6 @@ def _formatted_parts(numbered: DataFrame, trained_role: str, turns_per_part: int
         turns, array(0), (stops, turn) -> concat(stops, array(element_at(stops, -1) + length(turn.formatted))),
         stops -> slice(stops, 2, size(turns))
     )"""
-    spans = f"zip_with(turns, {stops}, (turn, stop) -> struct(turn.n_turns, turn.is_last, turn.trained, turn.chars, stop))"
+    span = "struct(turn.n_turns, turn.is_last, turn.trained, turn.chars, stop)"
+    spans = f"zip_with(turns, {stops}, (turn, stop) -> {span})"
     return parts.selectExpr("conv_id", "part", "array_join(turns.formatted, '') AS text", f"{spans} AS spans")

@@ -21,7 +21,7 @@ from tillroll.workspace import materialize
 
 ROWS_PER_SHARD = 4000
 
-# From a batch's scores, its labels and the intercepts to the slopes of its summed loss by the scores and the intercepts.
+# From a batch's scores and labels, and the intercepts, to the slopes of its summed loss by scores and intercepts.
 Slopes = Callable[[np.ndarray, np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]]
 
 

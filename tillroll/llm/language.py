@@ -102,14 +102,17 @@ def gram_counts(texts: pa.StringArray) -> SparseRows:
     """Count each text's hashed n-grams of code points, in lower case and with spaces around the text."""
     spaced = [f" {text}{' ' * (LONGEST_GRAM - 1)}" for text in pc.utf8_lower(texts).to_pylist()]
     points = np.frombuffer("".join(spaced).encode("utf-32-le"), np.uint32)
+    if len(texts) == 1:
+        # A long text comes alone, and is counted a stretch at a time.
+        stretches = (points[at : at + _RUN_BYTES + LONGEST_GRAM - 1] for at in range(0, len(points), _RUN_BYTES))
+        totals = sum(np.bincount(_gram_columns(each).ravel(), minlength=2**FEATURE_BITS) for each in stretches)
+        columns = np.flatnonzero(totals)
+        return SparseRows(np.array([0, len(columns)]), columns, totals[columns].astype(np.float32))
+
     lengths = np.array([len(text) for text in spaced])
     cell_type = np.uint32 if len(texts) << FEATURE_BITS < 2**32 else np.uint64
     rows = np.repeat(np.arange(len(texts), dtype=cell_type) << FEATURE_BITS, lengths)
-    starts = len(points) - LONGEST_GRAM + 1
-    cells, hashes = np.empty((LONGEST_GRAM, starts), cell_type), np.ones(starts, np.uint32)
-    for place in range(LONGEST_GRAM):
-        hashes = (hashes ^ hashes >> 15 ^ points[place : place + starts]) * np.uint32(0x9E3779B1)
-        np.bitwise_or(rows[:starts], hashes >> 32 - FEATURE_BITS, out=cells[place])
+    cells = rows[: 1 - LONGEST_GRAM] | _gram_columns(points)
     # N-grams that begin in the closing spaces would reach into the next text. They go to a row past the last.
     closing = (np.cumsum(lengths)[:-1, None] - np.arange(1, LONGEST_GRAM)).ravel()
     cells[:, closing] = len(texts) << FEATURE_BITS
@@ -117,6 +120,16 @@ def gram_counts(texts: pa.StringArray) -> SparseRows:
     return SparseRows(counts.offsets, counts.columns[: counts.offsets[-1]], counts.values[: counts.offsets[-1]])
 
 
+def _gram_columns(points: np.ndarray) -> np.ndarray:
+    """For each length of n-gram, the hash of the one at each place where the longest fits."""
+    starts = max(len(points) - LONGEST_GRAM + 1, 0)
+    columns, hashes = np.empty((LONGEST_GRAM, starts), np.uint32), np.ones(starts, np.uint32)
+    for place in range(LONGEST_GRAM):
+        hashes = (hashes ^ hashes >> 15 ^ points[place : place + starts]) * np.uint32(0x9E3779B1)
+        np.right_shift(hashes, 32 - FEATURE_BITS, out=columns[place])
+    return columns
+
+
 def _tf_idf(idf: np.ndarray, texts: pa.StringArray) -> SparseRows:
     """Logarithmic term frequencies times `idf`, scaled to unit length."""
     counts = gram_counts(texts)

@@ -28,7 +28,9 @@ def document_sizes(docs: DataFrame) -> DataFrame:
     return materialize(docs.groupBy("doc_id", "source").agg(F.sum(words).alias("size")))
 
 
-def source_targets(sizes: DataFrame, weights: DataFrame, budget: float = 1.0, max_copies: int = MAX_COPIES) -> DataFrame:
+def source_targets(
+    sizes: DataFrame, weights: DataFrame, budget: float = 1.0, max_copies: int = MAX_COPIES
+) -> DataFrame:
     """`(source, documents, source_size, target)`: the sources share `budget` times all words, by weight.
 
     A target stops at `max_copies` times its source, and the excess is shared out again until none is above. `weights`

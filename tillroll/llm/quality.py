@@ -18,6 +18,7 @@ from tillroll.operators.joins import fits_large_broadcast
 from tillroll.workspace import materialize
 
 MAX_EXAMPLES = 24_000
+MAX_GRADES = 128
 FEATURE_BITS = 20
 TRAINER = Ftrl(rate=3.0, l1=4.0, l2=0.01, batch_rows=32)
 
@@ -66,13 +67,15 @@ def fit_quality_model(
 ) -> QualityModel:
     """Learn from documents `(doc_id, text)` and ratings `(doc_id, grade)`, where a higher whole number is better.
 
-    The fit takes a sample of at most `max_examples` distinct rated texts, as even over the grades as they allow. Ratings
-    with a null, or of unknown documents, are ignored, as are other columns. A document with several ratings has the
-    lowest. If only one grade occurs, every text gets it.
+    The fit takes a sample of at most `max_examples` distinct rated texts, as even over the grades as they allow.
+    Ratings with a null, or of unknown documents, are ignored, as are other columns. A document with several ratings
+    has the lowest. If only one grade occurs, every text gets it; more than `MAX_GRADES` are refused.
     """
     known = ratings.select("doc_id", F.col("grade").cast("int")).dropna().join(docs.select("doc_id"), "doc_id", "semi")
     rated = materialize(known.groupBy("doc_id").agg(F.min("grade").alias("grade")))
-    sizes = dict(sorted(rated.groupBy("grade").count().collect()))
+    sizes = dict(sorted(rated.groupBy("grade").count().take(MAX_GRADES + 1)))
+    if len(sizes) > MAX_GRADES:
+        raise ValueError(f"a model holds at most {MAX_GRADES} grades")
     if len(sizes) < 2:
         return QualityModel(list(sizes), np.zeros((2**FEATURE_BITS, 1), np.float32), np.zeros(0))
 

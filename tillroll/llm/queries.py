@@ -75,7 +75,7 @@ def language_model(docs: DataFrame) -> LanguageModel:
 
 
 def with_grades(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """Grade all documents on the scale junk, well written but toxic, clean. Those that are probably clean are `kept`."""
+    """Grade all documents as junk, well written but toxic, or clean. Those that are probably clean are `kept`."""
     grade = f"CASE WHEN quality = 0 THEN {JUNK} WHEN quality = 1 THEN IF(toxic = 1, {TOXIC}, {CLEAN}) END AS grade"
     return fit_quality_model(docs, labels.selectExpr("doc_id", grade)).predict(docs, min_grade=CLEAN)
 

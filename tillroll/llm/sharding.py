@@ -24,7 +24,7 @@ MAX_SLOTS = 2**21
 def lookup_table(shards: Iterable[int], slots: int = SLOTS) -> list[int]:
     """The shard of each slot. It depends only on the set of shard numbers and on `slots`, never on the data.
 
-    `slots` must be a prime, best a hundred times the number of shards or more, and must stay the same when shards change.
+    `slots` is a prime, best a hundred times the number of shards or more, and must stay the same when shards change.
     """
     numbers = sorted(set(shards))
     if not 2 <= slots <= MAX_SLOTS or any(slots % divisor == 0 for divisor in range(2, math.isqrt(slots) + 1)):
@@ -55,7 +55,9 @@ def assign_shards(rows: DataFrame, shards: Iterable[int], key: str = "doc_id", s
     return placed.withColumns({"slot": slot, "shard": shard}).drop(held)
 
 
-def write_shards(rows: DataFrame, path: str, shards: Iterable[int], key: str = "doc_id", slots: int = SLOTS) -> DataFrame:
+def write_shards(
+    rows: DataFrame, path: str, shards: Iterable[int], key: str = "doc_id", slots: int = SLOTS
+) -> DataFrame:
     """Write each shard's rows to the folder `shard=N` of a new path, and return a scan of them.
 
     A shard too large for one task, as under a hot key, is written by several.

@@ -101,10 +101,9 @@ class TokenFiles:
         first, last = parts.agg(F.min(F.struct("*")), F.max(F.struct("*"))).first()
         nearby = "false"
         if first:
-            nearby = f"""
-                (part > {first.part} OR part = {first.part} AND part_offset > {start - first.part_start - first.longest})
-                AND (part < {last.part} OR part = {last.part} AND part_offset < {stop - last.part_start})
-            """
+            earliest, latest = start - first.part_start - first.longest, stop - last.part_start
+            nearby = f"""(part > {first.part} OR part = {first.part} AND part_offset > {earliest})
+                AND (part < {last.part} OR part = {last.part} AND part_offset < {latest})"""
         placed = self._files().where(nearby).join(parts, "part").withColumn("begin", F.expr("part_start + part_offset"))
         return placed.where(f"begin + n_tokens > {start}").selectExpr(
             "doc_id",
@@ -143,7 +142,8 @@ def text_encoder(definition: str) -> Callable[[pa.Array], pa.ListArray]:
     token_bytes = np.array([len(tokenizer.id_to_token(token) or "") for token in range(tokenizer.get_vocab_size())])
 
     def by_piece(pieces: pa.BinaryArray) -> pa.ListArray:
-        calls = (run.to_numpy(zero_copy_only=False).tolist() for run in runs(pieces.cast("string"), _PIECE_BYTES_PER_CALL))
+        strings = runs(pieces.cast(pa.string()), _PIECE_BYTES_PER_CALL)
+        calls = (run.to_numpy(zero_copy_only=False).tolist() for run in strings)
         encoded = (tokenizer.encode_batch_fast([call], True, add_special_tokens=False)[0].ids for call in calls)
         ids = np.fromiter(chain.from_iterable(encoded), np.int32)
         return list_array(ids, np.searchsorted(offsets_from(token_bytes[ids]), offsets_of(pieces)))
