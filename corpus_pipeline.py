@@ -51,7 +51,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's documents. Each result is written to the shared scratch folder and read again."""
+    """Apply the stages to the folder's documents. Each result is written to shared scratch space and read again."""
     docs = inputs.documents(spark, sf_dir)
     for name, stage in STAGES:
         path = scratch_path(spark, name)
