@@ -3,22 +3,25 @@ import pyarrow as pa
 
 from tests.llm.corpus import frame
 from tillroll.llm.ftrl import Ftrl, SparseRows, sample_examples
-from tillroll.llm.language import gram_counts
 
 
 def test_the_elastic_net_finds_the_few_weights_that_matter(spark):
     draw = np.random.default_rng(0)
     features = draw.normal(size=(2000, 20))
     targets = 2 * features[:, 3] - features[:, 7] + 5 + draw.normal(size=2000) * 0.1
-    rows = SparseRows(20 * np.arange(2001), np.tile(np.arange(20), 2000), features.ravel())
-    examples = pa.table({**rows.packed(), "label": targets, "shard": np.arange(2000) % 3, "place": np.arange(2000)})
+    places = np.arange(2000)
+    examples = pa.table({"text": places.astype(str), "label": targets, "shard": places % 3, "place": places})
+
+    def row_of(texts):
+        chosen = features[texts.cast("int64").to_numpy()]
+        return SparseRows(20 * np.arange(len(texts) + 1), np.tile(np.arange(20), len(texts)), chosen.ravel())
 
     def squared_error_slopes(scores, labels, intercepts):
         errors = scores + intercepts - labels[:, None]
         return errors, errors.sum(keepdims=True)
 
     trainer = Ftrl(rate=1, l1=200, l2=1)
-    weights, intercept = trainer.fit(spark.createDataFrame(examples), (20, 1), 1, squared_error_slopes)
+    weights, intercept = trainer.fit(spark.createDataFrame(examples), row_of, (20, 1), 1, squared_error_slopes)
     assert np.flatnonzero(weights).tolist() == [3, 7]
     assert np.allclose([weights[3, 0], weights[7, 0], intercept.item()], [2, -1, 5], atol=0.05)
 
@@ -26,5 +29,5 @@ def test_the_elastic_net_finds_the_few_weights_that_matter(spark):
 def test_the_sample_is_bounded_takes_rare_labels_whole_and_copies_once(spark):
     rows = [*((f"text {number}", 0) for number in range(3000)), *((f"rare {number % 10}", 1) for number in range(30))]
     labelled = frame(spark, rows, {"text": pa.string(), "label": pa.int32()})
-    counts = dict(sample_examples(labelled, {0: 3000, 1: 30}, 200, gram_counts).groupBy("label").count().collect())
+    counts = dict(sample_examples(labelled, {0: 3000, 1: 30}, 200).groupBy("label").count().collect())
     assert counts[1] == 10 and 120 < counts[0] <= 190

@@ -7,6 +7,7 @@ trains in its own task from the common state, and the states are averaged (McDon
 import math
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
+from functools import partial
 from itertools import cycle
 
 import numpy as np
@@ -15,7 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
-from tillroll.llm.texts import binary_array, bytes_of, owners, with_text_columns
+from tillroll.llm.texts import owners
 from tillroll.operators.skew import array_literal
 from tillroll.workspace import materialize
 
@@ -45,16 +46,6 @@ class SparseRows:
         counts = np.diff(starts, append=len(cells))
         return cls(offsets, (distinct & (1 << bits) - 1).astype(np.int32), counts.astype(np.float32))
 
-    @classmethod
-    def unpacked(cls, rows: pa.Table | pa.RecordBatch) -> "SparseRows":
-        packed = pa.table(rows)
-        (columns, offsets), (values, _) = (bytes_of(packed[name].combine_chunks()) for name in ("columns", "values"))
-        return cls(offsets // 4, columns.view(np.int32), values.view(np.float32))
-
-    def packed(self) -> dict[str, pa.Array]:
-        columns, values = self.columns.astype(np.int32), self.values.astype(np.float32)
-        return {"columns": binary_array(columns, self.offsets), "values": binary_array(values, self.offsets)}
-
     def row_sums(self, entries: np.ndarray) -> np.ndarray:
         """Add up one number, or one row of numbers, for each stored value."""
         sums = np.zeros((len(self.offsets) - 1, *entries.shape[1:]))
@@ -66,10 +57,11 @@ class SparseRows:
         return self.row_sums(weights.take(self.columns, axis=0) * self.values[:, None])
 
 
-def sample_examples(
-    labelled: DataFrame, counts: Mapping[int, int], limit: int, features: Callable[[pa.StringArray], SparseRows]
-) -> DataFrame:
-    """Write the features of at most `limit` distinct rows `(text, label)`, given the number of rows with each label.
+Features = Callable[[pa.StringArray], SparseRows]
+
+
+def sample_examples(labelled: DataFrame, counts: Mapping[int, int], limit: int) -> DataFrame:
+    """Write at most `limit` distinct rows `(text, label)`, each with its `shard` and `place`, given each label's count.
 
     Labels count from 0. Rare ones are taken whole, and the others share the rest evenly. Rows are drawn by a hash of
     their content, so copies count once, and neither ids nor partitions change the sample.
@@ -84,10 +76,8 @@ def sample_examples(
         .where(F.pmod("draw", F.lit(2**40)) / 2**40 < F.get(array_literal(rates, DoubleType()), "label"))
         .withColumn("shard", F.pmod(F.xxhash64("draw"), F.lit(shards)))
     )
-    schema = {"columns": "binary", "values": "binary"}
-    examples = with_text_columns(drawn, schema, lambda: lambda texts: features(texts).packed()).drop("text")
     place = F.row_number().over(Window.partitionBy("shard").orderBy("draw"))
-    dealt = examples.dropDuplicates(["draw"]).repartition(shards, "shard").withColumn("place", place)
+    dealt = drawn.distinct().repartition(shards, "shard").withColumn("place", place)
     return materialize(dealt.where(F.col("place") <= limit // shards).drop("draw"))
 
 
@@ -104,34 +94,38 @@ class Ftrl:
     batch_rows: int = 16
 
     def fit(
-        self, examples: DataFrame, shape: tuple[int, int], intercepts: int, slopes: Slopes
+        self, examples: DataFrame, features: Features, shape: tuple[int, int], intercepts: int, slopes: Slopes
     ) -> tuple[np.ndarray, np.ndarray]:
         """Weights of `shape` (features, scores), and `intercepts` rows of unpenalised parameters."""
-        features, scores = shape
-        state = np.zeros((features + intercepts, 2, scores), np.float32)
+        width, scores = shape
+        state = np.zeros((width + intercepts, 2, scores), np.float32)
+        train = partial(self._train, features, intercepts, slopes)
         for _ in range(self.passes):
-            state = state + self._mean_change(examples, state, intercepts, slopes)
+            state = state + self._mean_change(examples, state, train)
         weights = self._leader(state, intercepts)
-        return weights[:features], weights[features:]
+        return weights[:width], weights[width:]
 
-    def _mean_change(self, examples: DataFrame, state: np.ndarray, intercepts: int, slopes: Slopes) -> np.ndarray:
+    @staticmethod
+    def _mean_change(examples: DataFrame, state: np.ndarray, train: Callable[..., np.ndarray]) -> np.ndarray:
         start = examples.sparkSession.sparkContext.broadcast(state)
 
-        def train(shard: pa.Table) -> pa.Table:
-            change = self.train(shard.sort_by("place"), start.value, intercepts, slopes)
+        def changed(shard: pa.Table) -> pa.Table:
+            change = train(shard.sort_by("place"), start.value)
             touched = np.flatnonzero(change.any(axis=(1, 2)))
             sparse = {"touched": [touched.tobytes()], "change": [change[touched].tobytes()]}
             return pa.table({"shard": shard["shard"][:1], **sparse})
 
         shards = examples.repartition(examples.sparkSession.sparkContext.defaultParallelism, "shard").groupBy("shard")
-        changes = sorted(shards.applyInArrow(train, "shard bigint, touched binary, change binary").collect())
+        changes = sorted(shards.applyInArrow(changed, "shard bigint, touched binary, change binary").collect())
         start.destroy()
         total = np.zeros_like(state)
         for _, touched, change in changes:
             total[np.frombuffer(touched, np.int64)] += np.frombuffer(change, np.float32).reshape(-1, *state.shape[1:])
         return total / max(len(changes), 1)
 
-    def train(self, shard: pa.Table, start: np.ndarray, intercepts: int, slopes: Slopes) -> np.ndarray:
+    def _train(
+        self, features: Features, intercepts: int, slopes: Slopes, shard: pa.Table, start: np.ndarray
+    ) -> np.ndarray:
         """How a shard changes the state, which holds each parameter's adjusted sum of slopes and its sum of squares.
 
         The change is averaged over the later half of the steps, so that the last few batches do not sway it.
@@ -139,9 +133,10 @@ class Ftrl:
         state, change, free = start.copy(), np.zeros_like(start), np.arange(len(start) - intercepts, len(start))
 
         def prepared(batch: pa.Table) -> tuple[SparseRows, np.ndarray, np.ndarray]:
-            rows = SparseRows.unpacked(batch)
+            rows = features(batch["text"].combine_chunks())
             used, places = np.unique(rows.columns, return_inverse=True)
-            return SparseRows(rows.offsets, places, rows.values), batch["label"].to_numpy(), np.append(used, free)
+            compact = SparseRows(rows.offsets, places.astype(np.int32), rows.values.astype(np.float32))
+            return compact, batch["label"].to_numpy(), np.append(used, free)
 
         batches = (prepared(shard.slice(first, self.batch_rows)) for first in range(0, len(shard), self.batch_rows))
         for done, (rows, labels, used) in zip(range(self.steps), cycle(batches)):

@@ -47,11 +47,13 @@ class LanguageModel:
         schema = {"lang_pred": "string", "score": "double"}
         return with_text_columns(docs, schema, lambda: LanguageModel(**model.value)._classify, _RUN_BYTES)
 
+    def logits(self, texts: pa.StringArray) -> np.ndarray:
+        return _tf_idf(self.idf, texts).dot(self.weights) + self.biases
+
     def _classify(self, texts: pa.StringArray) -> dict[str, pa.Array | np.ndarray]:
         choices, scores = np.full(len(texts), len(self.languages)), np.zeros(len(texts))
         if self.languages:
-            logits = _tf_idf(self.idf, texts).dot(self.weights) + self.biases
-            chances = np.exp(_log_softmax(logits / self.temperature))
+            chances = np.exp(_log_softmax(self.logits(texts) / self.temperature))
             lettered = np.array([any(map(str.isalpha, text)) for text in texts.to_pylist()])
             choices[lettered], scores[lettered] = chances[lettered].argmax(axis=1), chances[lettered].max(axis=1)
         return {"lang_pred": pa.array([*self.languages, UNDETERMINED]).take(choices), "score": scores}
@@ -75,10 +77,11 @@ def fit_language_model(docs: DataFrame, max_examples: int = MAX_EXAMPLES, traine
     idf = (np.log((1 + sum(sizes.values())) / (1 + document_frequencies(labelled))) + 1).astype(np.float32)
     label = F.array_position(array_literal(sizes, StringType()), F.col("lang")).cast("int") - 1
     counts = dict(enumerate(sizes.values()))
-    examples = sample_examples(labelled.withColumn("label", label), counts, max_examples, partial(_tf_idf, idf))
+    examples = sample_examples(labelled.withColumn("label", label), counts, max_examples)
     plentiful = [label for label, count in counts.items() if count >= _CALIBRATION_EVERY]
     set_aside = (F.col("place") % _CALIBRATION_EVERY == 0) & F.col("label").isin(plentiful)
-    weights, biases = trainer.fit(examples.where(~set_aside), (len(idf), len(sizes)), 1, _softmax_slopes)
+    shape = len(idf), len(sizes)
+    weights, biases = trainer.fit(examples.where(~set_aside), partial(_tf_idf, idf), shape, 1, _softmax_slopes)
     model = LanguageModel(list(sizes), idf, weights, biases)
     return replace(model, temperature=_best_temperature(model, examples.where(set_aside)))
 
@@ -157,7 +160,7 @@ def _best_temperature(model: LanguageModel, unseen: DataFrame) -> float:
 
     def losses(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            logits = SparseRows.unpacked(batch).dot(model.weights) + model.biases
+            logits = np.vstack([model.logits(texts) for texts in runs(batch["text"], _RUN_BYTES)])
             truth = np.arange(len(batch)), batch["label"].to_numpy()
             sums = [-_log_softmax(logits / temperature)[truth].sum() for temperature in _TEMPERATURES]
             yield pa.record_batch({"choice": np.arange(len(sums)), "loss": sums})

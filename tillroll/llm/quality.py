@@ -83,8 +83,8 @@ def fit_quality_model(
         rated = F.broadcast(rated)
     label = F.array_position(F.lit(list(sizes)), F.col("grade")).cast("int") - 1
     labelled = docs.select("doc_id", whole_text().alias("text")).join(rated, "doc_id").withColumn("label", label)
-    examples = sample_examples(labelled, dict(enumerate(sizes.values())), max_examples, text_features)
-    weights, steps = trainer.fit(examples, (2**FEATURE_BITS, 1), len(sizes) - 1, cumulative_link_slopes)
+    examples = sample_examples(labelled, dict(enumerate(sizes.values())), max_examples)
+    weights, steps = trainer.fit(examples, text_features, (2**FEATURE_BITS, 1), len(sizes) - 1, cumulative_link_slopes)
     return QualityModel(list(sizes), weights, ordered_thresholds(steps))
 
 
