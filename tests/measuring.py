@@ -24,7 +24,9 @@ def measured(spark: SparkSession) -> Iterator[Work]:
     context.listenerBus().waitUntilEmpty()
     tracker = spark.sparkContext.statusTracker()
     jobs = filter(None, map(tracker.getJobInfo, range(first, context.dagScheduler().numTotalJobs())))
-    for stage in map(context.statusStore().lastStageAttempt, {stage for job in jobs for stage in job.stageIds}):
+    # Skipped stages, which did no work, are the first that Spark forgets.
+    remembered = filter(tracker.getStageInfo, {stage for job in jobs for stage in job.stageIds})
+    for stage in map(context.statusStore().lastStageAttempt, remembered):
         work.rows_read += stage.inputRecords()
         work.bytes_read += stage.inputBytes()
         work.rows_shuffled += stage.shuffleWriteRecords()

@@ -4,6 +4,7 @@ import random
 from datetime import datetime
 from decimal import Decimal
 
+import pandas as pd
 import pyarrow.parquet as pq
 
 from tests.awkward_data import ODD_NUMBERS, ODD_TIMES, arrow_table, write_tables
@@ -108,6 +109,14 @@ def test_inferred_times_never_depend_on_the_day_of_the_run(spark):
     assert_parses(spark, infer_timestamp, times(valid), incomplete + impossible + unknown)
 
 
+def test_times_as_people_typed_them_are_read_as_pandas_reads_them(spark, sample_dir):
+    written = spark.read.parquet(f"{sample_dir}/written_times.parquet")
+    rows = written.select("time_text", infer_timestamp("time_text")).collect()
+    recovered = [(pd.Timestamp(text), time) for text, time in rows if time]
+    assert len(recovered) > 0.8 * len(rows)
+    assert all((read.tz_convert(None) if read.tz else read).floor("us") == time for read, time in recovered)
+
+
 def test_inference_copes_with_a_batch_that_leaves_it_nothing(spark):
     for texts in ([None], ["soon"], ["1 of those days"]):
         rows = frame(spark, "text string", [(text,) for text in texts])

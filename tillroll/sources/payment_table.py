@@ -38,11 +38,10 @@ _MIXED, _UNDATED = "mixed", "__HIVE_DEFAULT_PARTITION__"
 
 @dataclass(frozen=True)
 class Increment:
-    """The payments that a commit adds, and a way to read the table as it was before."""
+    """The payments that a commit adds."""
 
     rows: DataFrame
     row_count: int
-    read_history: Callable[[], DataFrame]
 
     @cached_property
     def users(self) -> Wanted:
@@ -210,7 +209,7 @@ class PaymentTable:
         if last and last["views"] != names:
             raise ValueError(f"{self.store.path} keeps the views {last['views']}, not {names}")
         commit.summary["views"] = names
-        increment = Increment(added.drop(layout.DAY), added.count(), self.read)
+        increment = Increment(added.drop(layout.DAY), added.count())
         if increment.row_count or not last:
             files = increment.row_count // KEYS_PER_FILE + 1
             commit.append(KEYS, added.select(KEY).repartitionByRange(files, KEY))

@@ -30,7 +30,7 @@ PAGE_ROWS = 512
 DELETED = "_deleted"
 _VERSION = "_commit"
 _FROM, _LINK = ".from-", ".link"
-_SUMMARY = "summary"
+_SUMMARY = "summary.json"
 
 RowFilter = Callable[[DataFrame], DataFrame]
 
@@ -102,7 +102,7 @@ class Store:
     def last_summary(self, dataset: Dataset) -> dict | None:
         """The summary of the commit that last wrote to a dataset."""
         folders = self._published(dataset.name)
-        return self._summary(f"{folders[-1].rpartition('/')[0]}/{_SUMMARY}.json") if folders else None
+        return self._summary(f"{folders[-1].rpartition('/')[0]}/{_SUMMARY}") if folders else None
 
     @contextmanager
     def commit(self, action: str) -> Iterator["Commit"]:
@@ -119,7 +119,7 @@ class Store:
             with scratch_scope():
                 yield commit
             if commit._written or commit.summary != heading:
-                HadoopPath(self.spark, f"{staging.uri}/{_SUMMARY}.json").write_text(json.dumps(commit.summary))
+                HadoopPath(self.spark, f"{staging.uri}/{_SUMMARY}").write_text(json.dumps(commit.summary))
                 self._publish(staging, number)
         finally:
             staging.delete()
@@ -157,7 +157,8 @@ class Store:
 
     def _published(self, name: str) -> list[str]:
         self._catch_up()
-        return [entry for entry in self._entries if entry.rpartition("/")[2].partition(".")[0] == name]
+        names = name, name + _LINK
+        return [entry for entry in self._entries if entry.rpartition("/")[2].partition(_FROM)[0] in names]
 
     def _catch_up(self) -> int:
         """List the commits that are new to this object, and return the next free number."""

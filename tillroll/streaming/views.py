@@ -66,11 +66,12 @@ class SpendTrend(DailyTotals):
 class RiskProfiles:
     """`risk.risk_profile` of the whole table: the facts of touched users are upserted, then all users are ranked anew.
 
-    Sums simply add up. The shortest gap can only shrink, so the only old rows read again are those of touched
-    users that lie within their shortest gap of the new ones. A user whose gap is too short to be shown is
-    skipped, which spares the busiest users altogether.
+    Sums simply add up. For the gaps, the view keeps all `times` sorted by user, and reads those of touched users. The
+    shortest gap can only shrink, so only times within it of the new ones are shuffled. A user whose gap is too short
+    to be shown is skipped, which spares the busiest users altogether.
     """
 
+    times = Dataset("payment_times", "user_id bigint, transaction_time timestamp_ntz", order=("user_id",))
     facts = Dataset("risk_facts", f"user_id bigint, {schema_of(risk.FACT_TYPES)}", key=("user_id",))
     profiles = Dataset("risk_profiles", f"user_id bigint, {risk.METRICS_SCHEMA}")
 
@@ -82,6 +83,7 @@ class RiskProfiles:
             self._merge_facts(commit, increment)
         else:
             commit.upsert(self.facts, risk.user_facts(increment.rows))
+        commit.append(self.times, dated(increment.rows).select("user_id", "transaction_time"))
         commit.replace(self.profiles, risk.ranked_profiles(commit.read(self.facts)))
 
     def _merge_facts(self, commit: Commit, increment: Increment) -> None:
@@ -92,7 +94,7 @@ class RiskProfiles:
         known = materialize(_of_touched_users(commit, self.facts, increment).join(spans, F.expr("user_id <=> touched")))
         open_spans = known.where(f"shortest_gap IS NULL OR shortest_gap >= {risk.SMALLEST_SHOWN_GAP}")
         nearby = lookup_join(
-            with_micros(increment.users.narrow(dated(increment.read_history()))),
+            with_micros(commit.store.read(self.times, among=increment.users.narrow)),
             open_spans.select("user_id", "first", "last", "shortest_gap"),
             ["user_id"],
             spread=["micros"],
