@@ -15,9 +15,17 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.llm import texts as text_arrays
-from tillroll.llm.linking import LINK_SCHEMA, forest_links, smallest_reachable, whole_tiles, with_tiles
+from tillroll.llm.linking import (
+    LINK_SCHEMA,
+    forest_links,
+    per_group,
+    smallest_reachable,
+    whole_tiles,
+    with_classes,
+    with_tiles,
+)
 from tillroll.llm.texts import RUN_BYTES, offsets_from, owners, scramble, whole_text, with_text_columns
-from tillroll.operators.joins import fits_large_broadcast, lookup_join
+from tillroll.operators.joins import fits_large_broadcast
 from tillroll.session import parallelism
 from tillroll.workspace import materialize
 
@@ -107,25 +115,19 @@ def near_duplicates(
     with, which settles a group of near copies of any size in linear work. Only buckets that still span several
     classes are compared in full, tile by tile. So no pair that shares a band is missed, and none is written out.
 
-    There is one row for each `doc_id` but null; of several texts under one id, that with the lowest digest counts. Other
-    columns are ignored. `fingerprints` takes a stored result of `with_fingerprints` for the same documents and scheme.
+    There is one row for each `doc_id` but null; of several texts under one id, that with the lowest digest counts.
+    Other columns are ignored. `fingerprints` takes a stored result of `with_fingerprints` for these documents.
     """
     docs = docs.where("doc_id IS NOT NULL").select(F.col("doc_id").cast("bigint"), "text")
     signed = (with_fingerprints(docs, scheme) if fingerprints is None else fingerprints).where("doc_id IS NOT NULL")
     of_text = "text_digest", "fingerprint", "n_shingles"
     rows = materialize(signed.groupBy("doc_id").agg(F.min(F.struct(*of_text)).alias("own")).select("doc_id", "own.*"))
-    distinct = materialize(rows.groupBy(*of_text).agg(F.min("doc_id").alias("id")))
-    members = _shared_buckets(distinct, scheme)
+    members = _shared_buckets(rows.groupBy(*of_text).agg(F.min("doc_id").alias("id")), scheme)
     verify = partial(_verified_links, docs, scheme, threshold)
 
     classes = smallest_reachable(verify(_tiles_by_leader(members, shingles_per_block)))
-    further = materialize(verify(_tiles_of_open_buckets(members, classes, shingles_per_block)))
-    if not further.isEmpty():
-        classes = smallest_reachable(further.union(classes))
-
-    named = distinct.join(classes, "id", "left").selectExpr("text_digest", "nvl(component_id, id) AS component_id")
-    joined = lookup_join(rows, named, ["text_digest"], spread=["doc_id"], lookup_rows=distinct.count())
-    return joined.select("doc_id", "component_id")
+    classes = smallest_reachable(verify(_tiles_of_open_buckets(members, classes, shingles_per_block)).union(classes))
+    return with_classes(rows, "text_digest", "doc_id", classes).select("doc_id", "component_id")
 
 
 def _text_digest() -> Column:
@@ -137,17 +139,14 @@ def _shared_buckets(distinct: DataFrame, scheme: MinHash) -> DataFrame:
     width = 2 * scheme.band_rows
     bands = [F.xxhash64(F.lit(at), F.substring("fingerprint", at * width + 1, width)) for at in range(scheme.bands)]
     banded = distinct.select("id", "n_shingles", F.explode(F.array(*bands)).alias("bucket"))
-    spans = banded.groupBy("bucket").agg(F.min("id").alias("leader"), F.max("id").alias("last"))
-    shared = materialize(spans.where("leader < last").drop("last"))
-    return materialize(lookup_join(banded, shared, ["bucket"], spread=["id"]))
+    spans = per_group(banded, "bucket", F.min("id").alias("leader"), F.max("id").alias("last"))
+    return materialize(banded.join(spans.where("leader < last").drop("last"), "bucket"))
 
 
 def _tiles_by_leader(members: DataFrame, shingles_per_block: int) -> DataFrame:
     """Place each text with its lowest leader. A leader with a large following heads several tiles."""
-    led = members.where("id > leader")
-    followers = materialize(led.groupBy("id", "n_shingles").agg(F.min("leader").alias("leader")))
-    lanes = materialize(followers.groupBy("leader").agg(_blocks(shingles_per_block)))
-    placed = lookup_join(followers, lanes, ["leader"], spread=["id"]).selectExpr(
+    followers = members.where("id > leader").groupBy("id", "n_shingles").agg(F.min("leader").alias("leader"))
+    placed = followers.join(per_group(followers, "leader", _blocks(shingles_per_block)), "leader").selectExpr(
         "xxhash64(leader, pmod(xxhash64(id), blocks)) AS tile", "explode(array(id, leader)) AS id"
     )
     return placed.distinct().withColumn("known_class", F.col("id"))
@@ -155,15 +154,14 @@ def _tiles_by_leader(members: DataFrame, shingles_per_block: int) -> DataFrame:
 
 def _tiles_of_open_buckets(members: DataFrame, classes: DataFrame, shingles_per_block: int) -> DataFrame:
     """Tile the buckets whose members are not all in one class yet. Of buckets with the same members, one is enough."""
-    joined = members.join(classes, "id", "left")
-    known = materialize(joined.selectExpr("bucket", "id", "n_shingles", "nvl(component_id, id) AS known_class"))
+    known = members.join(classes, "id", "left").withColumn("known_class", F.nvl("component_id", "id"))
     buckets = known.groupBy("bucket").agg(
         F.expr("min(known_class) < max(known_class) AS open"),
         F.expr("bit_xor(xxhash64(id)) AS roster"),
         _blocks(shingles_per_block),
     )
-    chosen = materialize(buckets.where("open").groupBy("roster", "blocks").agg(F.min("bucket").alias("bucket")))
-    return with_tiles(lookup_join(known, chosen.drop("roster"), ["bucket"], spread=["id"]))
+    chosen = buckets.where("open").groupBy("roster", "blocks").agg(F.min("bucket").alias("bucket"))
+    return with_tiles(known.join(chosen.drop("roster"), "bucket"))
 
 
 def _blocks(shingles_per_block: int) -> Column:
