@@ -51,13 +51,20 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's documents. Each result is written to shared scratch space and read again."""
-    docs = inputs.documents(spark, sf_dir)
-    for name, stage in STAGES:
+    """Apply the stages to the folder's documents.
+
+    Each result is written to shared scratch space and read again, and is removed once the next one is written.
+    """
+
+    def after(count: int) -> DataFrame:
+        if not count:
+            return inputs.documents(spark, sf_dir)
+        name, stage = STAGES[count - 1]
         path = scratch_path(spark, name)
         with scratch_scope():
-            docs = write_table(stage(spark, docs, sf_dir), path)
-    return docs
+            return write_table(stage(spark, after(count - 1), sf_dir), path)
+
+    return after(len(STAGES))
 
 
 def _wrapped(docs: DataFrame) -> DataFrame:
