@@ -10,13 +10,14 @@ from tillroll.operators.bloom import filter_bytes, possibly_among
 from tillroll.operators.joins import fits_broadcast, fits_large_broadcast
 
 MAX_LISTED = 256
+_GLIMPSE_ROWS = 4096
 # Of a longer list, Parquet skips data only by the lowest and the highest value.
 _VALUES_PER_LIST = 10
 
 
 @dataclass(frozen=True)
 class Wanted:
-    """The distinct values of a column, of which there are `count`. Null is a value like any other."""
+    """The distinct values of a column, of which there are at most `count`. Null is a value like any other."""
 
     values: DataFrame
     count: int
@@ -24,14 +25,18 @@ class Wanted:
 
     @classmethod
     def of(cls, rows: DataFrame, column: str, row_count: int | None = None) -> "Wanted":
-        """Up to `MAX_LISTED` values are fetched, to become a filter. Passing a small `row_count` saves a job."""
-        values = rows.select(column).distinct()
-        if row_count is None or row_count > MAX_LISTED:
-            count = values.count()
-            if count > MAX_LISTED:
-                return cls(values, count, None)
-        listed = [value for (value,) in values.collect()]
-        return cls(values, len(listed), listed)
+        """Up to `MAX_LISTED` values are fetched, to become a filter.
+
+        They are counted only if the first few rows and the `row_count`, if known, leave the choice of method open.
+        """
+        values, glimpse = rows.select(column).distinct(), rows.select(column).take(_GLIMPSE_ROWS)
+        found = {value for (value,) in glimpse}
+        if len(glimpse) < _GLIMPSE_ROWS:
+            return cls(values, len(found), list(found) if len(found) <= MAX_LISTED else None)
+        if len(found) > MAX_LISTED and row_count and fits_broadcast(values, row_count):
+            return cls(values, row_count, None)
+        count = values.count()
+        return cls(values, count, [value for (value,) in values.collect()] if count <= MAX_LISTED else None)
 
     def narrow(self, rows: DataFrame) -> DataFrame:
         """Drop as many unwanted rows as is possible without a shuffle.

@@ -39,10 +39,12 @@ class LandingZone:
 
     def receive(self, files: DataFrame, lines: DataFrame, lines_per_piece: int = LINES_PER_PIECE) -> "LandingZone":
         """Land each file's `header_line`, then its lines. One too large for a task lands in pieces that load as one."""
-        pieces = OrderedGroups.of(lines, ["file_id"], ["line_id"], min_slice=lines_per_piece).slice_number("piece").rows
-        heads = files.join(pieces.select("file_id", "piece").distinct(), "file_id", "left").fillna(0, "piece")
+        cut = OrderedGroups.of(lines, ["file_id"], ["line_id"], min_slice=lines_per_piece)
+        pieces, heads = cut.slice_number("piece").rows, files.withColumn("piece", F.expr("0L"))
+        if cut.has_cuts:
+            heads = files.join(pieces.select("file_id", "piece").distinct(), "file_id", "left").fillna(0, "piece")
         content = heads.selectExpr(f"{_COPY_NAME} AS name", "NULL AS line_id", "nvl(header_line, '') AS text").union(
-            pieces.join(heads, ["file_id", "piece"], "left_semi").selectExpr(_COPY_NAME, "line_id", "line_text")
+            pieces.join(files, "file_id", "left_semi").selectExpr(_COPY_NAME, "line_id", "line_text")
         )
         manifest = heads.withColumn("refused", F.lit(False))
         return self._deliver(manifest, lambda folder: write_lines(content, folder, order="line_id"))

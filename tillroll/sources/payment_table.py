@@ -19,6 +19,7 @@ from tillroll.functions.times import month_of, within_days
 from tillroll.operators.keys import new_rows
 from tillroll.operators.lookup import MAX_LISTED, Wanted
 from tillroll.schema import KEY, PAYMENT_COLUMNS, PAYMENT_SCHEMA, PAYMENT_TYPES
+from tillroll.session import parallelism
 from tillroll.sources import layout
 from tillroll.sources.filesystem import HadoopPath, file_count
 from tillroll.sources.store import Commit, Dataset, Store, is_link
@@ -31,7 +32,8 @@ COMPACTED = Dataset("compacted_payments", PAYMENTS.schema)
 KEYS = Dataset("payment_keys", f"{KEY} string", order=(KEY,))
 SEED = "seed"
 
-KEYS_PER_FILE = 4_000_000
+# Files of keys grow to the larger size only when every task has one of the smaller.
+KEYS_PER_FILE = 250_000, 4_000_000
 # Where folders are listed by month, these stand for adopted or otherwise unsorted files, and for undated rows.
 _MIXED, _UNDATED = "mixed", "__HIVE_DEFAULT_PARTITION__"
 
@@ -211,7 +213,8 @@ class PaymentTable:
         commit.summary["views"] = names
         increment = Increment(added.drop(layout.DAY), added.count())
         if increment.row_count or not last:
-            files = increment.row_count // KEYS_PER_FILE + 1
+            small, large = (increment.row_count // size + 1 for size in KEYS_PER_FILE)
+            files = max(min(small, parallelism(self.spark)), large)
             commit.append(KEYS, added.select(KEY).repartitionByRange(files, KEY))
         if increment.row_count:
             for view in self._views:
