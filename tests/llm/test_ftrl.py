@@ -29,5 +29,9 @@ def test_the_elastic_net_finds_the_few_weights_that_matter(spark):
 def test_the_sample_is_bounded_takes_rare_labels_whole_and_copies_once(spark):
     rows = [*((f"text {number}", 0) for number in range(3000)), *((f"rare {number % 10}", 1) for number in range(30))]
     labelled = frame(spark, rows, {"text": pa.string(), "label": pa.int32()})
-    counts = dict(sample_examples(labelled, {0: 3000, 1: 30}, 200).groupBy("label").count().collect())
-    assert counts[1] == 10 and 120 < counts[0] <= 190
+    even, plain = (
+        dict(sample_examples(labelled, [3000, 30], 200, balanced).groupBy("label").count().collect())
+        for balanced in (True, False)
+    )
+    assert even[1] == 10 and 120 < even[0] <= 190
+    assert plain.get(1, 0) < 5 and 150 < sum(plain.values()) <= 200

@@ -5,7 +5,7 @@ trains in its own task from the common state, and the states are averaged (McDon
 """
 
 import math
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial
 from itertools import cycle
@@ -60,17 +60,19 @@ class SparseRows:
 Features = Callable[[pa.StringArray], SparseRows]
 
 
-def sample_examples(labelled: DataFrame, counts: Mapping[int, int], limit: int) -> DataFrame:
-    """Write at most `limit` distinct rows `(text, label)`, each with its `shard` and `place`, given each label's count.
+def sample_examples(labelled: DataFrame, counts: Sequence[int], limit: int, balanced: bool) -> DataFrame:
+    """Write at most `limit` distinct rows `(text, label)`, each with its `shard` and `place`.
 
-    Labels count from 0. Rare ones are taken whole, and the others share the rest evenly. Rows are drawn by a hash of
-    their content, so copies count once, and neither ids nor partitions change the sample.
+    `counts` holds the number of rows with each label from 0. A `balanced` sample takes rare labels whole and shares the
+    rest evenly; any other keeps the labels' proportions. Rows are drawn by a hash of their content, so copies count
+    once, and neither ids nor partitions change the sample.
     """
-    rates, room = [0.0] * (max(counts) + 1), limit
-    for done, (label, count) in enumerate(sorted(counts.items(), key=lambda item: item[::-1])):
-        taken = min(count, room / (len(counts) - done))
-        rates[label], room = taken / count, room - taken
-    shards = math.ceil(min(limit, sum(counts.values())) / ROWS_PER_SHARD)
+    rates, room = [limit / sum(counts)] * len(counts), limit
+    if balanced:
+        for done, label in enumerate(np.argsort(counts, kind="stable")):
+            taken = min(counts[label], room / (len(counts) - done))
+            rates[label], room = taken / counts[label], room - taken
+    shards = math.ceil(min(limit, sum(counts)) / ROWS_PER_SHARD)
     drawn = (
         labelled.select("text", "label", F.xxhash64("text", "label").alias("draw"))
         .where(F.pmod("draw", F.lit(2**40)) / 2**40 < F.get(array_literal(rates, DoubleType()), "label"))

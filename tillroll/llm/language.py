@@ -76,9 +76,9 @@ def fit_language_model(docs: DataFrame, max_examples: int = MAX_EXAMPLES, traine
 
     idf = (np.log((1 + sum(sizes.values())) / (1 + document_frequencies(labelled))) + 1).astype(np.float32)
     label = F.array_position(array_literal(sizes, StringType()), F.col("lang")).cast("int") - 1
-    counts = dict(enumerate(sizes.values()))
-    examples = sample_examples(labelled.withColumn("label", label), counts, max_examples)
-    plentiful = [label for label, count in counts.items() if count >= _CALIBRATION_EVERY]
+    counts = list(sizes.values())
+    examples = sample_examples(labelled.withColumn("label", label), counts, max_examples, balanced=True)
+    plentiful = [label for label, count in enumerate(counts) if count >= _CALIBRATION_EVERY]
     set_aside = (F.col("place") % _CALIBRATION_EVERY == 0) & F.col("label").isin(plentiful)
     shape = len(idf), len(sizes)
     weights, biases = trainer.fit(examples.where(~set_aside), partial(_tf_idf, idf), shape, 1, _softmax_slopes)

@@ -67,7 +67,7 @@ def fit_quality_model(
 ) -> QualityModel:
     """Learn from documents `(doc_id, text)` and ratings `(doc_id, grade)`, where a higher whole number is better.
 
-    The fit takes a sample of at most `max_examples` distinct rated texts, as even over the grades as they allow.
+    The fit takes a sample of at most `max_examples` distinct rated texts, in the proportions of the grades.
     Ratings with a null, or of unknown documents, are ignored, as are other columns. A document with several ratings
     has the lowest. If only one grade occurs, every text gets it; more than `MAX_GRADES` are refused.
     """
@@ -83,7 +83,7 @@ def fit_quality_model(
         rated = F.broadcast(rated)
     label = F.array_position(F.lit(list(sizes)), F.col("grade")).cast("int") - 1
     labelled = docs.select("doc_id", whole_text().alias("text")).join(rated, "doc_id").withColumn("label", label)
-    examples = sample_examples(labelled, dict(enumerate(sizes.values())), max_examples)
+    examples = sample_examples(labelled, list(sizes.values()), max_examples, balanced=False)
     weights, steps = trainer.fit(examples, text_features, (2**FEATURE_BITS, 1), len(sizes) - 1, cumulative_link_slopes)
     return QualityModel(list(sizes), weights, ordered_thresholds(steps))
 
