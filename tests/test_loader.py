@@ -65,7 +65,7 @@ def table(spark, tmp_path) -> PaymentTable:
 def test_each_file_loads_wholly_or_is_refused_with_a_reason(folder, table):
     swapped = "transaction_id,product_id,user_id,timestamp,transaction_amount"
     drop(folder, "z-first[1].csv", HEADER, line(1, user=123), line(1, user=999), "", line(2, user=456), at=10)
-    drop(folder, "branch/second.csv", swapped + "\r", f"{key(2).upper()},0,0\r", f"{key(3)},5,7\r", at=20)
+    drop(folder, "branch=2/second.csv", swapped + "\r", f"{key(2).upper()},0,0\r", f"{key(3)},5,7\r", at=20)
     drop(folder, "bad.csv", HEADER, line(4), line(1, amount="abc"), at=5)
     drop(folder, "short.csv", "transaction_id,user_id,product_id,transaction_amount", "1,2,3,100")
     drop(folder, "wide.csv", HEADER + ",note", line(5))

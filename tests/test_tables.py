@@ -86,6 +86,15 @@ def test_an_append_adds_first_rows_of_new_keys_and_is_safe_to_repeat(spark, tabl
         table.seed(offer)
 
 
+def test_keys_are_still_known_after_their_layers_were_folded(spark, table, monkeypatch):
+    monkeypatch.setattr(store, "MAX_LAYERS", 2)
+    for newest in range(4):
+        offer = delivery(spark, 0, *((number, newest, None, 1) for number in range(newest + 1)))
+        assert table.append(offer, "arrival_id", "feed")["rows_inserted"] == 1
+    assert len(table.store.layers(KEYS)) == 2
+    assert tuples(table.store.read(KEYS)) == tuples(table.read(), "transaction_id")
+
+
 def test_adopted_files_are_shared_until_a_compaction_and_never_touched(spark, table, tmp_path):
     payments(spark, (1, "2025-01-01", 10)).write.parquet(str(tmp_path / "history"))
     original = {path: path.read_bytes() for path in (tmp_path / "history").iterdir()}

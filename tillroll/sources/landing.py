@@ -130,7 +130,7 @@ class LandingFolder:
         )
 
     def _scan(self, paths: list[str], **options: bool) -> DataFrame:
-        text = self._spark.read.options(**_WITHOUT_CHECKSUMS, **options).text(paths)
+        text = self._spark.read.options(recursiveFileLookup=True, **_WITHOUT_CHECKSUMS, **options).text(paths)
         return text.selectExpr("_metadata.file_path AS url", "_metadata.file_block_start AS block", "value")
 
 
