@@ -3,6 +3,7 @@ from itertools import combinations
 import pytest
 
 from tests.llm.corpus import ODD_TEXTS, documents, prose, reworded, smallest_linked, with_clashes
+from tests.measuring import measured
 from tillroll.llm import minhash
 
 
@@ -45,6 +46,16 @@ def test_odd_rows_and_a_similarity_of_exactly_the_threshold(spark):
     assert [dict(found)[doc_id] for doc_id in (2, 8, 10, 11, 13)] == [0, 4, 9, 11, 12]
 
 
+def test_a_stray_text_does_not_make_a_large_group_meet_itself(spark):
+    """Tiled in full, the buckets that the stray text shares with the group would send each text to over 100 tiles."""
+    base = prose(1, 100)
+    texts = [*(f"{base} copy{number}" for number in range(2000)), f"{base} {prose(2, 35)}"]
+    with measured(spark) as work:
+        found = dict(minhash.near_duplicates(documents(spark, enumerate(texts)), shingles_per_block=2000).collect())
+    assert found == dict.fromkeys(range(2000), 0) | {2000: 2000}
+    assert work.rows_written < 60 * len(texts)
+
+
 def test_no_documents_give_no_classes(spark):
     assert minhash.near_duplicates(documents(spark, [])).collect() == []
 

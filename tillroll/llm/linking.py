@@ -24,24 +24,30 @@ def per_group(rows: DataFrame, key: str, *aggregates: Column) -> DataFrame:
     return grouped.select("_group.*", *grouped.columns[1:])
 
 
-def with_classes(rows: DataFrame, copy_key: str, own_id: str, classes: DataFrame) -> DataFrame:
-    """Add `component_id`: the class of the lowest id among the rows with the same `copy_key`, or that id itself."""
-    lowest = per_group(rows, copy_key, F.min(own_id).alias("id")).join(classes, "id", "left")
+def with_classes(rows: DataFrame, copy_key: str, classes: DataFrame) -> DataFrame:
+    """Add `component_id`: the class of the lowest `doc_id` with the same `copy_key`, or that id itself."""
+    lowest = per_group(rows, copy_key, F.min("doc_id").alias("id")).join(classes, "id", "left")
     return rows.join(lowest.selectExpr(copy_key, "nvl(component_id, id) AS component_id"), copy_key)
 
 
-def with_tiles(members: DataFrame) -> DataFrame:
+def with_tiles(members: DataFrame, linked: str = "false", linked_blocks: str = "0") -> DataFrame:
     """Copy each row `(bucket, id, blocks)` into the tiles in which it meets the other members of its bucket.
 
     A bucket is dealt into `blocks` blocks by hash, and a `tile` holds two of them. So any two members share a tile, and
     no tile exceeds two blocks however crowded the bucket is. A bucket of one or two blocks is a single tile.
+
+    Members for which the SQL `linked` holds need not meet one another. They fill `linked_blocks` further blocks, which
+    are paired only with the first ones.
     """
-    own = F.pmod(F.xxhash64("id", "bucket"), F.col("blocks"))
-    other = F.pmod(own + F.col("step"), F.col("blocks"))
-    return (
-        members.withColumn("step", F.explode(F.sequence(F.lit(1), F.greatest(F.col("blocks") - 1, F.lit(1)))))
-        .withColumn("tile", F.xxhash64("bucket", F.least(own, other), F.greatest(own, other)))
-        .drop("bucket", "blocks", "step")
+    draw, total = "xxhash64(id, bucket)", f"(blocks + {linked_blocks})"
+    return members.selectExpr(
+        "*",
+        f"IF({linked}, blocks + pmod({draw}, {linked_blocks}), pmod({draw}, blocks)) AS own",
+        f"explode(sequence(1, IF({linked}, blocks, greatest({total} - 1, 1)))) AS step",
+    ).selectExpr(
+        *members.columns,
+        f"IF({linked}, step - 1, (own + step) % {total}) AS other",
+        "xxhash64(bucket, least(own, other), greatest(own, other)) AS tile",
     )
 
 

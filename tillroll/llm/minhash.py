@@ -30,6 +30,8 @@ from tillroll.session import parallelism
 from tillroll.workspace import materialize
 
 SHINGLES_PER_BLOCK = 500_000
+# Texts that need not meet one another lose nothing in blocks this many times smaller, and keep more tasks busy.
+_FINER = 32
 _CACHED_SHINGLES = 32_768
 _PLACEMENT_BYTES = 256
 
@@ -112,8 +114,9 @@ def near_duplicates(
     """`(doc_id, component_id)`: the smallest id reached through texts with a Jaccard similarity of `threshold` or more.
 
     Copies of a text collapse first. Each remaining text is then verified beside the lowest text that it shares a band
-    with, which settles a group of near copies of any size in linear work. Only buckets that still span several
-    classes are compared in full, tile by tile. So no pair that shares a band is missed, and none is written out.
+    with, which settles a group of near copies of any size in linear work. In a bucket that still spans several
+    classes, the texts outside the largest are compared with all others, tile by tile. So no pair that shares a band is
+    missed, and none is written out.
 
     There is one row for each `doc_id` but null; of several texts under one id, that with the lowest digest counts.
     Other columns are ignored. `fingerprints` takes a stored result of `with_fingerprints` for these documents.
@@ -127,7 +130,7 @@ def near_duplicates(
 
     classes = smallest_reachable(verify(_tiles_by_leader(members, shingles_per_block)))
     classes = smallest_reachable(verify(_tiles_of_open_buckets(members, classes, shingles_per_block)).union(classes))
-    return with_classes(rows, "text_digest", "doc_id", classes).select("doc_id", "component_id")
+    return with_classes(rows, "text_digest", classes).select("doc_id", "component_id")
 
 
 def _text_digest() -> Column:
@@ -146,7 +149,8 @@ def _shared_buckets(distinct: DataFrame, scheme: MinHash) -> DataFrame:
 def _tiles_by_leader(members: DataFrame, shingles_per_block: int) -> DataFrame:
     """Place each text with its lowest leader. A leader with a large following heads several tiles."""
     followers = members.where("id > leader").groupBy("id", "n_shingles").agg(F.min("leader").alias("leader"))
-    placed = followers.join(per_group(followers, "leader", _blocks(shingles_per_block)), "leader").selectExpr(
+    blocks = F.ceil(F.sum("n_shingles") * _FINER / shingles_per_block).alias("blocks")
+    placed = followers.join(per_group(followers, "leader", blocks), "leader").selectExpr(
         "xxhash64(leader, pmod(xxhash64(id), blocks)) AS tile", "explode(array(id, leader)) AS id"
     )
     return placed.distinct().withColumn("known_class", F.col("id"))
@@ -155,17 +159,20 @@ def _tiles_by_leader(members: DataFrame, shingles_per_block: int) -> DataFrame:
 def _tiles_of_open_buckets(members: DataFrame, classes: DataFrame, shingles_per_block: int) -> DataFrame:
     """Tile the buckets whose members are not all in one class yet. Of buckets with the same members, one is enough."""
     known = members.join(classes, "id", "left").withColumn("known_class", F.nvl("component_id", "id"))
-    buckets = known.groupBy("bucket").agg(
-        F.expr("min(known_class) < max(known_class) AS open"),
-        F.expr("bit_xor(xxhash64(id)) AS roster"),
-        _blocks(shingles_per_block),
+    buckets = (
+        known.groupBy("bucket", "known_class")
+        .agg(F.sum("n_shingles").alias("weight"), F.expr("bit_xor(xxhash64(id)) AS roster"))
+        .groupBy("bucket")
+        .agg(
+            F.expr("max(struct(weight, known_class)) AS largest"),
+            F.expr("sum(weight) - max(weight) AS rest"),
+            F.expr("bit_xor(roster) AS roster"),
+        )
     )
-    chosen = buckets.where("open").groupBy("roster", "blocks").agg(F.min("bucket").alias("bucket"))
-    return with_tiles(known.join(chosen.drop("roster"), "bucket"))
-
-
-def _blocks(shingles_per_block: int) -> Column:
-    return F.ceil(F.sum("n_shingles") / shingles_per_block).alias("blocks")
+    chosen = buckets.where("rest > 0").groupBy("roster", "largest", "rest").agg(F.min("bucket").alias("bucket"))
+    sized = known.join(chosen, "bucket").withColumn("blocks", F.ceil(F.col("rest") / shingles_per_block))
+    linked_size = f"least(greatest(rest, {shingles_per_block / _FINER}D), {shingles_per_block})"
+    return with_tiles(sized, "known_class = largest.known_class", f"ceil(largest.weight / {linked_size})")
 
 
 def _verified_links(docs: DataFrame, scheme: MinHash, threshold: float, placements: DataFrame) -> DataFrame:

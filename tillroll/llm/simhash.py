@@ -102,7 +102,7 @@ def fingerprint_classes(
         .agg(F.collect_list(F.struct("id", "simhash")).alias("members"))
     )
     classes = smallest_reachable(tiles.mapInArrow(partial(_verified_links, max_distance), LINK_SCHEMA))
-    return with_classes(fingerprints.select("doc_id", "simhash"), "simhash", "doc_id", classes)
+    return with_classes(fingerprints.select("doc_id", "simhash"), "simhash", classes)
 
 
 def with_codewords(rows: DataFrame, word: Column) -> DataFrame:
