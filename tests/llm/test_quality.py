@@ -45,6 +45,24 @@ def test_unseen_texts_get_their_grades_and_odd_rows_a_result(spark):
     assert all(by_id[at].kept == (GRADES[at % 4] >= 3) for at in range(400, 600))
 
 
+def test_unseen_inflections_of_a_spoiling_word_are_caught(spark):
+    # Made-up insults with one stem. No ending occurs twice, so whole words teach nothing about unseen texts.
+    rows = [(at, f"{prose(at, 40)} {'Grümbo' if at % 4 == 0 else 'Felda'}{at:x}o") for at in range(600)]
+    docs, ratings = documents(spark, rows), [(at, int(at % 4 != 0)) for at in range(400)]
+    model = quality.fit_quality_model(docs, frame(spark, ratings, RATING_FIELDS))
+    rejected = model.predict(docs.where("doc_id >= 400"), min_grade=1).where("NOT kept")
+    assert {row.doc_id for row in rejected.collect()} == set(range(400, 600, 4))
+
+
+def test_features_of_a_text_do_not_depend_on_its_neighbours():
+    texts = pa.array([*ODD_TEXTS[1:], prose(0, 200), "!!! ..."])
+    together = quality.text_features(texts)
+    for at, (start, stop) in enumerate(zip(together.offsets, together.offsets[1:])):
+        alone = quality.text_features(texts[at : at + 1])
+        assert alone.columns.tolist() == together.columns[start:stop].tolist()
+        assert alone.values == pytest.approx(together.values[start:stop])
+
+
 def test_held_out_junk_goes_and_clean_documents_stay(spark, sample_dir):
     labels = inputs.labels(spark, sample_dir)
     graded = queries.with_grades(inputs.documents(spark, sample_dir), labels.where("doc_id % 3 != 0"))

@@ -25,6 +25,7 @@ TRAINER = Ftrl(rate=3.0, l1=4.0, l2=0.01, batch_rows=32)
 # Columns below this number describe the form of a text, and the others its words.
 _FORM_COLUMNS = 2**14
 _FORM_SCALE, _WORD_VALUE = 3.0, 0.4
+_STEM_LENGTHS = (4, 6)
 _PUNCTUATION = "!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~"
 # Kinds of bytes that make up a word's shape. All other bytes are lower-case letters or parts of non-ASCII characters.
 _BYTE_KINDS = (b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"0123456789", b".,;:", b"!?", b"\"'()-", b"#$%&*+/<=>@[\\]^_`{|}~")
@@ -91,14 +92,20 @@ def fit_quality_model(
 def text_features(texts: pa.StringArray) -> SparseRows:
     """Which words each text has, and its form: the shares of word shapes and their pairs, its length and its variety.
 
-    A word counts the same in a text of any length, since a few words can spoil a long one. A shape is the kinds of
-    characters in a word, and whether it repeats the word before.
+    A word counts the same in a text of any length, since a few words can spoil a long one. Its stems count beside it,
+    so what is learned of a word carries over to its unseen inflections. A shape is the kinds of characters in a word,
+    and whether it repeats the word before.
     """
     words, indexes, offsets = split_words(texts)
     rows, lengths = owners(offsets).astype(np.uint64) << FEATURE_BITS, np.diff(offsets)
-    stems = hash_strings(pc.utf8_lower(pc.utf8_trim(words, _PUNCTUATION)))
-    word_cells = np.sort(rows | (_FORM_COLUMNS + stems % (2**FEATURE_BITS - _FORM_COLUMNS))[indexes])
+    bare = pc.utf8_lower(pc.utf8_trim(words, _PUNCTUATION))
+    word_cells = np.sort(rows | _word_columns(hash_strings(bare))[indexes])
     word_cells = np.delete(word_cells, np.flatnonzero(word_cells[1:] == word_cells[:-1]))
+    letters, stem_cells = pc.utf8_length(bare).to_numpy()[indexes], []
+    for length in _STEM_LENGTHS:
+        stems, inflected = pc.utf8_slice_codeunits(bare, 0, length).dictionary_encode(), letters > length
+        columns = _word_columns(scramble(hash_strings(stems.dictionary)))[stems.indices.to_numpy()]
+        stem_cells.append(rows[inflected] | columns[indexes[inflected]])
 
     shapes, inside = _shapes(words)[indexes], rows[1:] == rows[:-1]
     shapes[1:] |= (inside & (indexes[1:] == indexes[:-1])).astype(np.uint64) << 16
@@ -114,7 +121,7 @@ def text_features(texts: pa.StringArray) -> SparseRows:
         row | scramble(code.astype(np.uint64) << 2 | kind) % (_FORM_COLUMNS // 2) + kind // 2 * (_FORM_COLUMNS // 2)
         for kind, (row, code) in enumerate(forms)
     ]
-    counts = SparseRows.counted(np.concatenate([word_cells, *form_cells]), len(texts), FEATURE_BITS)
+    counts = SparseRows.counted(np.concatenate([word_cells, *stem_cells, *form_cells]), len(texts), FEATURE_BITS)
     shares = np.sqrt(counts.values / np.maximum(lengths, 1)[owners(counts.offsets)])
     kinds = [counts.columns < _FORM_COLUMNS // 2, counts.columns < _FORM_COLUMNS]
     return replace(counts, values=np.select(kinds, [_FORM_SCALE * shares, 1.0], _WORD_VALUE))
@@ -137,6 +144,10 @@ def cumulative_link_slopes(scores: np.ndarray, labels: np.ndarray, steps: np.nda
     return (above - below)[:, None], by_step[:, None]
 
 
+def _word_columns(hashes: np.ndarray) -> np.ndarray:
+    return _FORM_COLUMNS + hashes % (2**FEATURE_BITS - _FORM_COLUMNS)
+
+
 def _shapes(words: pa.StringArray) -> np.ndarray:
     """A bit for the kind of each word's first byte, and one for each kind among its other bytes."""
     kind_of = np.ones(256, np.uint16)
