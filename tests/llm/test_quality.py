@@ -71,6 +71,15 @@ def test_held_out_junk_goes_and_clean_documents_stay(spark, sample_dir):
     assert kept[0] < 0.1 and kept[1] > 0.97
 
 
+def test_held_out_toxic_documents_go(spark, data_root):
+    folder = f"{data_root}/sf0.1"
+    labels = inputs.labels(spark, folder)
+    graded = queries.with_grades(inputs.documents(spark, folder), labels.where("doc_id % 3 != 0"))
+    held_out = graded.join(labels.where("doc_id % 3 = 0 AND quality = 1"), "doc_id")
+    kept = dict(held_out.selectExpr("toxic", "int(kept) AS kept").groupBy("toxic").avg("kept").collect())
+    assert kept[1] < 0.05 and kept[0] > 0.99
+
+
 @pytest.mark.parametrize(
     "ratings, expected", [([], (None, None, True)), ([(1, 2)], (2, 1, True)), ([(1, 0)], (0, 0, False))]
 )

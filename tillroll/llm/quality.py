@@ -24,8 +24,10 @@ TRAINER = Ftrl(rate=3.0, l1=4.0, l2=0.01, batch_rows=32)
 
 # Columns below this number describe the form of a text, and the others its words.
 _FORM_COLUMNS = 2**14
-_FORM_SCALE, _WORD_VALUE = 3.0, 0.4
-_STEM_LENGTHS = (4, 6)
+_FORM_SCALE, _WORD_SCALE = 3.0, 5.0
+# Added to a text's length in the shares of its words, so that no single word of a very short text weighs too much.
+_PRIOR_WORDS = 30
+_STEM_LENGTHS = (3, 5, 7)
 _PUNCTUATION = "!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~"
 # Kinds of bytes that make up a word's shape. All other bytes are lower-case letters or parts of non-ASCII characters.
 _BYTE_KINDS = (b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"0123456789", b".,;:", b"!?", b"\"'()-", b"#$%&*+/<=>@[\\]^_`{|}~")
@@ -90,11 +92,11 @@ def fit_quality_model(
 
 
 def text_features(texts: pa.StringArray) -> SparseRows:
-    """Which words each text has, and its form: the shares of word shapes and their pairs, its length and its variety.
+    """The shares of each text's words, and its form: the shares of word shapes and their pairs, length and variety.
 
-    A word counts the same in a text of any length, since a few words can spoil a long one. Its stems count beside it,
-    so what is learned of a word carries over to its unseen inflections. A shape is the kinds of characters in a word,
-    and whether it repeats the word before.
+    Shares enter by their square roots, which keeps rare words visible and gives long and short texts vectors of like
+    length. A word counts once and its stems every time, so what is learned of it carries over to unseen inflections.
+    A shape is the kinds of characters in a word, and whether it repeats the word before.
     """
     words, indexes, offsets = split_words(texts)
     rows, lengths = owners(offsets).astype(np.uint64) << FEATURE_BITS, np.diff(offsets)
@@ -122,9 +124,9 @@ def text_features(texts: pa.StringArray) -> SparseRows:
         for kind, (row, code) in enumerate(forms)
     ]
     counts = SparseRows.counted(np.concatenate([word_cells, *stem_cells, *form_cells]), len(texts), FEATURE_BITS)
-    shares = np.sqrt(counts.values / np.maximum(lengths, 1)[owners(counts.offsets)])
-    kinds = [counts.columns < _FORM_COLUMNS // 2, counts.columns < _FORM_COLUMNS]
-    return replace(counts, values=np.select(kinds, [_FORM_SCALE * shares, 1.0], _WORD_VALUE))
+    of_shape, of_word = counts.columns < _FORM_COLUMNS // 2, counts.columns >= _FORM_COLUMNS
+    shares = np.sqrt(counts.values / (np.maximum(lengths, 1)[owners(counts.offsets)] + _PRIOR_WORDS * of_word))
+    return replace(counts, values=np.select([of_shape, of_word], [_FORM_SCALE * shares, _WORD_SCALE * shares], 1.0))
 
 
 def ordered_thresholds(steps: np.ndarray) -> np.ndarray:
