@@ -9,7 +9,9 @@ import xxhash
 from pyspark.sql import functions as F
 
 from tests.llm.corpus import ODD_TEXTS, documents, prose, reworded, smallest_linked, with_clashes
+from tests.measuring import measured
 from tillroll.llm import linking, simhash
+from tillroll.session import settings
 
 
 def plain_fingerprint(text: str | None) -> int:
@@ -61,11 +63,24 @@ def test_no_link_is_lost_wherever_the_bits_differ(spark, as_if_large, monkeypatc
     assert dict(found.select("doc_id", "component_id").collect()) == brute_force(prints, distance)
 
 
-def test_one_row_of_each_group_stays_with_all_its_columns(spark):
-    docs = with_clashes(documents(spark, [(2, "a b c"), (1, "A B C"), (1, "A B C"), (3, None), (4, ""), (5, "d e f")]))
-    kept = simhash.drop_near_duplicates(docs)
-    assert kept.columns == docs.columns
-    assert sorted(kept.select("doc_id", "_held").collect()) == [(1, "clash"), (3, "clash"), (5, "clash")]
+@pytest.mark.parametrize("broadcast_limit", ["10m", "-1"])
+def test_one_row_of_each_group_stays_with_all_its_columns(spark, broadcast_limit):
+    rows = [(2, "a b c"), (1, "A B C"), (1, "A B C"), (3, None), (4, ""), (5, "d e f"), (None, "g h i")]
+    docs = with_clashes(documents(spark, rows), "repeated", "kept")
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_limit}):
+        kept = simhash.drop_near_duplicates(docs)
+        assert kept.columns == docs.columns
+        assert sorted(kept.select("doc_id", "_held").collect()) == [(1, "clash"), (3, "clash"), (5, "clash")]
+
+
+def test_dropping_copies_shuffles_no_text(spark):
+    docs = documents(spark, [(at, prose(at // 2, 20)) for at in range(200)])
+    # Too low for Spark to choose a broadcast by itself.
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1"}):
+        kept = simhash.drop_near_duplicates(docs)
+        with measured(spark) as work:
+            assert sorted(row.doc_id for row in kept.collect()) == list(range(0, 200, 2))
+    assert work.rows_shuffled == 0
 
 
 def test_no_documents_and_too_wide_a_distance(spark):

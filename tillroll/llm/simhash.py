@@ -26,6 +26,7 @@ from tillroll.llm.linking import (
     with_tiles,
 )
 from tillroll.llm.texts import offsets_of, owners, runs, unused_name, with_text_columns
+from tillroll.operators.joins import fits_large_broadcast
 from tillroll.session import parallelism
 from tillroll.workspace import materialize
 
@@ -44,6 +45,7 @@ _PIGEONHOLES = {
 }
 _VOTES_AT_ONCE = 65_535
 _MEMBERS_AT_ONCE = 65_536
+_KEPT_ID_BYTES = 256
 
 
 def with_simhash(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
@@ -75,12 +77,23 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance: int =
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance: int = 2) -> DataFrame:
-    """The documents that `near_duplicates` keeps, with all columns. Of rows with one id, the first by text stays."""
-    held = unused_name(docs)
-    kept = near_duplicates(docs, shingle_words, max_distance).where("kept").select(F.col("doc_id").alias(held))
-    rows = docs.join(kept, F.col("doc_id") == F.col(held), "semi")
+    """The documents that `near_duplicates` keeps, with all columns. Of rows with one id, the first by text stays.
+
+    If the kept ids are counted to fit a broadcast, only the texts of repeated ids are shuffled; else all are, once.
+    """
+    held, versions = unused_name(docs), docs.groupBy("doc_id").count()
+    ids = near_duplicates(docs, shingle_words, max_distance).where("kept").join(versions, "doc_id")
+    kept = materialize(ids.selectExpr(f"doc_id AS {held}", "count > 1 AS repeated"))
+    count, any_repeated = kept.agg(F.count("*"), F.max("repeated")).first()
+    if fits_large_broadcast(docs.sparkSession, count * _KEPT_ID_BYTES):
+        kept = F.broadcast(kept)
+    single, repeated = (
+        docs.join(kept.where(which), F.col("doc_id") == F.col(held), "semi") for which in ("NOT repeated", "repeated")
+    )
+    if not any_repeated:
+        return single
     version = F.row_number().over(Window.partitionBy("doc_id").orderBy("text"))
-    return rows.withColumn(held, version).where(F.col(held) == 1).drop(held)
+    return single.union(repeated.withColumn(held, version).where(F.col(held) == 1).drop(held))
 
 
 def fingerprint_classes(
