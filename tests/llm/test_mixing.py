@@ -5,7 +5,9 @@ import pyarrow as pa
 import pytest
 
 from tests.llm.corpus import documents, frame, with_clashes
+from tests.measuring import measured
 from tillroll.llm import mixing, queries
+from tillroll.session import settings
 
 
 def sized(doc_id: int | None, words: int, source: str | None) -> tuple:
@@ -69,5 +71,18 @@ def test_odd_rows_are_repeated_as_planned(spark):
     assert Counter(row.doc_id for row in mixed.collect()) == {3: 6, None: 3}
 
 
+def test_texts_are_shuffled_only_if_the_plan_cannot_be_broadcast(spark):
+    docs = documents(spark, [sized(at, 1 + at % 7, ("a", "b", None)[at % 3]) for at in range(90)])
+    plan = queries.mix_plan(docs)
+    wanted = +Counter(dict(plan.select("doc_id", "copies").collect()))
+    # The first limit is too low for Spark to choose a broadcast by itself, and the second forbids one.
+    for limit, shuffles in ("1", False), ("-1", True):
+        with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": limit}):
+            mixed = mixing.apply_mix(docs, plan)
+            with measured(spark) as work:
+                assert Counter(row.doc_id for row in mixed.collect()) == wanted
+        assert bool(work.rows_shuffled) == shuffles
+
+
 def test_no_documents(spark):
     assert queries.mix_plan(documents(spark, [])).collect() == []

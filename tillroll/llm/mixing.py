@@ -12,11 +12,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.llm.texts import unused_name
-from tillroll.operators.joins import lookup_join
+from tillroll.operators.joins import fits_large_broadcast, lookup_join
 from tillroll.workspace import materialize
 
 MAX_COPIES = 3
 FAN_IN = 32
+_DECISION_BYTES = 256
 
 
 def document_sizes(docs: DataFrame) -> DataFrame:
@@ -117,9 +118,15 @@ def plan_mix(
 
 
 def apply_mix(docs: DataFrame, plan: DataFrame) -> DataFrame:
-    """Each row of `docs` as often as the plan takes its document, with all its columns and no other."""
+    """Each row of `docs` as often as the plan takes its document, with all its columns and no other.
+
+    If the plan is measured to fit a broadcast, no text is shuffled; otherwise all are, once.
+    """
     held = unused_name(docs)
-    wanted = plan.where("copies > 0").select(F.struct("doc_id", "source", "copies").alias(held))
+    wanted = materialize(plan.where("copies > 0").select(F.struct("doc_id", "source", "copies").alias(held)))
+    (size,) = wanted.selectExpr(f"nvl(sum({_DECISION_BYTES} + 2 * nvl(octet_length({held}.source), 0)), 0)").first()
+    if fits_large_broadcast(docs.sparkSession, size):
+        wanted = F.broadcast(wanted)
     joined = docs.join(wanted, F.expr(f"doc_id <=> {held}.doc_id AND source <=> {held}.source"))
     return joined.withColumn(held, F.explode(F.sequence(F.lit(1), F.col(held)["copies"]))).drop(held)
 
