@@ -13,6 +13,7 @@ class Work:
     bytes_read: int = 0
     rows_shuffled: int = 0
     rows_written: int = 0
+    tasks: int = 0
 
 
 @contextmanager
@@ -31,3 +32,4 @@ def measured(spark: SparkSession) -> Iterator[Work]:
         work.bytes_read += stage.inputBytes()
         work.rows_shuffled += stage.shuffleWriteRecords()
         work.rows_written += stage.outputRecords()
+        work.tasks += stage.numCompleteTasks()

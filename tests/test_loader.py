@@ -20,6 +20,7 @@ from tillroll.retry import FailOnce, RehearsedFailure, with_retries
 from tillroll.session import settings
 from tillroll.sources.csv_files import HEADER
 from tillroll.sources.inputs import INPUT_SCHEMAS
+from tillroll.sources.landing import SMALL_FILE_BYTES, LandingFolder
 from tillroll.sources.landing_zone import LandingZone
 from tillroll.sources.payment_table import PAYMENTS, PaymentTable
 from tillroll.streaming.jobs import load_files
@@ -172,6 +173,39 @@ def test_a_backlog_loads_in_several_commits_in_order_and_is_cleaned_up_once(spar
     assert offered == [[("../day 1.csv",)] * 3, []] and tuples(table.read(), "user_id") == [(1,), (2,), (3,)]
 
 
+def test_the_tasks_of_a_load_do_not_multiply_with_its_small_files(spark, tmp_path):
+    def tasks_to_load(files: int) -> int:
+        landing, table = tmp_path / f"landing{files}", PaymentTable(spark, str(tmp_path / f"table{files}"))
+        for first in range(files):
+            drop(landing, f"{first}.csv", HEADER, *map(line, range(first, 3000, files)))
+        with measured(spark) as work:
+            Loader(str(landing), table, retries=0).run()
+        assert table.read().count() == 3000
+        return work.tasks
+
+    assert tasks_to_load(3000) < 1.5 * tasks_to_load(100)
+
+
+def test_small_files_give_the_same_lines_as_a_text_scan(spark, tmp_path):
+    contents = [b"\xef\xbb\xbf" * 2 + b"a\r\nb\rc\n\n\r\r\nd", b"\xff\xc3\n\x0b\x0c\x1c\x00\xc2\x85\n", b"\n", b""]
+    for number, content in enumerate(contents):
+        (tmp_path / f"{number}.csv").write_bytes(content)
+    landing = LandingFolder(spark, str(tmp_path))
+    files = landing.files().selectExpr("path", "path AS file")
+    scanned = landing.lines([file.path for file in files.collect()]).withColumnRenamed("path", "file")
+    columns = "file", "rank() OVER (PARTITION BY file ORDER BY block, position)", "hex(line_text)"
+    expected = tuples(scanned, *columns)
+    assert len(expected) == 10 and tuples(landing.small_file_lines(files), *columns) == expected
+
+
+def test_small_and_large_files_load_together_in_order_of_arrival(spark, folder, table):
+    drop(folder, "first.csv", HEADER, line(1, user=1), at=1)
+    drop(folder, "large.csv", HEADER, line(1, user=2), *[line(2, user=2)] * (SMALL_FILE_BYTES // 50), at=2)
+    drop(folder, "last.csv", HEADER, line(2, user=3), line(3, user=3), line(3, user=4), at=3)
+    Loader(str(folder), table, retries=0).run()
+    assert tuples(table.read(), "transaction_id", "user_id") == [(key(1), 1), (key(2), 2), (key(3), 3)]
+
+
 def test_a_round_trip_that_would_lose_rows_fails(spark, tmp_path):
     rows = payments(spark, (1, "2025-01-01", 1), (2, "1601-01-01", 1))
     rows.write.parquet(str(tmp_path / "stored_transactions.parquet"))

@@ -18,7 +18,7 @@ from tillroll.plans.ingest import parsing
 from tillroll.retry import with_retries
 from tillroll.schema import CSV_NAMES, PAYMENT_COLUMNS, TEXT_COLUMNS
 from tillroll.session import parallelism
-from tillroll.sources.landing import LandingFolder
+from tillroll.sources.landing import SMALL_FILE_BYTES, LandingFolder
 from tillroll.sources.payment_table import PaymentTable
 from tillroll.sources.store import Commit, Dataset
 from tillroll.workspace import materialize
@@ -32,7 +32,7 @@ LOAD_REPORT = Dataset(
     order=("load_no",),
 )
 
-# A scan is given its paths as a list. So a larger backlog is loaded in several commits, in order of arrival.
+# A scan of large files is given their paths as a list. So a longer backlog takes several commits, in order of arrival.
 UPLOADS_PER_COMMIT = 100_000
 
 # What a row about a file takes besides its path.
@@ -82,17 +82,16 @@ class Loader:
         """Load the earliest uploads that the report does not know, and return their number."""
         with self.table.store.commit(UPLOAD) as commit:
             uploads = _screen(landing, _match_files(landing.files(), self.report(), "left_anti"))
-            admitted = uploads.selectExpr("IF(has_layout, files.path, array())").collect()
-            if admitted:
-                paths = [path for (pieces,) in admitted for path in pieces]
-                listing_bytes = sum(len(path.encode()) + _FILE_ROW_BYTES for path in paths)
-                report = self._stage(commit, uploads, landing.lines(paths), listing_bytes)
+            upload_count = uploads.count()
+            if upload_count:
+                lines = _admitted_lines(landing, uploads)
+                report = self._stage(commit, uploads, lines, upload_count * _FILE_ROW_BYTES)
                 if self.before_commit:
                     self.before_commit(report)
-        return len(admitted)
+        return upload_count
 
     def _stage(self, commit: Commit, uploads: DataFrame, lines: DataFrame, listing_bytes: int) -> DataFrame:
-        rows = materialize(_typed_rows(uploads, lines, listing_bytes, self.infer_times))
+        rows = materialize(_typed_rows(lines, self.infer_times))
         verdicts = materialize(_verdicts(uploads, rows))
         (rows_read,) = verdicts.selectExpr("sum(rows_read)").first()
 
@@ -137,11 +136,22 @@ def _screen(landing: LandingFolder, files: DataFrame) -> DataFrame:
     return materialize(parsing.with_header_layout(uploads, "header").drop("header"))
 
 
-def _typed_rows(uploads: DataFrame, lines: DataFrame, listing_bytes: int, infer_times: bool) -> DataFrame:
-    """The lines of the admitted uploads, each parsed once. Header lines are kept, and marked."""
+def _admitted_lines(landing: LandingFolder, uploads: DataFrame) -> DataFrame:
+    """The lines of the admitted uploads, each with its `upload_no`, its `piece` and the positions of its fields."""
     layouts = uploads.where("has_layout").selectExpr("upload_no", "inline(files)", *parsing.POSITION_COLUMNS)
-    admitted = _join_files(lines, layouts.drop("modified", "size"), "path", "block", listing_bytes)
-    typed = parsing.with_payment_columns(parsing.with_field_texts(admitted), infer_times)
+    is_small = F.col("size") <= SMALL_FILE_BYTES
+    small, large = (layouts.where(condition).drop("modified", "size") for condition in (is_small, ~is_small))
+    lines = landing.small_file_lines(small)
+    paths = [path for (path,) in large.select("path").collect()]
+    if not paths:
+        return lines
+    listing_bytes = sum(len(path.encode()) + _FILE_ROW_BYTES for path in paths)
+    return lines.unionByName(_join_files(landing.lines(paths), large, "path", "block", listing_bytes).drop("path"))
+
+
+def _typed_rows(lines: DataFrame, infer_times: bool) -> DataFrame:
+    """The lines of the admitted uploads, each parsed once. Header lines are kept, and marked."""
+    typed = parsing.with_payment_columns(parsing.with_field_texts(lines), infer_times)
     is_header = " AND ".join(f"{text} <=> '{name}'" for text, name in zip(TEXT_COLUMNS, CSV_NAMES))
     return typed.selectExpr(*_LINE_ORDER, *PAYMENT_COLUMNS, "faults", f"{is_header} AS is_header")
 

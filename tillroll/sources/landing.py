@@ -7,20 +7,24 @@ listed as `unfinished`.
 A `LandingZone` instead delivers a folder of copies with a manifest, which tells for each the sender's name, its place
 in the order of arrival, and of which upload it is a piece. Nothing is ever read from a file's name but its suffix.
 
-Tasks list and peek at files through PyArrow, since Spark's sources pass over empty and unfinished ones.
+Tasks list and peek at files through PyArrow, since Spark's sources pass over empty and unfinished ones. They also read
+small files that way, for which Spark's text source takes longer to plan and open a scan than to parse the lines.
 """
 
 import posixpath
 import re
+from codecs import BOM_UTF8
 from collections.abc import Iterator
 from functools import reduce
 
 import pyarrow as pa
+import pyarrow.compute as pc
 import pyarrow.parquet as pq
 from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.types import BinaryType, StructField, StructType
 
 from tillroll.session import parallelism
 from tillroll.sources.filesystem import HadoopPath, bounded_listing
@@ -32,6 +36,10 @@ MANIFEST = f"{OWN_PREFIX}manifest"
 # A manifest has a row for each copy's `name`. An upload that was `refused` has a row too, but no copy.
 MANIFEST_COLUMNS = ("name", "refused", "file_id", "file_name", "received", "piece")
 
+# Files up to this size are read whole, and a task holds `_FILES_AT_A_TIME` of them.
+SMALL_FILE_BYTES = 128 * 1024
+_FILES_AT_A_TIME = 128
+
 _BOOKKEEPING = re.compile(rf"_SUCCESS|\..*\.crc|{OWN_PREFIX}.*")
 _LISTING = pa.schema(
     {
@@ -129,6 +137,28 @@ class LandingFolder:
             "value AS line_text",
         )
 
+    def small_file_lines(self, files: DataFrame) -> DataFrame:
+        """As `lines`, for a row per file of at most `SMALL_FILE_BYTES`. Its other columns take the place of `path`.
+
+        Each file is read by the task that holds its row, so no path is collected and no line is joined.
+        """
+        uri, others = self.uri, files.drop("path").schema
+
+        def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            system, root = open_folder(uri)
+            for batch in batches:
+                for start in range(0, len(batch), _FILES_AT_A_TIME):
+                    some = batch.slice(start, _FILES_AT_A_TIME)
+                    paths = (root + path.removeprefix(uri) for path in some["path"].to_pylist())
+                    lines = pa.array([_all_lines(system, path) for path in paths], pa.list_(pa.binary()))
+                    owners = some.drop_columns("path").take(pc.list_parent_indices(lines))
+                    yield owners.append_column("line", lines.flatten())
+
+        lines = files.mapInArrow(read, StructType([*others, StructField("line", BinaryType())]))
+        return lines.selectExpr(
+            *others.names, "0L AS block", "monotonically_increasing_id() AS position", "string(line) AS line_text"
+        )
+
     def _scan(self, paths: list[str], **options: bool) -> DataFrame:
         text = self._spark.read.options(recursiveFileLookup=True, **_WITHOUT_CHECKSUMS, **options).text(paths)
         return text.selectExpr("_metadata.file_path AS url", "_metadata.file_block_start AS block", "value")
@@ -150,6 +180,12 @@ def _list_folder(system: fs.FileSystem, root: str, folder: str) -> pa.RecordBatc
     return pa.RecordBatch.from_pylist(rows, _LISTING)
 
 
+def _all_lines(system: fs.FileSystem, path: str) -> list[bytes]:
+    """As Spark's text source gives them: not decoded, ended by CR, LF or both, and without one byte-order mark."""
+    with system.open_input_file(path) as file:
+        return file.read().removeprefix(BOM_UTF8).splitlines()
+
+
 def _first_line(system: fs.FileSystem, path: str) -> str:
     line = bytearray()
     with system.open_input_stream(path, compression=None) as stream:
