@@ -2,7 +2,10 @@
 
 import pytest
 
+from tests.measuring import measured
 from tests.rows import delivery, payments, tuples
+from tillroll import session
+from tillroll.plans.reports.trend import daily_spend
 from tillroll.sources.payment_table import PaymentTable
 from tillroll.sources.working_copy import empty_table
 from tillroll.streaming import views
@@ -12,6 +15,38 @@ def last_changes(table, dataset):
     return table.spark.read.parquet(table.store.layers(dataset)[-1])
 
 
+def daily_payments(spark, first: int, end: int):
+    """One payment for each of 500 users on each of 100 days, and from number 50,000 on the same days again."""
+    return spark.range(first, end).selectExpr(
+        "format_string('%08x-0000-4000-8000-000000000000', id) AS transaction_id",
+        "id % 500 AS user_id",
+        "1L AS product_id",
+        "CAST(DATE '2025-01-01' + int(id DIV 500 % 100) AS TIMESTAMP_NTZ) AS transaction_time",
+        "CAST(id / 100 AS DECIMAL(10,2)) AS transaction_amount",
+        "id AS arrival_id",
+    )
+
+
+def test_the_totals_of_a_large_commit_are_divided_among_tasks_by_their_rows(spark, monkeypatch):
+    share = 50_000 // (2 * spark.sparkContext.defaultParallelism)
+    monkeypatch.setattr(session, "ROWS_PER_SHUFFLE_TASK", share)
+    totals = views.DailyTotals()
+    table = empty_table(spark, [totals]).seed(daily_payments(spark, 0, 50_000))
+    per_task = last_changes(table, totals.totals).groupBy("_metadata.file_name").count()
+    ((days, most),) = tuples(per_task, "sum(count)", "max(count)")
+    assert days == 50_000 and most < 1.5 * share
+
+
+def test_a_delivery_for_all_users_shuffles_and_writes_only_its_own_days(spark):
+    totals = views.DailyTotals()
+    table = empty_table(spark, [totals]).seed(daily_payments(spark, 0, 50_000))
+    with session.settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1kb"}), measured(spark) as work:
+        table.append(daily_payments(spark, 50_000, 50_500), "arrival_id", "feed")
+    assert 0 < work.rows_shuffled < 10_000
+    assert tuples(last_changes(table, totals.totals), "txn_count") == [(2,)] * 500
+    assert tuples(totals.read(table)) == tuples(daily_spend(daily_payments(spark, 0, 50_500)))
+
+
 def test_only_the_affected_days_are_written(spark):
     trend = views.SpendTrend()
     table = empty_table(spark, [trend]).seed(

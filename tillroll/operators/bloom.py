@@ -30,7 +30,10 @@ def with_membership(rows: DataFrame, key: str, bloom_filter: DataFrame, name: st
 
 
 def possibly_among(rows: DataFrame, wanted: DataFrame, key: str, wanted_count: int) -> DataFrame:
-    """Drop nearly all rows whose key is not `wanted`, without shuffling them. The caller bounds the broadcast."""
+    """Drop nearly all rows whose key is not `wanted`, without shuffling them. The caller bounds the broadcast.
+
+    `key` may name several columns, separated by commas.
+    """
     bloom_filter = F.broadcast(build_filter(wanted, key, wanted_count))
     masked = _with_masks(rows, key, _block_count(wanted_count))
     return masked.join(bloom_filter, "block").where(_ALL_BITS_SET).select(rows.columns)

@@ -59,6 +59,15 @@ class Wanted:
         return self.narrow(rows) if exact else _semi_join(self.narrow(rows), self.values)
 
 
+def narrowed(rows: DataFrame, keys: DataFrame, key_count: int) -> DataFrame:
+    """Drop, without shuffling `rows`, nearly all that match none of `keys`, which may repeat and have no nulls."""
+    if fits_broadcast(keys, key_count):
+        return rows.join(F.broadcast(keys), keys.columns, "left_semi")
+    if fits_large_broadcast(rows.sparkSession, filter_bytes(key_count)):
+        return possibly_among(rows, keys, ", ".join(keys.columns), key_count)
+    return rows
+
+
 def _semi_join(rows: DataFrame, values: DataFrame) -> DataFrame:
     return rows.join(values.toDF("_wanted"), F.expr(f"{values.columns[0]} <=> _wanted"), "left_semi")
 

@@ -1,10 +1,13 @@
 """Creating a session, and reading the settings that size the work."""
 
+import math
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager, nullcontext
 
 from pyspark.sql import SparkSession
 
+ROWS_PER_SHUFFLE_TASK = 500_000
+
 
 def create_session(name: str = "tillroll") -> SparkSession:
     """Start or join a session. Master, memory and partition counts are left to `spark-submit`."""
@@ -17,6 +20,21 @@ def parallelism(spark: SparkSession) -> int:
     return max(int(adaptive or spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
 
 
+def bounded_tasks(spark: SparkSession, row_count: int) -> AbstractContextManager:
+    """Inside this block, a shuffle of `row_count` rows has at least one task per `ROWS_PER_SHUFFLE_TASK`.
+
+    Spark merges partitions by their compressed size, which for narrow rows is a fraction of what they take in memory.
+    It keeps every core busy, though, so fewer rows than that need no setting.
+    """
+    tasks = math.ceil(row_count / ROWS_PER_SHUFFLE_TASK)
+    if tasks <= spark.sparkContext.defaultParallelism:
+        return nullcontext()
+    partitions = str(max(tasks, parallelism(spark)))
+    return settings(
+        spark, {"spark.sql.shuffle.partitions": partitions, "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    )
+
+
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
     """Apply session settings for the length of a block."""

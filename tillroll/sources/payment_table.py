@@ -19,7 +19,7 @@ from tillroll.functions.times import month_of, within_days
 from tillroll.operators.keys import new_rows
 from tillroll.operators.lookup import MAX_LISTED, Wanted
 from tillroll.schema import KEY, PAYMENT_COLUMNS, PAYMENT_SCHEMA, PAYMENT_TYPES
-from tillroll.session import parallelism
+from tillroll.session import bounded_tasks, parallelism
 from tillroll.sources import layout
 from tillroll.sources.filesystem import HadoopPath, file_count
 from tillroll.sources.store import Commit, Dataset, Store, is_link
@@ -217,8 +217,9 @@ class PaymentTable:
             files = max(min(small, parallelism(self.spark)), large)
             commit.append(KEYS, added.select(KEY).repartitionByRange(files, KEY))
         if increment.row_count:
-            for view in self._views:
-                view.update(commit, increment)
+            with bounded_tasks(self.spark, increment.row_count):
+                for view in self._views:
+                    view.update(commit, increment)
         return increment.row_count
 
 

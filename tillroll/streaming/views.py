@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tillroll.functions.money import total_or_zero
 from tillroll.functions.times import MINUTE, epoch_micros, from_epoch_micros, period_number
 from tillroll.operators.joins import broadcast_if_small, lookup_join
+from tillroll.operators.lookup import narrowed
 from tillroll.operators.ordered import OrderedGroups, before
 from tillroll.operators.sessions import sessions_of_spans
 from tillroll.operators.timelines import with_micros
@@ -37,12 +38,21 @@ class DailyTotals:
 
     def update(self, commit: Commit, increment: Increment) -> None:
         added = trend.daily_spend(increment.rows)
-        days = broadcast_if_small(added.select(*_USER_DAY), increment.row_count)
-        touched = commit.store.read(
-            self.totals, among=lambda rows: increment.users.narrow(rows).join(days, days.columns, "left_semi")
-        )
+        if commit.store.layers(self.totals):
+            added = self._plus_stored(added, commit, increment)
+        commit.upsert(self.totals, added)
+
+    def _plus_stored(self, added: DataFrame, commit: Commit, increment: Increment) -> DataFrame:
+        """The new totals of the added days. Nearly all other days of their users are dropped before the shuffle."""
+
+        def candidates(rows: DataFrame) -> DataFrame:
+            of_users = rows if increment.users.listed is None else increment.users.narrow(rows)
+            return narrowed(of_users, added.select(*_USER_DAY), increment.row_count)
+
+        stored = commit.store.read(self.totals, among=candidates)
+        both = stored.unionByName(added.withColumn("touched", F.lit(True)), allowMissingColumns=True)
         sums = F.sum("txn_count").alias("txn_count"), total_or_zero("daily_total").alias("daily_total")
-        commit.upsert(self.totals, touched.unionByName(added).groupBy(*_USER_DAY).agg(*sums))
+        return both.groupBy(*_USER_DAY).agg(*sums, F.max("touched").alias("touched")).where("touched").drop("touched")
 
 
 class SpendTrend(DailyTotals):
