@@ -14,6 +14,7 @@ class Work:
     rows_shuffled: int = 0
     rows_written: int = 0
     tasks: int = 0
+    bytes_to_disk: int = 0
 
 
 @contextmanager
@@ -33,3 +34,4 @@ def measured(spark: SparkSession) -> Iterator[Work]:
         work.rows_shuffled += stage.shuffleWriteRecords()
         work.rows_written += stage.outputRecords()
         work.tasks += stage.numCompleteTasks()
+        work.bytes_to_disk += stage.shuffleWriteBytes() + stage.diskBytesSpilled() + stage.outputBytes()

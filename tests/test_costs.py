@@ -1,6 +1,6 @@
 """Small questions and small changes cost little, as measured by the rows that tasks read and shuffle."""
 
-from datetime import date
+from datetime import date, datetime
 
 import pytest
 
@@ -55,6 +55,14 @@ def test_a_nightly_batch_reads_a_page_of_keys_per_row(spark, data_root):
     assert 0 < work.rows_read < SMALL_FRACTION
 
 
+def test_a_backfill_and_its_repeat_put_few_bytes_per_row_on_disk(spark, data_root, as_if_large):
+    adopted = working_copy(spark, f"{data_root}/sf0.1")
+    with measured(spark) as work:
+        outcomes = [backfill.backfill(adopted, datetime(2026, 1, 1), STORED_ROWS) for _ in range(2)]
+    assert [outcome["rows_inserted"] for outcome in outcomes] == [STORED_ROWS, 0]
+    assert 0 < work.bytes_to_disk < 350 * STORED_ROWS
+
+
 def test_a_summary_reads_only_its_months_and_its_users_pages(spark, stored, table, ordinary_user):
     june = date(2025, 6, 1), date(2025, 6, 30)
     with measured(spark) as everyone:

@@ -73,3 +73,10 @@ def test_a_batch_with_an_invalid_row_adds_nothing(spark):
     with pytest.raises(ValueError, match="row 4 .* user_id"):
         backfill.append_validated(table, batch, "trial")
     assert table.read().isEmpty()
+
+
+@pytest.mark.parametrize(("column", "spelling"), [("transaction_id", "upper({})"), ("user_id", "{} || '.0'")])
+def test_a_batch_is_appended_as_the_field_rules_spell_it(spark, column, spelling):
+    table, batch = empty_table(spark), stand_ins.one_per_minute(spark, 5)
+    backfill.append_validated(table, batch.withColumn(column, F.expr(spelling.format(column))), "trial")
+    assert tuples(table.read()) == tuples(batch.drop("row_no"))

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.rows import delivery, frame, key, payments, plan_of, tuples
+from tillroll.functions.packed_keys import packed, unpacked
 from tillroll.operators.keys import new_rows
 from tillroll.plans.ingest.deliveries import QUARANTINE, salvage
 from tillroll.session import settings
@@ -119,6 +120,14 @@ def test_a_medium_offer_filters_the_history_before_it_is_shuffled(spark):
         assert tuples(fresh, "id") == [(number,) for number in range(50_000, 52_000)]
 
 
+def test_any_key_survives_packing_and_only_canonical_ones_take_sixteen_bytes(spark):
+    keys = [key(1), key(1).upper(), key(1).replace("-", ""), f"{key(1)}\n", "sixteen letters!", " é", "", None]
+    keys += [key(1)[:-2] + end for end in ("0g", "é", "--", "0 ")]
+    rows = frame(spark, "transaction_id string", [(each,) for each in keys])
+    assert tuples(unpacked(packed(rows).repartition(2))) == tuples(rows)
+    assert tuples(packed(rows).where("length(transaction_id) <= 16")) == [(b"",), (uuid.UUID(key(1)).bytes,)]
+
+
 def test_invalid_rows_are_quarantined_with_their_text(spark, table):
     rows = [(1, key(1), "u7", "1", "", "x"), (2, key(1).upper(), "7", "1", "", "5"), (3, key(1), "8", "1", "", "6")]
     outcomes = salvage(frame(spark, inputs.INPUT_SCHEMAS["staged_rows"], rows), table)

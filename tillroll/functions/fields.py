@@ -9,7 +9,7 @@ NULL_MARKERS = (
     "#NA", "#N/A", "#N/A N/A", "1.#IND", "-1.#IND", "1.#QNAN", "-1.#QNAN",
 )
 
-_CANONICAL_KEY = r"\A[0-9a-f]{8}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{12}\z"
+_HYPHEN_PLACES = (9, 14, 19, 24)
 _KEY_DIGITS = r"[0-9a-fA-F]{4}(?:-?[0-9a-fA-F]{4}){7}"
 _ANY_KEY = rf"\A(?:{_KEY_DIGITS}|\{{{_KEY_DIGITS}\}})\z"
 _KEY_GROUPS = r"(.{8})(.{4})(.{4})(.{4})(.{12})"
@@ -26,10 +26,18 @@ def unless_missing(text: str) -> Column:
     return F.expr(f"CASE WHEN {text} NOT IN ('', {markers}) THEN {text} END")
 
 
+def key_bytes_sql(text: str) -> str:
+    """SQL for the 16 bytes of a key that is spelled canonically; else null. A pattern would be several times slower."""
+    digits = f"replace({text}, '-')"
+    hyphens = " AND ".join(f"substr(binary({text}), {place}, 1) = binary('-')" for place in _HYPHEN_PLACES)
+    shape = f"octet_length({text}) = 36 AND {hyphens} AND octet_length({digits}) = 32 AND lower({text}) = {text}"
+    return f"IF({shape}, try_to_binary({digits}, 'hex'), NULL)"
+
+
 def parse_key(text: str) -> Column:
     """A UUID in lower case, hyphenated 8-4-4-4-12, whatever its case, braces and hyphens were."""
     return F.expr(f"""CASE
-        WHEN {text} RLIKE r'{_CANONICAL_KEY}' THEN {text}
+        WHEN {key_bytes_sql(text)} IS NOT NULL THEN {text}
         WHEN {text} RLIKE r'{_ANY_KEY}'
             THEN regexp_replace(translate({text}, 'ABCDEF{{}}-', 'abcdef'), r'{_KEY_GROUPS}', '$1-$2-$3-$4-$5')
         END""")

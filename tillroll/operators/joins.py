@@ -1,6 +1,5 @@
 """Joins whose big side may have hot keys. A side is broadcast only after its size has been checked."""
 
-import re
 from collections import Counter, defaultdict
 from collections.abc import Sequence
 
@@ -9,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, StringType, StructType
 
 from tillroll.operators.skew import PROBES_PER_SHARE, probe
-from tillroll.session import parallelism
+from tillroll.session import parallelism, size_setting
 
 # Bytes allowed for a column in a broadcast row. Text, bytes and nested values must be as short as a key.
 _FIXED_BYTES, _SHORT_VALUE_BYTES = 8, 48
@@ -84,9 +83,7 @@ def salted_join(
 
 def _broadcast_limit(spark: SparkSession) -> int:
     """The session's `spark.sql.autoBroadcastJoinThreshold` in bytes; negative if broadcasts are switched off."""
-    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
-    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", threshold.strip().lower()).groups()
-    return int(number) * 1024 ** ("", "k", "m", "g", "t", "p").index(unit)
+    return size_setting(spark, "spark.sql.autoBroadcastJoinThreshold")
 
 
 def _lanes_per_key(facts: DataFrame, keys: Sequence[str], min_share: int | None) -> Column | None:

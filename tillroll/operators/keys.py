@@ -5,10 +5,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.functions.packed_keys import packed, unpacked
 from tillroll.operators.bloom import filter_bytes, possibly_among
 from tillroll.operators.joins import broadcast_if_small, fits_broadcast, fits_large_broadcast
 from tillroll.schema import KEY
 
+# A history of up to this many keys per offered row costs less to shuffle than to filter first.
+_SHORT_HISTORY = 2
+
 
 def first_per_key(rows: DataFrame, order: Sequence[str], *aggregates: Column) -> DataFrame:
     """The whole first row of every key by the unique `order`, with any further aggregates of the key's rows.
@@ -45,5 +49,7 @@ def new_rows(
     """
     if offered_count is None:
         offered_count = offered.count()
-    known = stored_counterparts(stored.select(KEY), offered, offered_count)
-    return first_per_key(offered, order).join(known, KEY, "left_anti")
+    known = stored.select(KEY)
+    if fits_broadcast(known, offered_count) or known.count() > _SHORT_HISTORY * offered_count:
+        known = stored_counterparts(known, offered, offered_count)
+    return unpacked(first_per_key(packed(offered), order).join(packed(known.dropna()), KEY, "left_anti"))

@@ -5,10 +5,9 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame
 
 from tillroll.plans.ingest import parsing
-from tillroll.schema import PAYMENT_COLUMNS, TEXT_COLUMNS
+from tillroll.schema import PAYMENT_COLUMNS, PAYMENT_TYPES, TEXT_COLUMNS
 from tillroll.sources import stand_ins
 from tillroll.sources.payment_table import PaymentTable
-from tillroll.workspace import materialize, scratch_scope
 
 BACKFILL, NIGHTLY = "backfill", "nightly"
 
@@ -24,13 +23,19 @@ def nightly(table: PaymentTable, as_of: date, rows: int = 150, seed: int = 0) ->
 
 
 def append_validated(table: PaymentTable, batch: DataFrame, source: str) -> dict:
-    """Put a batch numbered by `row_no` through the field rules for uploads; append it only if every row passes."""
-    texts = batch.selectExpr(
-        "row_no", *(f"string({name}) AS {text}" for name, text in zip(PAYMENT_COLUMNS, TEXT_COLUMNS))
-    )
-    with scratch_scope():
-        checked = materialize(parsing.with_payment_columns(texts).select("row_no", *PAYMENT_COLUMNS, "faults"))
-        faulty = checked.where("faults != 0").select("row_no", parsing.fault_names().alias("columns")).first()
-        if faulty:
-            raise ValueError(f"row {faulty.row_no} of the {source} batch is invalid in {', '.join(faulty.columns)}")
-        return table.append(checked.drop("faults"), "row_no", source)
+    """Put a batch numbered by `row_no` through the field rules for uploads; append it only if every row passes.
+
+    No copy of the batch is written. As in any append it is read more than once, and must give the same rows each time.
+    """
+    values = f"struct({', '.join(PAYMENT_COLUMNS)})"
+    texts = (f"string({name}) AS {text}" for name, text in zip(PAYMENT_COLUMNS, TEXT_COLUMNS))
+    checked = parsing.with_payment_columns(batch.selectExpr("row_no", f"{values} AS offered", *texts))
+    is_typed = PAYMENT_TYPES.items() <= set(batch.dtypes)
+    is_changed = f"NOT offered <=> {values}" if is_typed else "true"
+    invalid, changed = checked.selectExpr("count_if(faults != 0)", f"count_if({is_changed})").first()
+    if invalid:
+        first = checked.selectExpr("min(IF(faults != 0, struct(row_no, faults), NULL)) AS first").select("first.*")
+        faulty = first.select("row_no", parsing.fault_names().alias("columns")).first()
+        raise ValueError(f"row {faulty.row_no} of the {source} batch is invalid in {', '.join(faulty.columns)}")
+    # If the rules left every value as it was, the rows need not be parsed again.
+    return table.append(batch if is_typed and not changed else checked, "row_no", source)

@@ -1,6 +1,7 @@
 """Creating a session, and reading the settings that size the work."""
 
 import math
+import re
 from collections.abc import Iterator, Mapping
 from contextlib import AbstractContextManager, contextmanager, nullcontext
 
@@ -20,6 +21,12 @@ def parallelism(spark: SparkSession) -> int:
     return max(int(adaptive or spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
 
 
+def size_setting(spark: SparkSession, key: str) -> int:
+    """A session setting such as `64MB`, in bytes."""
+    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", spark.conf.get(key).strip().lower()).groups()
+    return int(number) * 1024 ** ("", "k", "m", "g", "t", "p").index(unit)
+
+
 def bounded_tasks(spark: SparkSession, row_count: int) -> AbstractContextManager:
     """Inside this block, a shuffle of `row_count` rows has at least one task per `ROWS_PER_SHUFFLE_TASK`.
 

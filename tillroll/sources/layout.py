@@ -1,24 +1,37 @@
 """The file layout that stands in for indexes on time and user, and checksums that prove a copy faithful."""
 
-from pyspark.sql import Column, DataFrame
+from contextlib import AbstractContextManager
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillroll.functions.packed_keys import packed, unpacked
 from tillroll.functions.times import day_of, epoch_micros, month_of
 from tillroll.operators.ordered import OrderedGroups
 from tillroll.schema import KEY, PAYMENT_COLUMNS
+from tillroll.session import settings, size_setting
 
 # Parquet cannot skip data by a time without a zone, so files also hold the day as a date.
 MONTH, DAY = "payment_month", "payment_day"
 ROWS_PER_FILE = 500_000
 
+_PARTITION_SIZE = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+_SHUFFLED_ROW_BYTES = 48
+
 
 def by_month(payments: DataFrame) -> DataFrame:
     """Arrange payments for a write partitioned by `MONTH`, each file sorted by user and time, in a single pass.
 
     Spark divides a large month among several tasks, whose files then overlap.
     """
-    placed = payments.withColumns({MONTH: month_of(), DAY: day_of()})
-    return placed.hint("rebalance", MONTH).sortWithinPartitions(MONTH, "user_id", "transaction_time")
+    placed = unpacked(packed(payments).withColumn(MONTH, month_of()).hint("rebalance", MONTH))
+    return placed.withColumn(DAY, day_of()).sortWithinPartitions(MONTH, "user_id", "transaction_time")
+
+
+def file_sized_tasks(spark: SparkSession) -> AbstractContextManager:
+    """Inside this block, `by_month` divides a large month into parts of at most about `ROWS_PER_FILE` rows."""
+    size = min(size_setting(spark, _PARTITION_SIZE), ROWS_PER_FILE * _SHUFFLED_ROW_BYTES)
+    return settings(spark, {_PARTITION_SIZE: str(size)})
 
 
 def clustered(payments: DataFrame, max_files: DataFrame, rows_per_file: int = ROWS_PER_FILE) -> DataFrame:

@@ -134,7 +134,8 @@ class PaymentTable:
             raise ValueError(f"{self.store.path} has payments but not their keys; seed a new table from it")
         known = self.store.read(KEYS, Wanted.of(rows, KEY, rows_read).pick if rows_read <= MAX_LISTED else None)
         fresh = _with_source(new_rows(rows, known, order, rows_read), source, source_id)
-        added = commit.append(PAYMENTS, layout.by_month(fresh), layout.MONTH)
+        with bounded_tasks(fresh.sparkSession, rows_read), layout.file_sized_tasks(fresh.sparkSession):
+            added = commit.append(PAYMENTS, layout.by_month(fresh), layout.MONTH)
         inserted = self._follow_up(commit, added)
         commit.summary.update(rows_read=rows_read, rows_inserted=inserted, rows_skipped=rows_read - inserted)
         return added

@@ -26,6 +26,8 @@ from tillroll.workspace import scratch_scope
 MAX_LAYERS = 16
 # Parquet indexes every page by its lowest and highest values, so this is what a lookup in a sorted file reads.
 PAGE_ROWS = 512
+# Keys are most of a table's bytes. Zstandard nearly halves their hex digits, which Snappy leaves as they are.
+_COMPRESSION = {"compression": "zstd", "parquet.compression.codec.zstd.level": 1}
 
 DELETED = "_deleted"
 _VERSION = "_commit"
@@ -231,7 +233,8 @@ class Commit:
         folder = HadoopPath(self.store.spark, f"{self.folder}/{dataset.name}{suffix}")
         if dataset.sorted_by:
             rows = rows.sortWithinPartitions(*dataset.sorted_by)
-        rows.write.option("parquet.page.row.count.limit", PAGE_ROWS).parquet(folder.uri, partitionBy=partition_by)
+        writer = rows.write.options(**_COMPRESSION).option("parquet.page.row.count.limit", PAGE_ROWS)
+        writer.parquet(folder.uri, partitionBy=partition_by)
         return folder
 
 
